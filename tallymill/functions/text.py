@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.functions import ColumnOrName
 
-# Contents of regular expression character classes. A no-break space is not white space.
-WHITE_SPACE = r"\s"
-ASCII_LETTERS = "a-zA-Z"
+# Contents of regular expression character classes. A no-break space is not white space. Characters are
+# listed one by one, which Java matches with a table lookup; `[^a-zA-Z\s]` takes several times as long.
+WHITE_SPACE = r" \t\n\x0B\f\r"
+ASCII_LETTERS = string.ascii_letters
 UNICODE_LETTERS = r"\p{L}"
 
 
-def split_tokens(text: ColumnOrName) -> Column:
-    """The array of pieces between ASCII white space. The first and last may be empty."""
-    return F.split(text, f"{WHITE_SPACE}+")
+def find_tokens(text: ColumnOrName, min_length: int = 1) -> Column:
+    """The array of pieces between ASCII white space that have at least so many characters."""
+    return F.regexp_extract_all(text, F.lit(rf"\S{{{max(min_length, 1)},}}"), 0)
+
+
+def keep_letters(text: ColumnOrName, letters: str = ASCII_LETTERS) -> Column:
+    """Delete everything but `letters` and white space, which stays so that whole lines can be cleaned."""
+    return F.regexp_replace(text, f"[^{letters}{WHITE_SPACE}]+", "")
+
 
+def lower_ascii(text: ColumnOrName) -> Column:
+    """Lower-case A-Z. Spark's `lower` first spends seconds on Unicode tables in every new JVM."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
-def normalize(text: ColumnOrName, letters: str = ASCII_LETTERS) -> Column:
-    """Delete everything but `letters` and white space, then lower-case.
 
-    White space survives so that a whole line can be cleaned in one call before it is split.
-    """
-    return F.lower(F.regexp_replace(text, f"[^{letters}{WHITE_SPACE}]+", ""))
+def normalize(token: ColumnOrName) -> Column:
+    """A token's ASCII letters in lower case."""
+    return lower_ascii(keep_letters(token))

@@ -13,8 +13,8 @@ from tallymill.models import METRICS
 from tallymill.models.classifier import Classifier, area_under_roc
 from tallymill.operators.filters import present
 from tallymill.operators.joins import Dimension, join_star
-from tallymill.plans.ingest.repair import CONTENT_TYPES
 from tallymill.plans.viewing import star
+from tallymill.sources.schemas import CONTENT_TYPES
 from tallymill.storage.scratch import materialize
 from tallymill.storage.store import Store
 
@@ -23,7 +23,7 @@ CUTOFF = "2024-10-01"
 
 # For members and titles: the stored table of how often their training viewings were completed.
 _RECORDS = {"member_id": "member_records", "title_id": "title_records"}
-_FEATURES = ("content_type", "runtime_band", "main_device", "age_band", "member_id_record", "title_id_record")
+_FEATURES = ("kind", "runtime_band", "main_device", "age_band", "member_id_record", "title_id_record")
 # A track record counts as if it also held this many viewings, half of them completed.
 _PRIOR_VIEWINGS = 8
 _RECORD_BANDS = 12
@@ -32,7 +32,8 @@ _RECORD_BANDS = 12
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each dated viewing, with whether it was `completed`."""
     columns = "member_id", "title_id", "start_date_id", star.completed().alias("completed")
-    return star.dated(star.latest_versions(star.read_viewings(spark, data_dir), *columns)).drop("loaded_at", "start_date_id")
+    latest = star.latest_versions(star.read_viewings(spark, data_dir), *columns)
+    return star.dated(latest).drop("loaded_at", "start_date_id")
 
 
 def _track_record(training: DataFrame, key: str) -> DataFrame:
@@ -53,11 +54,12 @@ def _dimensions(spark: SparkSession, data_dir: str, records: Mapping[str, DataFr
     """Titles and members, each with its attributes and track record."""
     content_type = F.coalesce(*(F.when(is_any_of("content_type", kind), kind) for kind in CONTENT_TYPES))
     runtime_band = F.when(F.col("runtime_minutes") > 0, F.least(F.floor(F.col("runtime_minutes") / 20), F.lit(10)))
-    attributes = {
-        "title_id": star.current_titles(spark, data_dir, content_type.alias("content_type"), runtime_band.alias("runtime_band")),
-        "member_id": star.current_members(spark, data_dir, *star.clean("main_device", "age_band")),
-    }
-    return [Dimension(materialize(rows.join(records[key], key, "full")), key, "left") for key, rows in attributes.items()]
+    titles = star.current_titles(spark, data_dir, content_type.alias("kind"), runtime_band.alias("runtime_band"))
+    members = star.current_members(spark, data_dir, *star.clean("main_device", "age_band"))
+    return [
+        Dimension(materialize(rows.join(records[key], key, "full")), key, "left")
+        for key, rows in (("title_id", titles), ("member_id", members))
+    ]
 
 
 def _with_features(viewings: DataFrame, dimensions: list[Dimension], *, training: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.models import METRICS
@@ -42,7 +42,7 @@ _MOST_VIEWED = " most viewed"
 
 def _history(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Per member and title: its genre, when it was last seen before the cut-off, and whether after."""
-    viewings = present(star.read_viewings(spark, data_dir), "member_id").select("member_id", "title_id", "start_date_id")
+    viewings = star.member_viewings(spark, data_dir, "title_id", "start_date_id")
     known = star.dated(lookup(viewings, star.current_titles(spark, data_dir, *star.clean("main_genre")), "title_id"))
     is_training = F.col("start_date") < cutoff
     return known.groupBy("member_id", "title_id", "main_genre").agg(
@@ -78,11 +78,18 @@ def _best_unseen(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, weight:
     extents = shelves.groupBy("shelf").agg(
         F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("appeal").alias("shelf_appeal")
     )
-    # Reaching n past the number of seen titles is sure to pass n unseen ones.
-    reach = F.sequence("first", F.least("last", F.col("first") + F.col("titles") + (n - 1)))
-    slots = lookup(tastes, extents, "shelf").select("member_id", weight.alias("weight"), F.explode(reach).alias("slot"))
-    offers = lookup(slots, shelves.drop("shelf"), "slot").select(
-        "member_id", "title_id", (F.col("weight") * F.col("appeal")).alias("score")
+    appeals = shelves.select("slot", "appeal")
+    # Reaching n past the number of seen titles is sure to pass n unseen ones, if the shelf is that long.
+    reached = lookup(tastes, extents, "shelf").withColumn("slot", F.col("first") + F.col("titles") + (n - 1))
+    score = F.col("weight") * F.col("appeal")
+    # So the score there is one that n unseen titles attain, and lower offers need not be shuffled.
+    attained = F.max(F.when(F.col("slot") <= F.col("last"), score).otherwise(0)).over(Window.partitionBy("member_id"))
+    fronts = lookup(reached.withColumn("weight", weight), appeals, "slot", "left").withColumn("attained", attained)
+    slots = F.explode(F.sequence("first", F.least("slot", "last"))).alias("slot")
+    offers = (
+        lookup(fronts.select("member_id", "weight", "attained", slots), shelves.drop("shelf"), "slot")
+        .where(score >= F.col("attained"))
+        .select("member_id", "title_id", score.alias("score"))
     )
     # A seen title outbids every offer for it, and is then dropped.
     bids = offers.unionByName(seen.select("member_id", "title_id", F.lit(float("inf")).alias("score")))

@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.filters import present
 from tallymill.operators.joins import lookup
 from tallymill.plans.viewing import star
 from tallymill.storage.scratch import materialize
@@ -42,7 +41,7 @@ def member_taste_segments(
     """
     titles = star.title_genres(spark, data_dir)
     genres = sorted(row[0] for row in titles.select("main_genre").distinct().collect())
-    viewings = present(star.read_viewings(spark, data_dir), "member_id").select("member_id", "title_id")
+    viewings = star.member_viewings(spark, data_dir, "title_id")
     members = _with_segments(materialize(genre_mixes(lookup(viewings, titles, "title_id"), genres)), k, seed)
 
     centre = F.array(*(F.avg(F.get("mix", index)) for index in range(len(genres)))).cast("array<double>")

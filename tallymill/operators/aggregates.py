@@ -34,22 +34,21 @@ def rate_by(rows: DataFrame, keys: Sequence[ColumnOrName], condition: ColumnOrNa
     return with_rate(counts)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(chosen.alias("_row")).select(*keys, "_row.*")
-
-
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))
+def _row_without(rows: DataFrame, columns: Sequence[str]) -> Column:
+    return F.struct(*(name for name in rows.columns if name not in columns))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Each key's whole row with the lowest `order` values. Rows that tie should be identical."""
-    return _one_per_key(rows, keys, F.min_by(_other_columns(rows, keys), F.struct(*order)))
+    first = F.min_by(_row_without(rows, keys), F.struct(*order))
+    return rows.groupBy(*keys).agg(first.alias("_row")).select(*keys, "_row.*")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's whole row with the highest `order` value. Rows that tie should be identical."""
-    return _one_per_key(rows, keys, F.max_by(_other_columns(rows, keys), order))
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, summed: Sequence[str] = ()) -> DataFrame:
+    """Each key's whole row with the highest `order` value, but with the totals of the `summed` columns."""
+    last = F.max_by(_row_without(rows, [*keys, *summed]), order)
+    sums = [F.sum(name).alias(name) for name in summed]
+    return rows.groupBy(*keys).agg(last.alias("_row"), *sums).select(*keys, "_row.*", *summed)
 
 
 def current_rows(versions: DataFrame, key: str, *columns: ColumnOrName) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The counts are the product of the basket-item matrix with itself. Items are divided into *bands*, and
 each two bands form a *tile* of the product. A task gets the baskets that reach into both of a tile's
-bands, as one row of two short arrays per basket, and returns only the counts that are high enough.
+bands, as one row of two arrays per basket, and returns only the counts that are high enough.
 
 A huge basket is thereby spread over all tiles. Items in a huge number of baskets get a band of their
 own, whose tiles are cut further by basket and return partial counts to be added up.
@@ -10,22 +10,24 @@ own, whose tiles are cut further by basket and return partial counts to be added
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.measures import total
 from tallymill.operators import tiles
 from tallymill.operators.filters import present
-from tallymill.operators.joins import lookup
-from tallymill.settings import TILE_ENTRIES
+from tallymill.operators.joins import Dimension, join_star, lookup
+from tallymill.settings import SHUFFLE_PARTITIONS, TILE_ENTRIES
 from tallymill.storage.scratch import materialize
 
 # The tile function travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tiles)
 
-_POPULAR_BAND = -1
+_POPULAR_BAND = 0
 
 
 def co_occurrences(rows: DataFrame, *, basket: str, item: str, min_count: int) -> DataFrame:
@@ -34,56 +36,66 @@ def co_occurrences(rows: DataFrame, *, basket: str, item: str, min_count: int) -
     Returns `item_a` < `item_b`, the number of baskets they share (`together`) and the number that
     each is in (`baskets_a`, `baskets_b`). Repeated rows and rows with a null are ignored.
     """
+    if min_count < 1:
+        raise ValueError(f"a pair needs at least 1 shared basket, not {min_count}")
     entries = materialize(present(rows, basket, item).select(basket, item).toDF("basket", "item").distinct())
     sizes = entries.groupBy("item").agg(F.count("*").alias("baskets"))
     items = materialize(sizes.where(F.col("baskets") >= min_count))
-    band, popular_cuts = _plan_bands(items, entries.count())
 
-    segments = (
-        lookup(entries, items, "item")
-        .groupBy("basket", band.alias("band"))
-        .agg(F.collect_list(F.struct("item", "baskets")).alias("items"))
-    )
+    bands, band_entries = _plan_bands(entries)
+    is_popular = F.col("baskets") > band_entries
+    popular_cuts = max(1, math.ceil(items.where(is_popular).agg(total("baskets")).first()[0] / band_entries))
+    band = F.when(is_popular, _POPULAR_BAND).otherwise(F.pmod(F.xxhash64("item"), F.lit(bands)) + 1)
+    segments = lookup(entries, items, "item").groupBy("basket", band).agg(F.collect_list("item"))
+
     item_type = dict(entries.dtypes)["item"]
-    counts = (
+    pairs = (
         _tile_rows(segments, popular_cuts, min_count)
-        .groupBy("left_band", "right_band", "cut")
-        .applyInArrow(
-            tiles.count_tile,
-            f"item_a {item_type}, item_b {item_type}, baskets_a long, baskets_b long, together long",
-        )
+        .groupBy("task", "left_band", "right_band", "cut")
+        .applyInArrow(tiles.count_tile, f"item_a {item_type}, item_b {item_type}, together bigint")
     )
-    pairs = counts.groupBy("item_a", "item_b", "baskets_a", "baskets_b").agg(F.sum("together").alias("together"))
-    return pairs.where(F.col("together") >= min_count)
+    if popular_cuts > 1:
+        summed = pairs.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+        pairs = summed.where(F.col("together") >= min_count)
+    ends = [Dimension(items.toDF(f"item_{end}", f"baskets_{end}"), f"item_{end}") for end in "ab"]
+    return join_star(pairs, ends, costly=True).select("item_a", "item_b", "together", "baskets_a", "baskets_b")
 
 
-def _plan_bands(items: DataFrame, entries: int) -> tuple[Column, int]:
-    """Each item's band, and how many ordinary bands the band of popular items weighs."""
-    spark = items.sparkSession
-    for_all_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism)
-    bands = max(for_all_cores, math.ceil(2 * entries / TILE_ENTRIES.of(spark)))
-    band_entries = max(1, math.ceil(entries / bands))
-    is_popular = F.col("baskets") > band_entries
-    popular_entries = items.where(is_popular).agg(F.sum("baskets")).first()[0] or 0
-    band = F.when(is_popular, _POPULAR_BAND).otherwise(F.pmod(F.xxhash64("item"), F.lit(bands)))
-    return band, max(1, math.ceil(popular_entries / band_entries))
+def _plan_bands(entries: DataFrame) -> tuple[int, int]:
+    """The fewest bands that give every core a tile and keep tiles small, and the entries per band.
+
+    An entry goes to one tile for each band that its basket reaches. So a basket of n entries sends at
+    most n × min(n, bands) in all, and a histogram of basket sizes is enough to tell the load.
+    """
+    spark, size = entries.sparkSession, F.col("count").cast("double")
+    by_magnitude = entries.groupBy("basket").count().groupBy(F.floor(F.log2(size)))
+    histogram = by_magnitude.agg(F.sum(size).alias("entries"), F.sum(size * size).alias("squares")).collect()
+    min_tiles, max_tile_entries = spark.sparkContext.defaultParallelism, TILE_ENTRIES.of(spark)
+
+    def is_enough(bands: int) -> bool:
+        tile_count = bands * (bands + 1) // 2
+        sent = sum(min(group.squares, group.entries * bands) for group in histogram)
+        return tile_count >= min_tiles and sent <= tile_count * max_tile_entries
+
+    bands = next(filter(is_enough, itertools.count(1)))
+    return bands, max(1, math.ceil(sum(group.entries for group in histogram) / bands))
 
 
 def _tile_rows(segments: DataFrame, popular_cuts: int, min_count: int) -> DataFrame:
     """One row per basket and tile, with the basket's items in the tile's `left` and `right` band."""
-    left = segments.toDF("basket", "left_band", "left")
-    right = segments.toDF("basket", "right_band", "right")
-    is_diagonal = F.col("left_band") == F.col("right_band")
-    has_pairs = (F.col("left_band") < F.col("right_band")) | (is_diagonal & (F.size("left") > 1))
-    cuts = (
-        F.when(F.col("right_band") == _POPULAR_BAND, popular_cuts**2)
-        .when(F.col("left_band") == _POPULAR_BAND, popular_cuts)
-        .otherwise(1)
-    )
+    left, right = (segments.toDF("basket", f"{side}_band", side) for side in ("left", "right"))
+    left_band, right_band = F.col("left_band"), F.col("right_band")
+    has_pairs = (left_band < right_band) | ((left_band == right_band) & (F.size("left") > 1))
+    cuts = F.when(right_band == _POPULAR_BAND, popular_cuts**2).when(left_band == _POPULAR_BAND, popular_cuts)
+    # Tiles are dealt out to tasks in turn. Hashing so few keys would leave some tasks several and others none.
+    tasks = SHUFFLE_PARTITIONS.of(segments.sparkSession)
+    turn = F.shiftright(right_band * (right_band - 1), 1) + left_band + F.col("cut")
     return (
         left.join(right, "basket")
         .where(has_pairs)
-        .withColumn("cut", F.pmod(F.xxhash64("basket"), cuts))
+        .withColumn("cut", F.pmod(F.xxhash64("basket"), cuts.otherwise(1)))
         .withColumn("min_count", F.when(cuts > 1, 1).otherwise(min_count))
+        .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
         .drop("basket")
+        .repartitionById(tasks, "task")
     )

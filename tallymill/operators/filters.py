@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With many more parsers in one generator, its method exceeds the 8,000 bytes that the JVM will compile.
+_COLUMNS_PER_GENERATOR = 4
+
 
 def any_of(conditions: Sequence[Column]) -> Column:
     """True if one of the conditions holds; false if there are none."""
@@ -20,11 +23,14 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a line
     would be split again for every field that is tested. Filters stop at a generator, and a generator
-    over a one-element array yields exactly one row.
+    over a one-element array yields exactly one row. The expressions must not depend on each other.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    names = list(columns)
+    for start in range(0, len(names), _COLUMNS_PER_GENERATOR):
+        batch = names[start : start + _COLUMNS_PER_GENERATOR]
+        values = F.struct(*(columns[name].alias(name) for name in batch))
+        rows = rows.select(*(name for name in rows.columns if name not in batch), F.inline(F.array(values)))
+    return rows
 
 
 def require(rows: DataFrame, **columns: Column) -> DataFrame:

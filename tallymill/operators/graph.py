@@ -76,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A label is one of the component's nodes. Nodes without an edge to another node are left out.
 
-    Each pass contracts every node into whichever of itself and its neighbours has the lowest hash. That
+    Each pass merges every node into whichever of itself and its neighbours has the lowest hash. That
     removes a constant share of the nodes whatever the shape of the graph, so even a chain takes only a
     logarithmic number of passes, each smaller than the last (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.functions import ColumnOrName
 from tallymill.operators.aggregates import sum_by
@@ -87,15 +88,26 @@ def join_totals(facts: DataFrame, dimension: DataFrame, key: str, **measures: Co
     return sum_by(facts, [key], **measures).join(dimension, key)
 
 
+def _apart(keys: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The keys under other names, and the conditions under which a row has the same key."""
+    renamed = keys.toDF(*(f"_{name}" for name in keys.columns))
+    return renamed, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of `keys` on its columns, null matching null."""
+    return rows.join(*_apart(keys), "left_semi")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match no row of `keys` on its columns, null matching null.
 
     Spark may push an anti join below the aggregate that made the rows unique, onto skewed input. It
     leaves an outer join where it is.
     """
-    flagged = keys.select(*(F.col(name).alias(f"_{name}") for name in keys.columns), F.lit(True).alias("_found"))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
-    return rows.join(flagged, same_key, "left").where(F.isnull("_found")).select(*rows.columns)
+    renamed, same_key = _apart(keys)
+    joined = rows.join(renamed.withColumn("_found", F.lit(True)), same_key, "left")
+    return joined.where(F.isnull("_found")).select(*rows.columns)
 
 
 def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -19,7 +19,7 @@ class Side(NamedTuple):
 
     starts: np.ndarray
     codes: np.ndarray
-    items: pa.StructArray
+    items: pa.Array
 
     @property
     def lengths(self) -> np.ndarray:
@@ -34,10 +34,9 @@ class Side(NamedTuple):
 
 def _side(column: pa.ChunkedArray) -> Side:
     lists = column.combine_chunks()
-    entries = lists.flatten()
-    codes = pc.dictionary_encode(entries.field("item")).indices.to_numpy().astype(np.int64)
+    encoded = pc.dictionary_encode(lists.flatten())
     starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)])
-    return Side(starts, codes, entries.take(np.unique(codes, return_index=True)[1]))
+    return Side(starts, encoded.indices.to_numpy().astype(np.int64), encoded.dictionary)
 
 
 def _products(left: Side, right: Side, skipped: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -82,14 +81,6 @@ def count_tile(tile: pa.Table) -> pa.Table:
     a, b, together = map(np.concatenate, zip(*found))
 
     one, other = left.items.take(a), right.items.take(b)
-    in_order = pc.less(one.field("item"), other.field("item"))
-    first, second = pc.if_else(in_order, one, other), pc.if_else(in_order, other, one)
     return pa.table(
-        {
-            "item_a": first.field("item"),
-            "item_b": second.field("item"),
-            "baskets_a": first.field("baskets"),
-            "baskets_b": second.field("baskets"),
-            "together": together,
-        }
+        {"item_a": pc.min_element_wise(one, other), "item_b": pc.max_element_wise(one, other), "together": together}
     )

@@ -62,7 +62,8 @@ def trailing_distinct(days: DataFrame, *, key: str, day: str, spans: dict[str, i
     next_visit = F.lead(day).over(Window.partitionBy(key).orderBy(day))
     stands = days.select(day, F.least(F.datediff(next_visit, day), F.lit(longest)).alias("stands"))
     age = F.col("age")
-    spread = stands.groupBy(day, "stands").count().withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
+    ages = F.sequence(F.lit(0), F.col("stands") - 1)
+    spread = stands.groupBy(day, "stands").count().withColumn("age", F.explode(ages))
     counts = [F.sum(F.when(age < length, F.col("count"))).alias(name) for name, length in spans.items()]
     per_day = spread.groupBy(F.date_add(day, age).alias(day)).agg(*counts, F.min(age).alias("age"))
     return per_day.where(age == 0).drop("age")

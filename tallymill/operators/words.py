@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.parsing import is_blank
-from tallymill.functions.text import ASCII_LETTERS, normalize, split_tokens
+from tallymill.functions.text import ASCII_LETTERS, find_tokens, keep_letters, lower_ascii
 
 MIN_WORD_LENGTH = 5
 
 
+def _one_row_each(rows: DataFrame, text: str, pieces: Column) -> DataFrame:
+    return rows.withColumn("word", F.explode(pieces)).drop(text)
+
+
 def tokens(rows: DataFrame, text: str = "line", *, keep_leading_empty: bool = False) -> DataFrame:
     """One row per token of the text, as written, in the column `word`. Other columns are kept.
 
     With `keep_leading_empty`, an indented line also yields one empty token, as it does in tools that
     split without trimming.
     """
-    pieces = rows.select("*", F.posexplode(split_tokens(text)).alias("_index", "word"))
-    keep = F.col("word") != ""
+    pieces = find_tokens(text)
     if keep_leading_empty:
-        keep |= (F.col("_index") == 0) & ~is_blank(text)
-    return pieces.where(keep).drop(text, "_index")
+        pieces = F.when(F.col(text).rlike(r"\A\s++\S"), F.array_prepend(pieces, "")).otherwise(pieces)
+    return _one_row_each(rows, text, pieces)
 
 
 def words(
     rows: DataFrame, text: str = "line", *, min_length: int = MIN_WORD_LENGTH, letters: str = ASCII_LETTERS
 ) -> DataFrame:
-    """One row per cleaned token that still has `min_length` characters, in the column `word`."""
-    cleaned = tokens(rows.withColumn(text, normalize(text, letters)), text)
-    return cleaned.where(F.length("word") >= min_length)
+    """One row per token that has `min_length` characters once reduced to `letters` and lower-cased."""
+    cleaned = keep_letters(text, letters)
+    if letters == ASCII_LETTERS:
+        return _one_row_each(rows, text, find_tokens(cleaned, min_length)).withColumn("word", lower_ascii("word"))
+    # Beyond ASCII, lower-casing can lengthen a word, so it has to come before the length is measured.
+    return _one_row_each(rows, text, find_tokens(F.lower(cleaned), min_length))

@@ -8,8 +8,10 @@ WITH summary(place, caption, content) AS (
                    (SELECT short FROM short_amounts WHERE amount = avg_cost_per_hour) || '/h',
                    (SELECT short FROM short_amounts WHERE amount = total_cost),
                    total_hours::VARCHAR::DECIMAL(38, 1) || 'h',
-                   best_title || ' - ' || (SELECT short FROM short_amounts WHERE amount = best_cost_per_hour) || '/h',
-                   worst_title || ' - ' || (SELECT short FROM short_amounts WHERE amount = worst_cost_per_hour) || '/h'])
+                   best_title || ' - '
+                       || (SELECT short FROM short_amounts WHERE amount = best_cost_per_hour) || '/h',
+                   worst_title || ' - '
+                       || (SELECT short FROM short_amounts WHERE amount = worst_cost_per_hour) || '/h'])
     FROM cost_summary
     WHERE films > 0
     UNION ALL

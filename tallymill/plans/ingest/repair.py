@@ -15,9 +15,9 @@ from tallymill.sinks.text import write_tsv
 from tallymill.sources.layouts import TITLES
 from tallymill.sources.lines import read_lines
 from tallymill.sources.records import REJECT_COLUMNS, with_fields
+from tallymill.sources.schemas import CONTENT_TYPES
 from tallymill.storage.files import join
 
-CONTENT_TYPES = ("Film", "Series", "Documentary", "Short")
 UNREPAIRED_FOLDER = "_unrepaired"
 
 _TAIL = list(TITLES.columns)[TITLES.index("runtime_minutes") :]

@@ -106,7 +106,8 @@ def member_viewing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(most_rows_first)["main_genre"].alias("favourite_genre"),
     )
     streaks = longest_streaks(_viewing_days(viewings), key="member_id", day="day")
-    profiles = star.current_members(spark, data_dir).join(volumes, "member_id", "left").join(streaks, "member_id", "left")
+    members = star.current_members(spark, data_dir)
+    profiles = members.join(volumes, "member_id", "left").join(streaks, "member_id", "left")
     return profiles.fillna(0, ["viewings", "titles", "watch_hours", "longest_streak"]).select(
         "member_id",
         "viewings",

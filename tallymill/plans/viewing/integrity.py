@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import stack
+from tallymill.operators.filters import present
+from tallymill.operators.joins import without_keys
 from tallymill.plans.viewing import star
 from tallymill.sources.tables import read_table
 
@@ -17,14 +19,15 @@ def unmatched_viewing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Null ids never match and form one row per dimension. The viewings are read once for all three.
     """
-    uses = [F.struct(F.lit(name).alias("dimension"), F.col(key).alias("missing_id")) for name, key in DIMENSION_KEYS.items()]
+    uses = [F.struct(F.lit(name), F.col(key).alias("id")) for name, key in DIMENSION_KEYS.items()]
     used = (
         star.read_viewings(spark, data_dir)
-        .select(F.inline(F.array(*uses)), "watch_seconds", "loaded_at")
+        .select(F.inline(F.array(*uses)).alias("dimension", "missing_id"), "watch_seconds", "loaded_at")
         .groupBy("dimension", "missing_id")
         .agg(F.count("*").alias("viewings"), star.watch_hours(), F.min("loaded_at").alias("first_loaded_at"))
     )
-    ids = {name: read_table(spark, data_dir, name).select(key).toDF("missing_id") for name, key in DIMENSION_KEYS.items()}
-    known = stack(ids, "dimension").distinct().withColumn("is_known", F.lit(True))
-    # Spark may push an anti join below the aggregate, onto the skewed raw rows. It leaves this one be.
-    return used.join(known, ["dimension", "missing_id"], "left").where(F.isnull("is_known")).drop("is_known")
+    known = {
+        name: present(read_table(spark, data_dir, name), key).select(F.col(key).alias("missing_id"))
+        for name, key in DIMENSION_KEYS.items()
+    }
+    return without_keys(used, stack(known, "dimension").distinct())

@@ -20,7 +20,8 @@ def co_viewed_titles(spark: SparkSession, data_dir: str, *, n: int = 5, min_comm
 
     `similarity` is the members in both audiences over the members in either. Every member counts.
     """
-    pairs = co_occurrences(star.read_viewings(spark, data_dir), basket="member_id", item="title_id", min_count=min_common)
+    viewings = star.read_viewings(spark, data_dir)
+    pairs = co_occurrences(viewings, basket="member_id", item="title_id", min_count=min_common)
     directions = [
         F.struct(F.col(one).alias("title_id"), F.col(other).alias("other_title_id"))
         for one, other in (("item_a", "item_b"), ("item_b", "item_a"))
@@ -37,8 +38,9 @@ def co_viewed_titles(spark: SparkSession, data_dir: str, *, n: int = 5, min_comm
 def title_transitions(viewings: DataFrame) -> DataFrame:
     """How often (`weight`) a member's viewing of title `source` is followed by one of another, `target`."""
     latest = star.latest_versions(viewings, "member_id", "title_id", "start_date_id", "start_hour_id")
-    sequence = star.timed(present(latest, "member_id", "title_id")).select("member_id", "start", "viewing_id", "title_id")
-    steps = with_neighbours(materialize(sequence), "member_id", ["start", "viewing_id"], F.col("title_id"))
+    usable = star.timed(present(latest, "member_id", "title_id"))
+    sequence = materialize(usable.select("member_id", "start", "viewing_id", "title_id"))
+    steps = with_neighbours(sequence, "member_id", ["start", "viewing_id"], F.col("title_id"))
     moves = steps.select(F.col("previous").alias("source"), F.col("title_id").alias("target"))
     return moves.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("weight"))
 

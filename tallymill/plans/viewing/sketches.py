@@ -31,7 +31,7 @@ def approx_viewers_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sketch of the members who watched, per country of viewing and day."""
-    viewings = present(star.read_viewings(spark, data_dir), "member_id").select("member_id", "location_id", "start_date_id")
+    viewings = star.member_viewings(spark, data_dir, "location_id", "start_date_id")
     located = star.dated(lookup(viewings, star.location_countries(spark, data_dir), "location_id"))
     return located.groupBy("country", "start_date").agg(F.hll_sketch_agg("member_id", HLL_LOG_SIZE).alias("audience"))
 
@@ -70,9 +70,10 @@ def approx_genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFra
     The viewings are reduced to one sketch per genre. Each genre then fetches the sketches of those
     before it, which forms exactly the rows of the result.
     """
-    viewings = present(star.read_viewings(spark, data_dir), "member_id").select("member_id", "title_id")
+    viewings = star.member_viewings(spark, data_dir, "title_id")
     by_genre = lookup(viewings, star.title_genres(spark, data_dir), "title_id").groupBy("main_genre")
-    audiences = with_position(by_genre.agg(F.theta_sketch_agg("member_id", THETA_LOG_SIZE).alias("audience")), ["main_genre"])
+    audience = F.theta_sketch_agg("member_id", THETA_LOG_SIZE).alias("audience")
+    audiences = with_position(by_genre.agg(audience), ["main_genre"])
 
     earlier = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
     later = audiences.where(F.col("position") > 1).select(earlier, "main_genre", "audience")

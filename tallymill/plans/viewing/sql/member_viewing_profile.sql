@@ -16,6 +16,7 @@ SELECT m.member_id, count(viewing_id) AS viewings, count(DISTINCT title_id) AS t
        coalesce(sum(seconds), 0) / 3600 AS watch_hours, avg(done::INTEGER) * 100 AS completion_pct,
        max(start_date) AS last_date,
        (SELECT coalesce(max(length), 0) FROM streaks WHERE member_id = m.member_id) AS longest_streak,
-       (SELECT first(main_genre ORDER BY n DESC, main_genre) FROM genres WHERE member_id = m.member_id) AS favourite_genre
+       (SELECT first(main_genre ORDER BY n DESC, main_genre) FROM genres WHERE member_id = m.member_id)
+           AS favourite_genre
 FROM current_members AS m LEFT JOIN viewing_facts AS v ON v.member_id = m.member_id
 GROUP BY m.member_id

@@ -11,5 +11,6 @@ WITH chart AS (
 )
 SELECT *,
        (SELECT rank FROM chart WHERE title_id = c.title_id AND week_start = c.week_start - 7) AS previous_rank,
-       (SELECT count(*)::INTEGER FROM chart WHERE title_id = c.title_id AND week_start <= c.week_start) AS weeks_in_chart
+       (SELECT count(*)::INTEGER FROM chart WHERE title_id = c.title_id AND week_start <= c.week_start)
+           AS weeks_in_chart
 FROM chart AS c

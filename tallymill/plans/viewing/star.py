@@ -17,6 +17,11 @@ def read_viewings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "viewings")
 
 
+def member_viewings(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
+    """The viewings that name a member, known or not: `member_id` and these columns."""
+    return present(read_viewings(spark, data_dir), "member_id").select("member_id", *columns)
+
+
 def current_titles(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
     """One row per `title_id`, with these columns of its latest version."""
     return current_rows(read_table(spark, data_dir, "titles"), "title_id", *columns)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.formatting import month_label
+from tallymill.operators.aggregates import last_per_key
 from tallymill.operators.filters import present
 from tallymill.operators.joins import without_keys
 from tallymill.plans.viewing import star
@@ -62,9 +63,7 @@ class VersionedTable:
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Reduce rows that each stand for so many `versions` to one per key."""
-        others = F.struct(*(name for name in rows.columns if name not in (self.key, "versions")))
-        chosen = rows.groupBy(self.key).agg(F.max_by(others, self.order).alias("row"), F.sum("versions").alias("versions"))
-        return chosen.select(self.key, "row.*", "versions")
+        return last_per_key(rows, [self.key], self.order, summed=["versions"])
 
     def apply(
         self,
@@ -77,7 +76,7 @@ class VersionedTable:
         """Insert a delivery's new keys and update its known ones, in one commit."""
         identity = [self.key, self.order]
         new = not_yet_received(store, self.ledger, delivery, identity, months)
-        updates = self.newest(present(new, self.key).withColumn("versions", F.lit(1)))
+        updates = present(new, self.key).withColumn("versions", F.lit(1))
         changes = [
             store.merge(self.name, updates, [self.key], self.newest),
             Change(self.ledger, new.select(*dict.fromkeys([*identity, "loaded_at"])), partition=delivery_month()),
@@ -98,7 +97,8 @@ class VersionedTable:
             inbox = Store(store.spark)
             inbox.commit(Change(self.name, rows.where(delivery_month().isin(pending)), partition=delivery_month()))
             for month in pending:
-                self.apply(store, inbox.read(self.name, [month]), months=[month], marks={self._mark(month): sizes[month]})
+                delivery = inbox.read(self.name, [month])
+                self.apply(store, delivery, months=[month], marks={self._mark(month): sizes[month]})
         elif self.name not in store:
             self.apply(store, rows)
         return store.read(self.name)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.filters import present
-from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_neighbours
 from tallymill.plans.viewing import star
 from tallymill.sources.tables import read_table
@@ -41,15 +40,11 @@ def merge_member_rows(store: Store, members: DataFrame) -> None:
     states = present(members, "member_id").select(
         "member_id", "record_no", *star.clean(*TRACKED), F.col("loaded_at").alias("valid_from")
     )
-    concerned = states.select("member_id").distinct()
-    files = store.files_holding(HISTORY, concerned)
-    if not files:
+    if HISTORY in store:
+        earlier = store.find(HISTORY, states.select("member_id"))
+        store.commit(earlier.replace_with(versions(earlier.rows.select(*states.columns).unionByName(states))))
+    else:
         store.commit(Change(HISTORY, versions(states)))
-        return
-    stored = store.read_files(HISTORY, files)
-    earlier = lookup(stored, concerned, "member_id", "left_semi").select(*states.columns)
-    bystanders = lookup(stored, concerned, "member_id", "left_anti")
-    store.commit(Change(HISTORY, versions(earlier.unionByName(states)).unionByName(bystanders), files))
 
 
 def member_history(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

@@ -21,11 +21,11 @@ def widen(spark: SparkSession, data_dir: str) -> DataFrame:
     viewings = star.read_viewings(spark, data_dir).drop("device_id", "start_hour_id", "loaded_at")
     titles = star.current_titles(spark, data_dir, *star.clean("title_name", "main_genre"))
     members = star.current_members(spark, data_dir, cleaned("country").alias("home_country"), *star.clean("plan"))
-    locations = read_table(spark, data_dir, "locations").select("location_id", cleaned("country").alias("viewing_country"))
+    locations = read_table(spark, data_dir, "locations")
     dimensions = [
         Dimension(members, "member_id"),
         Dimension(titles, "title_id"),
-        Dimension(locations, "location_id", "left"),
+        Dimension(locations.select("location_id", cleaned("country").alias("viewing_country")), "location_id", "left"),
     ]
     return join_star(viewings, dimensions).select(
         "viewing_id",

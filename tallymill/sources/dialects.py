@@ -15,9 +15,8 @@ def _split(line: Column, delimiter: str) -> Column:
 
 
 def _split_without_trailing(line: Column, delimiter: str) -> Column:
-    """Split at every delimiter and drop the empty fields at the end."""
-    content = F.rtrim(line, F.lit(delimiter))
-    return F.when(content == "", F.array()).otherwise(_split(content, delimiter))
+    """Split at every delimiter and drop the empty fields at the end. Nothing left gives one empty field."""
+    return _split(F.rtrim(line, F.lit(delimiter)), delimiter)
 
 
 def _ends_blank(fields: Column) -> Column:
@@ -25,7 +24,7 @@ def _ends_blank(fields: Column) -> Column:
 
 
 class Dialect(ABC):
-    """How to split a line, judge its width and read one field."""
+    """How to split a line, check its width and read one field."""
 
     @abstractmethod
     def split(self, line: Column) -> Column:
@@ -50,6 +49,9 @@ class PlainCommas(Dialect):
     def split(self, line: Column) -> Column:
         return _split_without_trailing(line, ",")
 
+    def count_fields(self, line: Column) -> Column:
+        return F.when(line.rlike("[^,]"), super().count_fields(line)).otherwise(0)
+
 
 class Pipes(Dialect):
     """Every pipe ends a field. A closing pipe after the last field is optional."""

@@ -56,7 +56,9 @@ def records(lines: DataFrame, layout: Layout, **parsers: Parser) -> DataFrame:
 
     Only the named columns are parsed: `records(lines, SALES, state=trim, sales=number)`.
     """
-    split = with_fields(lines.where(is_from(layout)), layout.feed).where(is_record(layout))
+    # A blank line has too few fields, so it needs no test of its own.
+    candidates = lines.where(is_from(layout) & ~is_header(layout.feed.header_prefixes))
+    split = evaluate_once(candidates, fields=layout.feed.dialect.split(F.col("line"))).where(is_record(layout))
     values = {column: parse(field(layout, column)) for column, parse in parsers.items()}
     return evaluate_once(split, **values).drop("fields")
 
@@ -97,5 +99,5 @@ def unreadable(layout: Layout, **parsers: Parser) -> Column:
 
 def rejects(lines: DataFrame, feed: Feed, *reasons: Column) -> DataFrame:
     """The malformed lines, and the records to which a further reason applies, each with its reason."""
-    judged = evaluate_once(with_fields(lines, feed), reason=F.coalesce(malformation(feed), *reasons))
-    return judged.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
+    checked = evaluate_once(with_fields(lines, feed), reason=F.coalesce(malformation(feed), *reasons))
+    return checked.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)

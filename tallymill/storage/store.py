@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.concurrency import map_concurrently
-from tallymill.operators.joins import without_keys
+from tallymill.operators.joins import with_keys, without_keys
 from tallymill.settings import SMALL_TABLE_BYTES
 from tallymill.storage.files import Files, join
-from tallymill.storage.scratch import scratch_path
+from tallymill.storage.scratch import materialize, scratch_path
 
 _COMMITS = "_commits"
 _TABLES = "tables"
@@ -55,6 +55,20 @@ class Change:
     partition: Column | None = None
 
 
+@dataclass(frozen=True)
+class Found:
+    """Some `rows` of a table, the files that hold them, and the `others` in those files."""
+
+    table: str
+    rows: DataFrame
+    others: DataFrame
+    files: Sequence[DataFile]
+
+    def replace_with(self, rows: DataFrame) -> Change:
+        """The change that takes the found rows out of the table and puts these in."""
+        return Change(self.table, rows.unionByName(self.others), self.files)
+
+
 class Store:
     """The tables under `root` as of their last commit. Without a root, a new scratch store."""
 
@@ -87,19 +101,6 @@ class Store:
         files = map(DataFile._make, self._manifest["tables"][table]["files"])
         return [file for file in files if partitions is None or file.partition in partitions]
 
-    def files_holding(self, table: str, keys: DataFrame) -> list[DataFile]:
-        """The files to rewrite in order to change the rows with these keys.
-
-        A small table is rewritten whole, which is cheaper than searching it and keeps it compact.
-        """
-        files = self.files(table)
-        if sum(file.size for file in files) <= SMALL_TABLE_BYTES.of(self.spark):
-            return files
-        located = self.read(table).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
-        hits = located.join(keys, [located[key].eqNullSafe(keys[key]) for key in keys.columns], "left_semi")
-        names = {row[0] for row in hits.select("_file").distinct().collect()}
-        return [file for file in files if file.path.rpartition("/")[2] in names]
-
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions without touching the others."""
         return self.read_files(table, self.files(table, partitions))
@@ -113,27 +114,43 @@ class Store:
         """The change that makes these rows the whole table."""
         return Change(table, rows, self.files(table), partition)
 
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Change:
+        """The change that puts these rows in place of all stored rows with the same keys."""
+        if not self.files(table):
+            return Change(table, rows)
+        rows = materialize(rows)
+        return self.find(table, rows.select(*keys)).replace_with(rows)
+
     def merge(
         self, table: str, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> Change:
-        """The change that folds new rows into a table, rewriting only the files that hold their keys.
+        """The change that folds new rows into a table.
 
-        `combine` gets the new rows stacked on all rows of those files and returns what to store. It
-        must leave a stored row alone if no new row shares its key.
+        `combine` gets the new rows stacked on stored ones, and returns what to store for their keys. It
+        must leave a key's stored rows as they are if there is no new row for it.
         """
-        files = self.files_holding(table, rows.select(*keys))
+        files = self.files(table)
         if not files:
-            return Change(table, rows)
-        stacked = self.read_files(table, files).unionByName(rows)
-        return Change(table, combine(self._clustered(stacked, keys, files)), files)
+            return Change(table, combine(rows))
+        if sum(file.size for file in files) <= SMALL_TABLE_BYTES.of(self.spark):
+            # Rewriting a small table is cheaper than searching it, and keeps it in few files.
+            return self.replace(table, combine(self.read(table).unionByName(rows)))
+        rows = materialize(rows)
+        found = self.find(table, rows.select(*keys))
+        return found.replace_with(combine(found.rows.unionByName(rows)))
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Change:
-        """The change that puts these rows in place of all stored rows with the same keys."""
-        files = self.files_holding(table, rows.select(*keys))
-        if not files:
-            return Change(table, rows)
-        kept = without_keys(self.read_files(table, files), rows.select(*keys))
-        return Change(table, self._clustered(kept.unionByName(rows), keys, files), files)
+    def find(self, table: str, keys: DataFrame) -> Found:
+        """Locate the stored rows that have one of these keys, null matching null.
+
+        The search reads only the key columns. Its hits are usually few, so the files that hold them
+        can then be rewritten without a shuffle, and all other files stay as they are.
+        """
+        located = self.read(table).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+        hits = materialize(with_keys(located, keys.distinct()).distinct())
+        names = {row[0] for row in hits.select("_file").distinct().collect()}
+        files = [file for file in self.files(table) if file.path.rpartition("/")[2] in names]
+        stored, hit_keys = self.read_files(table, files), hits.drop("_file")
+        return Found(table, with_keys(stored, hit_keys), without_keys(stored, hit_keys), files)
 
     def commit(
         self,
@@ -167,11 +184,6 @@ class Store:
         present = self._walk(_TABLES) if self._files.exists(join(self.root, _TABLES)) else ()
         return [join(self.root, file.path) for file in present if file.path not in current]
 
-    def _clustered(self, rows: DataFrame, keys: Sequence[str], replaced: Sequence[DataFile]) -> DataFrame:
-        """Give each new file a narrow range of keys, so that later changes touch few files."""
-        is_small = sum(file.size for file in replaced) <= SMALL_TABLE_BYTES.of(self.spark)
-        return rows if is_small else rows.repartitionByRange(*keys)
-
     def _scan(self, schema: StructType, files: Sequence[DataFile]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(join(self.root, file.path) for file in files))
 

@@ -69,12 +69,8 @@ class StreamJob:
             if number <= self.store.marks.get(LAST_BATCH, -1):
                 # Spark's own state advances only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
-                return
-            batch.persist()
-            try:
+            else:
                 self.store.commit(*changes(batch), marks={LAST_BATCH: number})
-            finally:
-                batch.unpersist()
 
         checkpoint = join(self.store.root, "_checkpoint")
         if LAST_BATCH in self.store.marks and not Files(self.spark).exists(checkpoint):
