@@ -9,17 +9,14 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """The results in the order of the items. A failure is raised once all actions have ended."""
-    if len(items) <= 1:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """The results in the order of the actions. A failure is raised once all actions have ended."""
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
         # Each thread gets its own copy of the caller's job group and other local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

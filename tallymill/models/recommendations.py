@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallymill.models import METRICS
 from tallymill.operators.aggregates import stack
 from tallymill.operators.filters import present
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, measured
 from tallymill.operators.ordering import with_position
 from tallymill.operators.ranking import top_n_per_group
 from tallymill.plans.viewing import star
@@ -80,7 +80,8 @@ def _best_unseen(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, weight:
     )
     appeals = shelves.select("slot", "appeal")
     # Reaching n past the number of seen titles is sure to pass n unseen ones, if the shelf is that long.
-    reached = lookup(tastes, extents, "shelf").withColumn("slot", F.col("first") + F.col("titles") + (n - 1))
+    reach = F.col("first") + F.col("titles") + (n - 1)
+    reached = lookup(tastes, measured(extents), "shelf").withColumn("slot", reach)
     score = F.col("weight") * F.col("appeal")
     # So the score there is one that n unseen titles attain, and lower offers need not be shuffled.
     attained = F.max(F.when(F.col("slot") <= F.col("last"), score).otherwise(0)).over(Window.partitionBy("member_id"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallymill.functions import ColumnOrName
 from tallymill.functions.measures import percentage, total
 
+_TASK_GROUPS = 512
+
 
 def sum_by(rows: DataFrame, keys: Sequence[ColumnOrName], **measures: ColumnOrName) -> DataFrame:
     """The total of each measure per key, under the measure's keyword; 0 where all values are null."""
@@ -23,6 +25,14 @@ def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.groupBy(*keys).agg(*sums)
 
 
+def task_group() -> Column:
+    """A grouping key for merging sketches in two steps: first within groups of tasks, then across them.
+
+    With few groups and very many tasks, one step would send gigabytes of sketches to a single task.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(_TASK_GROUPS)).alias("task_group")
+
+
 def with_rate(counts: DataFrame) -> DataFrame:
     """Add `completion_pct`: `completed` as an unrounded percentage of `total`."""
     return counts.withColumn("completion_pct", percentage("completed", "total"))

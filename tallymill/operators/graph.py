@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.filters import present
-from tallymill.operators.joins import Dimension, broadcast_threshold, fits_broadcast, join_salted, join_star, lookup
+from tallymill.operators.joins import (
+    Dimension,
+    broadcast_threshold,
+    fits_broadcast,
+    join_salted,
+    join_star,
+    lookup,
+    measured,
+)
 from tallymill.operators.skew import HotKeys, find_hot_keys
 from tallymill.storage.scratch import materialize
 
@@ -28,7 +36,7 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
     step, and the scores are a weighted sum of those steps whose weights are worked out at the end.
     """
     edges = materialize(edges)
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    outflow = measured(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
     share = (F.col("weight") / F.col("outflow") * damping).alias("share")
     links = materialize(lookup(edges, outflow, "source").select(F.col("source").alias("node"), "target", share))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
@@ -105,5 +113,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """The labels of an earlier pass, replaced by what the later passes made of them."""
-    joined = lookup(earlier, later.toDF("component", "final"), "component", "left")
+    joined = lookup(earlier, measured(later).toDF("component", "final"), "component", "left")
     return joined.select("node", F.coalesce("final", "component").alias("component"))

@@ -63,7 +63,6 @@ def join_star(facts: DataFrame, dimensions: Sequence[Dimension], *, costly: bool
     A large dimension takes an extra pass over the facts, to find their hot keys. Say that the facts are
     `costly` if they are parsed or aggregated, and they are then computed only once.
     """
-    dimensions = [dimension._replace(rows=measured(dimension.rows)) for dimension in dimensions]
     shuffled = [dimension.key for dimension in dimensions if not fits_broadcast(dimension.rows)]
     if shuffled and costly:
         facts = materialize(facts)
@@ -116,10 +115,10 @@ def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Either side may be hot. Each is sliced by its own hot keys and copied across the other's, so a key
     that is hot on both sides becomes a grid of tasks.
     """
-    left, right = present(left, key), present(right, key)
+    left, right = present(left, key), measured(present(right, key))
     if fits_broadcast(right):
         return left.join(right, key)
-    left, right = materialize(left), materialize(right)
+    left = materialize(left)
     hot_left, hot_right = find_hot_keys(left, key), find_hot_keys(right, key)
     left = hot_right.replicate(hot_left.scatter(left, "_row"), "_column")
     right = hot_left.replicate(hot_right.scatter(right, "_column"), "_row")

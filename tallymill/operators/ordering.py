@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import ColumnOrName
 from tallymill.operators.skew import find_hot_keys
+from tallymill.settings import SHUFFLE_PARTITIONS
 from tallymill.storage.scratch import materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -53,7 +54,7 @@ def with_running_total(rows: DataFrame, order: Sequence[ColumnOrName], measure:
     summaries = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.sum(measure).alias("sum")).collect()
     rows_before, sum_before = _totals_before(summaries, "rows"), _totals_before(summaries, "sum")
     so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.repartitionById(len(rows_before) - 1, "_slice").select(
+    return sliced.repartitionById(SHUFFLE_PARTITIONS.of(rows.sparkSession), "_slice").select(
         *rows.columns,
         (_of_slice(rows_before) + F.col("_place")).alias("position"),
         (_of_slice(sum_before) + F.coalesce(F.sum(measure).over(so_far), F.lit(0))).alias("running_total"),

@@ -43,9 +43,11 @@ class HotKeys:
         """Send each hot row to one slice, and every other row to slice 0.
 
         The slice follows from the row and its partition. A task that is run again therefore chooses
-        as before, which a random number would not, and exact copies still spread.
+        as before, which a random number would not, and exact copies still spread. Doubles are left out,
+        since a sum of them can come out differently the second time.
         """
-        chosen = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.slices))
+        stable = [name for name, sql_type in rows.dtypes if "double" not in sql_type]
+        chosen = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(self.slices))
         return rows.withColumn(salt or self.salt, F.when(self.is_hot(), chosen).otherwise(0))
 
     def replicate(self, rows: DataFrame, salt: str | None = None) -> DataFrame:

@@ -87,5 +87,5 @@ def repair_title_lines(spark: SparkSession, source: str) -> DataFrame:
 def write_repair_title_lines(spark: SparkSession, source: str, target: str) -> None:
     """Write the repaired title lines as quoted CSV, and set aside those beyond repair."""
     diagnosed = _read_diagnosed(spark, source)
-    repaired(diagnosed).orderBy("record_no").drop("record_no").write.csv(target, quoteAll=True, escape='"')
+    repaired(diagnosed).orderBy("record_no").drop("record_no").write.csv(str(target), quoteAll=True, escape='"')
     write_tsv(diagnosed.where(F.isnotnull("reason")), join(target, UNREPAIRED_FOLDER), *REJECT_COLUMNS)

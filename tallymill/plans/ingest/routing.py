@@ -48,4 +48,4 @@ def route_by_field_count(spark: SparkSession, data_dir: str, *, routes: Routes =
 
 def write_route_by_field_count(spark: SparkSession, data_dir: str, target: str, *, routes: Routes = ROUTES) -> None:
     """Write each line, unchanged, to the folder `routed_to=<table>` that its number of fields gives."""
-    _routed(spark, data_dir, routes).select("routed_to", "line").write.partitionBy("routed_to").text(target)
+    _routed(spark, data_dir, routes).select("routed_to", "line").write.partitionBy("routed_to").text(str(target))

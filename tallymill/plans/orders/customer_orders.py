@@ -9,7 +9,7 @@ from tallymill.functions.measures import total_as_double
 from tallymill.functions.parsing import integer, iso_date, number, trim
 from tallymill.operators.aggregates import current_rows, stack
 from tallymill.operators.filters import present
-from tallymill.operators.joins import join_many, lookup
+from tallymill.operators.joins import join_many, lookup, measured
 from tallymill.operators.ordering import with_position
 from tallymill.operators.ranking import top_n_per_group
 from tallymill.operators.words import words
@@ -63,7 +63,7 @@ def comment_words_by_segment(spark: SparkSession, source: str, *, n: int = 20) -
     customers = read_customers(spark, source, numbered=True, c_mktsegment=trim)
     segments = current_rows(customers, KEY, F.col("c_mktsegment").alias("market_segment"))
     comments = read_orders(spark, source, o_comment=trim).select(KEY, "o_comment")
-    found = words(lookup(comments, segments, KEY, costly=True), "o_comment")
+    found = words(lookup(comments, measured(segments), KEY, costly=True), "o_comment")
     counts = found.groupBy("market_segment", "word").count()
     return top_n_per_group(counts, ["market_segment"], [F.desc("count"), "word"], n)
 

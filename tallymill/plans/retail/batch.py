@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.concurrency import map_concurrently
+from tallymill.concurrency import run_concurrently
 from tallymill.errors import ReconciliationError
 from tallymill.functions.measures import total
 from tallymill.plans.retail.totals import JOBS, REJECTS_FOLDER, RetailJob, read_sales, write_rejects
+from tallymill.sinks.text import read_written
 from tallymill.sources.constants import constant_rows
 from tallymill.storage.files import Files, join
 from tallymill.storage.scratch import materialize, scratch_path
@@ -49,8 +51,7 @@ class RetailRun:
         if pending:
             columns = dict.fromkeys(column for job in pending for column in job.columns)
             sales = materialize(read_sales(self.spark, self.source, *columns).select(*columns))
-            steps = [self._report_rejects, *(lambda job=job: self._run(job, sales) for job in pending)]
-            map_concurrently(self.spark, lambda step: step(), steps)
+            run_concurrently(self.spark, [self._report_rejects, *(partial(self._run, job, sales) for job in pending)])
         receipts = self._receipts()
         _check_sales_agree(receipts)
         self._write_manifest(receipts)
@@ -59,8 +60,8 @@ class RetailRun:
     def _run(self, job: RetailJob, sales: DataFrame) -> None:
         name = self._unused_name(job.name)
         job.write(sales, join(self.folder, name))
-        measure = F.regexp_extract("value", r"-?[0-9.]+\z", 0).cast("decimal(38,4)")
-        written = self.spark.read.text(join(self.folder, name), lineSep="\n")
+        measure = F.regexp_extract("line", r"-?[0-9.]+\z", 0).cast("decimal(38,4)")
+        written = read_written(self.spark, join(self.folder, name))
         rows, grand_total = written.agg(F.count("*"), total(measure)).first()
         receipt = Receipt(job.name, name, rows, str(grand_total))
         self._files.publish_text(self._receipt_path(job.name), json.dumps(receipt._asdict()))
@@ -89,7 +90,7 @@ class RetailRun:
         return next(free for free in _attempt_names(name) if not self._files.exists(join(self.folder, free)))
 
 
-def _attempt_names(name: str):
+def _attempt_names(name: str) -> Iterator[str]:
     """`name`, `name-2`, `name-3` and so on, keeping any extension last."""
     stem, dot, extension = name.partition(".")
     return itertools.chain([name], (f"{stem}-{attempt}{dot}{extension}" for attempt in itertools.count(2)))

@@ -19,7 +19,7 @@ from tallymill.functions.measures import total
 from tallymill.functions.parsing import number, short_date, trim
 from tallymill.operators.aggregates import sum_by
 from tallymill.operators.filters import present
-from tallymill.sinks.text import write_tsv
+from tallymill.sinks.text import read_written, write_tsv
 from tallymill.sources.layouts import RETAIL_FEED, SALES
 from tallymill.sources.lines import read_lines
 from tallymill.sources.records import read_records, rejects, unreadable
@@ -101,7 +101,7 @@ def write_rejects(spark: SparkSession, source: str, target: str, *measures: str)
     lines = read_lines(spark, source, RETAIL_FEED.table)
     reason = unreadable(SALES, **dict.fromkeys(measures, number))
     write_tsv(rejects(lines, RETAIL_FEED, reason), target)
-    count = spark.read.text(join(target, "part-*"), lineSep="\n").count()
+    count = read_written(spark, target).count()
     if count:
         log.warning("%d lines are malformed or have an unreadable number; see %s", count, target)
 

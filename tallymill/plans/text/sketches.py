@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.aggregates import task_group
 from tallymill.operators.words import tokens
 from tallymill.plans.text.counts import read_corpus
 
@@ -19,9 +20,17 @@ def approx_frequent_words(spark: SparkSession, source: str, *, one_in: int = 100
     Every such token is reported, and none below half that share. Each task sends one sketch of fixed
     size instead of shuffling its vocabulary.
     """
-    leaders = F.call_function(
-        "approx_top_k", F.col("word"), F.lit(2 * one_in), F.lit(_COUNTERS_PER_WORD * one_in)
+    counters, most = F.lit(_COUNTERS_PER_WORD * one_in), F.lit(2 * one_in)
+    partial = F.call_function("approx_top_k_accumulate", F.col("word"), counters)
+    combined = F.call_function("approx_top_k_combine", F.col("partial"), counters)
+    # Spark cannot combine zero sketches. With a constant key, no tokens simply give no group.
+    sketch = (
+        tokens(read_corpus(spark, source))
+        .groupBy(task_group())
+        .agg(partial.alias("partial"), F.count("*").alias("tokens"))
+        .groupBy(F.lit("corpus"))
+        .agg(combined.alias("sketch"), F.sum("tokens").alias("total_tokens"))
+        .withColumn("leaders", F.call_function("approx_top_k_estimate", F.col("sketch"), most))
     )
-    sketch = tokens(read_corpus(spark, source)).agg(leaders.alias("leaders"), F.count("*").alias("total_tokens"))
     estimates = sketch.select(F.inline("leaders").alias("word", "approx_count"), "total_tokens")
     return estimates.where(F.col("approx_count") >= F.col("total_tokens") * (0.75 / one_in))

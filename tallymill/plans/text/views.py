@@ -10,6 +10,7 @@ from tallymill.operators.ordering import with_position
 from tallymill.operators.ranking import top_n
 from tallymill.operators.words import MIN_WORD_LENGTH, tokens, words
 from tallymill.plans.text import counts
+from tallymill.sinks.text import read_written
 from tallymill.storage.scratch import scratch_path
 
 
@@ -54,4 +55,4 @@ def word_count_output(spark: SparkSession, source: str) -> DataFrame:
     """Preview the word count's text output: run the job into a scratch folder and return its lines."""
     target = scratch_path(spark)
     counts.write_word_count(spark, source, target)
-    return spark.read.text(target).toDF("line")
+    return read_written(spark, target)

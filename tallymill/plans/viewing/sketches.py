@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.aggregates import task_group
 from tallymill.operators.filters import present
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_position
@@ -15,8 +16,8 @@ from tallymill.storage.store import Store
 HLL_LOG_SIZE = 13
 # 2^14 retained hashes keep an intersection's standard error under 0.8% of the union.
 THETA_LOG_SIZE = 14
-# A quantile's place is off by at most one row in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size places a quantile within about 0.07% of the rows.
+KLL_SIZE = 4000
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 DAILY_AUDIENCES = "daily_audiences"
@@ -56,12 +57,15 @@ def approx_watch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimate the median and upper percentiles of the positive viewing durations per genre."""
     durations = star.read_viewings(spark, data_dir).where(star.watch_seconds() > 0).select("title_id", "watch_seconds")
     titles = star.current_titles(spark, data_dir, *star.clean("main_genre"))
-    quantiles = F.percentile_approx("watch_seconds", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+    merged = (
         lookup(durations, titles, "title_id")
+        .groupBy("main_genre", task_group())
+        .agg(F.count("*").alias("viewings"), F.kll_sketch_agg_double("watch_seconds", KLL_SIZE).alias("sketch"))
         .groupBy("main_genre")
-        .agg(F.count("*").alias("viewings"), *(quantiles[i].alias(name) for i, name in enumerate(QUANTILES)))
+        .agg(F.sum("viewings").alias("viewings"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
     )
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
+    return merged.withColumns(quantiles).drop("sketch")
 
 
 def approx_genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +75,14 @@ def approx_genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFra
     before it, which forms exactly the rows of the result.
     """
     viewings = star.member_viewings(spark, data_dir, "title_id")
-    by_genre = lookup(viewings, star.title_genres(spark, data_dir), "title_id").groupBy("main_genre")
-    audience = F.theta_sketch_agg("member_id", THETA_LOG_SIZE).alias("audience")
-    audiences = with_position(by_genre.agg(audience), ["main_genre"])
+    merged = (
+        lookup(viewings, star.title_genres(spark, data_dir), "title_id")
+        .groupBy("main_genre", task_group())
+        .agg(F.theta_sketch_agg("member_id", THETA_LOG_SIZE).alias("audience"))
+        .groupBy("main_genre")
+        .agg(F.theta_union_agg("audience", THETA_LOG_SIZE).alias("audience"))
+    )
+    audiences = with_position(merged, ["main_genre"])
 
     earlier = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
     later = audiences.where(F.col("position") > 1).select(earlier, "main_genre", "audience")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.measures import hours
 from tallymill.operators.aggregates import add_up, sum_by
 from tallymill.operators.filters import positive, present
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, measured
 from tallymill.plans.viewing import star
 from tallymill.storage.scratch import materialize
 from tallymill.storage.store import Change, Store
@@ -65,7 +65,7 @@ def refresh(store: Store, viewings: DataFrame) -> set[str]:
         return set()
 
     earlier = viewings.where(is_applied & F.col("viewing_id").between(low_id, high_id))
-    corrected = lookup(earlier, later.select("viewing_id").distinct(), "viewing_id", "left_semi")
+    corrected = lookup(earlier, measured(later.select("viewing_id").distinct()), "viewing_id", "left_semi")
     net = add_up(_contribution(later).unionByName(_contribution(corrected, -1)), _KEYS)
     delta = materialize(net.where("viewings != 0 OR completed != 0 OR seconds != 0"))
 

@@ -1,15 +1,16 @@
 """Merge deliveries of versioned rows into a stored table with one row per key.
 
-Beside the table, a ledger lists every version received, by the month in which it was loaded. A version
-that is already in the ledger is ignored. So a delivery can be applied twice, out of order or in
-overlapping pieces, and the table, including its count of `versions`, comes out the same.
+Rows are first *received* into a ledger that holds every version once, by the month in which it was
+loaded. The ledger's new rows are then merged into the table, one month per commit. So a delivery can be
+sent twice, out of order or in overlapping pieces, and the table comes out the same, including its count
+of `versions`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import Any
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tallymill.operators.filters import present
 from tallymill.operators.joins import without_keys
 from tallymill.plans.viewing import star
 from tallymill.sources.tables import read_table
-from tallymill.storage.store import Change, Store
+from tallymill.storage.store import Change, DataFile, Store
 
 
 def delivery_month() -> Column:
@@ -61,50 +62,44 @@ class VersionedTable:
     def set_aside(self) -> str:
         return f"{self.name}_without_id"
 
-    def newest(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows that each stand for so many `versions` to one per key."""
-        return last_per_key(rows, [self.key], self.order, summed=["versions"])
-
-    def apply(
-        self,
-        store: Store,
-        delivery: DataFrame,
-        *,
-        months: Collection[str] | None = None,
-        marks: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Insert a delivery's new keys and update its known ones, in one commit."""
+    def apply(self, store: Store, rows: DataFrame) -> DataFrame:
+        """Apply the rows of each calendar month of `loaded_at`, oldest first, and return the table."""
+        self.receive(store, rows)
+        self.merge_received(store)
+        return store.read(self.name)
+
+    def receive(self, store: Store, rows: DataFrame) -> None:
+        """Add the versions that the ledger lacks, and set aside those without a key.
+
+        A month whose rows have the same checksum as last time is skipped, so that running over the whole
+        history again costs one narrow scan.
+        """
         identity = [self.key, self.order]
-        new = not_yet_received(store, self.ledger, delivery, identity, months)
-        updates = present(new, self.key).withColumn("versions", F.lit(1))
-        changes = [
-            store.merge(self.name, updates, [self.key], self.newest),
-            Change(self.ledger, new.select(*dict.fromkeys([*identity, "loaded_at"])), partition=delivery_month()),
-        ]
+        checksum = F.sum(F.xxhash64(*identity).cast("decimal(20,0)")).cast("string")
+        checksums = dict(rows.groupBy(delivery_month()).agg(checksum).collect())
+        received = store.marks.get(self.ledger, {})
+        months = [month for month in checksums if checksums[month] != received.get(month)]
+        if not months and self.ledger in store:
+            return
+        new = not_yet_received(store, self.ledger, rows.where(delivery_month().isin(months)), identity, months)
+        changes = [Change(self.ledger, new, partition=delivery_month())]
         if self.may_lack_key:
             changes.append(Change(self.set_aside, new.where(F.isnull(self.key))))
-        store.commit(*changes, marks=marks)
+        store.commit(*changes, marks={self.ledger: received | checksums})
 
-    def apply_monthly(self, store: Store, rows: DataFrame) -> DataFrame:
-        """Apply the rows of each calendar month of `loaded_at`, oldest first, and return the table.
-
-        A month is skipped if the store has applied it with the same number of rows.
-        """
-        sizes = dict(rows.groupBy(delivery_month()).count().collect())
-        pending = sorted(month for month, size in sizes.items() if store.marks.get(self._mark(month)) != size)
-        if pending:
-            # Sorting the rows into months once spares a scan of the whole input per delivery.
-            inbox = Store(store.spark)
-            inbox.commit(Change(self.name, rows.where(delivery_month().isin(pending)), partition=delivery_month()))
-            for month in pending:
-                delivery = inbox.read(self.name, [month])
-                self.apply(store, delivery, months=[month], marks={self._mark(month): sizes[month]})
-        elif self.name not in store:
-            self.apply(store, rows)
-        return store.read(self.name)
+    def merge_received(self, store: Store) -> None:
+        """Insert the new keys and update the known ones. A mark counts each month's ledger files merged."""
+        for month in sorted({file.partition for file in store.files(self.ledger)}):
+            files, merged = store.files(self.ledger, [month]), store.marks.get(self.name, {})
+            if waiting := files[merged.get(month, 0) :]:
+                store.commit(self._merge(store, waiting), marks={self.name: merged | {month: len(files)}})
+        if self.name not in store:
+            store.commit(self._merge(store, []))
 
-    def _mark(self, month: str) -> str:
-        return f"{self.name} delivery {month}"
+    def _merge(self, store: Store, ledger_files: Sequence[DataFile]) -> Change:
+        versions = present(store.read_files(self.ledger, ledger_files), self.key).withColumn("versions", F.lit(1))
+        newest = partial(last_per_key, keys=[self.key], order=self.order, summed=["versions"])
+        return store.merge(self.name, versions, [self.key], newest)
 
 
 TITLES = VersionedTable("titles", key="title_id", order="record_no", may_lack_key=True)
@@ -113,7 +108,7 @@ VIEWINGS = VersionedTable("viewings", key="viewing_id", order="loaded_at")
 
 def upsert_titles(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge monthly title deliveries into a stored dimension with one row per id; the last version wins."""
-    stored = TITLES.apply_monthly(Store(spark, store_path), read_table(spark, data_dir, "titles"))
+    stored = TITLES.apply(Store(spark, store_path), read_table(spark, data_dir, "titles"))
     return stored.select(
         "title_id",
         "record_no",
@@ -126,7 +121,7 @@ def upsert_titles(spark: SparkSession, data_dir: str, store_path: str | None = N
 
 def merge_viewing_deliveries(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge monthly deliveries, with repeats, late rows and corrections, into one stored row per viewing."""
-    stored = VIEWINGS.apply_monthly(Store(spark, store_path), star.read_viewings(spark, data_dir))
+    stored = VIEWINGS.apply(Store(spark, store_path), star.read_viewings(spark, data_dir))
     return stored.select(
         "viewing_id",
         "member_id",

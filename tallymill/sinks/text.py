@@ -6,12 +6,12 @@ import re
 import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions import ColumnOrName
 from tallymill.functions.formatting import label
-from tallymill.storage.files import join
+from tallymill.storage.files import join, literal
 
 
 def run_folder(output: str, job: str, run_id: str | None = None) -> str:
@@ -23,6 +23,11 @@ def run_folder(output: str, job: str, run_id: str | None = None) -> str:
     return join(output, f"{job}-{run_id}")
 
 
+def read_written(spark: SparkSession, target: str) -> DataFrame:
+    """The lines that `write_tsv` wrote to a folder, in the column `line`."""
+    return spark.read.text(join(literal(str(target)), "part-*"), lineSep="\n").toDF("line")
+
+
 def write_tsv(rows: DataFrame, target: str, *fields: ColumnOrName) -> None:
     """Write one line per row: the fields, or else all columns, joined by tabs. Nulls are empty.
 

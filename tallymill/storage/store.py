@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -22,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.concurrency import map_concurrently
+from tallymill.concurrency import run_concurrently
 from tallymill.operators.joins import with_keys, without_keys
 from tallymill.settings import SMALL_TABLE_BYTES
-from tallymill.storage.files import Files, join
+from tallymill.storage.files import Files, join, literal
 from tallymill.storage.scratch import materialize, scratch_path
 
 _COMMITS = "_commits"
@@ -164,7 +165,8 @@ class Store:
         """
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("a commit takes one change per table")
-        written = list(zip(changes, map_concurrently(self.spark, self._write, changes)))
+        writes = [partial(self._write, change) for change in changes]
+        written = list(zip(changes, run_concurrently(self.spark, writes)))
         if check:
             check({change.table: self._scan(change.rows.schema, files) for change, files in written})
 
@@ -185,7 +187,7 @@ class Store:
         return [join(self.root, file.path) for file in present if file.path not in current]
 
     def _scan(self, schema: StructType, files: Sequence[DataFile]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(join(self.root, file.path) for file in files))
+        return self.spark.read.schema(schema).parquet(*(literal(join(self.root, file.path)) for file in files))
 
     def _write(self, change: Change) -> list[DataFile]:
         folder = join(_TABLES, change.table, uuid.uuid4().hex)

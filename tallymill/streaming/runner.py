@@ -83,6 +83,10 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if LAST_BATCH not in self.store.marks:
+            # No file has arrived yet. An empty batch creates the tables, so that they can be read.
+            nothing = self.spark.read.schema(stream.schema).parquet()
+            self.store.commit(*changes(nothing), marks={LAST_BATCH: -1})
 
     def _reader(self) -> DataStreamReader:
         limit = self.pace.files_per_batch

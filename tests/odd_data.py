@@ -16,8 +16,8 @@ BAD_INTEGERS = ["", "NULL", "1.0", "1e1", "+2", "007", "-0", "\t3 ", "٣", "1_0"
 BAD_NUMBERS = ["", "NaN", "inf", "$5", "1.2E3", "-0.5", ".5", "7.", "+1e-2", "0.00005", "0.00004", "1e14", " 9 ", "1d"]
 BAD_SHORT_DATES = ["", "2/30/23", "02/03/23", "2/29/24", "13/1/23", "2023-01-02", "1/2/2023", " 1/2/99\t"]
 BAD_DAY_IDS = ["20240230", "2024-01-02", "2024012", "202401021", " 20240102", "00000101", "NULL", ""]
-NAMES = ["Ana", "ana", " Ana\t", "", "NULL", "null ", "Éloi", "夜 🎬", "Ａ", "a#b", "x" * 41, " Ana"]
-TOKENS = ["Planet,", "planet", "l'Étoile", "étoiles", "moon", "ΚΟΣΜΟΣ", "İİİ", "no break", "—", "🎬", "Ａ"]
+NAMES = ["Ana", "ana", " Ana\t", "", "NULL", "null ", "Éloi", "夜 🎬", "Ａ", "a#b", "x" * 41, "\xa0Ana"]
+TOKENS = ["Planet,", "planet", "l'Étoile", "e\u0301toiles", "moon", "ΚΟΣΜΟΣ ", "İİİ", "no\xa0break", "—", "🎬", "Ａ"]
 GENRES = ["Drama", "Drama", " Drama ", "drama", "Épopée", "Crime", "", "Null"]
 FLAGS = ["1", "1", "0", "0", " 1\t", "true", "01", "", "NULL"]
 KINDS = ["Film", "Film", " FILM ", "Series", "Short", ""]
