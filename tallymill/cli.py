@@ -1,4 +1,4 @@
-"""The command line: `run` a job or `query` for a typed result.
+"""The command line: `run` a job, `query` for a typed result, or look into a `store`.
 
 A job's or query's keyword arguments become its options, so `min_count` is `--min-count`.
 """
@@ -14,12 +14,13 @@ from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import catalog
 from tallymill.models import METRICS
 from tallymill.session import build_session
 from tallymill.sinks.text import run_folder, write_tsv
+from tallymill.sources.lines import FILE_KINDS_SETTING
 from tallymill.storage.store import Store
 from tallymill.streaming.runner import Pace
 
@@ -30,10 +31,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0 for success, 1 for a failed job, 2 for bad usage."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    name = arguments.name or arguments.verb
     try:
-        arguments.action(build_session(f"tallymill {arguments.name}"), arguments)
+        arguments.action(build_session(f"tallymill {name}"), arguments)
     except Exception:
-        log.exception("%s failed", arguments.name)
+        log.exception("%s failed", name)
         return 1
     return 0
 
@@ -54,17 +56,31 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder of the store to create or update")
     for name, function in (catalog.QUERIES | catalog.VIEWS).items():
         command = _add_command(queries, name, function, _run_query)
-        command.add_argument("--output", help="folder in which the result gets a new folder (default: show rows)")
-        command.add_argument("--run-id", help="suffix of the result's folder (default: the current time)")
-        command.add_argument("--format", choices=["parquet", "tsv"], default="parquet")
+        _add_result_options(command)
+
+    store = verbs.add_parser("store", help="describe a store, or show or save one of its tables")
+    store.set_defaults(action=_inspect_store)
+    store.add_argument("path")
+    store.add_argument("name", nargs="?", metavar="table")
+    store.add_argument("--obsolete", action="store_true", help="list the data files that are no longer in use")
+    _add_result_options(store)
     return parser
 
 
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="folder in which the result gets a new folder (default: show rows)")
+    command.add_argument("--run-id", help="suffix of the result's folder (default: the current time)")
+    command.add_argument("--format", choices=["parquet", "tsv"], default="parquet")
+
+
 def _add_command(commands: Any, name: str, function: Callable, action: Callable) -> argparse.ArgumentParser:
     text = inspect.getdoc(function)
     command = commands.add_parser(name, help=text.splitlines()[0], description=text, allow_abbrev=False)
     command.set_defaults(function=function, action=action)
     command.add_argument("--input", required=True, help="folder of text files or of Parquet tables")
+    command.add_argument(
+        "--file-kinds", nargs="+", metavar="KIND=PREFIX", help="for text files whose name does not give their kind"
+    )
     hints = typing.get_type_hints(function)
     for option in _options(function):
         if hints[option.name] is Pace:
@@ -107,6 +123,8 @@ def _count_or_all(text: str) -> int | None:
 
 
 def _call(spark: SparkSession, arguments: argparse.Namespace, *paths: str) -> Any:
+    if arguments.file_kinds:
+        spark.conf.set(FILE_KINDS_SETTING, ",".join(arguments.file_kinds))
     given = vars(arguments)
     if "every" in given:
         given = given | {"pace": Pace(arguments.every, arguments.files_per_batch)}
@@ -134,7 +152,21 @@ def _run_store_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = _call(spark, arguments)
+    _deliver(_call(spark, arguments), arguments)
+
+
+def _inspect_store(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    store = Store(spark, arguments.path)
+    if arguments.name:
+        _deliver(store.read(arguments.name), arguments)
+    elif arguments.obsolete:
+        print("\n".join(store.obsolete_files()))
+    else:
+        sizes = {table: sum(file.size for file in store.files(table)) for table in store.tables}
+        print(json.dumps({"version": store.version, "table_bytes": sizes, "marks": store.marks}, indent=2))
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
         result.show(truncate=80)
     elif arguments.format == "tsv":

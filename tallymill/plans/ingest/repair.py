@@ -68,7 +68,7 @@ def repaired(diagnosed: DataFrame) -> DataFrame:
 
 
 def _read_diagnosed(spark: SparkSession, source: str) -> DataFrame:
-    return diagnose(read_lines(spark, source, TITLES.feed.table, prefix=TITLES.file_prefix, numbered=True))
+    return diagnose(read_lines(spark, source, TITLES.feed.table, kind=TITLES.file_prefix, numbered=True))
 
 
 def repair_title_lines(spark: SparkSession, source: str) -> DataFrame:

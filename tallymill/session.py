@@ -21,3 +21,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start or reuse a session. Master, memory and partition counts are left to `spark-submit`."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

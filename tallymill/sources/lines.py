@@ -1,13 +1,15 @@
 """Read raw input as rows of `(record_no, file_name, line)`.
 
-A *source* is any of three things: a folder of text files, a Parquet table of lines whose path ends in
-`.parquet`, or a data folder that holds such a table under its usual name.
+A *source* is any of three things: a folder of text files (or one such file), a Parquet table of lines
+whose path ends in `.parquet`, or a data folder that holds such a table under its usual name.
+
+The start of a file's name gives its kind, as in `titles-03.csv`. For text files that are named otherwise,
+the setting `spark.tallymill.fileKinds` takes pairs such as `titles=catalogue,viewings=plays_`. The file
+`catalogue.csv` then goes by the name `titles/catalogue.csv`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,46 +20,42 @@ from tallymill.sources.tables import PARQUET_SUFFIX, table_path
 from tallymill.storage.files import Files, join, literal
 from tallymill.storage.scratch import materialize
 
+FILE_KINDS_SETTING = "spark.tallymill.fileKinds"
+
 
 def find_line_table(spark: SparkSession, source: str, table: str) -> str | None:
-    """The path of the Parquet table that the source stands for; None if it is a folder of text."""
+    """The path of the Parquet table that the source stands for; None if the source is text."""
     if str(source).rstrip("/").endswith(PARQUET_SUFFIX):
         return str(source)
-    path = table_path(source, table)
-    return path if Files(spark).exists(path) else None
-
-
-def text_file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the text files in a folder, in order."""
-    files = Files(spark)
-    if not files.is_folder(folder):
-        raise FileNotFoundError(f"{folder} is not a folder")
-    entries = files.list(folder)
-    if any(entry.name.endswith(PARQUET_SUFFIX) for entry in entries):
-        raise FileNotFoundError(f"{folder} holds Parquet data, but not the table that this job reads")
-    return [entry.name for entry in entries if not entry.is_folder]
+    files, path = Files(spark), table_path(source, table)
+    if files.exists(path):
+        return path
+    if not files.exists(source):
+        raise FileNotFoundError(f"{source} does not exist")
+    if files.has_child(source, f"*{PARQUET_SUFFIX}"):
+        raise FileNotFoundError(f"{source} holds Parquet data, but no table {table}")
+    return None
 
 
-def read_lines(
-    spark: SparkSession, source: str, table: str, *, prefix: str = "", numbered: bool = False
-) -> DataFrame:
-    """The lines of those files of a source whose name starts with `prefix`.
+def read_lines(spark: SparkSession, source: str, table: str, *, kind: str = "", numbered: bool = False) -> DataFrame:
+    """The lines of a source, or only of its files of one kind.
 
     Numbering the lines of text files takes an extra pass, so their `record_no` is null unless
     `numbered` is set. A table of lines always brings its own numbers.
     """
-    path = find_line_table(spark, source, table)
-    if path:
+    if path := find_line_table(spark, source, table):
         lines = spark.read.schema(ddl(LINE)).parquet(path)
-        return lines.where(F.col("file_name").startswith(prefix)) if prefix else lines
-    names = [name for name in text_file_names(spark, source) if name.startswith(prefix)]
-    return _read_text_files(spark, source, names, first_number=1 if numbered else None)
+        return lines.where(F.col("file_name").startswith(kind)) if kind else lines
+    prefixes = [kind, *(prefix for prefix, its_kind in _file_kinds(spark).items() if its_kind == kind)]
+    names = "{" + ",".join(f"{literal(prefix)}*" for prefix in prefixes) + "}"
+    lines = as_lines(spark.read.text(literal(str(source)), pathGlobFilter=names))
+    return _numbered(lines, first_number=1) if numbered else lines
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The numbered lines of one of several inputs: `<table>.parquet`, or text files in `<table>/`."""
-    source = find_line_table(spark, data_dir, table) or join(data_dir, table)
-    return read_lines(spark, source, table, numbered=True)
+    """The numbered lines of one of several inputs: text files in `<table>/`, or else `<table>.parquet`."""
+    folder = join(data_dir, table)
+    return read_lines(spark, folder if Files(spark).exists(folder) else data_dir, table, numbered=True)
 
 
 def read_new_lines(spark: SparkSession, source: str, table: str, seen: DataFrame) -> DataFrame:
@@ -67,25 +65,33 @@ def read_new_lines(spark: SparkSession, source: str, table: str, seen: DataFrame
     """
     if find_line_table(spark, source, table):
         return lookup(read_lines(spark, source, table), seen.select("file_name"), "file_name", "left_anti")
-    last_numbers = dict(seen.select("file_name", "last_record_no").collect())
-    names = [name for name in text_file_names(spark, source) if name not in last_numbers]
-    return _read_text_files(spark, source, names, first_number=max(last_numbers.values(), default=0) + 1)
+    last_numbers = dict(seen.select(F.substring_index("file_name", "/", -1), "last_record_no").collect())
+    entries = Files(spark).list(source)
+    paths = [literal(entry.path) for entry in entries if not entry.is_folder and entry.name not in last_numbers]
+    return _numbered(as_lines(spark.read.text(paths)), first_number=max(last_numbers.values(), default=0) + 1)
 
 
 def as_lines(text: DataFrame) -> DataFrame:
     """The rows of Spark's text reader, batch or streaming, as unnumbered lines."""
     # The reader gives names in URI form, where a plus sign is itself and not a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    under_kinds = [
+        F.when(name.startswith(prefix), F.concat(F.lit(f"{kind}/"), name))
+        for prefix, kind in _file_kinds(text.sparkSession).items()
+    ]
     return text.select(
-        F.lit(None).cast("bigint").alias("record_no"), name.alias("file_name"), F.col("value").alias("line")
+        F.lit(None).cast("bigint").alias("record_no"),
+        F.coalesce(*under_kinds, name).alias("file_name"),
+        F.col("value").alias("line"),
     )
 
 
-def _read_text_files(
-    spark: SparkSession, folder: str, names: Sequence[str], first_number: int | None
-) -> DataFrame:
-    lines = as_lines(spark.read.text([literal(join(folder, name)) for name in names]))
-    return lines if first_number is None else _numbered(lines, first_number)
+def _file_kinds(spark: SparkSession) -> dict[str, str]:
+    """The kind of file that each configured name prefix stands for."""
+    pairs = [pair.partition("=") for pair in spark.conf.get(FILE_KINDS_SETTING, "").split(",") if pair]
+    if not all(kind and prefix for kind, _, prefix in pairs):
+        raise ValueError(f"{FILE_KINDS_SETTING} takes comma-separated pairs of the form kind=prefix")
+    return {prefix: kind for kind, _, prefix in pairs}
 
 
 def _numbered(lines: DataFrame, first_number: int) -> DataFrame:

@@ -67,7 +67,7 @@ def read_records(
     spark: SparkSession, source: str, layout: Layout, *, numbered: bool = False, **parsers: Parser
 ) -> DataFrame:
     """The records of a layout in a source. Files of other kinds are not read."""
-    lines = read_lines(spark, source, layout.feed.table, prefix=layout.file_prefix, numbered=numbered)
+    lines = read_lines(spark, source, layout.feed.table, kind=layout.file_prefix, numbered=numbered)
     return records(lines, layout, **parsers)
 
 

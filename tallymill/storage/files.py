@@ -12,10 +12,14 @@ from pyspark.sql import SparkSession
 class Entry(NamedTuple):
     """One child of a folder."""
 
-    name: str
+    path: str
     size: int
     is_folder: bool
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 def join(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
@@ -46,15 +50,18 @@ class Files:
         system, location = self._locate(path)
         return system.isDirectory(location)
 
+    def has_child(self, folder: str, pattern: str) -> bool:
+        system, location = self._locate(join(literal(str(folder)), pattern))
+        return bool(system.globStatus(location))
+
     def list(self, folder: str) -> list[Entry]:
         """The children in name order, without those that Spark ignores (`_SUCCESS`, `.hidden`)."""
         system, location = self._locate(folder)
-        named = ((status.getPath().getName(), status) for status in system.listStatus(location))
-        return sorted(
-            Entry(name, status.getLen(), status.isDirectory())
-            for name, status in named
-            if not name.startswith(("_", "."))
+        entries = (
+            Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
+            for status in system.listStatus(location)
         )
+        return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)

@@ -95,6 +95,10 @@ class Store:
     def marks(self) -> Mapping[str, Any]:
         return self._manifest["marks"]
 
+    @property
+    def tables(self) -> list[str]:
+        return list(self._manifest["tables"])
+
     def files(self, table: str, partitions: Collection[str] | None = None) -> list[DataFile]:
         """The current files of a table, or of some of its partitions."""
         if table not in self:
@@ -136,17 +140,18 @@ class Store:
         if sum(file.size for file in files) <= SMALL_TABLE_BYTES.of(self.spark):
             # Rewriting a small table is cheaper than searching it, and keeps it in few files.
             return self.replace(table, combine(self.read(table).unionByName(rows)))
-        rows = materialize(rows)
         found = self.find(table, rows.select(*keys))
         return found.replace_with(combine(found.rows.unionByName(rows)))
 
     def find(self, table: str, keys: DataFrame) -> Found:
         """Locate the stored rows that have one of these keys, null matching null.
 
-        The search reads only the key columns. Its hits are usually few, so the files that hold them
-        can then be rewritten without a shuffle, and all other files stay as they are.
+        The search reads only the key columns, and only row groups within the range of the first one.
+        Its hits are usually few, so the files that hold them can then be rewritten without a shuffle.
         """
-        located = self.read(table).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+        leading = F.col(keys.columns[0])
+        in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
+        located = self.read(table).where(in_range).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
         hits = materialize(with_keys(located, keys.distinct()).distinct())
         names = {row[0] for row in hits.select("_file").distinct().collect()}
         files = [file for file in self.files(table) if file.path.rpartition("/")[2] in names]
@@ -182,7 +187,7 @@ class Store:
 
     def obsolete_files(self) -> list[str]:
         """Data files that the last commit does not use, for an owner to clear once readers are done."""
-        current = {file.path for table in self._manifest["tables"] for file in self.files(table)}
+        current = {file.path for table in self.tables for file in self.files(table)}
         present = self._walk(_TABLES) if self._files.exists(join(self.root, _TABLES)) else ()
         return [join(self.root, file.path) for file in present if file.path not in current]
 

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallymill.session import is_local
+from tallymill.settings import SHUFFLE_PARTITIONS
 from tallymill.sources.lines import as_lines, find_line_table
 from tallymill.sources.schemas import TABLES, ddl
 from tallymill.sources.tables import table_path
@@ -18,13 +20,7 @@ from tallymill.storage.store import Change, Store
 # The mark that holds the number of the last batch applied.
 LAST_BATCH = "last_batch"
 
-# State lives in RocksDB, off the heap, unless the session has chosen otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -77,7 +73,7 @@ class StreamJob:
             raise RuntimeError(f"{self.store.root} has lost its stream checkpoint; start a new store")
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(**trigger)
-        with _default_settings(self.spark, _STATE_DEFAULTS):
+        with _default_settings(self.spark, _state_settings(self.spark)):
             query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
@@ -98,6 +94,20 @@ class StreamJob:
         return self._reader().schema(ddl(TABLES[table])).parquet(watched)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state in RocksDB, off the heap, in one partition per core.
+
+    The number of partitions is fixed by a stream's first batch. A cluster may still be growing then, so
+    it gets at least Spark's default.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        SHUFFLE_PARTITIONS.key: str(cores if is_local(spark) else max(cores, SHUFFLE_PARTITIONS.default)),
+    }
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those settings that the session leaves unset. A query copies them when it starts."""

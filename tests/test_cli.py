@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallymill.cli import build_parser, main
+from tallymill.sources.lines import FILE_KINDS_SETTING
 from tallymill.storage.store import Store
-from tests.tables import sale_line, text_folder, written_lines
+from tests.tables import sale_line, text_folder, viewing_line, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -51,6 +53,23 @@ def test_a_stream_takes_its_pace_from_the_options(spark, paths):
     assert Store(spark, paths[3]).marks == {"last_batch": 1}
 
 
+def test_a_store_can_be_described_and_its_tables_saved(paths, capsys, tmp_path):
+    assert main(["run", "load_retail_files", *paths]) == 0
+    capsys.readouterr()
+    assert main(["store", paths[3]]) == 0
+    assert set(json.loads(capsys.readouterr().out)["table_bytes"]) == {"sales", "quarantine", "loaded_files"}
+    assert main(["store", paths[3], "quarantine", "--output", str(tmp_path / "saved"), "--format", "tsv"]) == 0
+    assert written_lines(capsys.readouterr().out.strip()) == ["a.txt\t1\twrong number of fields\tb a b"]
+
+
+def test_files_with_other_names_are_loaded_once_under_their_kind(spark, tmp_path, request):
+    request.addfinalizer(lambda: spark.conf.unset(FILE_KINDS_SETTING))
+    source = text_folder(tmp_path / "in", {"plays.csv": [viewing_line()]})
+    command = ["run", "load_viewing_files", "--input", source, "--output", str(tmp_path / "store")]
+    assert [main([*command, "--file-kinds", "viewings=plays"]) for _ in range(2)] == [0, 0]
+    assert Store(spark, tmp_path / "store").read("viewings").count() == 1
+
+
 def test_a_query_is_shown_or_saved(paths, capsys):
     options = ["--min-length", "1", "--min-count", "2"]
     assert main(["query", "word_count", *paths[:2], *options]) == 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.parsing import trim
 from tallymill.sources import layouts, schemas
 from tallymill.sources.dialects import Pipes, PlainCommas, QuotedCommas
-from tallymill.sources.lines import read_lines
+from tallymill.sources.lines import FILE_KINDS_SETTING, read_lines
 from tallymill.sources.records import is_header, records, rejects
 from tests.tables import customer_line, frame, order_line, rows_of, sale_line, session_with, text_folder, viewing_line
 
@@ -32,11 +32,23 @@ def test_text_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     assert rows_of(found) == [(no, *line) for no, line in enumerate(in_order, 1)]
 
 
-def test_a_prefix_leaves_other_files_unread(spark, tmp_path):
+def test_asking_for_one_kind_leaves_other_files_unread(spark, tmp_path):
     folder = text_folder(tmp_path, {"titles-1.csv": ["t"], "viewings-1.csv": ["v"]})
-    titles = read_lines(spark, folder, "viewing_csv_lines", prefix="titles")
-    assert [path.rpartition("/")[2] for path in titles.inputFiles()] == ["titles-1.csv"]
-    assert read_lines(spark, folder, "viewing_csv_lines", prefix="members", numbered=True).isEmpty()
+    titles = read_lines(spark, folder, "viewing_csv_lines", kind="titles")
+    assert rows_of(titles, "line") == [("t",)] and len(titles.inputFiles()) == 1
+    assert read_lines(spark, folder, "viewing_csv_lines", kind="members", numbered=True).isEmpty()
+
+
+def test_files_can_be_given_a_kind_whatever_their_name(spark, tmp_path):
+    folder = text_folder(tmp_path, {"catalogue.csv": ["c"], "plays.csv": ["p"], "titles-2.csv": ["t"]})
+    session = session_with(spark, {FILE_KINDS_SETTING: "titles=cata,viewings=plays"})
+    titles = read_lines(session, folder, "viewing_csv_lines", kind="titles", numbered=True)
+    assert rows_of(titles) == [(1, "titles-2.csv", "t"), (2, "titles/catalogue.csv", "c")]
+
+
+def test_a_single_text_file_is_a_source(spark, tmp_path):
+    text_folder(tmp_path, {"a.txt": ["a"], "b.txt": ["b"]})
+    assert rows_of(read_lines(spark, tmp_path / "b.txt", "corpus_lines", numbered=True)) == [(1, "b.txt", "b")]
 
 
 def test_a_table_of_lines_can_be_named_directly(spark, odd_data):
