@@ -97,6 +97,7 @@ QUERIES = _by_name(
     sales.sales_rollup,
     sales.top_products_per_state,
     sales.moving_category_sales,
+    sales.shipping_delays,
     customers.customer_value_scores,
     baskets.products_bought_together,
     baskets.frequent_sub_category_sets,
@@ -132,7 +133,11 @@ QUERIES = _by_name(
     audience.first_viewing_per_pair,
     audience.completion_cube,
     audience.member_viewing_profile,
+    audience.viewing_abroad,
+    audience.plan_changes,
     integrity.unmatched_viewing_keys,
+    integrity.delivery_quality,
+    integrity.member_data_issues,
     networks.co_viewed_titles,
     networks.title_flow_rank,
     networks.shared_device_groups,

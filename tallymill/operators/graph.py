@@ -92,11 +92,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simple_edges(edges)
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+        leaders = measured(_leaders(edges, seed=len(passes)))
         ends = [Dimension(leaders.toDF(end, f"{end}_leader"), end) for end in "ab"]
         edges = _simple_edges(join_star(edges, ends).select("a_leader", "b_leader").toDF("a", "b"))
         passes.append(leaders)
-    return reduce(_follow, reversed(passes)) if passes else edges.toDF("node", "component")
+    return _compose(passes) if passes else edges.toDF("node", "component")
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -111,7 +111,18 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return edges.select(F.inline(F.array(*choices))).groupBy("node").agg(lowest.alias("component"))
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The labels of an earlier pass, replaced by what the later passes made of them."""
-    joined = lookup(earlier, measured(later).toDF("component", "final"), "component", "left")
-    return joined.select("node", F.coalesce("final", "component").alias("component"))
+def _compose(passes: Sequence[DataFrame]) -> DataFrame:
+    """The labels of the first pass, replaced by what all later passes made of them.
+
+    Passes that can be broadcast are simply applied in turn. Larger ones are composed from the back, so
+    that the first and largest is shuffled only once.
+    """
+    first, *later = passes
+    if all(map(fits_broadcast, later)):
+        return reduce(_relabel, passes)
+    return _relabel(first, materialize(_compose(later)))
+
+
+def _relabel(labels: DataFrame, leaders: DataFrame) -> DataFrame:
+    joined = lookup(labels, leaders.toDF("component", "leader"), "component", "left")
+    return joined.select("node", F.coalesce("leader", "component").alias("component"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.costs import STANDARD_COSTS, CostModel, production_cost, star_label, star_rating
-from tallymill.functions.measures import hours, ratio, total
+from tallymill.functions.measures import hours, ratio, total, total_hours
 from tallymill.functions.parsing import integer, is_any_of, number, small_integer, trim
 from tallymill.operators.aggregates import current_rows
 from tallymill.operators.filters import positive, present
@@ -63,19 +63,25 @@ def hourly_costs(viewings: DataFrame, films: DataFrame) -> DataFrame:
     totals = join_totals(viewings, films, "title_id", seconds="watch_seconds")
     return (
         positive(totals, "seconds", "production_cost")
-        .select("title_id", "title_name", hours("seconds").alias("watch_hours"), "production_cost")
+        .select("title_id", "title_name", "seconds", hours("seconds").alias("watch_hours"), "production_cost")
         .withColumn("cost_per_hour", ratio("production_cost", "watch_hours"))
         .withColumn("roi_stars", star_label(star_rating("cost_per_hour")))
     )
 
 
+def cost_ranking(spark: SparkSession, source: str, n: int | None, costs: CostModel) -> DataFrame:
+    """The films with the cheapest hours, each still with its exact `seconds`; ties go to the lower id."""
+    films = hourly_costs(read_watch_times(spark, source), read_films(spark, source, costs))
+    return top_n(films, ["cost_per_hour", "title_id"], n)
+
+
 def summarize_costs(ranking: DataFrame) -> DataFrame:
     """One row of totals and extremes for a cost ranking. The mean weighs every film the same."""
     return ranking.agg(
         F.count("*").alias("films"),
         F.avg("cost_per_hour").alias("avg_cost_per_hour"),
         total("production_cost").alias("total_cost"),
-        total("watch_hours").alias("total_hours"),
+        total_hours("seconds").alias("total_hours"),
         F.min_by("title_name", "rank").alias("best_title"),
         F.min("cost_per_hour").alias("best_cost_per_hour"),
         F.max_by("title_name", "rank").alias("worst_title"),
@@ -93,13 +99,14 @@ def cost_per_viewing_hour(
     spark: SparkSession, source: str, *, n: int | None = RANKING_SIZE, costs: CostModel = STANDARD_COSTS
 ) -> DataFrame:
     """Rank films by estimated production cost per hour watched, cheapest first, with a star rating."""
-    films = hourly_costs(read_watch_times(spark, source), read_films(spark, source, costs))
-    return top_n(films, ["cost_per_hour", "title_id"], n)
+    return cost_ranking(spark, source, n, costs).drop("seconds")
 
 
-def cost_summary(spark: SparkSession, source: str, *, n: int | None = RANKING_SIZE) -> DataFrame:
+def cost_summary(
+    spark: SparkSession, source: str, *, n: int | None = RANKING_SIZE, costs: CostModel = STANDARD_COSTS
+) -> DataFrame:
     """Summarize the film cost ranking in one row: count, mean, totals, best and worst film."""
-    return summarize_costs(cost_per_viewing_hour(spark, source, n=n))
+    return summarize_costs(cost_ranking(spark, source, n, costs))
 
 
 def write_top_titles_by_hours(spark: SparkSession, source: str, target: str, *, n: int = RANKING_SIZE) -> None:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.measures import total
-from tallymill.functions.parsing import trim
+from tallymill.functions.parsing import short_date, trim
 from tallymill.operators.aggregates import add_up, sum_by
-from tallymill.operators.filters import present
+from tallymill.operators.filters import present, require
 from tallymill.operators.ranking import top_n_per_group
 from tallymill.plans.retail.totals import as_doubles
 from tallymill.sources.constants import constant_rows
@@ -73,3 +73,30 @@ def moving_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         sales.over(by_day.rangeBetween(-364, -364)).alias("sales_year_before"),
     )
     return as_doubles(moving)
+
+
+def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the mean, median, 90th percentile and longest wait for shipment per ship mode and region.
+
+    Lines without a readable ship date, or shipped before they were ordered, are left out. Waits are
+    whole days, so exact percentiles come from a small histogram instead of from sorting the lines.
+    """
+    keys = ("ship_mode", "region")
+    rows = read_order_rows(spark, data_dir, ("order_date", "ship_date"), keys)
+    waits = require(rows, days=F.datediff(short_date("ship_date"), "order_date")).where(F.col("days") >= 0)
+    lines, group = F.col("count"), Window.partitionBy(*keys)
+    histogram = waits.groupBy(*keys, "days").count()
+    running = histogram.withColumns(
+        {"so_far": F.sum(lines).over(group.orderBy("days")), "all": F.sum(lines).over(group)}
+    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, F.col("days")))
+
+    return running.groupBy(*keys).agg(
+        F.sum(lines).alias("lines"),
+        (F.sum(lines * F.col("days")) / F.sum(lines)).alias("mean_days"),
+        percentile(50).alias("median_days"),
+        percentile(90).alias("p90_days"),
+        F.max("days").alias("max_days"),
+    )

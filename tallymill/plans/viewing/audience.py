@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.measures import percentage, total_hours
+from tallymill.functions.parsing import cleaned
 from tallymill.operators.aggregates import sum_by, with_rate
 from tallymill.operators.filters import present
 from tallymill.operators.joins import lookup
+from tallymill.operators.ordering import with_neighbours
 from tallymill.operators.timeline import longest_streaks, trailing_distinct
 from tallymill.plans.viewing import star
+from tallymill.sources.tables import read_table
 
 
 def _viewing_days(viewings: DataFrame) -> DataFrame:
@@ -118,3 +121,41 @@ def member_viewing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "longest_streak",
         "favourite_genre",
     )
+
+
+def viewing_abroad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the viewings that take place outside the member's home country, per pair of countries."""
+    locations = read_table(spark, data_dir, "locations")
+    places = locations.select("location_id", cleaned("country").alias("viewing_country"))
+    viewings = star.member_viewings(spark, data_dir, "location_id", "watch_seconds")
+    stays = sum_by(
+        lookup(viewings, places, "location_id"),
+        ["member_id", "viewing_country"],
+        viewings=F.lit(1),
+        seconds=star.watch_seconds(),
+    )
+    return (
+        stays.join(star.current_members(spark, data_dir, cleaned("country").alias("home_country")), "member_id")
+        .where(F.col("home_country") != F.col("viewing_country"))
+        .groupBy("home_country", "viewing_country")
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("viewings").alias("viewings"),
+            total_hours("seconds").alias("watch_hours"),
+        )
+    )
+
+
+def plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per delivery month how often members moved from one plan to another.
+
+    Rows without a plan are passed over, so a gap in the data is not taken for a change.
+    """
+    rows = read_table(spark, data_dir, "members").select("member_id", "record_no", "loaded_at", *star.clean("plan"))
+    steps = with_neighbours(present(rows, "member_id", "plan"), "member_id", ["record_no"], F.col("plan"))
+    moves = steps.where(F.col("previous") != F.col("plan")).select(
+        F.trunc("loaded_at", "month").alias("month"),
+        F.col("previous").alias("from_plan"),
+        F.col("plan").alias("to_plan"),
+    )
+    return moves.groupBy(*moves.columns).agg(F.count("*").alias("changes"))

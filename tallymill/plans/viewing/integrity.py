@@ -1,18 +1,26 @@
-"""Check the viewings against their dimensions."""
+"""Check the star schema: keys that do not match, the quality of deliveries, and doubtful member rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.measures import total_hours
+from tallymill.functions.parsing import cleaned, is_any_of
 from tallymill.operators.aggregates import stack
 from tallymill.operators.filters import present
 from tallymill.operators.joins import without_keys
+from tallymill.operators.ordering import with_neighbours
 from tallymill.plans.viewing import star
 from tallymill.sources.tables import read_table
+from tallymill.storage.scratch import materialize
 
 DIMENSION_KEYS = {"titles": "title_id", "members": "member_id", "locations": "location_id"}
 
+MAX_AGE = 120
+MAX_TENURE_MONTHS = 50 * 12
+AGE_BANDS = (("18-24", (18, 24)), ("25-34", (25, 34)), ("35-49", (35, 49)), ("50+", (50, MAX_AGE)))
+
 
 def unmatched_viewing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that viewings use but the dimensions lack, with the hours that joins would lose.
@@ -31,3 +39,45 @@ def unmatched_viewing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, key in DIMENSION_KEYS.items()
     }
     return without_keys(used, stack(known, "dimension").distinct())
+
+
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per delivery month how many viewing rows were copies, corrections, late or without a start.
+
+    A *correction* is any version of a viewing but its first, and `hours_corrected` is the net change
+    from the versions before. A version is *late* if it was loaded over 48 hours after its start.
+    """
+    columns = "viewing_id", "loaded_at", "start_date_id", "start_hour_id"
+    seconds = F.zeroifnull(star.watch_seconds()).alias("seconds")
+    versions = materialize(star.read_viewings(spark, data_dir).groupBy(*columns, seconds).count())
+    compared = with_neighbours(versions, "viewing_id", ["loaded_at"], F.col("seconds"))
+    start = F.when(star.has_valid_hour(), star.at_hour(star.start_date(), "start_hour_id"))
+    return (
+        compared.withColumn("start", start)
+        .groupBy(F.trunc("loaded_at", "month").alias("month"))
+        .agg(
+            F.sum("count").alias("rows_delivered"),
+            F.sum(F.col("count") - 1).alias("copies"),
+            F.count("previous").alias("corrections"),
+            total_hours(F.col("seconds") - F.col("previous")).alias("hours_corrected"),
+            F.count_if(star.is_late("start")).alias("late_versions"),
+            F.count_if(F.isnull("start")).alias("versions_without_start"),
+        )
+    )
+
+
+def member_data_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the members whose current row is incomplete, absurd or contradicts itself, once per issue."""
+    age = F.col("age")
+    fits_band = F.coalesce(*(F.when(is_any_of("age_band", band), age.between(*ages)) for band, ages in AGE_BANDS))
+    issues = {
+        "no country": F.isnull(cleaned("country")),
+        "no plan": F.isnull(cleaned("plan")),
+        "impossible age": ~age.between(0, MAX_AGE),
+        "age outside its band": ~fits_band,
+        "impossible tenure": ~F.col("tenure_months").between(0, MAX_TENURE_MONTHS),
+        "signup after delivery": F.col("signup_date") > F.col("loaded_at").cast("date"),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, issue) for issue, applies in issues.items())))
+    members = star.current_members(spark, data_dir, found.alias("issues"))
+    return members.select("member_id", F.explode("issues").alias("issue"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tallymill.operators.aggregates import current_rows, last_per_key
 from tallymill.operators.filters import present, require
 from tallymill.sources.tables import read_table
 
+MAX_DELAY = timedelta(hours=48)
+
 
 def read_viewings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "viewings")
@@ -76,6 +80,11 @@ def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", hour, as_column(day).cast("timestamp_ntz"))
 
 
+def is_late(start: ColumnOrName) -> Column:
+    """Whether a viewing was delivered more than `MAX_DELAY` after its start."""
+    return F.col("loaded_at") > as_column(start) + F.lit(MAX_DELAY)
+
+
 def dated(viewings: DataFrame) -> DataFrame:
     """The viewings that have a `start_date`."""
     return require(viewings, start_date=start_date())

@@ -20,6 +20,7 @@ from tallymill.storage.store import Change, Store
 # The mark that holds the number of the last batch applied.
 LAST_BATCH = "last_batch"
 
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -28,7 +29,8 @@ class Pace:
     """How a stream is cut into batches.
 
     Without `every`, a job processes what has arrived and returns. With an interval such as `1 minute`,
-    it keeps looking for files until it is stopped.
+    it keeps looking for files until it is stopped. Without `files_per_batch`, a backlog is taken in
+    batches whose size follows from the number of cores.
     """
 
     every: str | None = None
@@ -85,8 +87,10 @@ class StreamJob:
             self.store.commit(*changes(nothing), marks={LAST_BATCH: -1})
 
     def _reader(self) -> DataStreamReader:
-        limit = self.pace.files_per_batch
-        return self.spark.readStream.options(**({"maxFilesPerTrigger": limit} if limit else {}))
+        if self.pace.files_per_batch:
+            return self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        return self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
 
     def _read_parquet(self, path: str, table: str) -> DataFrame:
         # A stream watches a folder or a pattern, so a single file is given as a pattern for its own name.

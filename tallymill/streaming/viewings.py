@@ -24,7 +24,6 @@ HOURLY_COST = "hourly_cost"
 SET_ASIDE = "set_aside"
 SESSIONS = "sessions"
 
-MAX_DELAY = timedelta(hours=48)
 MAX_PAUSE = timedelta(hours=2)
 
 
@@ -78,7 +77,7 @@ def stream_hourly_viewing_cost(
     job = StreamJob(spark, store_path, pace)
     keys = ["start_date", "start_hour_id"]
     has_start = F.isnotnull("start_date") & star.has_valid_hour()
-    is_late = F.col("loaded_at") > star.at_hour(*keys) + F.lit(MAX_DELAY)
+    is_late = star.is_late(star.at_hour(*keys))
 
     def changes(viewings: DataFrame) -> list[Change]:
         added = sum_by(

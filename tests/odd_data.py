@@ -188,6 +188,9 @@ def _members(dice: Dice) -> list[dict]:
             "country": dice.mostly("Ana", NAMES, 0.4),
             "plan": dice.mostly("solo", ["duo", " duo ", "NULL"], 0.3),
             "status": dice.mostly("active", ["cancelled", " cancelled", "Cancelled", "paused"], 0.3),
+            "age": dice.choice([-1, 17, 18, 24, 25, 49, 50, 120, 121]),
+            "age_band": dice.choice(["18-24", " 25-34", "35-49", "50+", "50", "NULL"]),
+            "tenure_months": dice.mostly(12, [-1, 0, 600, 601]),
             "signup_date": date(2023, 12, 31) + timedelta(dice.randrange(100)),
         }
         for _ in range(180)
@@ -214,10 +217,11 @@ def _order_rows(dice: Dice) -> list[dict]:
             "row_id": row,
             "order_id": dice.mostly(f"O{dice.key(40)}", NAMES, 0.1),
             "order_date": date(2022, 12, 25) + timedelta(dice.randrange(12) + dice.choice([0, 364, 650])),
+            "ship_date": dice.mostly(f"1/{dice.randint(1, 9)}/24", BAD_SHORT_DATES),
             "customer_id": dice.mostly(f"K{dice.key(50)}", NAMES),
             "product_id": dice.mostly(f"P:{dice.key(25)}", NAMES),
             "sub_category": dice.choice(NAMES[:8]),
-            **{name: dice.choice(NAMES[:4]) for name in ("region", "state", "category")},
+            **{name: dice.choice(NAMES[:4]) for name in ("ship_mode", "region", "state", "category")},
             **{name: Decimal(dice.randint(-5, 20)) / 4 for name in ("sales", "profit")},
             "discount": Decimal(dice.randrange(4)) / 10,
         }
