@@ -4,8 +4,12 @@ The counts are the product of the basket-item matrix with itself. Items are divi
 each two bands form a *tile* of the product. A task gets the baskets that reach into both of a tile's
 bands, as one row of two arrays per basket, and returns only the counts that are high enough.
 
-A huge basket is thereby spread over all tiles. Items in a huge number of baskets get a band of their
-own, whose tiles are cut further by basket and return partial counts to be added up.
+Two kinds of skew get their own treatment:
+
+- A pair with `min_count` baskets must occur outside the `min_count - 1` largest. Those are *held back*:
+  they never reach a tile, and each item only carries a bit mask of the ones it is in.
+- Items in a huge number of baskets get a band of their own, whose tiles are cut further by basket and
+  return partial counts to be added up.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.measures import total
 from tallymill.operators import tiles
+from tallymill.operators.aggregates import add_up
 from tallymill.operators.filters import present
 from tallymill.operators.joins import Dimension, join_star, lookup
 from tallymill.settings import SHUFFLE_PARTITIONS, TILE_ENTRIES
@@ -28,6 +33,8 @@ from tallymill.storage.scratch import materialize
 cloudpickle.register_pickle_by_value(tiles)
 
 _POPULAR_BAND = 0
+# The mask of held-back baskets is one signed byte.
+_MAX_HELD = 7
 
 
 def co_occurrences(rows: DataFrame, *, basket: str, item: str, min_count: int) -> DataFrame:
@@ -39,36 +46,48 @@ def co_occurrences(rows: DataFrame, *, basket: str, item: str, min_count: int) -
     if min_count < 1:
         raise ValueError(f"a pair needs at least 1 shared basket, not {min_count}")
     entries = materialize(present(rows, basket, item).select(basket, item).toDF("basket", "item").distinct())
-    sizes = entries.groupBy("item").agg(F.count("*").alias("baskets"))
-    items = materialize(sizes.where(F.col("baskets") >= min_count))
+    sizes = materialize(entries.groupBy("basket").count())
+    largest = sizes.orderBy(F.desc("count"), "basket").limit(min(min_count - 1, _MAX_HELD)).collect()
+    bits = [F.when(F.col("basket") == row.basket, 1 << place) for place, row in enumerate(largest)]
+    held_bit = F.coalesce(*bits, F.lit(0)).cast("tinyint")
+    items = entries.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(held_bit).alias("held"))
+    items = materialize(items.where(F.col("baskets") >= min_count))
+
+    pairs = _count_in_tiles(entries.where(held_bit == 0), sizes.where(held_bit == 0), items, min_count)
+    ends = [Dimension(items.toDF(*(f"{name}_{end}" for name in items.columns)), f"item_{end}") for end in "ab"]
+    together = F.col("counted") + F.bit_count(F.col("held_a").bitwiseAND(F.col("held_b")))
+    return (
+        join_star(pairs, ends, costly=True)
+        .select("item_a", "item_b", together.alias("together"), "baskets_a", "baskets_b")
+        .where(F.col("together") >= min_count)
+    )
+
 
-    bands, band_entries = _plan_bands(entries)
+def _count_in_tiles(entries: DataFrame, sizes: DataFrame, items: DataFrame, min_count: int) -> DataFrame:
+    """How often each two items occur together in these entries (`counted`), for all pairs that can qualify."""
+    bands, band_entries = _plan_bands(sizes)
     is_popular = F.col("baskets") > band_entries
     popular_cuts = max(1, math.ceil(items.where(is_popular).agg(total("baskets")).first()[0] / band_entries))
     band = F.when(is_popular, _POPULAR_BAND).otherwise(F.pmod(F.xxhash64("item"), F.lit(bands)) + 1)
-    segments = lookup(entries, items, "item").groupBy("basket", band).agg(F.collect_list("item"))
+    segments = lookup(entries, items, "item").groupBy("basket", band).agg(F.collect_list(F.struct("item", "held")))
 
     item_type = dict(entries.dtypes)["item"]
     pairs = (
         _tile_rows(segments, popular_cuts, min_count)
         .groupBy("task", "left_band", "right_band", "cut")
-        .applyInArrow(tiles.count_tile, f"item_a {item_type}, item_b {item_type}, together bigint")
+        .applyInArrow(tiles.count_tile, f"item_a {item_type}, item_b {item_type}, counted bigint")
     )
-    if popular_cuts > 1:
-        summed = pairs.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
-        pairs = summed.where(F.col("together") >= min_count)
-    ends = [Dimension(items.toDF(f"item_{end}", f"baskets_{end}"), f"item_{end}") for end in "ab"]
-    return join_star(pairs, ends, costly=True).select("item_a", "item_b", "together", "baskets_a", "baskets_b")
+    return add_up(pairs, ["item_a", "item_b"]) if popular_cuts > 1 else pairs
 
 
-def _plan_bands(entries: DataFrame) -> tuple[int, int]:
+def _plan_bands(sizes: DataFrame) -> tuple[int, int]:
     """The fewest bands that give every core a tile and keep tiles small, and the entries per band.
 
     An entry goes to one tile for each band that its basket reaches. So a basket of n entries sends at
     most n × min(n, bands) in all, and a histogram of basket sizes is enough to tell the load.
     """
-    spark, size = entries.sparkSession, F.col("count").cast("double")
-    by_magnitude = entries.groupBy("basket").count().groupBy(F.floor(F.log2(size)))
+    spark, size = sizes.sparkSession, F.col("count").cast("double")
+    by_magnitude = sizes.groupBy(F.floor(F.log2(size)))
     histogram = by_magnitude.agg(F.sum(size).alias("entries"), F.sum(size * size).alias("squares")).collect()
     min_tiles, max_tile_entries = spark.sparkContext.defaultParallelism, TILE_ENTRIES.of(spark)
 

@@ -19,17 +19,17 @@ def any_of(conditions: Sequence[Column]) -> Column:
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like `withColumns`, but later filters use the computed values.
+    """Add new columns in such a way that later filters use the computed values.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so a line
     would be split again for every field that is tested. Filters stop at a generator, and a generator
-    over a one-element array yields exactly one row. The expressions must not depend on each other.
+    over a one-element array yields exactly one row.
     """
     names = list(columns)
     for start in range(0, len(names), _COLUMNS_PER_GENERATOR):
         batch = names[start : start + _COLUMNS_PER_GENERATOR]
         values = F.struct(*(columns[name].alias(name) for name in batch))
-        rows = rows.select(*(name for name in rows.columns if name not in batch), F.inline(F.array(values)))
+        rows = rows.select("*", F.inline(F.array(values)))
     return rows
 
 

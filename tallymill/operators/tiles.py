@@ -11,41 +11,40 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Products are formed about this many at a time, which bounds the task's working memory.
-STEP = 1 << 21
+STEP = 1 << 19
+
+_BIT_COUNTS = np.array([mask.bit_count() for mask in range(256)])
 
 
 class Side(NamedTuple):
-    """One band of a tile as a sparse matrix: basket b holds the item codes `codes[starts[b]:starts[b + 1]]`."""
+    """One band of a tile as a sparse matrix: basket b holds the item codes `codes[starts[b]:starts[b + 1]]`.
+
+    `items` and `held` give each code's item and its bit mask of held-back baskets.
+    """
 
     starts: np.ndarray
     codes: np.ndarray
     items: pa.Array
-
-    @property
-    def lengths(self) -> np.ndarray:
-        return np.diff(self.starts)
-
-    def membership(self, basket: int) -> np.ndarray:
-        """For every item code, whether the basket holds it."""
-        holds = np.zeros(len(self.items), dtype=bool)
-        holds[self.codes[self.starts[basket] : self.starts[basket + 1]]] = True
-        return holds
+    held: np.ndarray
 
 
 def _side(column: pa.ChunkedArray) -> Side:
     lists = column.combine_chunks()
-    encoded = pc.dictionary_encode(lists.flatten())
+    entries = lists.flatten()
+    encoded = pc.dictionary_encode(entries.field("item"))
+    codes = encoded.indices.to_numpy().astype(np.int64)
+    held = np.zeros(len(encoded.dictionary), dtype=np.uint8)
+    held[codes] = entries.field("held").to_numpy()
     starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)])
-    return Side(starts, encoded.indices.to_numpy().astype(np.int64), encoded.dictionary)
+    return Side(starts, codes, encoded.dictionary, held)
 
 
-def _products(left: Side, right: Side, skipped: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Non-zero `(left code, right code, count)` over all but the skipped baskets, some left items at a time."""
-    partners = right.lengths
-    partners[skipped] = 0
-    by_item = np.argsort(left.codes, kind="stable")
+def _products(left: Side, right: Side) -> Iterator[tuple[np.ndarray, ...]]:
+    """The non-zero `(left code, right code, count)` of the product, for some left items at a time."""
+    partners = np.diff(right.starts)
+    by_item = np.argsort(left.codes)
     codes = left.codes[by_item]
-    baskets = np.repeat(np.arange(len(partners)), left.lengths)[by_item]
+    baskets = np.repeat(np.arange(len(partners)), np.diff(left.starts))[by_item]
 
     work = np.cumsum(partners[baskets])
     step_items = np.unique(codes[np.searchsorted(work, np.arange(STEP, work[-1], STEP))])
@@ -53,34 +52,26 @@ def _products(left: Side, right: Side, skipped: np.ndarray) -> Iterator[tuple[np
     for step_codes, step_baskets in zip(np.split(codes, boundaries), np.split(baskets, boundaries)):
         widths = partners[step_baskets]
         places = np.arange(widths.sum()) + np.repeat(right.starts[step_baskets] - widths.cumsum() + widths, widths)
-        cells = np.repeat(step_codes * len(right.items), widths) + right.codes[places]
+        cells = np.repeat(step_codes << 32, widths) | right.codes[places]
         cells, counts = np.unique(cells, return_counts=True)
-        yield *np.divmod(cells, len(right.items)), counts
+        yield cells >> 32, cells & 0xFFFFFFFF, counts
 
 
 def count_tile(tile: pa.Table) -> pa.Table:
-    """The pairs of a left and a right item that share at least the tile's `min_count` baskets.
-
-    Such a pair must occur outside the `min_count - 1` largest baskets. Those are therefore only
-    consulted for pairs found elsewhere, and a basket that holds everything costs next to nothing.
-    """
+    """Count the tile's baskets per pair of items, keeping pairs that reach `min_count` with the held-back ones."""
     left, right = _side(tile["left"]), _side(tile["right"])
     min_count = tile["min_count"][0].as_py()
     is_diagonal = tile["left_band"][0] == tile["right_band"][0]
-    largest = np.argsort(-left.lengths * right.lengths)[: min_count - 1]
-    memberships = [(left.membership(basket), right.membership(basket)) for basket in largest]
 
     found = []
-    for a, b, together in _products(left, right, largest):
-        for holds_left, holds_right in memberships:
-            together += holds_left[a] & holds_right[b]
-        keep = together >= min_count
+    for a, b, counted in _products(left, right):
+        keep = counted + _BIT_COUNTS[left.held[a] & right.held[b]] >= min_count
         if is_diagonal:
             keep &= a < b
-        found.append((a[keep], b[keep], together[keep]))
-    a, b, together = map(np.concatenate, zip(*found))
+        found.append((a[keep], b[keep], counted[keep]))
+    a, b, counted = map(np.concatenate, zip(*found))
 
     one, other = left.items.take(a), right.items.take(b)
     return pa.table(
-        {"item_a": pc.min_element_wise(one, other), "item_b": pc.max_element_wise(one, other), "together": together}
+        {"item_a": pc.min_element_wise(one, other), "item_b": pc.max_element_wise(one, other), "counted": counted}
     )

@@ -42,7 +42,7 @@ def _contribution(viewings: DataFrame, sign: int = 1) -> DataFrame:
 
 def _commit_dates(store: Store, totals: DataFrame, dates: set[str] | None, loaded_before: datetime) -> None:
     """Put the totals in place of the stored rows of these dates, or of all dates."""
-    by_date = totals.repartition(store.spark.sparkContext.defaultParallelism, "start_date")
+    by_date = totals.repartitionByRange(store.spark.sparkContext.defaultParallelism, *_KEYS)
     change = Change(SUMMARY, by_date, store.files(SUMMARY, dates), F.col("start_date").cast("string"))
     store.commit(change, marks={LOADED_BEFORE: loaded_before.isoformat()})
 

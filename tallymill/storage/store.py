@@ -127,12 +127,17 @@ class Store:
         return self.find(table, rows.select(*keys)).replace_with(rows)
 
     def merge(
-        self, table: str, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        scope: Column | None = None,
     ) -> Change:
         """The change that folds new rows into a table.
 
-        `combine` gets the new rows stacked on stored ones, and returns what to store for their keys. It
-        must leave a key's stored rows as they are if there is no new row for it.
+        `combine` gets the new rows stacked on stored ones, and returns what to store in their place. It
+        must leave stored rows as they are unless a new row has their key and they are within `scope`.
         """
         files = self.files(table)
         if not files:
@@ -140,23 +145,26 @@ class Store:
         if sum(file.size for file in files) <= SMALL_TABLE_BYTES.of(self.spark):
             # Rewriting a small table is cheaper than searching it, and keeps it in few files.
             return self.replace(table, combine(self.read(table).unionByName(rows)))
-        found = self.find(table, rows.select(*keys))
+        found = self.find(table, rows.select(*keys), scope)
         return found.replace_with(combine(found.rows.unionByName(rows)))
 
-    def find(self, table: str, keys: DataFrame) -> Found:
-        """Locate the stored rows that have one of these keys, null matching null.
+    def find(self, table: str, keys: DataFrame, scope: Column | None = None) -> Found:
+        """Locate the stored rows that have one of these keys and meet the never-null condition `scope`.
 
-        The search reads only the key columns, and only row groups within the range of the first one.
+        The search reads only the columns it needs, and only row groups within the range of the first key.
         Its hits are usually few, so the files that hold them can then be rewritten without a shuffle.
         """
-        leading = F.col(keys.columns[0])
+        in_scope, leading = F.lit(True) if scope is None else scope, F.col(keys.columns[0])
         in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
-        located = self.read(table).where(in_range).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+        file_name = F.col("_metadata.file_name").alias("_file")
+        located = self.read(table).where(in_scope & in_range).select(*keys.columns, file_name)
         hits = materialize(with_keys(located, keys.distinct()).distinct())
+
         names = {row[0] for row in hits.select("_file").distinct().collect()}
         files = [file for file in self.files(table) if file.path.rpartition("/")[2] in names]
         stored, hit_keys = self.read_files(table, files), hits.drop("_file")
-        return Found(table, with_keys(stored, hit_keys), without_keys(stored, hit_keys), files)
+        others = without_keys(stored.where(in_scope), hit_keys).unionByName(stored.where(~in_scope))
+        return Found(table, with_keys(stored.where(in_scope), hit_keys), others, files)
 
     def commit(
         self,

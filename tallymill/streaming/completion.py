@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,7 @@ RATES = "completion_rates"
 
 _PAIR = ["title_id", "member_id"]
 _GROUP = ["main_genre", "country"]
-
-_first_viewings = partial(first_per_key, keys=_PAIR, order=["viewing_id", "loaded_at"])
+_ORDER = ["viewing_id", "loaded_at"]
 
 
 def _counts(pairs: DataFrame, sign: int = 1) -> DataFrame:
@@ -29,17 +26,22 @@ def _counts(pairs: DataFrame, sign: int = 1) -> DataFrame:
 
 
 def _changes(store: Store, arrived: DataFrame) -> list[Change]:
-    """Merge a batch's first viewings into the stored ones, and move the rates by the difference."""
-    counts = _counts(arrived)
-    if RATES in store:
-        rivals = store.read(FIRST_VIEWINGS).join(arrived, _PAIR, "left_semi")
-        winners = _first_viewings(rivals.unionByName(arrived))
-        before = store.read(RATES).select(*counts.columns)
-        counts = add_up(before.unionByName(_counts(rivals, -1)).unionByName(_counts(winners)), _GROUP)
-    return [
-        store.merge(FIRST_VIEWINGS, arrived, _PAIR, _first_viewings),
-        store.replace(RATES, with_rate(positive(counts, "total"))),
-    ]
+    """Store those of a batch's first viewings that are new or earlier, and move the rates by the difference.
+
+    A later viewing of a known pair changes nothing, so stored files are rarely rewritten.
+    """
+    if RATES not in store:
+        return [Change(FIRST_VIEWINGS, arrived), Change(RATES, with_rate(_counts(arrived)))]
+    order = F.struct(*_ORDER)
+    holders = store.read(FIRST_VIEWINGS).select(*_PAIR, order.alias("holder"))
+    wins = F.isnull("holder") | (order < F.col("holder"))
+    winners = materialize(arrived.join(holders, _PAIR, "left").where(wins))
+    beaten = store.find(FIRST_VIEWINGS, present(winners, "holder").select(*_PAIR))
+
+    difference = _counts(winners).unionByName(_counts(beaten.rows, -1))
+    counts = store.read(RATES).drop("completion_pct").unionByName(difference)
+    rates = with_rate(positive(add_up(counts, _GROUP), "total"))
+    return [beaten.replace_with(winners.drop("holder")), store.replace(RATES, rates)]
 
 
 def stream_completion_rate(
@@ -54,7 +56,7 @@ def stream_completion_rate(
     ]
 
     def changes(viewings: DataFrame) -> list[Change]:
-        return _changes(job.store, materialize(_first_viewings(join_star(viewings, dimensions))))
+        return _changes(job.store, materialize(first_per_key(join_star(viewings, dimensions), _PAIR, _ORDER)))
 
     viewings = job.read_table(data_dir, "viewings")
     job.run(viewings.select(*_PAIR, "viewing_id", "loaded_at", star.completed().alias("done")), changes)

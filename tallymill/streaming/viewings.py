@@ -111,7 +111,9 @@ def stream_member_sessions(
     def changes(viewings: DataFrame) -> list[Change]:
         hour = ["member_id", F.col("start").alias("first_start"), F.col("start").alias("last_start")]
         hourly = sum_by(viewings, hour, viewings=F.lit(1), seconds=star.watch_seconds())
-        return [job.store.merge(SESSIONS, hourly, ["member_id"], merge_sittings)]
+        # Sittings that ended well before the batch's earliest start cannot change, so their files stay.
+        within_reach = F.col("last_start") + F.lit(MAX_PAUSE) >= viewings.agg(F.min("start")).scalar()
+        return [job.store.merge(SESSIONS, hourly, ["member_id"], merge_sittings, within_reach)]
 
     viewings = star.timed(present(job.read_table(data_dir, "viewings"), "member_id"))
     job.run(viewings.select("member_id", "start", "watch_seconds"), changes)

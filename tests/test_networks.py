@@ -29,16 +29,17 @@ def pair_counts(baskets, min_count):
 @settings(deadline=None, database=None)
 @given(st.lists(st.sets(st.integers(0, 8), min_size=1), min_size=1), st.integers(1, 4), st.sampled_from([1, 7, 999]))
 def test_a_tile_counts_its_pairs_in_steps_of_any_size(baskets, min_count, step):
-    rows = [{"left": list(b), "right": list(b), "left_band": 1, "right_band": 1} for b in baskets]
+    held = {0, 1, 2}
+    entries = [[{"item": item, "held": int(item in held)} for item in basket] for basket in baskets]
+    rows = [{"left": each, "right": each, "left_band": 1, "right_band": 1, "min_count": min_count} for each in entries]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tiles, "STEP", step)
-        found = tiles.count_tile(pa.Table.from_pylist([row | {"min_count": min_count} for row in rows]))
-    assert sorted(((a, b), n) for a, b, n in map(dict.values, found.to_pylist())) == sorted(
-        pair_counts(baskets, min_count).items()
-    )
+        found = tiles.count_tile(pa.Table.from_pylist(rows)).to_pydict()
+    expected = [(*pair, n) for pair, n in pair_counts(baskets, 1).items() if n + held.issuperset(pair) >= min_count]
+    assert sorted(zip(*found.values())) == sorted(expected)
 
 
-@pytest.mark.parametrize("min_count", [1, 3])
+@pytest.mark.parametrize("min_count", [1, 3, 12])
 def test_co_occurrences_with_popular_items_and_huge_baskets(either_spark, min_count):
     dice, items = random.Random(2), [f"é{i}" for i in range(60)]
     baskets = [{"hit", "🎬", *dice.sample(items, dice.randrange(4))} for _ in range(150)] + [set(items)] * 2

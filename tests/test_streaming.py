@@ -97,6 +97,21 @@ def test_a_late_viewing_joins_two_sittings(spark, tmp_path):
         assert [(first.hour, last.hour) for first, last in rows_of(sittings, "first_start", "last_start")] == expected
 
 
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [(viewings.stream_member_sessions, viewings.SESSIONS), (completion.stream_completion_rate, "first_viewings")],
+)
+def test_a_much_later_viewing_leaves_stored_files_alone(large_spark, tmp_path, stream, table):
+    add_file(tmp_path, "titles", [{"record_no": 1, "title_id": 1, "main_genre": "Drama"}])
+    add_file(tmp_path, "members", [{"record_no": 1, "member_id": 1, "country": "Ys"}])
+    files = []
+    for day in (1, 9):
+        row = {"viewing_id": day, "member_id": 1, "title_id": 1, "start_date_id": f"2024010{day}", "start_hour_id": 0}
+        stream(large_spark, add_file(tmp_path, "viewings", [row]), tmp_path / "store")
+        files.append(set(Store(large_spark, tmp_path / "store").files(table)))
+    assert files[0] < files[1]
+
+
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_a_stream_to_which_nothing_has_come_gives_no_rows(spark, tmp_path, stream):
     for dimension in ("titles", "members"):
