@@ -35,14 +35,18 @@ def read_orders(spark: SparkSession, source: str, *, numbered: bool = False, **p
     return keyed(records, "o_custkey")
 
 
+def _named_comments(spark: SparkSession, source: str) -> DataFrame:
+    customers = read_customers(spark, source, c_name=trim).select(KEY, F.col("c_name").alias("customer_name"))
+    orders = read_orders(spark, source, o_comment=trim).select(KEY, F.col("o_comment").alias("order_comment"))
+    return join_many(orders, customers, KEY).select(KEY, "customer_name", "order_comment")
+
+
 def customer_order_comments(spark: SparkSession, source: str) -> DataFrame:
     """Put each order's comment beside its customer's name.
 
     Nothing is deduplicated: m customer records and n orders with one key give m × n rows.
     """
-    customers = read_customers(spark, source, c_name=trim).select(KEY, F.col("c_name").alias("customer_name"))
-    orders = read_orders(spark, source, o_comment=trim).select(KEY, F.col("o_comment").alias("order_comment"))
-    return join_many(orders, customers, KEY).select("customer_name", "order_comment")
+    return _named_comments(spark, source).drop(KEY)
 
 
 def customer_order_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -90,9 +94,15 @@ def union_tagged_sources(spark: SparkSession, source: str) -> DataFrame:
     return with_position(_tagged_records(spark, source), _customers_before_their_orders())
 
 
-def write_customer_order_comments(spark: SparkSession, source: str, target: str) -> None:
-    """Write each order's comment beside its customer's name as `name<TAB>comment`."""
-    write_tsv(customer_order_comments(spark, source), target)
+def write_customer_order_comments(spark: SparkSession, source: str, target: str, *, by_key: bool = False) -> None:
+    """Write each order's comment beside its customer's name as `name<TAB>comment`.
+
+    The lines are in no particular order, unless `by_key` asks for a sort by customer key as text.
+    """
+    comments = _named_comments(spark, source)
+    if by_key:
+        comments = comments.orderBy(F.col(KEY).cast("string"), "customer_name", "order_comment")
+    write_tsv(comments.drop(KEY), target)
 
 
 def write_union_tagged_sources(spark: SparkSession, source: str, target: str) -> None:

@@ -14,13 +14,15 @@ from tallymill.settings import SHUFFLE_PARTITIONS
 from tallymill.sources.lines import as_lines, find_line_table
 from tallymill.sources.schemas import TABLES, ddl
 from tallymill.sources.tables import table_path
-from tallymill.storage.files import Files, join
+from tallymill.storage.files import Files, join, literal
 from tallymill.storage.store import Change, Store
 
 # The mark that holds the number of the last batch applied.
 LAST_BATCH = "last_batch"
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# By default Spark passes over a file whose timestamp is a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -54,7 +56,7 @@ class StreamJob:
     def read_lines(self, source: str, table: str) -> DataFrame:
         """A source of lines as a stream. Lines from text files have a null `record_no`."""
         path = find_line_table(self.spark, source, table)
-        return self._read_parquet(path, table) if path else as_lines(self._reader().text(str(source)))
+        return self._read_parquet(path, table) if path else as_lines(self._reader().text(self._watched(source)))
 
     def run(self, stream: DataFrame, changes: Callable[[DataFrame], Sequence[Change]], mode: str = "append") -> None:
         """Commit the changes that each batch calls for, together with the batch's number.
@@ -87,15 +89,21 @@ class StreamJob:
             self.store.commit(*changes(nothing), marks={LAST_BATCH: -1})
 
     def _reader(self) -> DataStreamReader:
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
         if self.pace.files_per_batch:
-            return self.spark.readStream.option("maxFilesPerTrigger", self.pace.files_per_batch)
-        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-        return self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+            return reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        return reader.option("maxBytesPerTrigger", self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
 
     def _read_parquet(self, path: str, table: str) -> DataFrame:
-        # A stream watches a folder or a pattern, so a single file is given as a pattern for its own name.
-        watched = path if Files(self.spark).is_folder(path) else f"{path[:-1]}[{path[-1]}]"
-        return self._reader().schema(ddl(TABLES[table])).parquet(watched)
+        return self._reader().schema(ddl(TABLES[table])).parquet(self._watched(path))
+
+    def _watched(self, path: str) -> str:
+        """A stream watches a folder or a pattern, so a single file becomes a pattern for its own name."""
+        files, pattern = Files(self.spark), literal(str(path))
+        if not files.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
+        folder, slash, name = pattern.rpartition("/")
+        return pattern if files.is_folder(path) else f"{folder}{slash}{{{name}}}"
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

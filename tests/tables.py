@@ -57,6 +57,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> str:
     """Add one Parquet file to a table of a data folder. Columns that a row leaves out are null."""
     parts = folder / f"{table}.parquet"

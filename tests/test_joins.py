@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_many, lookup, with_keys, without_keys
 from tallymill.operators.skew import find_hot_keys
-from tests.tables import frame, rows_of
+from tests.tables import frame, plan_of, rows_of
 
 
 def skewed(spark, rows=90):
@@ -52,8 +52,7 @@ def test_lookup_spreads_exact_copies_of_a_row(large_spark):
 
 def test_a_small_dimension_is_broadcast_only_under_the_threshold(spark, large_spark):
     def plan(session):
-        joined = lookup(skewed(session), session.range(9).toDF("key"), "key")
-        return joined._jdf.queryExecution().executedPlan().toString()
+        return plan_of(lookup(skewed(session), session.range(9).toDF("key"), "key"))
 
     assert "BroadcastHashJoin" in plan(spark)
     assert "Broadcast" not in plan(large_spark)

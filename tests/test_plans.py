@@ -10,10 +10,7 @@ from tallymill.plans.exports import rankings
 from tallymill.plans.retail import sales, totals
 from tallymill.plans.text import counts
 from tallymill.plans.viewing import catalogue, costs, integrity
-
-
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.tables import plan_of
 
 
 def test_a_line_is_split_once_and_totals_take_one_shuffle(spark, sample_data):

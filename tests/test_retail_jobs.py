@@ -105,6 +105,16 @@ def test_an_unknown_job_is_an_error(spark, retail):
         run_retail_jobs(spark, retail(), jobs=["order_stats", "typo"])
 
 
+def test_comments_can_be_written_in_text_order_of_the_key(spark, tmp_path):
+    files = {
+        "customers.tbl": [customer_line(c_custkey=key, c_name=key) for key in (3, 25, 149)],
+        "orders.tbl": [order_line(o_custkey=key, o_comment="x") for key in (3, 25, 149)],
+    }
+    source = text_folder(tmp_path / "in", files)
+    customer_orders.write_customer_order_comments(spark, source, tmp_path / "out", by_key=True)
+    assert written_lines(tmp_path / "out") == ["149\tx", "25\tx", "3\tx"]
+
+
 def test_customers_and_orders_pair_up_in_full(spark, tmp_path):
     customers = [customer_line(c_custkey=key, c_name=name) for key, name in [(25, "A"), ("025", "B"), (149, "C")]]
     orders = [order_line(o_custkey=key, o_comment=text) for key, text in [(25, "x"), (25, "x"), (25, ""), (3, "y")]]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 
@@ -66,6 +69,39 @@ def test_a_word_keeps_the_count_it_had_before_it_was_frequent(spark, tmp_path):
         assert rows_of(feeds.stream_word_count(spark, source, tmp_path / "store")) == expected
 
 
+def test_a_file_counts_however_old_its_timestamp(spark, tmp_path):
+    source = text_folder(tmp_path / "in [1]", {"new.txt": ["planet " * 10]})
+    feeds.stream_word_count(spark, source, tmp_path / "store")
+    text_folder(tmp_path / "in [1]", {"restored.txt": ["planet"]})
+    os.utime(f"{source}/restored.txt", (10**9, 10**9))
+    assert rows_of(feeds.stream_word_count(spark, source, tmp_path / "store")) == [("planet", 11)]
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        viewings.stream_dedup_viewings(spark, tmp_path)
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    source, store = text_folder(tmp_path / "in", {}), tmp_path / "store"
+    session = session_with(spark, {})
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(feeds.stream_word_count, session, source, store, pace=Pace(every="100 milliseconds"))
+        try:
+            for batch in range(2):
+                text_folder(tmp_path, {"draft": ["planet " * 6]})
+                (tmp_path / "draft").rename(f"{source}/{batch}.txt")
+                deadline = time.monotonic() + 120
+                while Store(spark, store).marks.get(LAST_BATCH) != batch:
+                    assert time.monotonic() < deadline and not result.done()
+                    time.sleep(0.1)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(result.result()) == [("planet", 12)]
+
+
 def test_unusable_retail_lines_are_quarantined_once(spark, tmp_path, monkeypatch):
     source = text_folder(tmp_path / "in", {"a.csv": ["Row ID", sale_line(), sale_line(sales="n/a"), "cut"]})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
