@@ -1,4 +1,4 @@
-"""Count exactly how many baskets each two items share, without listing the pairs of any basket.
+"""Count exactly how many baskets each two items share, without turning any basket into rows of pairs.
 
 The counts are the product of the basket-item matrix with itself. Items are divided into *bands*, and
 each two bands form a *tile* of the product. A task gets the baskets that reach into both of a tile's

@@ -99,14 +99,8 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of `keys` on its columns, null matching null.
-
-    Spark may push an anti join below the aggregate that made the rows unique, onto skewed input. It
-    leaves an outer join where it is.
-    """
-    renamed, same_key = _apart(keys)
-    joined = rows.join(renamed.withColumn("_found", F.lit(True)), same_key, "left")
-    return joined.where(F.isnull("_found")).select(*rows.columns)
+    """The rows that match no row of `keys` on its columns, null matching null."""
+    return rows.join(*_apart(keys), "left_anti")
 
 
 def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.formatting import exact
 from tallymill.functions.parsing import hour_of_day, number
+from tallymill.operators.aggregates import as_doubles
 from tallymill.operators.filters import present
 from tallymill.sinks.text import write_tsv
 from tallymill.sources.layouts import VIEWINGS
@@ -21,7 +22,7 @@ def _hourly_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def viewing_cost_by_hour_of_day(spark: SparkSession, source: str) -> DataFrame:
     """Count viewings and total their cost per UTC start hour. Invalid hours share a null row."""
-    return _hourly_totals(spark, source).withColumn("total_cost", F.col("total_cost").cast("double"))
+    return as_doubles(_hourly_totals(spark, source))
 
 
 def write_viewing_cost_by_hour_of_day(spark: SparkSession, source: str, target: str) -> None:

@@ -12,7 +12,7 @@ from tallymill.functions.costs import UNWATCHED_COST_PER_HOUR
 from tallymill.functions.formatting import fixed, hourly_amount, quoted_title, rate_label, short_amount
 from tallymill.functions.measures import hours, ratio
 from tallymill.functions.parsing import cleaned
-from tallymill.operators.aggregates import sum_by
+from tallymill.operators.aggregates import as_doubles, sum_by
 from tallymill.operators.filters import positive, present
 from tallymill.operators.joins import join_totals
 from tallymill.plans.exports import completion, rankings
@@ -22,8 +22,7 @@ from tallymill.sources.records import read_fields
 
 
 def _seconds_per_title(spark: SparkSession, source: str) -> DataFrame:
-    totals = sum_by(rankings.read_watch_times(spark, source), ["title_id"], seconds="watch_seconds")
-    return totals.withColumn("seconds", F.col("seconds").cast("double"))
+    return as_doubles(sum_by(rankings.read_watch_times(spark, source), ["title_id"], seconds="watch_seconds"))
 
 
 def viewing_fields(spark: SparkSession, source: str) -> DataFrame:

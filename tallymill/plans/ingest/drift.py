@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.measures import total
 from tallymill.functions.parsing import number, trim
-from tallymill.operators.aggregates import stack
+from tallymill.operators.aggregates import as_doubles, stack
 from tallymill.operators.filters import evaluate_once, present
-from tallymill.plans.retail.totals import as_doubles
 from tallymill.sources.dialects import PlainCommas
 from tallymill.sources.layouts import RETAIL_FEED, SALES
 from tallymill.sources.lines import read_lines

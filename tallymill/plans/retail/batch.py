@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from tallymill.concurrency import run_concurrently
 from tallymill.errors import ReconciliationError
 from tallymill.functions.measures import total
-from tallymill.plans.retail.totals import JOBS, REJECTS_FOLDER, RetailJob, read_sales, write_rejects
+from tallymill.plans.retail.totals import JOBS, REJECTS_FOLDER, RetailJob, read_for_jobs, write_rejects
 from tallymill.sinks.text import read_written
 from tallymill.sources.constants import constant_rows
 from tallymill.storage.files import Files, join
-from tallymill.storage.scratch import materialize, scratch_path
+from tallymill.storage.scratch import scratch_path
 
 MANIFEST = "manifest.json"
 
@@ -49,9 +49,9 @@ class RetailRun:
         """Run those of the jobs that have no receipt, then check and record all finished jobs."""
         pending = [job for job in jobs if not self._files.exists(self._receipt_path(job.name))]
         if pending:
-            columns = dict.fromkeys(column for job in pending for column in job.columns)
-            sales = materialize(read_sales(self.spark, self.source, *columns).select(*columns))
-            run_concurrently(self.spark, [self._report_rejects, *(partial(self._run, job, sales) for job in pending)])
+            sales, rejects = read_for_jobs(self.spark, self.source, pending)
+            report = partial(write_rejects, rejects, join(self.folder, self._unused_name(REJECTS_FOLDER)))
+            run_concurrently(self.spark, [report, *(partial(self._run, job, sales) for job in pending)])
         receipts = self._receipts()
         _check_sales_agree(receipts)
         self._write_manifest(receipts)
@@ -66,10 +66,6 @@ class RetailRun:
         receipt = Receipt(job.name, name, rows, str(grand_total))
         self._files.publish_text(self._receipt_path(job.name), json.dumps(receipt._asdict()))
 
-    def _report_rejects(self) -> None:
-        target = join(self.folder, self._unused_name(REJECTS_FOLDER))
-        write_rejects(self.spark, self.source, target, *(job.measure for job in JOBS.values()))
-
     def _receipt_path(self, job: str) -> str:
         return join(self.folder, "_receipts", f"{job}.json")
 

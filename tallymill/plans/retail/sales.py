@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.measures import total
 from tallymill.functions.parsing import short_date, trim
-from tallymill.operators.aggregates import add_up, sum_by
+from tallymill.operators.aggregates import add_up, as_doubles, sum_by
 from tallymill.operators.filters import present, require
 from tallymill.operators.ranking import top_n_per_group
-from tallymill.plans.retail.totals import as_doubles
 from tallymill.sources.constants import constant_rows
 from tallymill.sources.schemas import SALE
 from tallymill.sources.tables import read_table

@@ -7,7 +7,7 @@ records count. Amounts are summed as decimals, so a total never depends on the o
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from tallymill.functions.formatting import exact, label, order_stats_label
 from tallymill.functions.measures import total
 from tallymill.functions.parsing import number, short_date, trim
-from tallymill.operators.aggregates import sum_by
+from tallymill.operators.aggregates import as_doubles, sum_by
 from tallymill.operators.filters import present
-from tallymill.sinks.text import read_written, write_tsv
+from tallymill.sinks.text import write_tsv
 from tallymill.sources.layouts import RETAIL_FEED, SALES
 from tallymill.sources.lines import read_lines
-from tallymill.sources.records import read_records, rejects, unreadable
+from tallymill.sources.records import Parser, read_records, records_and_rejects
 from tallymill.storage.files import join
 
 log = logging.getLogger(__name__)
@@ -34,15 +34,13 @@ REJECTS_FOLDER = "_rejected"
 _PARSERS = {"order_date": short_date, "sales": number, "quantity": number, "discount": number, "profit": number}
 
 
-def read_sales(spark: SparkSession, source: str, *columns: str) -> DataFrame:
-    """The retail records with these columns. An unreadable amount or date is null."""
-    return read_records(spark, source, SALES, **{name: _PARSERS.get(name, trim) for name in columns})
+def _parsers(columns: Iterable[str]) -> dict[str, Parser]:
+    return {name: _PARSERS.get(name, trim) for name in columns}
 
 
-def as_doubles(totals: DataFrame) -> DataFrame:
-    """The finished totals with their decimal columns as doubles."""
-    decimals = [name for name, sql_type in totals.dtypes if sql_type.startswith("decimal")]
-    return totals.withColumns({name: F.col(name).cast("double") for name in decimals})
+def read_sales(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    """The retail records with these columns. An unreadable amount or date is null."""
+    return read_records(spark, source, SALES, **_parsers(columns))
 
 
 def total_profit(sales: DataFrame, key: str = "customer_name") -> DataFrame:
@@ -96,13 +94,17 @@ def order_stats(spark: SparkSession, source: str) -> DataFrame:
     return as_doubles(product_stats(read_sales(spark, source, "order_id", "product_id", "quantity")))
 
 
-def write_rejects(spark: SparkSession, source: str, target: str, *measures: str) -> None:
-    """Write the malformed lines, and the records that lack one of these numbers, and log how many."""
+def read_for_jobs(spark: SparkSession, source: str, jobs: Sequence[RetailJob]) -> tuple[DataFrame, DataFrame]:
+    """Parse the source once: the records that the jobs need, and the lines that some of them cannot use."""
+    parsers = _parsers(column for job in jobs for column in job.columns)
     lines = read_lines(spark, source, RETAIL_FEED.table)
-    reason = unreadable(SALES, **dict.fromkeys(measures, number))
-    write_tsv(rejects(lines, RETAIL_FEED, reason), target)
-    count = read_written(spark, target).count()
-    if count:
+    return records_and_rejects(lines, SALES, parsers, expected=[job.measure for job in jobs])
+
+
+def write_rejects(rejects: DataFrame, target: str) -> None:
+    """Write the rejected lines with their reasons, and log how many there are."""
+    write_tsv(rejects, target)
+    if count := rejects.count():
         log.warning("%d lines are malformed or have an unreadable number; see %s", count, target)
 
 
@@ -125,8 +127,9 @@ class RetailJob:
 
     def run(self, spark: SparkSession, source: str, target: str) -> None:
         """Write the totals, and beside them the lines that could not be used."""
-        self.write(read_sales(spark, source, *self.columns), target)
-        write_rejects(spark, source, join(target, REJECTS_FOLDER), self.measure)
+        sales, rejects = read_for_jobs(spark, source, [self])
+        self.write(sales, target)
+        write_rejects(rejects, join(target, REJECTS_FOLDER))
 
 
 def _profit_lines(sales: DataFrame) -> DataFrame:

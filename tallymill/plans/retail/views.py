@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.aggregates import as_doubles
 from tallymill.operators.filters import present
 from tallymill.operators.ranking import top_n
 from tallymill.plans.retail import totals
@@ -25,7 +26,7 @@ def order_items(spark: SparkSession, source: str) -> DataFrame:
 def readable_profits(spark: SparkSession, source: str) -> DataFrame:
     """List the records behind the profit totals: those whose profit is a number."""
     columns = "order_id", "customer_name", "profit"
-    return totals.as_doubles(present(totals.read_sales(spark, source, *columns), "profit").select(*columns))
+    return as_doubles(present(totals.read_sales(spark, source, *columns), "profit").select(*columns))
 
 
 def profit_by_customer_id(spark: SparkSession, source: str) -> DataFrame:
@@ -46,13 +47,13 @@ def least_profitable_customers(spark: SparkSession, source: str, *, n: int = 100
 def sales_by_state_category(spark: SparkSession, source: str) -> DataFrame:
     """Total the sales per state and product category, over all dates."""
     sales = totals.read_sales(spark, source, "state", "category", "sales")
-    return totals.as_doubles(totals.total_sales(sales, "state", "category"))
+    return as_doubles(totals.total_sales(sales, "state", "category"))
 
 
 def customer_product_stats(spark: SparkSession, source: str) -> DataFrame:
     """Count the distinct products and total the quantity that each customer ordered."""
     sales = totals.read_sales(spark, source, "customer_id", "product_id", "quantity")
-    return totals.as_doubles(totals.product_stats(sales, "customer_id"))
+    return as_doubles(totals.product_stats(sales, "customer_id"))
 
 
 def _rendered(spark: SparkSession, source: str, job: totals.RetailJob) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.measures import hours
 from tallymill.operators.aggregates import add_up, sum_by
-from tallymill.operators.filters import positive, present
+from tallymill.operators.filters import any_of, positive, present
 from tallymill.operators.joins import lookup, measured
 from tallymill.plans.viewing import star
 from tallymill.storage.scratch import materialize
@@ -20,8 +20,11 @@ SUMMARY = "daily_title_hours"
 LOADED_BEFORE = "loaded_before"
 
 _KEYS = ("start_date", "title_id")
-# Seconds are stored as decimals, so that taking a version back leaves no floating-point residue.
+_MEASURES = ("viewings", "completed", "seconds", "absurd_seconds")
+# Seconds are stored as decimals, so that taking a version back leaves no floating-point residue. Values
+# so large that their sum might not fit are kept apart, as doubles.
 _SECONDS_TYPE = "decimal(38,10)"
+_ABSURD_SECONDS = 1e15
 
 
 def _loaded_before(moment: datetime) -> Column:
@@ -31,12 +34,15 @@ def _loaded_before(moment: datetime) -> Column:
 def _contribution(viewings: DataFrame, sign: int = 1) -> DataFrame:
     """What the latest versions among these rows add to the summary, or with -1, take from it."""
     latest = star.latest_versions(viewings, "title_id", "start_date_id", "watch_seconds", "is_complete")
+    seconds = star.watch_seconds() * sign
+    is_absurd = F.abs(seconds) >= _ABSURD_SECONDS
     return sum_by(
         star.dated(present(latest, "title_id")),
         _KEYS,
         viewings=F.lit(sign),
         completed=F.when(star.completed(), sign),
-        seconds=(star.watch_seconds() * sign).cast(_SECONDS_TYPE),
+        seconds=F.when(~is_absurd, seconds).cast(_SECONDS_TYPE),
+        absurd_seconds=F.when(is_absurd, seconds),
     )
 
 
@@ -67,7 +73,7 @@ def refresh(store: Store, viewings: DataFrame) -> set[str]:
     earlier = viewings.where(is_applied & F.col("viewing_id").between(low_id, high_id))
     corrected = lookup(earlier, measured(later.select("viewing_id").distinct()), "viewing_id", "left_semi")
     net = add_up(_contribution(later).unionByName(_contribution(corrected, -1)), _KEYS)
-    delta = materialize(net.where("viewings != 0 OR completed != 0 OR seconds != 0"))
+    delta = materialize(net.where(any_of([F.col(measure) != 0 for measure in _MEASURES])))
 
     dates = {row[0] for row in delta.select(F.col("start_date").cast("string")).distinct().collect()}
     totals = positive(add_up(store.read(SUMMARY, dates).unionByName(delta), _KEYS), "viewings")
@@ -87,4 +93,5 @@ def refresh_daily_title_hours(
     if SUMMARY not in store:
         build(store, viewings, datetime.fromisoformat(cutoff))
     refresh(store, viewings)
-    return store.read(SUMMARY).select(*_KEYS, "viewings", "completed", hours("seconds").alias("watch_hours"))
+    watch_hours = hours(F.col("seconds") + F.col("absurd_seconds")).alias("watch_hours")
+    return store.read(SUMMARY).select(*_KEYS, "viewings", "completed", watch_hours)

@@ -20,7 +20,7 @@ class Setting(NamedTuple):
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A key with fewer rows than this is never worth spreading over several tasks.
 HOT_KEY_ROWS = Setting("spark.tallymill.hotKeyRows", 50_000)
-# A stored table up to this size is rewritten whole instead of searched for the files to change.
+# A stored table up to this size is rewritten whole instead of searched, and such a file counts as small.
 SMALL_TABLE_BYTES = Setting("spark.tallymill.smallTableBytes", 8 * 1024 * 1024)
 # About how many basket entries one task loads when it counts items that occur together.
 TILE_ENTRIES = Setting("spark.tallymill.tileEntries", 2_000_000)

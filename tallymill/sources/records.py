@@ -6,15 +6,16 @@ file demands; any other data line is *malformed*.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import is_blank, trim
-from tallymill.operators.filters import any_of, evaluate_once
+from tallymill.operators.filters import any_of, evaluate_once, present
 from tallymill.sources.layouts import Feed, Layout
 from tallymill.sources.lines import read_lines
+from tallymill.storage.scratch import materialize
 
 Parser = Callable[[Column], Column]
 
@@ -51,6 +52,10 @@ def field(layout: Layout, column: str) -> Column:
     return layout.feed.dialect.field(F.col("fields"), layout.index(column))
 
 
+def _values(layout: Layout, parsers: Mapping[str, Parser]) -> dict[str, Column]:
+    return {column: parse(field(layout, column)) for column, parse in parsers.items()}
+
+
 def records(lines: DataFrame, layout: Layout, **parsers: Parser) -> DataFrame:
     """The lines that are records of a layout, with the named columns read by the given parsers.
 
@@ -59,8 +64,7 @@ def records(lines: DataFrame, layout: Layout, **parsers: Parser) -> DataFrame:
     # A blank line has too few fields, so it needs no test of its own.
     candidates = lines.where(is_from(layout) & ~is_header(layout.feed.header_prefixes))
     split = evaluate_once(candidates, fields=layout.feed.dialect.split(F.col("line"))).where(is_record(layout))
-    values = {column: parse(field(layout, column)) for column, parse in parsers.items()}
-    return evaluate_once(split, **values).drop("fields")
+    return evaluate_once(split, **_values(layout, parsers)).drop("fields")
 
 
 def read_records(
@@ -88,16 +92,30 @@ def malformation(feed: Feed) -> Column:
     )
 
 
+def _first_missing(values: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(value.isNull(), f"unusable {name}") for name, value in values.items()), F.lit(None))
+
+
 def unreadable(layout: Layout, **parsers: Parser) -> Column:
     """Names the first of these columns that a record of the layout lacks; null if it has them all."""
-    reasons = [
-        F.when(F.isnull(parse(field(layout, column))), f"unusable {column}")
-        for column, parse in parsers.items()
-    ]
-    return F.when(is_from(layout), F.coalesce(*reasons, F.lit(None)))
+    return F.when(is_from(layout), _first_missing(_values(layout, parsers)))
 
 
 def rejects(lines: DataFrame, feed: Feed, *reasons: Column) -> DataFrame:
     """The malformed lines, and the records to which a further reason applies, each with its reason."""
     checked = evaluate_once(with_fields(lines, feed), reason=F.coalesce(malformation(feed), *reasons))
     return checked.where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
+
+
+def records_and_rejects(
+    lines: DataFrame, layout: Layout, parsers: Mapping[str, Parser], expected: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The records and the rejects of a feed with a single layout, from one pass over its lines.
+
+    A record that lacks one of the `expected` columns is among both. Only rejects keep their text.
+    """
+    parsed = evaluate_once(with_fields(lines, layout.feed), flaw=malformation(layout.feed), **_values(layout, parsers))
+    reason = F.coalesce("flaw", _first_missing({column: F.col(column) for column in expected}))
+    reject = F.when(F.isnotnull("reason"), F.struct(*REJECT_COLUMNS)).alias("reject")
+    staged = materialize(parsed.withColumn("reason", reason).select(*parsers, "flaw", reject))
+    return staged.where(F.isnull("flaw")).select(*parsers), present(staged, "reject").select("reject.*")

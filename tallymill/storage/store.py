@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,8 @@ from tallymill.settings import SMALL_TABLE_BYTES
 from tallymill.storage.files import Files, join, literal
 from tallymill.storage.scratch import materialize, scratch_path
 
+MAX_SMALL_FILES = 128
+
 _COMMITS = "_commits"
 _TABLES = "tables"
 _PARTITION = "part"
@@ -115,6 +118,16 @@ class Store:
             raise KeyError(f"no table {table!r} in {self.root}")
         return self._scan(StructType.fromJson(self._manifest["tables"][table]["schema"]), files)
 
+    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> Change:
+        """The change that adds these rows. Once a partition has many small files, it folds them in too."""
+        max_size = SMALL_TABLE_BYTES.of(self.spark)
+        small = [file for file in self.files(table) if file.size <= max_size]
+        counts = Counter(file.partition for file in small)
+        folded = [file for file in small if counts[file.partition] >= MAX_SMALL_FILES]
+        if folded:
+            rows = rows.unionByName(self.read_files(table, folded).hint("rebalance"))
+        return Change(table, rows, folded, partition)
+
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> Change:
         """The change that makes these rows the whole table."""
         return Change(table, rows, self.files(table), partition)

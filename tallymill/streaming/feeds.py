@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import integer, number, short_date, trim
-from tallymill.operators.aggregates import add_up, sum_by
+from tallymill.operators.aggregates import add_up, as_doubles, sum_by
 from tallymill.operators.filters import present
 from tallymill.operators.words import words
 from tallymill.plans.orders.customer_orders import KEY, keyed
-from tallymill.plans.retail.totals import as_doubles
 from tallymill.plans.text.counts import CORPUS, MIN_WORD_COUNT
 from tallymill.sources.layouts import CUSTOMERS, ORDER_FEED, ORDERS, RETAIL_FEED, SALES
 from tallymill.sources.records import records, rejects, unreadable
@@ -51,7 +50,7 @@ def stream_sales_by_date_category(
         added = sum_by(sales, keys, records=F.lit(1), total_sales="sales")
         return [
             job.store.merge(DAILY_SALES, added, keys, partial(add_up, keys=keys)),
-            Change(QUARANTINE, rejects(lines, RETAIL_FEED, unreadable(SALES, sales=number))),
+            job.store.append(QUARANTINE, rejects(lines, RETAIL_FEED, unreadable(SALES, sales=number))),
         ]
 
     job.run(job.read_lines(source, RETAIL_FEED.table), changes)
@@ -88,5 +87,5 @@ def stream_customer_order_comments(
     pairs = orders.join(customers, [KEY, "slice"]).select(
         "customer_record_no", "order_record_no", "customer_name", "order_comment"
     )
-    job.run(pairs, lambda new_pairs: [Change(ORDER_COMMENTS, new_pairs)])
+    job.run(pairs, lambda new_pairs: [job.store.append(ORDER_COMMENTS, new_pairs)])
     return job.store.read(ORDER_COMMENTS)

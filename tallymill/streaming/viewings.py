@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.measures import hours
-from tallymill.operators.aggregates import add_up, sum_by
+from tallymill.operators.aggregates import add_up, as_doubles, sum_by
 from tallymill.operators.filters import evaluate_once, present
 from tallymill.operators.timeline import merge_spans
 from tallymill.plans.exports.rankings import RANKING_SIZE, rank_by_hours
@@ -40,7 +40,7 @@ def stream_dedup_viewings(
 
     def changes(viewings: DataFrame) -> list[Change]:
         new = not_yet_received(job.store, VIEWING_LOG, viewings, ["viewing_id", "loaded_at"])
-        return [Change(VIEWING_LOG, new, partition=delivery_month())]
+        return [job.store.append(VIEWING_LOG, new, partition=delivery_month())]
 
     job.run(job.read_table(data_dir, "viewings"), changes)
     return job.store.read(VIEWING_LOG).select(
@@ -90,11 +90,11 @@ def stream_hourly_viewing_cost(
         reason = F.when(has_start, F.when(is_late, "late")).otherwise("no valid start")
         return [
             job.store.merge(HOURLY_COST, added, keys, partial(add_up, keys=keys)),
-            Change(SET_ASIDE, present(viewings.withColumn("reason", reason), "reason").drop("start_date")),
+            job.store.append(SET_ASIDE, present(viewings.withColumn("reason", reason), "reason").drop("start_date")),
         ]
 
     job.run(evaluate_once(job.read_table(data_dir, "viewings"), start_date=star.start_date()), changes)
-    return job.store.read(HOURLY_COST).withColumn("total_cost", F.col("total_cost").cast("double"))
+    return as_doubles(job.store.read(HOURLY_COST))
 
 
 def stream_member_sessions(

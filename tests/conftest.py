@@ -14,7 +14,11 @@ from tests.tables import LARGE_PLANS, session_with, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -65,6 +65,15 @@ def test_a_merge_into_a_large_table_leaves_other_files_alone(large_spark, tmp_pa
     assert rows_of(store.read("t")) == [("a", 2), ("b", 1), ("c", 1)]
 
 
+def test_appends_fold_small_files_together_within_a_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.storage.store.MAX_SMALL_FILES", 4)
+    store, rows = Store(spark, tmp_path), [("a", 0), *(("b", n) for n in range(9))]
+    for row in rows:
+        store.commit(store.append("t", counts(spark, row), F.col("key")))
+        assert len(store.files("t", ["a"])) == 1 and len(store.files("t", ["b"])) <= 4
+    assert rows_of(store.read("t")) == rows
+
+
 def test_partitions_and_roots_may_have_awkward_names(spark, tmp_path):
     store = Store(spark, tmp_path / "a b [1]")
     store.commit(Change("t", counts(spark, ("a/b=c", 1), ("x [y]: 5%", 2)), partition=F.col("key")))

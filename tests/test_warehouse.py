@@ -80,8 +80,9 @@ def test_a_refresh_takes_corrections_back_and_rewrites_only_their_dates(spark, t
         row = {"viewing_id": viewing_id, "title_id": 7, "start_date_id": f"2024010{day}", "watch_seconds": seconds}
         return row | {"loaded_at": datetime(2024, loaded, 9)}
 
-    earlier = [viewing(1, 1, 3600, 1), viewing(2, 2, 3600, 1), viewing(3, 3, 1e18, 1), viewing(4, 3, 0.36, 1)]
-    data = add_file(tmp_path, "viewings", [*earlier, viewing(2, 4, 7200, 2), viewing(3, 3, 0, 2)])
+    moved = [viewing(2, 2, 3600, 1), viewing(2, 4, 7200, 2)]
+    deflated = [viewing(3, 3, 1e14, 1), viewing(3, 3, 0, 2), viewing(4, 3, 1e300, 1), viewing(4, 3, 0, 2)]
+    data = add_file(tmp_path, "viewings", [viewing(1, 1, 3600, 1), viewing(5, 3, 0.36, 1), *moved, *deflated])
     viewings, store = read_table(spark, data, "viewings"), Store(spark)
     daily_hours.build(store, viewings, datetime(2024, 2, 1))
     first_day = store.files(daily_hours.SUMMARY, ["2024-01-01"])
