@@ -41,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for every job and query of the catalog, and one for stores."""
     parser = argparse.ArgumentParser(prog="tallymill", description="Spark jobs for text, retail and viewing data.")
     verbs = parser.add_subparsers(dest="verb", required=True)
     jobs = verbs.add_parser("run", help="run a job that writes text files or updates a store")

@@ -16,8 +16,10 @@ NUMBER_TYPE = "decimal(18,4)"
 # Padding is any run of characters up to U+0020: spaces, tabs and control characters.
 _PADDING = r"[\x00-\x20]*+"
 _INTEGER = r"[+-]?[0-9]++"
-# Exponents stop at four digits: rescaling a value such as 1E-9999999 would stall a task.
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?"
+_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = _MANTISSA + "(?:[eE][+-]?0*[0-9]{1,4})?"
+# Zeros that are not left to the cast: it refuses 0E99, and rescaling 1E-9999999 would stall a task.
+_EXTREME_ZERO = rf"(?=[^1-9]*[eE]){_MANTISSA}[eE][+-]?[0-9]+|{_MANTISSA}[eE]-0*+[0-9]{{5,}}"
 _YEAR = r"(?!0000)[0-9]{4}"
 
 
@@ -80,7 +82,8 @@ def number(text: ColumnOrName) -> Column:
 
     Decimals add up to the same total in any order, which doubles do not.
     """
-    return F.when(matches(text, _NUMBER), as_column(text).try_cast(NUMBER_TYPE))
+    ordinary = F.when(matches(text, _NUMBER), as_column(text).try_cast(NUMBER_TYPE))
+    return F.coalesce(ordinary, F.when(matches(text, _EXTREME_ZERO), 0))
 
 
 def iso_date(text: ColumnOrName) -> Column:

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With many more parsers in one generator, its method exceeds the 8,000 bytes that the JVM will compile.
-_COLUMNS_PER_GENERATOR = 4
+# With more parsers in one generator, its method can exceed the 8,000 bytes that the JVM will compile.
+_COLUMNS_PER_GENERATOR = 3
 
 
 def any_of(conditions: Sequence[Column]) -> Column:

@@ -26,11 +26,13 @@ def keyed(records: DataFrame, key_column: str) -> DataFrame:
 
 
 def read_customers(spark: SparkSession, source: str, *, numbered: bool = False, **parsers: Parser) -> DataFrame:
+    """The customer records that have a `customer_key`, with further columns."""
     records = read_records(spark, source, CUSTOMERS, numbered=numbered, c_custkey=integer, **parsers)
     return keyed(records, "c_custkey")
 
 
 def read_orders(spark: SparkSession, source: str, *, numbered: bool = False, **parsers: Parser) -> DataFrame:
+    """The order records that have a `customer_key`, with further columns."""
     records = read_records(spark, source, ORDERS, numbered=numbered, o_custkey=integer, **parsers)
     return keyed(records, "o_custkey")
 

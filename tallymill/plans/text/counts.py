@@ -24,6 +24,7 @@ MIN_WORD_COUNT = 10
 
 
 def read_corpus(spark: SparkSession, source: str) -> DataFrame:
+    """The lines of a text corpus, each with its `file_name`."""
     return read_lines(spark, source, CORPUS)
 
 
@@ -55,18 +56,22 @@ def word_count_unicode(
     return word_count(spark, source, min_length=min_length, min_count=min_count, letters=UNICODE_LETTERS)
 
 
-def word_count_raw(spark: SparkSession, source: str) -> DataFrame:
-    """Count every token as written, so that `Sun`, `sun` and `sun,` are three words."""
-    return tokens(read_corpus(spark, source)).groupBy("word").count()
+def word_count_raw(spark: SparkSession, source: str, *, keep_leading_empty: bool = False) -> DataFrame:
+    """Count every token as written, so that `Sun`, `sun` and `sun,` are three words.
+
+    With `keep_leading_empty`, indented lines are counted too, under the empty word.
+    """
+    return tokens(read_corpus(spark, source), keep_leading_empty=keep_leading_empty).groupBy("word").count()
 
 
-def top_k_words(spark: SparkSession, source: str, *, k: int = 10) -> DataFrame:
+def top_k_words(spark: SparkSession, source: str, *, k: int = 10, keep_leading_empty: bool = False) -> DataFrame:
     """Rank the k most frequent tokens. A k below 1 becomes 1, with a warning."""
     if isinstance(k, bool) or not isinstance(k, int):
         raise TypeError(f"k must be an integer, not {k!r}")
     if k < 1:
         warnings.warn(f"k must be at least 1; using 1 instead of {k}", stacklevel=2)
-    return top_n(word_count_raw(spark, source), most_frequent_first(), max(k, 1))
+    counts = word_count_raw(spark, source, keep_leading_empty=keep_leading_empty)
+    return top_n(counts, most_frequent_first(), max(k, 1))
 
 
 def words_by_frequency(spark: SparkSession, source: str) -> DataFrame:

@@ -18,6 +18,7 @@ MAX_DELAY = timedelta(hours=48)
 
 
 def read_viewings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered viewing row, repeats and corrections included."""
     return read_table(spark, data_dir, "viewings")
 
 
@@ -72,6 +73,7 @@ def start_date() -> Column:
 
 
 def has_valid_hour() -> Column:
+    """Whether a viewing's start hour is from 0 to 23."""
     return F.col("start_hour_id").between(0, 23)
 
 

@@ -25,6 +25,7 @@ from tallymill.storage.store import Change, DataFile, Store
 
 
 def delivery_month() -> Column:
+    """The calendar month in which a row was loaded, as `2024-03`."""
     return month_label("loaded_at")
 
 

@@ -31,7 +31,8 @@ def read_written(spark: SparkSession, target: str) -> DataFrame:
 def write_tsv(rows: DataFrame, target: str, *fields: ColumnOrName) -> None:
     """Write one line per row: the fields, or else all columns, joined by tabs. Nulls are empty.
 
-    Every task writes its own file. If the rows are sorted, so are the files when read in name order.
+    Values are written as they are, without quoting or escapes. Every task writes its own file; if the rows
+    are sorted, so are the files when read in name order.
     """
     line = label("\t", *(fields or map(F.col, rows.columns)))
     rows.select(line).write.mode("errorifexists").text(str(target))

@@ -29,6 +29,7 @@ def is_header(prefixes: Sequence[str], substrings: Sequence[str] = ()) -> Column
 
 
 def is_data_line(feed: Feed) -> Column:
+    """Whether a line is neither blank nor a header."""
     return ~is_header(feed.header_prefixes) & ~is_blank("line")
 
 

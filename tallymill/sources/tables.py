@@ -11,13 +11,10 @@ PARQUET_SUFFIX = ".parquet"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return join(data_dir, name + PARQUET_SUFFIX)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared schema. It may be a single file or a folder of files."""
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]

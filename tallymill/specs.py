@@ -26,6 +26,7 @@ def _dependencies(name: str) -> list[str]:
 
 
 def has_specification(name: str) -> bool:
+    """Whether the package has a file `<name>.sql`."""
     return name in _sources()
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ PARSER_CASES = {
     parsing.small_integer: {str(-(2**31)): -(2**31)} | unreadable(str(2**31)),
     parsing.hour_of_day: {"0": 0, "-0": 0, "023": 23, "+9": 9} | unreadable("24", "-1", "100"),
     parsing.number: {"1.2E3": 1200, "-.5": Decimal("-0.5"), "7.": 7, "0.00005": Decimal("0.0001"), "0.00004": 0}
-    | unreadable("NaN", "Infinity", "$5", "1,204.5", "1e14", "1d", ".", "1E-9999999"),
+    | {"1E-9999999": 0}
+    | unreadable("NaN", "Infinity", "$5", "1,204.5", "1e14", "1d", ".", "1E9999999"),
     parsing.iso_date: {" 2024-02-29": date(2024, 2, 29)} | unreadable("2023-02-29", "2024-1-2", "2024-01-02 x"),
     parsing.short_date: {"1/2/23": date(2023, 1, 2), "02/29/00 ": date(2000, 2, 29), "12/31/99": date(2099, 12, 31)}
     | unreadable("2/30/23", "0/1/23", "1/2/2023"),
@@ -49,6 +51,19 @@ def test_parsers_give_null_for_what_they_cannot_read(spark, parser, ansi):
     assert_maps(session_with(spark, {"spark.sql.ansi.enabled": ansi}), parser, PARSER_CASES[parser])
 
 
+def test_numbers_agree_with_exact_decimal_arithmetic_on_all_short_texts(spark):
+    def exactly(numeral):
+        try:
+            value = Decimal(numeral)
+        except InvalidOperation:
+            return None
+        return value.quantize(Decimal("0.0001"), ROUND_HALF_UP) if abs(value) < 10**14 else None
+
+    texts = ["".join(marks) for length in range(1, 6) for marks in itertools.product("+-.e05 ", repeat=length)]
+    extremes = ["1E-999999", "-5e-00010000", "0e999999", "1e999999", "1" * 20 + "e-1", "0" * 50 + "1"]
+    assert_maps(spark, parsing.number, {numeral: exactly(numeral) for numeral in texts + extremes})
+
+
 def test_only_finite_doubles_are_kept(spark):
     cases = {-1.5: -1.5, 1e308: 1e308, float("nan"): None, float("inf"): None, float("-inf"): None}
     assert_maps(spark, measures.finite, cases, "double")

@@ -7,9 +7,11 @@ import re
 import pytest
 
 from tallymill.plans.exports import rankings
+from tallymill.plans.ingest import loads
 from tallymill.plans.retail import sales, totals
 from tallymill.plans.text import counts
 from tallymill.plans.viewing import catalogue, costs, integrity
+from tallymill.sources.lines import read_lines
 from tests.tables import plan_of
 
 
@@ -19,6 +21,12 @@ def test_a_line_is_split_once_and_totals_take_one_shuffle(spark, sample_data):
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("load", [*loads.RETAIL_LOADS, *loads.VIEWING_LOADS], ids=lambda load: load.layout.name)
+def test_wide_records_are_parsed_by_methods_that_the_jvm_will_compile(spark, sample_data, load, capsys):
+    load.accepted(read_lines(spark, sample_data, load.layout.feed.table)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_ranking_reads_each_kind_of_file_alone_and_sorts_only_its_leaders(spark, sample_data):
     plan = plan_of(rankings.top_titles_by_hours(spark, sample_data))
     assert "StringStartsWith(file_name,viewings)" in plan and "StringStartsWith(file_name,titles)" in plan

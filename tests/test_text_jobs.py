@@ -53,6 +53,7 @@ def test_indentation_gives_an_empty_token_only_on_request(spark, corpus):
     source = corpus("  a", "", "   ", "a ")
     assert rows_of(views.corpus_tokens(spark, source), "word") == [("a",), ("a",)]
     assert rows_of(views.corpus_tokens(spark, source, keep_leading_empty=True), "word") == [("",), ("a",), ("a",)]
+    assert rows_of(counts.top_k_words(spark, source, keep_leading_empty=True)) == [(1, "a", 2), (2, "", 1)]
 
 
 def test_an_earlier_result_is_never_written_over(spark, corpus, tmp_path):
