@@ -32,7 +32,7 @@ def find_line_table(spark: SparkSession, source: str, table: str) -> str | None:
         return path
     if not files.exists(source):
         raise FileNotFoundError(f"{source} does not exist")
-    if files.has_child(source, f"*{PARQUET_SUFFIX}"):
+    if files.last_match(source, f"*{PARQUET_SUFFIX}"):
         raise FileNotFoundError(f"{source} holds Parquet data, but no table {table}")
     return None
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,13 @@ class Entry(NamedTuple):
         return self.path.rpartition("/")[2]
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this run made for itself, and the only kind of path that the library ever removes."""
+
+    path: str
+    remove: Callable[[], None]
+
+
 def join(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -50,9 +58,11 @@ class Files:
         system, location = self._locate(path)
         return system.isDirectory(location)
 
-    def has_child(self, folder: str, pattern: str) -> bool:
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The name of the folder's last child that matches a wildcard pattern, if there is one."""
         system, location = self._locate(join(literal(str(folder)), pattern))
-        return bool(system.globStatus(location))
+        in_name_order = system.globStatus(location)
+        return in_name_order[-1].getPath().getName() if in_name_order else None
 
     def list(self, folder: str) -> list[Entry]:
         """The children in name order, without those that Spark ignores (`_SUCCESS`, `.hidden`)."""
@@ -83,10 +93,15 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(path)
 
-    def temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a fresh name below `parent`. It alone is removed when Spark exits."""
+    def temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
+        """Make a folder with a fresh name below `parent`. It alone is removed, at the latest when Spark exits."""
         path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        return path
+
+        def remove() -> None:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+        return TemporaryFolder(path, remove)

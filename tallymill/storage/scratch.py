@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.session import is_local
-from tallymill.storage.files import Files, join
+from tallymill.storage.files import Files, TemporaryFolder, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -24,9 +29,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block, once it ends.
+
+    For the steps of long-running jobs, which would otherwise pile them up until Spark exits.
+    """
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """A path that does not exist yet, whose contents last as long as the Spark application."""
-    return join(Files(spark).temporary_folder(shared_folder(spark), "tallymill"), "work")
+    """A path that does not exist yet, whose contents last until Spark exits or a `scratch_scope` ends."""
+    folder = Files(spark).temporary_folder(shared_folder(spark), "tallymill")
+    _scope.get([]).append(folder)
+    return join(folder.path, "work")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -82,9 +82,8 @@ class Store:
         self._files = Files(spark)
         self._manifest: dict[str, Any] = {"version": 0, "marks": {}, "tables": {}}
         commits = join(self.root, _COMMITS)
-        published = self._files.list(commits) if self._files.exists(commits) else []
-        if published:
-            self._manifest = json.loads(self._files.read_text(join(commits, published[-1].name)))
+        if latest := self._files.last_match(commits, "[0-9]*.json"):
+            self._manifest = json.loads(self._files.read_text(join(commits, latest)))
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]

@@ -15,6 +15,7 @@ from tallymill.sources.lines import as_lines, find_line_table
 from tallymill.sources.schemas import TABLES, ddl
 from tallymill.sources.tables import table_path
 from tallymill.storage.files import Files, join, literal
+from tallymill.storage.scratch import scratch_scope
 from tallymill.storage.store import Change, Store
 
 # The mark that holds the number of the last batch applied.
@@ -70,7 +71,8 @@ class StreamJob:
                 # Spark's own state advances only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
-                self.store.commit(*changes(batch), marks={LAST_BATCH: number})
+                with scratch_scope():
+                    self.store.commit(*changes(batch), marks={LAST_BATCH: number})
 
         checkpoint = join(self.store.root, "_checkpoint")
         if LAST_BATCH in self.store.marks and not Files(self.spark).exists(checkpoint):

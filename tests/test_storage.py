@@ -1,4 +1,4 @@
-"""Commits are all or nothing, touch only the files they must, and never remove anything."""
+"""Commits are all or nothing, touch only the files they must, and never remove stored data."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import add_up
-from tallymill.storage.scratch import materialize, shared_folder
+from tallymill.storage.scratch import materialize, scratch_scope, shared_folder
 from tallymill.storage.store import Change, Store
 from tests.tables import frame, rows_of
 
@@ -87,6 +87,23 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(Path(file.removeprefix("file:")).is_relative_to(folder) for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        within = materialize(before).inputFiles()
+    after = materialize(before)
+    assert within and not any(Path(file.removeprefix("file:")).exists() for file in within)
+    assert before.count() == after.count() == 3
+
+
+def test_a_store_opens_at_its_last_commit(spark, tmp_path):
+    store = Store(spark, tmp_path / "a [1]")
+    for step in range(12):
+        store.commit(marks={"step": step})
+    (tmp_path / "a [1]" / "_commits" / "_draft-unfinished").write_text("{")
+    assert Store(spark, store.root).marks == {"step": 11}
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=str))
