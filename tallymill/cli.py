@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import catalog
 from tallymill.models import METRICS
-from tallymill.session import build_session
+from tallymill.session import build_session, size_shuffles
 from tallymill.sinks.text import run_folder, write_tsv
 from tallymill.sources.lines import FILE_KINDS_SETTING
+from tallymill.storage.files import Files
 from tallymill.storage.store import Store
 from tallymill.streaming.runner import Pace
 
@@ -129,6 +130,8 @@ def _call(spark: SparkSession, arguments: argparse.Namespace, *paths: str) -> An
     given = vars(arguments)
     if "every" in given:
         given = given | {"pace": Pace(arguments.every, arguments.files_per_batch)}
+    else:
+        size_shuffles(spark, Files(spark).size(arguments.input))
     options = {option.name: given[option.name] for option in _options(arguments.function) if option.name in given}
     return arguments.function(spark, arguments.input, *paths, **options)
 

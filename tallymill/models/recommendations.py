@@ -73,24 +73,35 @@ def _tastes(seen: DataFrame) -> DataFrame:
     return _on_shelves(seen, _CATALOGUE).groupBy("member_id", "shelf").agg(F.count("*").alias("titles"))
 
 
-def _best_unseen(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, weight: Column, n: int) -> DataFrame:
-    """Rank each member's unseen titles by their appeal times the member's weight for the shelf."""
+def _fronts(tastes: DataFrame, shelves: DataFrame, weight: Column, n: int) -> DataFrame:
+    """Per member and shelf: the slots from `first` to `slot` that can matter, and the `weight` to score them by.
+
+    Reaching n past the number of seen titles is sure to pass n unseen ones, if the shelf is that long. The
+    score there is therefore one that n unseen titles reach; the member's highest is `attained`.
+    """
     extents = shelves.groupBy("shelf").agg(
         F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("appeal").alias("shelf_appeal")
     )
-    appeals = shelves.select("slot", "appeal")
-    # Reaching n past the number of seen titles is sure to pass n unseen ones, if the shelf is that long.
     reach = F.col("first") + F.col("titles") + (n - 1)
-    reached = lookup(tastes, measured(extents), "shelf").withColumn("slot", reach)
-    score = F.col("weight") * F.col("appeal")
-    # So the score there is one that n unseen titles attain, and lower offers need not be shuffled.
-    attained = F.max(F.when(F.col("slot") <= F.col("last"), score).otherwise(0)).over(Window.partitionBy("member_id"))
-    fronts = lookup(reached.withColumn("weight", weight), appeals, "slot", "left").withColumn("attained", attained)
-    slots = F.explode(F.sequence("first", F.least("slot", "last"))).alias("slot")
+    reached = lookup(tastes, measured(extents), "shelf").withColumns({"slot": reach, "weight": weight})
+    score_there = F.when(F.col("slot") <= F.col("last"), F.col("weight") * F.col("appeal")).otherwise(0)
+    return lookup(reached, shelves.select("slot", "appeal"), "slot", "left").select(
+        "member_id",
+        "first",
+        F.least("slot", "last").alias("slot"),
+        "weight",
+        F.max(score_there).over(Window.partitionBy("member_id")).alias("attained"),
+    )
+
+
+def _best_unseen(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, weight: Column, n: int) -> DataFrame:
+    """Rank each member's unseen titles by their appeal times the member's weight for the shelf."""
+    slots = _fronts(tastes, shelves, weight, n).withColumn("slot", F.explode(F.sequence("first", "slot")))
     offers = (
-        lookup(fronts.select("member_id", "weight", "attained", slots), shelves.drop("shelf"), "slot")
-        .where(score >= F.col("attained"))
-        .select("member_id", "title_id", score.alias("score"))
+        lookup(slots, shelves.drop("shelf"), "slot")
+        .withColumn("score", F.col("weight") * F.col("appeal"))
+        .where(F.col("score") >= F.col("attained"))
+        .select("member_id", "title_id", "score")
     )
     # A seen title outbids every offer for it, and is then dropped.
     bids = offers.unionByName(seen.select("member_id", "title_id", F.lit(float("inf")).alias("score")))

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tallymill.settings import SHUFFLE_PARTITIONS
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,9 +18,13 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Stored bytes grow several times over in memory. Below 100,000 partitions, part files sort by name.
+_INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+_MAX_PARTITIONS = 99_999
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partition counts are left to `spark-submit`."""
+    """Start or reuse a session. Master and memory are left to `spark-submit`."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return builder.getOrCreate()
 
@@ -26,3 +32,13 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to an input, unless the session has set it.
+
+    Too many do little harm, since adaptive execution merges small ones; too few make every task spill.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS.key, None) is None:
+        for_input = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS.key, max(for_input, 2 * spark.sparkContext.defaultParallelism))

@@ -58,6 +58,11 @@ class Files:
         system, location = self._locate(path)
         return system.isDirectory(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The name of the folder's last child that matches a wildcard pattern, if there is one."""
         system, location = self._locate(join(literal(str(folder)), pattern))

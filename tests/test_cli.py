@@ -8,7 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallymill import catalog
 from tallymill.cli import build_parser, main
+from tallymill.session import size_shuffles
 from tallymill.sources.lines import FILE_KINDS_SETTING
 from tallymill.storage.store import Store
 from tests.tables import sale_line, text_folder, viewing_line, written_lines
@@ -88,3 +90,20 @@ def test_a_query_is_shown_or_saved(paths, capsys):
 )
 def test_options_follow_the_types_of_the_keyword_arguments(name, options, parsed):
     assert parsed.items() <= vars(build_parser().parse_args(["query", name, "--input", "x", *options])).items()
+
+
+def test_shuffles_are_sized_for_the_input_unless_the_session_has_chosen(spark):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, 2**40)
+    assert session.conf.get(setting) == spark.conf.get(setting)
+    for input_bytes, partitions in ((0, 2 * spark.sparkContext.defaultParallelism), (2**40, 8192), (2**50, 99_999)):
+        session.conf.unset(setting)
+        size_shuffles(session, input_bytes)
+        assert int(session.conf.get(setting)) == partitions
+
+
+def test_every_name_is_documented():
+    root = Path(__file__).parents[1]
+    documented = (root / "docs" / "results.md").read_text("utf-8")
+    names = catalog.FILE_JOBS | catalog.STORE_JOBS | catalog.QUERIES | catalog.VIEWS
+    assert [name for name in names if f"`{name}`" not in documented] == []
