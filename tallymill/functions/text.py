@@ -31,6 +31,11 @@ def lower_ascii(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def lower_unicode(text: ColumnOrName) -> Column:
+    """Lower-case by Unicode's default rules. Without a collation, `lower` follows the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def normalize(token: ColumnOrName) -> Column:
     """A token's ASCII letters in lower case."""
     return lower_ascii(keep_letters(token))

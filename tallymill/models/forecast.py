@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import lower_unicode
 from tallymill.models import METRICS
 from tallymill.operators.aggregates import sum_by
 from tallymill.plans.retail.sales import read_order_rows
@@ -80,7 +81,7 @@ def forecast_category_sales(
     """
     first_day = date.fromisoformat(cutoff)
     rows = read_order_rows(spark, data_dir, ("order_date", "category", "sales"))
-    daily = sum_by(rows, [F.lower("category").alias("category"), "order_date"], sales="sales")
+    daily = sum_by(rows, [lower_unicode("category").alias("category"), "order_date"], sales="sales")
     daily = materialize(daily.withColumn("sales", F.col("sales").cast("double")))
     history = daily.withColumn("age", F.datediff(F.lit(first_day), "order_date")).where(F.col("age") > 0)
     seasons = Seasons.fit(history, first_day)

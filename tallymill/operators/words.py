@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import ASCII_LETTERS, find_tokens, keep_letters, lower_ascii
+from tallymill.functions.text import ASCII_LETTERS, find_tokens, keep_letters, lower_ascii, lower_unicode
 
 MIN_WORD_LENGTH = 5
 
@@ -34,4 +34,4 @@ def words(
     if letters == ASCII_LETTERS:
         return _one_row_each(rows, text, find_tokens(cleaned, min_length)).withColumn("word", lower_ascii("word"))
     # Beyond ASCII, lower-casing can lengthen a word, so it has to come before the length is measured.
-    return _one_row_each(rows, text, find_tokens(F.lower(cleaned), min_length))
+    return _one_row_each(rows, text, find_tokens(lower_unicode(cleaned), min_length))

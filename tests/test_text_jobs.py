@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -21,6 +23,14 @@ def test_words_are_cleaned_before_length_and_count_are_checked(spark, corpus, tm
     assert rows_of(counts.word_count_unicode(spark, source)) == [("planet", 10), ("étoiles", 10)]
 
 
+def test_lower_casing_ignores_the_machines_locale(spark, corpus, request):
+    locale = spark._jvm.java.util.Locale
+    request.addfinalizer(partial(locale.setDefault, locale.getDefault()))
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    found = counts.word_count_unicode(spark, corpus("ÉTOILE ΚΟΣΜΟΣ"), min_count=1)
+    assert rows_of(found) == [("étoile", 1), ("κοσμος", 1)]
+
+
 def test_raw_tokens_are_written_in_byte_order(large_spark, corpus, tmp_path):
     counts.write_word_count_raw(large_spark, corpus("é sun, Sun 🎬", " Ａ sun 25 149 a\xa0b"), tmp_path / "out")
     in_order = ["149", "25", "Sun", "a\xa0b", "sun", "sun,", "é", "Ａ", "🎬"]
