@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import integer, number, short_date, trim
 from tallymill.operators.aggregates import add_up, as_doubles, sum_by
 from tallymill.operators.filters import present
+from tallymill.operators.skew import find_hot_keys
 from tallymill.operators.words import words
-from tallymill.plans.orders.customer_orders import KEY, keyed
+from tallymill.plans.orders.customer_orders import KEY, keyed, read_orders
 from tallymill.plans.text.counts import CORPUS, MIN_WORD_COUNT
 from tallymill.sources.layouts import CUSTOMERS, ORDER_FEED, ORDERS, RETAIL_FEED, SALES
 from tallymill.sources.records import records, rejects, unreadable
-from tallymill.storage.store import Change
+from tallymill.storage.store import Change, Store
 from tallymill.streaming.runner import CATCH_UP, Pace, StreamJob
 
 WORD_COUNTS = "word_counts"
 DAILY_SALES = "daily_sales"
 QUARANTINE = "quarantine"
 ORDER_COMMENTS = "order_comments"
+# The mark that says how the order join slices its keys.
+SLICING = "slicing"
 
 
 def stream_word_count(
@@ -57,30 +60,41 @@ def stream_sales_by_date_category(
     return as_doubles(job.store.read(DAILY_SALES))
 
 
+def _slices_per_customer(store: Store, source: str, min_slices: int) -> Column:
+    """Into how many slices each customer's orders go: more for those that are hot in the files already there.
+
+    The join's state depends on this, so it is settled once, when the store is created.
+    """
+    if SLICING not in store.marks:
+        hot = find_hot_keys(read_orders(store.spark, source), KEY)
+        store.commit(marks={SLICING: {"usual": min_slices, "hot": max(min_slices, hot.slices), "keys": hot.values}})
+    slicing = store.marks[SLICING]
+    return F.when(F.col(KEY).isin(list(slicing["keys"])), slicing["hot"]).otherwise(slicing["usual"])
+
+
 def stream_customer_order_comments(
-    spark: SparkSession, source: str, store_path: str | None = None, *, slices: int = 8, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, store_path: str | None = None, *, min_slices: int = 4, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pair orders with their customers while both arrive, whichever comes first and however long before.
 
     Both sides wait in the state of a stream-stream join. Adaptive execution cannot rebalance that, so
-    each customer's orders are spread over `slices` keys and the customer is copied to all of them. The
-    number is fixed when the store is created.
+    each customer's orders are spread over several slices and the customer is copied to all of them.
     """
+    if min_slices < 1:
+        raise ValueError(f"a customer needs at least 1 slice, not {min_slices}")
     job = StreamJob(spark, store_path, pace)
-    if "slices" not in job.store.marks:
-        job.store.commit(marks={"slices": slices})
-    slices = job.store.marks["slices"]
+    slices = _slices_per_customer(job.store, source, min_slices)
 
     lines = job.read_lines(source, ORDER_FEED.table)
     customers = keyed(records(lines, CUSTOMERS, c_custkey=integer, c_name=trim), "c_custkey").select(
         KEY,
-        F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
         F.col("record_no").alias("customer_record_no"),
         F.col("c_name").alias("customer_name"),
     )
     orders = keyed(records(lines, ORDERS, o_custkey=integer, o_comment=trim), "o_custkey").select(
         KEY,
-        F.pmod(F.hash("record_no", "line"), F.lit(slices)).alias("slice"),
+        F.pmod(F.hash("record_no", "line"), slices).alias("slice"),
         F.col("record_no").alias("order_record_no"),
         F.col("o_comment").alias("order_comment"),
     )

@@ -16,7 +16,17 @@ from tallymill.storage.store import Store
 from tallymill.streaming import completion, feeds, viewings
 from tallymill.streaming.runner import LAST_BATCH, Pace
 from tests.comparison import assert_meets_specification
-from tests.tables import LARGE_PLANS, add_file, read_rows, rows_of, sale_line, session_with, text_folder
+from tests.tables import (
+    LARGE_PLANS,
+    add_file,
+    customer_line,
+    order_line,
+    read_rows,
+    rows_of,
+    sale_line,
+    session_with,
+    text_folder,
+)
 
 STREAMS = {
     feeds.stream_word_count: "corpus_lines",
@@ -114,6 +124,17 @@ def test_unusable_retail_lines_are_quarantined_once(spark, tmp_path, monkeypatch
     ]
 
 
+def test_a_hot_customers_waiting_orders_keep_their_slices_across_a_restart(spark, large_spark, tmp_path):
+    orders = [order_line(o_custkey=7, o_comment=no) for no in range(40)]
+    source, store = text_folder(tmp_path / "in", {"orders.tbl": orders}), tmp_path / "store"
+    assert feeds.stream_customer_order_comments(large_spark, source, store, min_slices=2).isEmpty()
+    assert Store(spark, store).marks[feeds.SLICING] == {"usual": 2, "hot": 8, "keys": [7]}
+
+    text_folder(tmp_path / "in", {"customers.tbl": [customer_line(c_custkey=7)]})
+    pairs = feeds.stream_customer_order_comments(spark, source, store, min_slices=1)
+    assert rows_of(pairs, "order_comment") == sorted((str(no),) for no in range(40))
+
+
 def test_a_row_is_late_only_past_48_hours(spark, tmp_path):
     def viewing(viewing_id, hour, microsecond):
         row = {"viewing_id": viewing_id, "start_date_id": "20240101", "start_hour_id": hour}
