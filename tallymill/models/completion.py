@@ -27,6 +27,7 @@ _FEATURES = ("kind", "runtime_band", "main_device", "age_band", "member_id_recor
 # A track record counts as if it also held this many viewings, half of them completed.
 _PRIOR_VIEWINGS = 8
 _RECORD_BANDS = 12
+_FOLDS = 3
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +37,19 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dated(latest).drop("loaded_at", "start_date_id")
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("viewing_id"), F.lit(_FOLDS))
+
+
 def _track_record(training: DataFrame, key: str) -> DataFrame:
-    by_key = present(training, key).groupBy(key)
-    return by_key.agg(F.count("*").alias(f"{key}_viewings"), F.count_if("completed").alias(f"{key}_completed"))
+    """The band of each key's smoothed completion rate: without each fold in turn, and last with all folds."""
 
+    def band(subset: Column) -> Column:
+        completed = F.count_if(subset & F.col("completed")) + _PRIOR_VIEWINGS / 2
+        return F.rint(completed / (F.count_if(subset) + _PRIOR_VIEWINGS) * _RECORD_BANDS).cast("tinyint")
 
-def _record_band(key: str, *, leave_out_own: bool) -> Column:
-    """The smoothed completion rate in bands. A training row must not see its own outcome in it."""
-    viewings, completed = F.col(f"{key}_viewings"), F.col(f"{key}_completed")
-    if leave_out_own:
-        viewings, completed = viewings - 1, completed - F.col("completed").cast("int")
-    rate = (F.zeroifnull(completed) + _PRIOR_VIEWINGS / 2) / (F.zeroifnull(viewings) + _PRIOR_VIEWINGS)
-    return F.round(rate * _RECORD_BANDS).cast("int")
+    bands = F.array(*(band(F.col("fold") != left_out) for left_out in range(_FOLDS + 1)))
+    return present(training, key).withColumn("fold", _fold()).groupBy(key).agg(bands.alias(f"{key}_bands"))
 
 
 def _dimensions(spark: SparkSession, data_dir: str, records: Mapping[str, DataFrame]) -> list[Dimension]:
@@ -63,7 +65,9 @@ def _dimensions(spark: SparkSession, data_dir: str, records: Mapping[str, DataFr
 
 
 def _with_features(viewings: DataFrame, dimensions: list[Dimension], *, training: bool) -> DataFrame:
-    bands = {f"{key}_record": _record_band(key, leave_out_own=training) for key in _RECORDS}
+    """The viewings with their features. A training row's own fold is left out of them, to hide its outcome."""
+    subset, no_record = _fold() if training else F.lit(_FOLDS), F.lit(_RECORD_BANDS // 2)
+    bands = {f"{key}_record": F.coalesce(F.get(f"{key}_bands", subset), no_record) for key in _RECORDS}
     return join_star(viewings, dimensions).withColumns(bands)
 
 

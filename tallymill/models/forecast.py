@@ -10,7 +10,7 @@ from collections import Counter
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import lower_unicode
@@ -25,6 +25,8 @@ YEAR = 365
 # Only so many years shape the factors, and growth from one year to the next stays within these limits.
 MAX_YEARS = 3
 GROWTH_LIMITS = (0.75, 1.33)
+# A day counts for at most this many times its category's 99th percentile, so one bulk order sets no trend.
+FREAK_DAY_FACTOR = 3
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Seasons:
 
     @classmethod
     def fit(cls, history: DataFrame, cutoff: date) -> Seasons:
-        """From rows of `order_date`, `sales` and `age`, the days before the cut-off from 1."""
+        """From rows of `order_date`, `usual_sales` and `age`, the days before the cut-off from 1."""
         span = history.agg(F.max("age")).first()[0] or 1
         years = min(span // YEAR, MAX_YEARS)
         days = [cutoff - timedelta(age) for age in range(1, (years * YEAR or span) + 1)]
@@ -49,7 +51,7 @@ class Seasons:
         }
         recent = history.where(F.col("age") <= len(days)).withColumns(periods)
         sales = {period: Counter() for period in periods}
-        for cell in sum_by(recent, list(periods), sales="sales").collect():
+        for cell in sum_by(recent, list(periods), sales="usual_sales").collect():
             for period in periods:
                 sales[period][cell[period]] += cell.sales
 
@@ -84,12 +86,21 @@ def forecast_category_sales(
     daily = sum_by(rows, [lower_unicode("category").alias("category"), "order_date"], sales="sales")
     daily = materialize(daily.withColumn("sales", F.col("sales").cast("double")))
     history = daily.withColumn("age", F.datediff(F.lit(first_day), "order_date")).where(F.col("age") > 0)
+    busy_day = F.percentile(F.abs("sales"), 0.99).over(Window.partitionBy("category"))
+    capped = F.signum("sales") * F.least(F.abs("sales"), busy_day * FREAK_DAY_FACTOR)
+    history = history.withColumn("usual_sales", capped)
     seasons = Seasons.fit(history, first_day)
 
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
-    levels = sum_by(history, ["category"], last_year=F.when(F.col("age") <= YEAR, F.col("sales")))
+    is_recent = F.col("age") <= YEAR
+    levels = sum_by(
+        history,
+        ["category"],
+        last_year=F.when(is_recent, F.col("sales")),
+        usual_year=F.when(is_recent, F.col("usual_sales")),
+    )
     grid = levels.withColumn("order_date", F.explode(horizon)).join(daily, ["category", "order_date"], "left")
-    expected = F.col("last_year") / seasons.level_days * seasons.factor("order_date")
+    expected = F.col("usual_year") / seasons.level_days * seasons.factor("order_date")
     forecasts = grid.select(
         "category",
         "order_date",

@@ -109,6 +109,14 @@ def test_the_forecast_beats_a_flat_baseline(spark, larger_sample_data, tmp_path)
     assert Store(spark, tmp_path).marks[METRICS] == pytest.approx(errors)
 
 
+def test_one_freak_day_barely_moves_the_forecast(spark, tmp_path):
+    days = pd.date_range("2022-01-01", "2024-09-30").date
+    rows = [{"row_id": 1, "category": "a", "order_date": day, "sales": 10} for day in days]
+    freak = rows[0] | {"order_date": date(2023, 11, 4), "sales": 5000}
+    found = forecast.forecast_category_sales(spark, write_tables(tmp_path, store_order_rows=[*rows, freak])).toPandas()
+    assert list(found.forecast_sales) == pytest.approx([10] * 92, rel=0.1)
+
+
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
 def test_segments_are_tight_and_their_centres_are_stored(request, either_spark, data, tmp_path):
     data = request.getfixturevalue(data)
