@@ -19,7 +19,7 @@ from tallymill.operators.joins import (
     measured,
 )
 from tallymill.operators.skew import HotKeys, find_hot_keys
-from tallymill.storage.scratch import materialize
+from tallymill.storage.scratch import Carried, materialize
 
 _STEPS_PER_TABLE = 5
 _BYTES_PER_NODE = 32
@@ -89,12 +89,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of passes, each smaller than the last (Bögeholz, Brand and Todor, "In-database
     connected component analysis", 2020).
     """
-    edges = _simple_edges(edges)
+    remaining = Carried()
+    edges = remaining.replace(_simple_edges(edges))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         leaders = measured(_leaders(edges, seed=len(passes)))
         ends = [Dimension(leaders.toDF(end, f"{end}_leader"), end) for end in "ab"]
-        edges = _simple_edges(join_star(edges, ends).select("a_leader", "b_leader").toDF("a", "b"))
+        merged = join_star(edges, ends).select("a_leader", "b_leader").toDF("a", "b")
+        edges = remaining.replace(_simple_edges(merged))
         passes.append(leaders)
     return _compose(passes) if passes else edges.toDF("node", "component")
 
@@ -102,7 +104,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     oriented = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(oriented.where(F.col("a") != F.col("b")).distinct())
+    return oriented.where(F.col("a") != F.col("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

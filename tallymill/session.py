@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package, wherever the program was started.
+
+    A cluster gets the package by installation or `--py-files`.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if is_local(spark) and home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Fit the number of shuffle partitions to an input, unless the session has set it.
 

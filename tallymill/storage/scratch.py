@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,20 +13,22 @@ from tallymill.session import is_local
 from tallymill.storage.files import Files, TemporaryFolder, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The folder that every executor can reach.
+
+    Only a local session, whose executors share its machine, may leave it unset. The session is not changed.
+    """
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 @contextmanager
@@ -45,11 +47,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A path that does not exist yet, whose contents last until Spark exits or a `scratch_scope` ends."""
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     folder = Files(spark).temporary_folder(shared_folder(spark), "tallymill")
     _scope.get([]).append(folder)
-    return join(folder.path, "work")
+    return folder
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A path that does not exist yet, whose contents last until Spark exits or a `scratch_scope` ends."""
+    return join(_new_folder(spark).path, "work")
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,7 +69,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the table
     also has a true size for join planning, and readers fetch only the columns they use.
     """
-    spark = rows.sparkSession
+    return _write(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a step returns, and remove the scratch tables and shuffle files that it made on the way."""
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(), _releasing_shuffles(spark):
+        return _write(step(), path)
+
+
+class Carried:
+    """The state that a loop carries from pass to pass: one scratch table, each replacing the last."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize the rows, which may read the previous state, and then remove that state."""
+        folder = _new_folder(rows.sparkSession)
+        written = _write(rows, join(folder.path, "work"))
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return written
