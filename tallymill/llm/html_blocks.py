@@ -1,129 +1,114 @@
-"""Read a web page as blocks of text, each with the path of tags that leads to it."""
+"""Read a web page as blocks of text and the tree of block elements around them."""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tallymill.llm.markup import tags_and_texts
+
 # Elements that run on within a block of text.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rp rt ruby s samp "
+    "small span strike strong sub sup time tt u var".split()
 )
-# Elements without content or an end tag.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is not shown as text.
+# Elements without content, and those around the whole page, which may be left out or repeated.
+IGNORED = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
+# Elements whose content is not shown as running text.
 UNREAD = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
-    "title video".split()
-)
-# Elements, ARIA roles and words of class names by which a page marks what surrounds its article.
-SURROUNDING_TAGS = frozenset("aside dialog fieldset footer form header label menu nav".split())
-SURROUNDING_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-SURROUNDING_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "audio button canvas datalist iframe label noembed noframes noscript object script select style svg template "
+    "textarea title video".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
-# A class such as `has-sidebar` or `tag-social` describes an element's state or topic, not what it is.
-_DESCRIBING_CLASS = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
-_CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
-class TagPath:
-    """The block elements from the root down to some text. Elements with equal tags and class words share a path."""
+class Element:
+    """A block element. The counts cover everything within it, itself included."""
 
-    parent: TagPath | None = None
+    parent: Element | None = None
     tag: str = ""
-    in_article: bool = False
-    surrounding: bool = False
-    children: dict[tuple, TagPath] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
+    first_child_tag: str = ""
+    chars: int = 0
+    link_chars: int = 0
+    titles: int = 0
+    articles: int = 0
 
 
 class Block(NamedTuple):
-    """Text between two block tags. `container` numbers the element around the block's own."""
+    """The text between two block tags, and the element that it stands directly in."""
 
     text: str
     link_chars: int
-    path: TagPath
-    container: int
+    element: Element
 
 
 class _Open(NamedTuple):
-    """An open element, and what holds for text directly inside it."""
+    """An open tag, and what holds for text directly inside it. `depth` is the place of its block element."""
 
     tag: str
-    path: TagPath
-    block_depth: int = 0
-    element: int = 0
-    container: int = 0
+    element: Element
+    depth: int = 0
     unread: bool = False
     linked: bool = False
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Tracks open elements as far as blocks need it. Missing and stray end tags are tolerated, in linear time."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
-        self.paths = [TagPath()]
-        self._open = [_Open("", self.paths[0])]
+        self.elements = [Element()]
+        self._open = [_Open("", self.elements[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
-        self._link_chars = self._elements = 0
+        self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self._line_break()
         elif tag == "hr":
             self.end_block()
-        if tag in VOID or tag in ("html", "head", "body"):
+        if tag in IGNORED:
             return
-        attributes = {name: value or "" for name, value in attrs}
-        unread = tag in UNREAD or _is_hidden(attributes)
-        if tag in INLINE or tag in UNREAD:
-            around = self._open[-1]
-            linked = around.linked or tag == "a" and "href" in attributes
-            opened = around._replace(tag=tag, unread=around.unread or unread, linked=linked)
-        else:
-            self._start_block(tag)
-            around, self._elements = self._open[-1], self._elements + 1
-            path = self._path(around.path, tag, attributes)
-            opened = _Open(tag, path, len(self._open), self._elements, around.element, around.unread or unread, around.linked)
+
+        within_unread_inline = self._open[-1].unread and not self._open[self._open[-1].depth].unread
+        is_block = not (tag in INLINE or tag in UNREAD or within_unread_inline)
+        if is_block:
+            self.end_block()
+            while (ended := self._open[-1].element.tag) == "p" or ended in ENDS.get(tag, ()):
+                self._close_from(self._open[-1].depth)
+
+        _, element, depth, unread, linked = self._open[-1]
+        if is_block:
+            element, depth = Element(element, tag, attributes), len(self._open)
+            self.elements.append(element)
+        unread = unread or tag in UNREAD or _is_hidden(attributes)
         self._depths[tag].append(len(self._open))
-        self._open.append(opened)
+        self._open.append(_Open(tag, element, depth, unread, linked or tag == "a" and "href" in attributes))
 
-    def _start_block(self, tag: str) -> None:
-        if self._open[-1].unread and not self._open[self._open[-1].block_depth].unread:
-            return
-        self.end_block()
-        while (current := self._open[self._open[-1].block_depth]).tag == "p" or current.tag in ENDS.get(tag, ()):
-            self._close_from(current.block_depth)
-
-    def _path(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
-        names = _DESCRIBING_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}") if attributes else ""
-        words, role = frozenset(map(str.lower, _CLASS_WORD.findall(names))), attributes.get("role")
-        key = tag, words, role
-        if key not in parent.children:
-            is_main = tag == "main" or role == "main"
-            is_article = is_main or tag == "article"
-            is_article_header = tag == "header" and parent.in_article
-            marked = tag in SURROUNDING_TAGS and not is_article_header or role in SURROUNDING_ROLES
-            surrounding = not is_main and (parent.surrounding or marked or not words.isdisjoint(SURROUNDING_WORDS))
-            parent.children[key] = TagPath(parent, tag, parent.in_article or is_article, surrounding)
-            self.paths.append(parent.children[key])
-        return parent.children[key]
-
-    def handle_endtag(self, tag: str) -> None:
+    def _line_break(self) -> None:
+        """One line break is white space. Two in a row make an empty line, which parts blocks."""
+        while self._parts and self._parts[-1].isspace():
+            self._parts.pop()
+        if self._parts[-1:] == [""]:
+            self.end_block()
+        self._parts += [" ", ""]
+
+    def end(self, tag: str) -> None:
         if self._depths.get(tag):
             self._close_from(self._depths[tag][-1])
         elif tag == "p":
@@ -131,11 +116,11 @@ class _Reader(HTMLParser):
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            if self._open[-1].block_depth == len(self._open) - 1 and not self._open[-1].unread:
+            if self._open[-1].depth == len(self._open) - 1:
                 self.end_block()
             self._depths[self._open.pop().tag].pop()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         around = self._open[-1]
         if not around.unread:
             self._parts.append(data)
@@ -143,20 +128,40 @@ class _Reader(HTMLParser):
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            around = self._open[-1]
-            self.blocks.append(Block(text, min(self._link_chars, len(text)), around.path, around.container))
+            self.blocks.append(Block(text, min(self._link_chars, len(text)), self._open[-1].element))
         self._parts, self._link_chars = [], 0
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    style = attributes.get("style")
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(style and _HIDING_STYLE.search(style))
+    by_style = "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
 
+def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """A page's blocks, with references decoded and white space collapsed, and its elements that have text.
 
-def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
-    """A page's blocks in order, with references decoded and white space collapsed, and its paths, parents first."""
+    Both are in page order, so the root is the first element and parents come before their children.
+    """
     reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    for item in tags_and_texts(html):
+        if isinstance(item, str):
+            reader.add_text(item)
+        elif item.is_end:
+            reader.end(item.name)
+        else:
+            reader.start(item.name, item.attributes)
     reader.end_block()
-    return reader.blocks, reader.paths
+
+    for text, link_chars, element in reader.blocks:
+        element.chars += len(text)
+        element.link_chars += link_chars
+    for element in reversed(reader.elements):
+        if element.chars and (parent := element.parent):
+            element.titles += element.tag == "h1"
+            element.articles += element.tag == "article"
+            parent.first_child_tag = element.tag
+            parent.chars += element.chars
+            parent.link_chars += element.link_chars
+            parent.titles += element.titles
+            parent.articles += element.articles
+    return reader.blocks, [element for element in reader.elements if element.chars]

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 
 from tallymill.llm.batches import Columns, map_rows
 from tallymill.llm.columns import text_bytes
-from tallymill.llm.html_blocks import Block, TagPath, read_blocks
+from tallymill.llm.html_blocks import Block, Element, read_blocks
+from tallymill.llm.tag_paths import MAX_LINK_SHARE, TagPath, tag_paths
 
 # Marks that end or divide sentences, in Latin, Arabic, Indic and East Asian scripts.
 PUNCTUATION = ".,;:!?،؟।。、，；：！？"
@@ -31,68 +32,83 @@ TEXT_STRUCTURE = frozenset(
 )
 _LAYOUT_DAMPING = 0.2
 _PUNCTUATION_WEIGHT = 0.3
-_OUTSIDE_ARTICLE_WEIGHT = 0.05
-_MAX_LINK_SHARE = 0.6
+_THRESHOLD = 0.4
+# A title may stand this many blocks before its article, with a byline or date between them.
+_TITLE_REACH = 3
 
 
 def _smooth(paths: Sequence[TagPath], ratios: Mapping[TagPath, float]) -> dict[TagPath, float]:
     """Raise each path to the ratios of the others, damped by every layout element on the way to them."""
 
     def passes(path: TagPath) -> float:
-        return 1.0 if path.tag in TEXT_STRUCTURE or path.parent.in_article else _LAYOUT_DAMPING
+        divides_article = path.parent.in_article and path.has_children
+        return 1.0 if path.tag in TEXT_STRUCTURE or divides_article else _LAYOUT_DAMPING
 
     smoothed = {path: ratios.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        smoothed[path.parent] = max(smoothed[path.parent], passes(path) * smoothed[path])
+        # A table may be within the prose, but the cells around prose are layout.
+        handed_up = 0.0 if path.tag == "td" else max(passes(path) * smoothed[path], ratios.get(path, 0.0))
+        smoothed[path.parent] = max(smoothed[path.parent], handed_up)
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], passes(path) * smoothed[path.parent])
     return smoothed
 
 
-def path_scores(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPath, float]:
-    """The fused score of every path that could be content: it is not marked otherwise, nor mostly links."""
+def path_scores(blocks: Sequence[Block], paths: Mapping[Element, TagPath]) -> dict[TagPath, float]:
+    """The fused score of every path that could be content: the markup allows it, and it is not mostly links."""
     chars, link_chars, marks = Counter(), Counter(), Counter()
     containers = defaultdict(set)
-    for text, linked, path, container in blocks:
-        if not path.surrounding:
+    for text, linked, element in blocks:
+        if (path := paths[element]).weight:
             chars[path] += len(text)
-            link_chars[path] += 0 if path.tag == "h1" and path.in_article else linked
+            link_chars[path] += 0 if path.tag == "h1" and path.owns_headers else linked
             marks[path] += sum(map(text.count, PUNCTUATION))
-            containers[path].add(container)
+            containers[path].add(element.parent)
 
-    prose = [path for path in chars if link_chars[path] <= _MAX_LINK_SHARE * chars[path]]
-    length = _smooth(paths, {path: (chars[path] - link_chars[path]) / len(containers[path]) for path in prose})
-    punctuation = _smooth(paths, {path: 1 + marks[path] / len(containers[path]) for path in prose})
-    outside = _OUTSIDE_ARTICLE_WEIGHT if any(path.in_article for path in prose) else 1.0
+    tree = list(dict.fromkeys(paths.values()))
+    prose = [path for path in chars if link_chars[path] <= MAX_LINK_SHARE * chars[path]]
+    length = _smooth(tree, {path: (chars[path] - link_chars[path]) / len(containers[path]) for path in prose})
+    punctuation = _smooth(tree, {path: 1 + marks[path] / len(containers[path]) for path in prose})
     return {
-        path: length[path] ** (1 - _PUNCTUATION_WEIGHT)
-        * punctuation[path] ** _PUNCTUATION_WEIGHT
-        * (1.0 if path.in_article else outside)
+        path: path.weight * length[path] ** (1 - _PUNCTUATION_WEIGHT) * punctuation[path] ** _PUNCTUATION_WEIGHT
         for path in prose
     }
 
 
-def main_text(html: str, threshold: float = 0.5) -> str:
-    """The blocks on the paths that score at least `threshold` times the best, joined by empty lines."""
-    blocks, paths = read_blocks(html)
-    scores = path_scores(blocks, paths)
-    least = threshold * max(scores.values(), default=0.0)
-    return "\n\n".join(block.text for block in blocks if block.path in scores and scores[block.path] >= least)
+def main_text(html: str, threshold: float = _THRESHOLD) -> str:
+    """The blocks on the paths that score at least `threshold` times the best, under their title if it stands apart."""
+    blocks, elements = read_blocks(html)
+    paths = tag_paths(elements) if blocks else {}
+    if not (scores := path_scores(blocks, paths)):
+        return ""
+    eligible = [block for block in blocks if paths[block.element] in scores]
+    least = threshold * max(scores.values())
+    chosen = [place for place, block in enumerate(eligible) if scores[paths[block.element]] >= least]
 
+    opening = range(max(chosen[0] - _TITLE_REACH, 0), chosen[0] + 1)
+    headings = [place for place in opening if eligible[place].element.tag in ("h1", "h2")]
+    if headings and headings[-1] < chosen[0] and eligible[headings[-1]].element.tag == "h1":
+        chosen.insert(0, headings[-1])
+    return "\n\n".join(eligible[place].text for place in chosen)
 
-def extract_main_text(pages: DataFrame, *, keep: Sequence[str] = ("page_id", "url"), threshold: float = 0.5) -> DataFrame:
+
+def extract_main_text(
+    pages: DataFrame, *, keep: Sequence[str] = ("page_id", "url"), threshold: float = _THRESHOLD
+) -> DataFrame:
     """The `keep` columns, and the main `text` of each row's whole `html` with its code points as `n_chars`.
 
-    Character references are decoded, white space and line breaks within a block become one space, and blocks are
+    Character references are decoded, white space or a single `br` within a block become one space, and blocks are
     joined in page order by two newlines. Each page is judged alone, so nothing is shuffled and no host is hot.
 
     Null or empty HTML, and a page without an article, give the empty text. Broken markup is read as far as it goes.
     Paths that tie are all selected. Null ids and repeated rows are extracted like any others. Other columns are
     ignored unless kept, and an empty table gives no rows.
     """
+    if not 0 <= threshold <= 1:
+        raise ValueError("threshold must be between 0 and 1")
 
     def extract(sources: pa.Array) -> Columns:
-        texts = [main_text(source.decode("utf-8-sig", errors="replace"), threshold) for source in sources.to_pylist()]
+        texts = [main_text(source.decode(errors="replace"), threshold) for source in sources.to_pylist()]
         return texts, [len(text) for text in texts]
 
     return map_rows(pages, keep, extract, "text string, n_chars bigint", text_bytes("html"))
