@@ -228,8 +228,9 @@ def _cut_out(data: bytes, spans: list[dict[str, int]] | None) -> tuple:
             merged[-1] = merged[-1][0], max(stop, merged[-1][1])
         else:
             merged.append((start, stop))
-    kept = b"".join(data[left[1] : right[0]] for left, right in pairwise([(0, 0), *merged, (len(data), len(data))]))
-    return len(data), len(data) - len(kept), merged, kept, kept.decode(errors="ignore")
+    pieces = [data[left[1] : right[0]] for left, right in pairwise([(0, 0), *merged, (len(data), len(data))])]
+    kept = b"".join(pieces)
+    return len(data), len(data) - len(kept), merged, kept, "".join(piece.decode(errors="ignore") for piece in pieces)
 
 
 def _cut_out_all(texts: pa.Array, spans: pa.Array) -> Columns:
