@@ -23,7 +23,7 @@ _STEM_BYTES = (4, 5, 6, 8)
 # Each term's weight in the prior, in documents, shared between the classes in proportion to their sizes.
 _PRIOR_DOCUMENTS = 2.0
 # A term is suspect if its lean towards toxic documents is both clear, as a log-likelihood ratio, and large.
-_MIN_SUPPORT, _MIN_LOG_ODDS = 6.0, 1.5
+_MIN_SUPPORT, MIN_LOG_ODDS = 6.0, 1.5
 _SIEVE_MASK = (1 << 20) - 1
 
 
@@ -75,7 +75,7 @@ def _log_odds(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     odds = np.log(toxic / share + _PRIOR_DOCUMENTS) - np.log(clean / (1 - share) + _PRIOR_DOCUMENTS)
     uses = np.maximum(clean + toxic, 1)
     support = sum(count * np.log(np.maximum(count, 1) / (uses * part)) for count, part in ((toxic, share), (clean, 1 - share)))
-    return np.where((support >= _MIN_SUPPORT) & (odds >= _MIN_LOG_ODDS), odds, -np.inf)
+    return np.where((support >= _MIN_SUPPORT) & (odds >= MIN_LOG_ODDS), odds, -np.inf)
 
 
 def learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -45,20 +46,22 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
 
 class ExtremeValueLaw(NamedTuple):
-    """Chance segments arise at `rate` per token, with scores whose tail falls as `exp(-decay * score)`.
+    """Chance segments arise at `rate` per token, and their scores exceed `least` by exponential amounts.
 
     The best of them then follows a Gumbel law that shifts with the length (Karlin and Altschul, 1990).
     """
 
     rate: float
+    least: float
     decay: float
 
     @classmethod
-    def fit(cls, segments: int, total_score: float, tokens: int) -> ExtremeValueLaw:
-        """By maximum likelihood from chance segments, plus an imagined one of score 1, as true log-odds would give."""
-        return cls((segments + 1) / (tokens + 1), (segments + 1) / (total_score + 1))
+    def fit(cls, scores: Sequence[float], tokens: int, least: float = 0.0) -> ExtremeValueLaw:
+        """By maximum likelihood, with an imagined segment that makes the decay 1, as it is for true log-odds."""
+        count = len(scores) + 1
+        return cls(count / (tokens + 1), least, count / (sum(scores) - least * len(scores) + 1))
 
     def surprise(self, score: float, tokens: int) -> float:
         """Minus the logarithm of the probability that so many tokens hold so good a segment by chance."""
-        log_expected = math.log(self.rate * tokens) - self.decay * score
+        log_expected = math.log(self.rate * tokens) - self.decay * (score - self.least)
         return -log_expected if log_expected < -30 else -math.log(-math.expm1(-math.exp(log_expected)))

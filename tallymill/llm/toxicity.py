@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import Columns, map_rows, transposed
 from tallymill.llm.columns import ID, text_bytes
-from tallymill.llm.lexicon import Lexicon, learn_lexicon
+from tallymill.llm.lexicon import MIN_LOG_ODDS, Lexicon, learn_lexicon
 from tallymill.llm.segments import ExtremeValueLaw, Segment, maximal_segments
 from tallymill.llm.tokens import Tokens, scramble
 from tallymill.llm.training import fit_logistic, labelled_sample, sigmoid
@@ -96,7 +96,7 @@ def fit_toxicity(
 
     clean = [row for row in rows if not row["label"]]
     chance = [score for row in clean for score in row["scores"]]
-    law = ExtremeValueLaw.fit(len(chance), sum(chance), sum(row["size"] for row in clean))
+    law = ExtremeValueLaw.fit(chance, sum(row["size"] for row in clean), MIN_LOG_ODDS)
     evidence = [_evidence([law.surprise(score, row["size"]) for score in row["scores"]]) for row in rows]
     curve = fit_logistic(np.reshape(evidence, (-1, 2)), np.array([row["label"] for row in rows]))
     return ToxicityModel(lexicon, law, curve)
