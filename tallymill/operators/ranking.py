@@ -15,14 +15,17 @@ _MAX_MERGED_ROWS = 10_000
 
 
 def top_n(rows: DataFrame, order: Sequence[ColumnOrName], n: int | None) -> DataFrame:
-    """The first `n` rows in order, or all for None, with a leading `rank` from 1 without repeats."""
+    """The first `n` rows in order, or all for None, with a leading `rank` from 1 without repeats.
+
+    The rank is an `int` for every `n`, and a `bigint` in an unlimited ranking.
+    """
     if n is not None and n < 0:
         raise ValueError(f"a ranking cannot have {n} rows")
     if n is not None and n <= _MAX_MERGED_ROWS:
         rank = F.row_number().over(Window.orderBy(*order))
         return rows.orderBy(*order).limit(n).select(rank.alias("rank"), "*")
     ranked = with_position(rows, order, "rank")
-    return ranked if n is None else ranked.where(F.col("rank") <= n)
+    return ranked if n is None else ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_n_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import ASCII_LETTERS, UNICODE_LETTERS
+from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_position
 from tallymill.operators.ranking import top_n, top_n_per_group
 from tallymill.operators.words import MIN_WORD_LENGTH, tokens, words
@@ -84,7 +85,7 @@ def top_words_per_file(spark: SparkSession, source: str, *, n: int = 10) -> Data
     counts = materialize(words(read_corpus(spark, source)).groupBy("file_name", "word").count())
     spread = counts.groupBy("word").agg(F.count("*").alias("files_with_word"))
     leaders = top_n_per_group(counts, ["file_name"], most_frequent_first(), n)
-    return leaders.join(spread, "word").select(*leaders.columns, "files_with_word")
+    return lookup(leaders, spread, "word", costly=True).select(*leaders.columns, "files_with_word")
 
 
 def write_word_count(

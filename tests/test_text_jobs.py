@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallymill.plans.text import counts, views
-from tests.tables import rows_of, text_folder, written_lines
+from tests.tables import largest_share, numbered_lines, rows_of, text_folder, write_tables, written_lines
 
 
 @pytest.fixture
@@ -71,3 +71,15 @@ def test_an_earlier_result_is_never_written_over(spark, corpus, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         counts.write_word_count_raw(spark, corpus("second"), tmp_path / "out")
     assert written_lines(tmp_path / "out") == ["first\t1"]
+
+
+@pytest.mark.parametrize("k", [2, 10_001])
+def test_a_rank_is_an_int_for_every_k(spark, corpus, k):
+    ranking = counts.top_k_words(spark, corpus("b a b"), k=k)
+    assert ranking.dtypes[0] == ("rank", "int") and rows_of(ranking) == [(1, "b", 2), (2, "a", 1)]
+
+
+def test_a_word_that_ranks_in_every_file_is_spread_over_the_tasks(large_spark, tmp_path):
+    large_spark.conf.set("spark.sql.shuffle.partitions", "16")
+    data = write_tables(tmp_path, corpus_lines=numbered_lines({f"{no}.txt": ["planet"] for no in range(3000)}))
+    assert largest_share(counts.top_words_per_file(large_spark, data)) < 0.25
