@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced under skew.
 
-No side is ever forced into a broadcast. A side under `spark.sql.autoBroadcastJoinThreshold` is left
-for Spark to broadcast, and then skew does no harm. Beyond that size the join is shuffled, with its hot
+No side of unknown size is ever forced into a broadcast. A side under `spark.sql.autoBroadcastJoinThreshold`
+is left for Spark to broadcast, and then skew does no harm. Beyond that size the join is shuffled, with its hot
 keys salted. Adaptive execution cannot be relied on for this: it does not split a join whose other side
 comes straight from an aggregate on the join key, as every deduplicated dimension does.
 """
@@ -20,6 +20,8 @@ from tallymill.operators.filters import present
 from tallymill.operators.skew import HotKeys, find_hot_keys
 from tallymill.storage.scratch import materialize
 
+_SIEVE_WORD_BITS = 20
+
 
 class Dimension(NamedTuple):
     """Rows with at most one per key, and the kind of join: `inner`, `left`, `left_semi` or `left_anti`."""
@@ -103,6 +105,19 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(*_apart(keys), "left_anti")
 
 
+def sifted(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that match a row of `keys`, and a few others; with `left_anti`, the rest. `rows` is never shuffled.
+
+    The keys, of the same types on both sides, are hashed into a bitmap. That can always be broadcast: however many
+    keys there are, it has at most a million words. With ten million keys, a seventh of the other rows gets through.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(hashed, 64 - _SIEVE_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
 def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join in which m left and n right rows of a key give m × n rows. `right` is the smaller side.
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_many, lookup, with_keys, without_keys
+from tallymill.operators.joins import join_many, lookup, sifted, with_keys, without_keys
 from tallymill.operators.skew import find_hot_keys
-from tests.tables import frame, plan_of, rows_of
+from tests.tables import frame, largest_share, plan_of, rows_of
 
 
 def skewed(spark, rows=90):
@@ -16,11 +16,6 @@ def skewed(spark, rows=90):
     return spark.range(rows, numPartitions=6).select(key.alias("key"), "id")
 
 
-def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_hot_keys_include_null(large_spark):
     assert set(find_hot_keys(skewed(large_spark), "key").values) == {1, None}
 
@@ -69,3 +64,10 @@ def test_key_filters_match_null_with_null(spark):
     keys = rows.where("a = 1 AND b IS NULL")
     assert rows_of(with_keys(rows, keys)) == [(1, None)]
     assert rows_of(without_keys(rows, keys)) == [(None, None), (1, "a")]
+
+
+def test_sifting_keeps_every_match_and_shuffles_only_the_keys(large_spark):
+    rows, keys = skewed(large_spark, 9000), frame(large_spark, [(4,), (None,), (-1,)], key="bigint")
+    assert rows_of(sifted(rows, keys)) == rows_of(with_keys(rows, keys))
+    assert rows_of(sifted(rows, keys, "left_anti")) == rows_of(without_keys(rows, keys))
+    assert plan_of(sifted(rows, keys)).count("Exchange hashpartitioning") == 1
