@@ -28,6 +28,8 @@ _FEATURES = ("kind", "runtime_band", "main_device", "age_band", "member_id_recor
 _PRIOR_VIEWINGS = 8
 _RECORD_BANDS = 12
 _FOLDS = 3
+# Runtimes are banded on a logarithmic scale. One of zero or less has no band.
+_BANDS_PER_DOUBLING = 3
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def _track_record(training: DataFrame, key: str) -> DataFrame:
 def _dimensions(spark: SparkSession, data_dir: str, records: Mapping[str, DataFrame]) -> list[Dimension]:
     """Titles and members, each with its attributes and track record."""
     content_type = F.coalesce(*(F.when(is_any_of("content_type", kind), kind) for kind in CONTENT_TYPES))
-    runtime_band = F.when(F.col("runtime_minutes") > 0, F.least(F.floor(F.col("runtime_minutes") / 20), F.lit(10)))
+    runtime_band = F.floor(F.log2("runtime_minutes") * _BANDS_PER_DOUBLING)
     titles = star.current_titles(spark, data_dir, content_type.alias("kind"), runtime_band.alias("runtime_band"))
     members = star.current_members(spark, data_dir, *star.clean("main_device", "age_band"))
     return [

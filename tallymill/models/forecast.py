@@ -1,16 +1,17 @@
-"""Forecast daily sales per category as its recent level times growth, month and weekday factors.
+"""Forecast daily sales per category as its level times a trend, a month factor and a weekday factor.
 
-The factors are shared by all categories, which keeps them steady for small ones. They are taken over
-whole years counted back from the cut-off, so that every month weighs the same.
+Trend and factors are shared by all categories, which keeps them steady for small ones. They come from a robust
+log-linear regression on the total of every training day, however old or large.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import lower_unicode
@@ -22,56 +23,67 @@ from tallymill.storage.store import Store
 
 FORECASTS = "forecasts"
 YEAR = 365
-# Only so many years shape the factors, and growth from one year to the next stays within these limits.
-MAX_YEARS = 3
-GROWTH_LIMITS = (0.75, 1.33)
-# A day counts for at most this many times its category's 99th percentile, so one bulk order sets no trend.
-FREAK_DAY_FACTOR = 3
+
+_FITTING_STEPS = 60
+# A day weighs a half if the fit misses it by this many times the error that nine days in ten stay within.
+_OUTLIER_SCALE = 4.0
 
 
 @dataclass(frozen=True)
 class Seasons:
-    """Multipliers of a category's mean daily sales over the `level_days` before the cut-off."""
+    """Multipliers of a category's level: `growth` per year from the cut-off, and by month and weekday."""
 
-    level_days: int
     growth: float
     by_month: list[float]
     by_weekday: list[float]
 
-    @classmethod
-    def fit(cls, history: DataFrame, cutoff: date) -> Seasons:
-        """From rows of `order_date`, `usual_sales` and `age`, the days before the cut-off from 1."""
-        span = history.agg(F.max("age")).first()[0] or 1
-        years = min(span // YEAR, MAX_YEARS)
-        days = [cutoff - timedelta(age) for age in range(1, (years * YEAR or span) + 1)]
-        periods = {
-            "year": F.floor((F.col("age") - 1) / YEAR),
-            "month": F.month("order_date") - 1,
-            "weekday": F.weekday("order_date"),
-        }
-        recent = history.where(F.col("age") <= len(days)).withColumns(periods)
-        sales = {period: Counter() for period in periods}
-        for cell in sum_by(recent, list(periods), sales="usual_sales").collect():
-            for period in periods:
-                sales[period][cell[period]] += cell.sales
-
-        growth = sales["year"][0] / sales["year"][1] if sales["year"][1] > 0 else 1.0
-        return cls(
-            level_days=min(span, YEAR),
-            growth=min(max(growth, GROWTH_LIMITS[0]), GROWTH_LIMITS[1]),
-            by_month=_factors(sales["month"], Counter(day.month - 1 for day in days), 12),
-            by_weekday=_factors(sales["weekday"], Counter(day.weekday() for day in days), 7),
-        )
-
-    def factor(self, day: str) -> Column:
+    def factor(self, day: str, cutoff: date) -> Column:
         month, weekday = F.get(F.lit(self.by_month), F.month(day) - 1), F.get(F.lit(self.by_weekday), F.weekday(day))
-        return month * weekday * self.growth
+        return month * weekday * F.pow(self.growth, F.datediff(day, F.lit(cutoff)) / YEAR)
+
+
+def _calendar(totals: dict[date, float], cutoff: date) -> list[date]:
+    """The days from the first sale up to the cut-off. A month without any sale is taken as not recorded."""
+    months, first = {(day.year, day.month) for day in totals}, min(totals)
+    days = (first + timedelta(offset) for offset in range((cutoff - first).days))
+    return [day for day in days if (day.year, day.month) in months]
+
 
+def _robust_fit(design: np.ndarray, sales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients for the logarithm of expected sales, and each day's weight, by reweighted Poisson regression.
 
-def _factors(sales: Counter, days: Counter, periods: int) -> list[float]:
-    """Each period's mean daily sales over the mean of all days; 1 where nothing is known."""
-    mean = sales.total() / days.total()
-    return [sales[period] / days[period] / mean if days[period] and mean > 0 else 1.0 for period in range(periods)]
+    Weights fall smoothly with a day's error, so one bulk order sets no trend. A ridge worth one day pulls whatever
+    the history says nothing about towards no effect; the first coefficient, the intercept, is all but free.
+    """
+    coefficients, weights = np.zeros(design.shape[1]), np.ones(len(sales))
+    if not sales.any():
+        return coefficients, weights
+    sales, ridge = sales / np.abs(sales).mean(), np.diag([1e-3] + [1.0] * (len(coefficients) - 1))
+    for _ in range(_FITTING_STEPS):
+        expected = np.exp(design @ coefficients)
+        errors = np.abs(sales - expected) / np.sqrt(expected + 1e-9)
+        weights = 1 / (1 + (errors / (_OUTLIER_SCALE * np.quantile(errors[sales != 0], 0.9) + 1e-9)) ** 2)
+        slope = design.T @ (weights * (sales - expected)) - ridge @ coefficients
+        step = np.linalg.solve((design.T * weights * expected) @ design + ridge, slope)
+        coefficients += step / max(1.0, np.abs(design @ step).max())
+    return coefficients, weights
+
+
+def fit_seasons(totals: dict[date, float], cutoff: date) -> tuple[Seasons, dict[date, float]]:
+    """From the sales of each training day: the seasons, and the weight of each day's sales in a category's level.
+
+    Those weights halve with every year of age, so that a level follows changes in the mix of categories.
+    """
+    days = _calendar(totals, cutoff) if totals else [cutoff]
+    years = np.array([(day - cutoff).days for day in days]) / YEAR
+    months, weekdays = np.eye(12)[[day.month - 1 for day in days]], np.eye(7)[[day.weekday() for day in days]]
+    design = np.column_stack([np.ones(len(days)), years, months, weekdays])
+    coefficients, weights = _robust_fit(design, np.array([totals.get(day, 0.0) for day in days]))
+
+    _, growth, *factors = np.exp(coefficients).tolist()
+    weights = weights * 2.0 ** (years - years[-1])
+    weights /= weights @ np.exp(design[:, 1:] @ coefficients[1:])
+    return Seasons(growth, factors[:12], factors[12:]), dict(zip(days, weights.tolist()))
 
 
 def forecast_category_sales(
@@ -86,21 +98,15 @@ def forecast_category_sales(
     daily = sum_by(rows, [lower_unicode("category").alias("category"), "order_date"], sales="sales")
     daily = materialize(daily.withColumn("sales", F.col("sales").cast("double")))
     history = daily.withColumn("age", F.datediff(F.lit(first_day), "order_date")).where(F.col("age") > 0)
-    busy_day = F.percentile(F.abs("sales"), 0.99).over(Window.partitionBy("category"))
-    capped = F.signum("sales") * F.least(F.abs("sales"), busy_day * FREAK_DAY_FACTOR)
-    history = history.withColumn("usual_sales", capped)
-    seasons = Seasons.fit(history, first_day)
+    seasons, weights = fit_seasons(dict(sum_by(history, ["order_date"], sales="sales").collect()), first_day)
+    day_weights = spark.createDataFrame(pa.table({"order_date": list(weights), "weight": list(weights.values())}))
+    weighted = history.join(day_weights, "order_date")
 
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
-    is_recent = F.col("age") <= YEAR
-    levels = sum_by(
-        history,
-        ["category"],
-        last_year=F.when(is_recent, F.col("sales")),
-        usual_year=F.when(is_recent, F.col("usual_sales")),
-    )
+    last_year = F.when(F.col("age") <= YEAR, F.col("sales"))
+    levels = sum_by(weighted, ["category"], last_year=last_year, level=F.col("sales") * F.col("weight"))
     grid = levels.withColumn("order_date", F.explode(horizon)).join(daily, ["category", "order_date"], "left")
-    expected = F.col("usual_year") / seasons.level_days * seasons.factor("order_date")
+    expected = F.col("level") * seasons.factor("order_date", first_day)
     forecasts = grid.select(
         "category",
         "order_date",

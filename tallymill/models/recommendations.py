@@ -22,6 +22,7 @@ from tallymill.operators.joins import lookup, measured
 from tallymill.operators.ordering import with_position
 from tallymill.operators.ranking import top_n_per_group
 from tallymill.plans.viewing import star
+from tallymill.settings import SHUFFLE_PARTITIONS
 from tallymill.storage.scratch import materialize
 from tallymill.storage.store import Store
 
@@ -38,6 +39,7 @@ PRIOR_TITLES = 8.0
 # Cleaned genres are never empty or padded, so these shelf names cannot clash with one.
 _CATALOGUE = ""
 _MOST_VIEWED = " most viewed"
+_SLOTS_PER_BLOCK = 1024
 
 
 def _history(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
@@ -60,10 +62,12 @@ def _on_shelves(rows: DataFrame, *further: str) -> DataFrame:
 def _shelves(seen: DataFrame) -> DataFrame:
     """All shelves end to end: `slot` numbers each shelf's titles consecutively, best first."""
     titles = seen.groupBy("title_id", "main_genre").agg(
-        F.sum(F.pow(0.5, F.least(F.col("days_ago") / HALF_LIFE_DAYS, F.lit(20)))).alias("appeal"),
+        F.sum(F.pow(0.5, F.col("days_ago") / HALF_LIFE_DAYS)).alias("appeal"),
         F.count("*").alias("viewers"),
     )
-    appeal = F.when(F.col("shelf") == _MOST_VIEWED, F.col("viewers")).otherwise(F.round("appeal", 9))
+    # Single precision hides the order in which a sum was taken, so that equal appeals tie.
+    rounded = F.col("appeal").cast("float").cast("double")
+    appeal = F.when(F.col("shelf") == _MOST_VIEWED, F.col("viewers")).otherwise(rounded)
     entries = _on_shelves(titles, _CATALOGUE, _MOST_VIEWED).select("shelf", "title_id", appeal.alias("appeal"))
     return with_position(entries, ["shelf", F.desc("appeal"), "title_id"], "slot")
 
@@ -94,9 +98,17 @@ def _fronts(tastes: DataFrame, shelves: DataFrame, weight: Column, n: int) -> Da
     )
 
 
+def each_slot(fronts: DataFrame) -> DataFrame:
+    """A row for every `slot` from `first` on. Ranges are dealt out in blocks, so that many tasks share a long one."""
+    blocks = fronts.withColumn("first", F.explode(F.sequence("first", "slot", F.lit(_SLOTS_PER_BLOCK))))
+    dealt = blocks.repartition(SHUFFLE_PARTITIONS.of(fronts.sparkSession), "member_id", "first")
+    last = F.least("slot", F.col("first") + (_SLOTS_PER_BLOCK - 1))
+    return dealt.withColumn("slot", F.explode(F.sequence("first", last)))
+
+
 def _best_unseen(tastes: DataFrame, shelves: DataFrame, seen: DataFrame, weight: Column, n: int) -> DataFrame:
     """Rank each member's unseen titles by their appeal times the member's weight for the shelf."""
-    slots = _fronts(tastes, shelves, weight, n).withColumn("slot", F.explode(F.sequence("first", "slot")))
+    slots = each_slot(_fronts(tastes, shelves, weight, n))
     offers = (
         lookup(slots, shelves.drop("shelf"), "slot")
         .withColumn("score", F.col("weight") * F.col("appeal"))
@@ -114,7 +126,7 @@ def score_titles(spark: SparkSession, model: str, *, n: int = 10) -> DataFrame:
     store = Store(spark, model)
     shelves = store.read(SHELVES)
     all_appeal = shelves.where(F.col("shelf") == _CATALOGUE).agg(F.sum("appeal")).first()[0] or 1.0
-    own_taste = F.when(F.col("shelf") == _CATALOGUE, 0).otherwise(F.col("titles") / F.col("shelf_appeal"))
+    own_taste = F.when(F.col("shelf") == _CATALOGUE, 0).otherwise(F.zeroifnull(F.try_divide("titles", "shelf_appeal")))
     return _best_unseen(store.read(TASTES), shelves, store.read(SEEN), own_taste + PRIOR_TITLES / all_appeal, n)
 
 

@@ -2,54 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import lookup
+from tallymill.operators.ordering import with_position
 from tallymill.plans.viewing import star
 from tallymill.storage.scratch import materialize
 from tallymill.storage.store import Store
 
 SEGMENTS = "segments"
+CENTRES = "centres"
+
+
+def genre_mixes(viewings: DataFrame) -> DataFrame:
+    """Per member, the number of `viewings` and their `mix`: the share of each `genre` that occurs, in order."""
+    counts = viewings.groupBy("member_id", "genre").count()
+    members = counts.groupBy("member_id").agg(
+        F.sum("count").alias("viewings"), F.sort_array(F.collect_list(F.struct("genre", "count"))).alias("mix")
+    )
+
+    def share(entry: Column) -> Column:
+        return F.struct(entry["genre"].alias("genre"), (entry["count"] / F.col("viewings")).alias("share"))
+
+    return members.withColumn("mix", F.transform("mix", share))
 
 
-def genre_mixes(viewings: DataFrame, genres: Sequence[str]) -> DataFrame:
-    """Per member, the number of `viewings` and their `mix`: the share of each genre, in the given order."""
-    shares = [F.count_if(F.col("main_genre") == genre) / F.count("*") for genre in genres]
-    mix = F.array(*shares).cast("array<double>")
-    return viewings.groupBy("member_id").agg(F.count("*").alias("viewings"), mix.alias("mix"))
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An ML vector without a Python function. The JSON reader is the one built-in function that can make one."""
+    parts = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    as_json = F.to_json(F.struct(F.struct(*parts).alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _with_segments(mixes: DataFrame, k: int, seed: int) -> DataFrame:
-    if mixes.isEmpty():
-        return mixes.withColumn("segment", F.lit(0))
-    vectors = mixes.withColumn("features", array_to_vector("mix"))
-    model = KMeans(k=k, seed=seed, maxIter=40, tol=2e-3, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).drop("features")
+def _with_segments(mixes: DataFrame, genres: int, k: int, seed: int) -> DataFrame:
+    vectors = materialize(mixes.withColumn("features", _sparse_vector(genres, F.col("mix.genre"), F.col("mix.share"))))
+    if vectors.isEmpty():
+        return vectors.withColumn("segment", F.lit(0))
+    return KMeans(k=k, seed=seed, maxIter=40, tol=2e-3, predictionCol="segment").fit(vectors).transform(vectors)
 
 
 def member_taste_segments(
     spark: SparkSession, data_dir: str, store_path: str | None = None, *, k: int = 8, seed: int = 1
 ) -> DataFrame:
-    """Cluster members into segments by their genre mix with k-means, and store each segment's centre.
+    """Cluster members into segments by their genre mix with k-means, and store each segment's size and centre.
 
-    `distance` is the Euclidean distance from a member's mix to the mean mix of their segment.
+    `distance` is the Euclidean distance from a member's mix to the mean mix of their segment. Mixes and centres are
+    sparse, so the plan is the same for any number of genres.
     """
-    titles = star.title_genres(spark, data_dir)
-    genres = sorted(row[0] for row in titles.select("main_genre").distinct().collect())
-    viewings = star.member_viewings(spark, data_dir, "title_id")
-    members = _with_segments(materialize(genre_mixes(lookup(viewings, titles, "title_id"), genres)), k, seed)
+    titles = materialize(star.title_genres(spark, data_dir))
+    numbered = with_position(titles.select("main_genre").distinct(), ["main_genre"])
+    genres = numbered.select("main_genre", (F.col("position") - 1).cast("int").alias("genre"))
+    titles = lookup(titles, genres, "main_genre").select("title_id", "genre")
+    mixes = genre_mixes(lookup(star.member_viewings(spark, data_dir, "title_id"), materialize(titles), "title_id"))
+    members = _with_segments(mixes, genres.count(), k, seed)
+    shares = materialize(members.select("member_id", "viewings", "segment", F.inline("mix")))
 
-    centre = F.array(*(F.avg(F.get("mix", index)) for index in range(len(genres)))).cast("array<double>")
-    segments = members.groupBy("segment").agg(F.count("*").alias("members"), centre.alias("centre"))
+    sizes = members.groupBy("segment").agg(F.count("*").alias("members"))
+    sums = shares.groupBy("segment", "genre").agg(F.sum("share").alias("sum")).join(sizes, "segment")
+    centres = materialize(sums.select("segment", "genre", "members", (F.col("sum") / F.col("members")).alias("mean")))
+    mean = F.col("mean")
+    segments = centres.groupBy("segment", "members").agg(F.sum(mean * mean).alias("squared_length"))
+    named = centres.join(genres, "genre").select("segment", "main_genre", mean.alias("share"))
     store = Store(spark, store_path)
-    store.commit(store.replace(SEGMENTS, segments.withColumn("genres", F.lit(genres).cast("array<string>"))))
+    store.commit(store.replace(SEGMENTS, segments), store.replace(CENTRES, named))
 
-    squares = F.zip_with("mix", "centre", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    centred = lookup(members, store.read(SEGMENTS).select("segment", "centre"), "segment")
-    return centred.select("member_id", "viewings", "segment", distance.alias("distance"))
+    # The squared distance is that of an empty mix, corrected for the genres that the member has.
+    correction = F.sum(F.col("share") * (F.col("share") - 2 * mean)).alias("correction")
+    cell = (F.col("genre").cast("bigint") * k + F.col("segment")).alias("cell")
+    compared = lookup(shares.select("*", cell), centres.select(cell, mean), "cell")
+    corrected = compared.groupBy("member_id", "viewings", "segment").agg(correction)
+    distance = F.sqrt(F.greatest(F.col("squared_length") + F.col("correction"), F.lit(0.0))).alias("distance")
+    return lookup(corrected, store.read(SEGMENTS), "segment").select("member_id", "viewings", "segment", distance)

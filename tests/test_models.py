@@ -13,7 +13,7 @@ from tallymill.models import METRICS, cancellation, completion, forecast, recomm
 from tallymill.specs import specification
 from tallymill.storage.store import Store
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import read_rows, write_tables
+from tests.tables import frame, largest_share, read_rows, rows_of, write_tables
 
 FACTS = f"({specification('viewing_facts')}) JOIN ({specification('current_titles')}) USING (title_id)"
 
@@ -109,6 +109,31 @@ def test_the_forecast_beats_a_flat_baseline(spark, larger_sample_data, tmp_path)
     assert Store(spark, tmp_path).marks[METRICS] == pytest.approx(errors)
 
 
+def daily_sales(folder, amount):
+    """Four years of sales in one category, given each day's amount by the years since their start."""
+    days = enumerate(pd.date_range("2021-01-01", "2024-12-31").date)
+    rows = [{"category": "a", "order_date": day, "sales": round(amount(no / 365))} for no, day in days]
+    return write_tables(folder, store_order_rows=rows)
+
+
+@pytest.mark.parametrize("growth", [2.0, 0.4])
+def test_the_forecast_follows_steep_growth_and_decline(spark, tmp_path, growth):
+    forecast.forecast_category_sales(spark, daily_sales(tmp_path, lambda years: 1e5 * growth**years), tmp_path / "store")
+    errors = Store(spark, tmp_path / "store").marks[METRICS]
+    assert errors["forecast_squared_error"] <= 0.01 * errors["baseline_squared_error"]
+
+
+def test_the_earliest_days_shape_the_forecast(spark, tmp_path):
+    def total(early_level):
+        def amount(years):
+            return (early_level if years < 0.2 else 100) + 30 * np.sin(1000 * years)
+
+        found = forecast.forecast_category_sales(spark, daily_sales(tmp_path / str(early_level), amount))
+        return found.toPandas().forecast_sales.sum()
+
+    assert total(70) > 1.01 * total(100)
+
+
 def test_one_freak_day_barely_moves_the_forecast(spark, tmp_path):
     days = pd.date_range("2022-01-01", "2024-09-30").date
     rows = [{"row_id": 1, "category": "a", "order_date": day, "sales": 10} for day in days]
@@ -130,9 +155,26 @@ def test_segments_are_tight_and_their_centres_are_stored(request, either_spark,
     assert np.allclose(found.distance, np.linalg.norm(mixes - centres.loc[found.segment].to_numpy(), axis=1))
     assert np.mean(found.distance <= distances.min(axis=1) + 1e-9) >= 0.95
     assert (found.distance**2).sum() <= 0.75 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
-    stored = Store(either_spark, tmp_path).read(segments.SEGMENTS).orderBy("segment").collect()
-    assert np.allclose([row.centre for row in stored], centres)
-    assert {row.segment: row.members for row in stored} == Counter(found.segment)
+    store = Store(either_spark, tmp_path)
+    stored = store.read(segments.CENTRES).toPandas().pivot(index="segment", columns="main_genre", values="share")
+    assert np.allclose(stored.fillna(0), centres)
+    assert dict(rows_of(store.read(segments.SEGMENTS), "segment", "members")) == Counter(found.segment)
+
+
+def test_segments_take_thousands_of_genres(spark, tmp_path):
+    titles = [{"record_no": no, "title_id": no, "main_genre": f"genre {no}"} for no in range(5000)]
+    watched = [(no % 500, title) for no in range(5000) for title in (no, no % 2)]
+    data = write_tables(tmp_path, titles=titles, viewings=[{"member_id": m, "title_id": t} for m, t in watched])
+    found = segments.member_taste_segments(spark, data, tmp_path / "store", k=2)
+    assert found.count() == 500 and len(set(rows_of(found.selectExpr("member_id % 2", "segment")))) == 2
+    assert Store(spark, tmp_path / "store").read(segments.CENTRES).count() == 5000
+
+
+def test_a_heavy_members_slots_are_spread_over_the_tasks(spark):
+    fronts = frame(spark, [(1, 5, 200_004), (2, 7, 9)], member_id="bigint", first="bigint", slot="bigint")
+    slots = recommendations.each_slot(fronts)
+    assert slots.select("member_id", "slot").distinct().count() == slots.count() == 200_003
+    assert largest_share(slots) < 0.25
 
 
 def _in_november(row):
