@@ -1,11 +1,13 @@
-"""Count exactly how many baskets each two items share, without turning any basket into rows of pairs.
+"""Count exactly how many baskets each two items share, without turning a large basket into rows of pairs.
 
 The counts are the product of the basket-item matrix with itself. Items are divided into *bands*, and
 each two bands form a *tile* of the product. A task gets the baskets that reach into both of a tile's
-bands, as one row of two arrays per basket, and returns only the counts that are high enough.
+bands, as one row of two arrays per basket, and returns only the pairs that can be in the result. The
+few pairs of a small basket are instead counted before the shuffle, and reach their tile once each.
 
-Two kinds of skew get their own treatment:
+Three kinds of skew get their own treatment:
 
+- A large basket is cut by band, and each part is copied to its tiles by a different task.
 - A pair with `min_count` baskets must occur outside the `min_count - 1` largest. Those are *held back*:
   they never reach a tile, and each item only carries a bit mask of the ones it is in.
 - Items in a huge number of baskets get a band of their own, whose tiles are cut further by basket and
@@ -35,13 +37,18 @@ cloudpickle.register_pickle_by_value(tiles)
 _POPULAR_BAND = 0
 # The mask of held-back baskets is one signed byte.
 _MAX_HELD = 7
+# A basket with up to this many items counts as small.
+_SMALL_BASKET = 4
 
 
-def co_occurrences(rows: DataFrame, *, basket: str, item: str, min_count: int) -> DataFrame:
+def co_occurrences(rows: DataFrame, *, basket: str, item: str, min_count: int, best: int | None = None) -> DataFrame:
     """The pairs of different items that share at least `min_count` baskets.
 
     Returns `item_a` < `item_b`, the number of baskets they share (`together`) and the number that
     each is in (`baskets_a`, `baskets_b`). Repeated rows and rows with a null are ignored.
+
+    With `best`, a pair may be left out unless it is among that many most similar partners of one of its items,
+    by the share of their baskets that they have in common, and then by the lower partner.
     """
     if min_count < 1:
         raise ValueError(f"a pair needs at least 1 shared basket, not {min_count}")
@@ -53,7 +60,7 @@ def co_occurrences(rows: DataFrame, *, basket: str, item: str, min_count: int) -
     items = entries.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(held_bit).alias("held"))
     items = materialize(items.where(F.col("baskets") >= min_count))
 
-    pairs = _count_in_tiles(entries.where(held_bit == 0), sizes.where(held_bit == 0), items, min_count)
+    pairs = _count_in_tiles(entries.where(held_bit == 0), sizes.where(held_bit == 0), items, min_count, best)
     ends = [Dimension(items.toDF(*(f"{name}_{end}" for name in items.columns)), f"item_{end}") for end in "ab"]
     together = F.col("counted") + F.bit_count(F.col("held_a").bitwiseAND(F.col("held_b")))
     return (
@@ -63,17 +70,23 @@ def co_occurrences(rows: DataFrame, *, basket: str, item: str, min_count: int) -
     )
 
 
-def _count_in_tiles(entries: DataFrame, sizes: DataFrame, items: DataFrame, min_count: int) -> DataFrame:
+def _count_in_tiles(
+    entries: DataFrame, sizes: DataFrame, items: DataFrame, min_count: int, best: int | None
+) -> DataFrame:
     """How often each two items occur together in these entries (`counted`), for all pairs that can qualify."""
     bands, band_entries = _plan_bands(sizes)
     is_popular = F.col("baskets") > band_entries
     popular_cuts = max(1, math.ceil(items.where(is_popular).agg(total("baskets")).first()[0] / band_entries))
     band = F.when(is_popular, _POPULAR_BAND).otherwise(F.pmod(F.xxhash64("item"), F.lit(bands)) + 1)
-    segments = lookup(entries, items, "item").groupBy("basket", band).agg(F.collect_list(F.struct("item", "held")))
+    described = join_star(entries, [Dimension(items, "item"), Dimension(sizes, "basket")])
+    entry, is_small = F.struct("item", "held", "baskets").alias("entry"), F.col("count") <= _SMALL_BASKET
+    banded = materialize(described.select("basket", band.alias("band"), entry, is_small.alias("small")))
+    halves = _large_halves(banded.where(~F.col("small")))
+    parts = halves.unionByName(_small_pairs(banded.where("small")), allowMissingColumns=True)
 
     item_type = dict(entries.dtypes)["item"]
     pairs = (
-        _tile_rows(segments, popular_cuts, min_count)
+        _tile_rows(parts, popular_cuts, min_count, best)
         .groupBy("task", "left_band", "right_band", "cut")
         .applyInArrow(tiles.count_tile, f"item_a {item_type}, item_b {item_type}, counted bigint")
     )
@@ -100,21 +113,48 @@ def _plan_bands(sizes: DataFrame) -> tuple[int, int]:
     return bands, max(1, math.ceil(sum(group.entries for group in histogram) / bands))
 
 
-def _tile_rows(segments: DataFrame, popular_cuts: int, min_count: int) -> DataFrame:
-    """One row per basket and tile, with the basket's items in the tile's `left` and `right` band."""
-    left, right = (segments.toDF("basket", f"{side}_band", side) for side in ("left", "right"))
+def _small_pairs(banded: DataFrame) -> DataFrame:
+    """Each distinct pair of the small baskets as a tile row of one item a side, with its count as its `weight`."""
+    baskets = banded.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("band", "entry"))).alias("all"))
+    later = F.explode(F.slice("all", F.col("place") + 2, _SMALL_BASKET)).alias("right")
+    pairs = baskets.select("all", F.posexplode("all").alias("place", "left")).select("left", later)
+    sides = ("left", "right")
+    return pairs.groupBy(*sides).count().select(
+        *(F.col(side)["band"].alias(f"{side}_band") for side in sides),
+        *(F.array(F.col(side)["entry"]).alias(side) for side in sides),
+        F.col("count").alias("weight"),
+    )
+
+
+def _large_halves(banded: DataFrame) -> DataFrame:
+    """A basket's items of one band, once for each tile that needs them, as its `left` or `right` side or both."""
+    reached = banded.groupBy("basket").agg(F.collect_set("band").alias("bands")).withColumn("band", F.explode("bands"))
+    dealt = banded.repartition(SHUFFLE_PARTITIONS.of(banded.sparkSession), "basket", "band")
+    segments = dealt.groupBy("basket", "band").agg(F.collect_list("entry").alias("entries"))
+    band, other, entries = F.col("band"), F.col("other"), F.col("entries")
+    copies = segments.join(reached, ["basket", "band"]).withColumn("other", F.explode("bands"))
+    return copies.where((band != other) | (F.size(entries) > 1)).select(
+        "basket",
+        F.least(band, other).alias("left_band"),
+        F.greatest(band, other).alias("right_band"),
+        F.when(band <= other, entries).alias("left"),
+        F.when(band >= other, entries).alias("right"),
+        F.lit(1).alias("weight"),
+    )
+
+
+def _tile_rows(parts: DataFrame, popular_cuts: int, min_count: int, best: int | None) -> DataFrame:
+    """Send the parts to their tiles. A tile that is cut has only partial counts, and must return them all."""
     left_band, right_band = F.col("left_band"), F.col("right_band")
-    has_pairs = (left_band < right_band) | ((left_band == right_band) & (F.size("left") > 1))
     cuts = F.when(right_band == _POPULAR_BAND, popular_cuts**2).when(left_band == _POPULAR_BAND, popular_cuts)
     # Tiles are dealt out to tasks in turn. Hashing so few keys would leave some tasks several and others none.
-    tasks = SHUFFLE_PARTITIONS.of(segments.sparkSession)
+    tasks = SHUFFLE_PARTITIONS.of(parts.sparkSession)
     turn = F.shiftright(right_band * (right_band - 1), 1) + left_band + F.col("cut")
+    identity = F.when(F.isnull("basket"), F.xxhash64("left", "right")).otherwise(F.xxhash64("basket"))
     return (
-        left.join(right, "basket")
-        .where(has_pairs)
-        .withColumn("cut", F.pmod(F.xxhash64("basket"), cuts.otherwise(1)))
+        parts.withColumn("cut", F.pmod(identity, cuts.otherwise(1)))
         .withColumn("min_count", F.when(cuts > 1, 1).otherwise(min_count))
+        .withColumn("best", F.when(cuts > 1, None).otherwise(best).cast("bigint"))
         .withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
-        .drop("basket")
         .repartitionById(tasks, "task")
     )

@@ -17,30 +17,28 @@ _BIT_COUNTS = np.array([mask.bit_count() for mask in range(256)])
 
 
 class Side(NamedTuple):
-    """One band of a tile as a sparse matrix: basket b holds the item codes `codes[starts[b]:starts[b + 1]]`.
-
-    `items` and `held` give each code's item and its bit mask of held-back baskets.
-    """
+    """One band of a tile as a sparse matrix: basket b holds the item codes `codes[starts[b]:starts[b + 1]]`."""
 
     starts: np.ndarray
     codes: np.ndarray
-    items: pa.Array
-    held: np.ndarray
 
 
-def _side(column: pa.ChunkedArray) -> Side:
-    lists = column.combine_chunks()
-    entries = lists.flatten()
-    encoded = pc.dictionary_encode(entries.field("item"))
-    codes = encoded.indices.to_numpy().astype(np.int64)
-    held = np.zeros(len(encoded.dictionary), dtype=np.uint8)
-    held[codes] = entries.field("held").to_numpy()
-    starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)])
-    return Side(starts, codes, encoded.dictionary, held)
+def _encode(tile: pa.Table) -> tuple[pa.StructArray, Side, Side]:
+    """The tile's distinct entries in the order of their items, which is that of their codes, and its two sides."""
+    sides = [tile[side].drop_null().combine_chunks() for side in ("left", "right")]
+    entries = pa.concat_arrays([lists.flatten() for lists in sides])
+    codes = pc.index_in(entries.field("item"), pc.unique(entries.field("item")).sort()).to_numpy().astype(np.int64)
+    examples = np.zeros(codes.max() + 1, np.int64)
+    examples[codes] = np.arange(len(codes))
+    left, right = (np.append(0, np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)) for lists in sides)
+    return entries.take(examples), Side(left, codes[: left[-1]]), Side(right, codes[left[-1] :])
+
 
+def _products(left: Side, right: Side, weights: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The non-zero `(left code, right code, count)` of the product, for some left items at a time.
 
-def _products(left: Side, right: Side) -> Iterator[tuple[np.ndarray, ...]]:
-    """The non-zero `(left code, right code, count)` of the product, for some left items at a time."""
+    A basket that weighs more than 1 holds a single pair.
+    """
     partners = np.diff(right.starts)
     by_item = np.argsort(left.codes)
     codes = left.codes[by_item]
@@ -53,25 +51,45 @@ def _products(left: Side, right: Side) -> Iterator[tuple[np.ndarray, ...]]:
         widths = partners[step_baskets]
         places = np.arange(widths.sum()) + np.repeat(right.starts[step_baskets] - widths.cumsum() + widths, widths)
         cells = np.repeat(step_codes << 32, widths) | right.codes[places]
+        heavy = np.flatnonzero(weights[step_baskets] > 1)
+        heavy_cells = cells[widths.cumsum()[heavy] - 1]
         cells, counts = np.unique(cells, return_counts=True)
+        np.add.at(counts, np.searchsorted(cells, heavy_cells), weights[step_baskets[heavy]] - 1)
         yield cells >> 32, cells & 0xFFFFFFFF, counts
 
 
+def _among_best(a: np.ndarray, b: np.ndarray, similarity: np.ndarray, best: int) -> np.ndarray:
+    """Which pairs are among the `best` of either of their items. Pairs come sorted, so the lower partner wins a tie."""
+    chosen, by_similarity = np.zeros(len(a), bool), np.argsort(-similarity, kind="stable")
+    for codes in (a, b):
+        order = by_similarity[np.argsort(codes[by_similarity], kind="stable")]
+        ranks = np.arange(len(order)) - np.searchsorted(codes[order], codes[order])
+        chosen[order[ranks < best]] = True
+    return chosen
+
+
 def count_tile(tile: pa.Table) -> pa.Table:
-    """Count the tile's baskets per pair of items, keeping pairs that reach `min_count` with the held-back ones."""
-    left, right = _side(tile["left"]), _side(tile["right"])
-    min_count = tile["min_count"][0].as_py()
+    """Count the tile's baskets per pair of items, keeping pairs that reach `min_count` with the held-back ones.
+
+    A basket's `left` and `right` items may come in two rows. If `best` is set, each item needs only so many partners.
+    """
+    tile = tile.sort_by("basket")
+    entries, left, right = _encode(tile)
+    held, baskets = entries.field("held").to_numpy(), entries.field("baskets").to_numpy()
+    weights = tile["weight"].filter(tile["left"].is_valid()).to_numpy()
+    min_count, best = tile["min_count"][0].as_py(), tile["best"][0].as_py()
     is_diagonal = tile["left_band"][0] == tile["right_band"][0]
 
-    found = []
-    for a, b, counted in _products(left, right):
-        keep = counted + _BIT_COUNTS[left.held[a] & right.held[b]] >= min_count
-        if is_diagonal:
-            keep &= a < b
-        found.append((a[keep], b[keep], counted[keep]))
-    a, b, counted = map(np.concatenate, zip(*found))
-
-    one, other = left.items.take(a), right.items.take(b)
-    return pa.table(
-        {"item_a": pc.min_element_wise(one, other), "item_b": pc.max_element_wise(one, other), "counted": counted}
-    )
+    def wanted(a: np.ndarray, b: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, ...]:
+        together = counted + _BIT_COUNTS[held[a] & held[b]]
+        keep = np.flatnonzero((together >= min_count) & (a < b if is_diagonal else True))
+        if best is not None:
+            in_either = baskets[a[keep]] + baskets[b[keep]] - together[keep]
+            keep = keep[_among_best(a[keep], b[keep], together[keep] / in_either, best)]
+        return a[keep], b[keep], counted[keep]
+
+    found = [wanted(*step) for step in _products(left, right, weights)]
+    a, b, counted = wanted(*map(np.concatenate, zip(*found)))
+
+    items = entries.field("item")
+    return pa.table({"item_a": items.take(np.minimum(a, b)), "item_b": items.take(np.maximum(a, b)), "counted": counted})

@@ -21,7 +21,7 @@ def co_viewed_titles(spark: SparkSession, data_dir: str, *, n: int = 5, min_comm
     `similarity` is the members in both audiences over the members in either. Every member counts.
     """
     viewings = star.read_viewings(spark, data_dir)
-    pairs = co_occurrences(viewings, basket="member_id", item="title_id", min_count=min_common)
+    pairs = co_occurrences(viewings, basket="member_id", item="title_id", min_count=min_common, best=n)
     directions = [
         F.struct(F.col(one).alias("title_id"), F.col(other).alias("other_title_id"))
         for one, other in (("item_a", "item_b"), ("item_b", "item_a"))

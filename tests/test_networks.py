@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tallymill.operators import tiles
 from tallymill.operators.cooccurrence import co_occurrences
 from tallymill.operators.graph import connected_components, page_rank
-from tallymill.plans.viewing.networks import shared_device_groups, title_flow_rank
+from tallymill.plans.viewing.networks import co_viewed_titles, shared_device_groups, title_flow_rank
 from tallymill.specs import specification
-from tests.comparison import run_sql
-from tests.tables import frame, read_rows, rows_of, session_with
+from tests.comparison import assert_meets_specification, run_sql
+from tests.executions import shuffled_rows
+from tests.tables import frame, read_rows, rows_of, session_with, write_tables
 
 
 def pair_counts(baskets, min_count):
@@ -30,8 +31,9 @@ def pair_counts(baskets, min_count):
 @given(st.lists(st.sets(st.integers(0, 8), min_size=1), min_size=1), st.integers(1, 4), st.sampled_from([1, 7, 999]))
 def test_a_tile_counts_its_pairs_in_steps_of_any_size(baskets, min_count, step):
     held = {0, 1, 2}
-    entries = [[{"item": item, "held": int(item in held)} for item in basket] for basket in baskets]
-    rows = [{"left": each, "right": each, "left_band": 1, "right_band": 1, "min_count": min_count} for each in entries]
+    entries = [[{"item": item, "held": int(item in held), "baskets": 99} for item in basket] for basket in baskets]
+    tile = {"left_band": 1, "right_band": 1, "weight": 1, "min_count": min_count, "best": None}
+    rows = [tile | {"basket": no, "left": each, "right": each} for no, each in enumerate(entries)]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tiles, "STEP", step)
         found = tiles.count_tile(pa.Table.from_pylist(rows)).to_pydict()
@@ -57,6 +59,24 @@ def test_a_basket_of_everything_is_not_expanded_into_pairs(spark):
     assert co_occurrences(entries, basket="basket", item="id", min_count=3).count() == 100_000
 
 
+def test_tiles_return_only_candidates_for_the_best_partners(spark):
+    entries = spark.range(3 * 2000).select((F.col("id") % 3).alias("basket"), F.floor(F.col("id") / 3).alias("item"))
+    pairs = set(rows_of(co_occurrences(entries, basket="basket", item="item", min_count=3, best=5), "item_a", "item_b"))
+    assert {(a, b) for a in range(5) for b in range(a + 1, 2000)} <= pairs
+    assert len(pairs) < 0.05 * 2000 * 1999 / 2
+
+
+def test_five_huge_baskets_are_multiplied_out_by_many_tasks(large_spark, tmp_path):
+    large_spark.conf.set("spark.sql.shuffle.partitions", "24")
+    dice = random.Random(4)
+    rows = [{"member_id": member, "title_id": title} for member in range(5) for title in dice.sample(range(300), 200)]
+    data = write_tables(tmp_path, viewings=rows)
+    with shuffled_rows(large_spark) as shuffles:
+        assert_meets_specification(co_viewed_titles(large_spark, data), "co_viewed_titles", data)
+    multiplied = [tasks for tasks in shuffles if sum(tasks) > 2 * len(rows) and len(tasks) == 24]
+    assert multiplied and all(max(tasks) < 0.12 * sum(tasks) for tasks in multiplied)
+
+
 def plain_page_rank(edges: Counter, iterations: int = 20) -> dict:
     nodes, outflow = {node for edge in edges for node in edge}, Counter()
     for (source, _), weight in edges.items():
