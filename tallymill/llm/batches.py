@@ -21,12 +21,12 @@ Columns = Sequence[Any]
 _SLICE_ITEMS = 1 << 19
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts or lists in `column` add up to about half a million items, or to one row."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, items: int = _SLICE_ITEMS) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts or lists in `column` add up to about so many bytes or items, or to one row."""
     for batch in batches:
         values = batch[column]
         sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-        filled = np.cumsum(sizes.to_numpy(), dtype=np.int64) // _SLICE_ITEMS
+        filled = np.cumsum(sizes.to_numpy(), dtype=np.int64) // items
         for start, stop in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
             yield batch.slice(start, stop - start)
 
@@ -56,7 +56,12 @@ def map_batches(
 
 
 def map_rows(
-    rows: DataFrame, keep: Sequence[str], compute: Callable[..., Columns], schema: str, *inputs: Column
+    rows: DataFrame,
+    keep: Sequence[str],
+    compute: Callable[..., Columns],
+    schema: str,
+    *inputs: Column,
+    slice_items: int = _SLICE_ITEMS,
 ) -> DataFrame:
     """The columns in `keep`, followed by those that `compute` makes of Arrow arrays of the inputs, row for row.
 
@@ -65,7 +70,7 @@ def map_rows(
     narrow = rows.select(carry(keep), *(column.alias(f"input{place}") for place, column in enumerate(inputs)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, "input0"):
+        for batch in slices(batches, "input0", slice_items):
             carried, *values = batch.columns
             yield [carried, *compute(*values)]
 

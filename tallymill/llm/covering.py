@@ -6,27 +6,28 @@ anchor within that covering radius plus the threshold, which includes the home o
 compares its residents with its visitors.
 
 Geometry bounds the work: an anchor has at most 64 distinct residents, whatever the data. At threshold 2 a fingerprint
-visits about 680 anchors. To save traffic, anchors are grouped into *cells*; a fingerprint travels once to each cell
-in which it has anchors, and is replicated to them on arrival.
+visits about 680 anchors. To save traffic, anchors are grouped into a fixed number of *cells*; a fingerprint travels
+once to each cell in which it has anchors, and is replicated to them on arrival. A task holds only one cell's
+residents, and its visitors stream past them.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallymill.llm.batches import Columns, map_batches, map_groups
+from tallymill.llm.batches import Columns, map_batches, slices
 
 BITS = 64
 COVERING_RADIUS = 1
-_VISITS_AT_ONCE = 1 << 19
-_SIEVE_BITS = 20
+_VISITORS_AT_ONCE = 1 << 16
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:
@@ -52,77 +53,108 @@ def _cells(anchors: np.ndarray, cell_bits: int) -> np.ndarray:
     return (folded & np.uint64((1 << cell_bits) - 1)).astype(np.int64)
 
 
+class _Routes(NamedTuple):
+    """All bit flips within reach, sorted by their syndrome and then by the cell step that they cause.
+
+    Flips lead to an anchor if they have the fingerprint's syndrome. Those with the key `syndrome << cell_bits | step`
+    lie from `starts[key]` up to `starts[key + 1]`.
+    """
+
+    flips: np.ndarray
+    starts: np.ndarray
+
+
 @cache
-def _routes(threshold: int, cell_bits: int) -> list[dict[int, np.ndarray]]:
-    """For each syndrome, the bit flips that lead to an anchor within reach, by the cell step that they cause."""
-    sizes = range(COVERING_RADIUS + threshold + 1)
-    bits = [1 << place for place in range(BITS)]
+def _routes(threshold: int, cell_bits: int) -> _Routes:
+    sizes, bits = range(COVERING_RADIUS + threshold + 1), [1 << place for place in range(BITS)]
     flips = np.array([sum(chosen) for size in sizes for chosen in combinations(bits, size)], np.uint64)
-    routes: list[dict[int, np.ndarray]] = [{} for _ in range(BITS)]
-    for key, group in _grouped(flips, _cells(flips, cell_bits) * BITS + syndromes(flips)):
-        routes[key % BITS][key // BITS] = group
-    return routes
+    keys = syndromes(flips).astype(np.int64) << cell_bits | _cells(flips, cell_bits)
+    return _Routes(flips[np.argsort(keys)], np.cumsum(np.bincount(keys + 1, minlength=(BITS << cell_bits) + 1)))
 
 
-def _grouped(values: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(keys)
-    distinct, firsts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(values[order], firsts[1:]))
+def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in each of several ranges: which range it is in, and the number."""
+    sizes = stops - starts
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    return owners, (stops - sizes.cumsum())[owners] + np.arange(len(owners))
 
 
-def _portions(words: np.ndarray, fan_out: int) -> list[np.ndarray]:
-    return np.array_split(words, len(words) * fan_out // _VISITS_AT_ONCE + 1)
+def _by_cell(cells: np.ndarray, words: np.ndarray, visiting: bool) -> Columns:
+    distinct, counts = np.unique(cells, return_counts=True)
+    lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), words[np.argsort(cells)].view(np.int64))
+    return distinct, np.full(len(distinct), visiting), lists
 
 
 def _send(threshold: int, cell_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """`(cell, fingerprint)` for every cell in which a fingerprint has an anchor to visit."""
-    routes = _routes(threshold, cell_bits)
+    """`(cell, visiting, fingerprints)`: each fingerprint as a resident of one cell and as a visitor of many."""
+    steps = [np.flatnonzero(flips) for flips in np.diff(_routes(threshold, cell_bits).starts).reshape(BITS, -1)]
     for batch in batches:
         words = batch.column(0).to_numpy().view(np.uint64)
-        for syndrome, alike in _grouped(words, syndromes(words)):
-            steps = np.fromiter(routes[syndrome], np.int64)
-            for portion in _portions(alike, len(steps)):
-                cells = _cells(portion, cell_bits)[:, None] ^ steps
-                yield cells.ravel(), portion.view(np.int64).repeat(len(steps))
-
-
-def _sieve_slots(anchors: np.ndarray) -> np.ndarray:
-    return (anchors * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(BITS - _SIEVE_BITS)).view(np.int64)
-
-
-def _compare(threshold: int, cell_bits: int, cell: int, arrivals: pa.Table) -> Iterator[Columns]:
-    """The close pairs at one cell's anchors. A pair is reported once, at the home of its larger fingerprint."""
-    words = arrivals["fingerprint"].to_numpy().view(np.uint64)
-    residents = words[_cells(home_anchors(words), cell_bits) == cell]
-    residents = residents[np.argsort(home_anchors(residents))]
-    homes = home_anchors(residents)
-    maybe_inhabited = np.zeros(1 << _SIEVE_BITS, bool)
-    maybe_inhabited[_sieve_slots(homes)] = True
-
-    routes, pairs = _routes(threshold, cell_bits), []
-    for key, alike in _grouped(words, (_cells(words, cell_bits) ^ cell) * BITS + syndromes(words)):
-        flips = routes[key % BITS][key // BITS]
-        for portion in _portions(alike, len(flips)):
-            anchors = (portion[:, None] ^ flips).ravel()
-            visits = maybe_inhabited.take(_sieve_slots(anchors)).nonzero()[0]
-            first = homes.searchsorted(anchors[visits])
-            count = homes.searchsorted(anchors[visits], "right") - first
-            visitor = portion[visits // len(flips)].repeat(count)
-            resident = residents[(first - count.cumsum() + count).repeat(count) + np.arange(len(visitor))]
-            close = (visitor < resident) & (np.bitwise_count(visitor ^ resident) <= threshold)
-            pairs.append((visitor[close], resident[close]))
-    yield [np.concatenate(side).view(np.int64) for side in zip(*pairs)]
-
-
-def close_pairs(fingerprints: DataFrame, threshold: int = 2, *, visits_per_cell: int = 4_000_000) -> DataFrame:
+        yield _by_cell(_cells(home_anchors(words), cell_bits), words, visiting=False)
+        own_steps = [steps[syndrome] for syndrome in syndromes(words)]
+        copies = list(map(len, own_steps))
+        yield _by_cell(_cells(words, cell_bits).repeat(copies) ^ np.concatenate(own_steps), words.repeat(copies), True)
+
+
+class _Cell:
+    """The residents of one cell's anchors."""
+
+    def __init__(self, number: int, residents: np.ndarray, threshold: int, cell_bits: int) -> None:
+        self._number, self._threshold, self._cell_bits = number, threshold, cell_bits
+        self._residents = residents[np.argsort(home_anchors(residents))]
+        self._homes = home_anchors(self._residents)
+        self._sieve_bits = len(residents).bit_length() + 5
+        self._maybe_inhabited = np.zeros(1 << self._sieve_bits, bool)
+        self._maybe_inhabited[self._sieve_slots(self._homes)] = True
+
+    def _sieve_slots(self, anchors: np.ndarray) -> np.ndarray:
+        return (anchors * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(BITS - self._sieve_bits)).view(np.int64)
+
+    def meet(self, visitors: np.ndarray) -> Columns:
+        """Replicate visitors to their anchors here. A close pair is reported at the home of its larger fingerprint."""
+        flips, starts = _routes(self._threshold, self._cell_bits)
+        keys = syndromes(visitors).astype(np.int64) << self._cell_bits | _cells(visitors, self._cell_bits) ^ self._number
+        callers, routes = _ranges(starts[keys], starts[keys + 1])
+        anchors = visitors[callers] ^ flips[routes]
+
+        likely = np.flatnonzero(self._maybe_inhabited[self._sieve_slots(anchors)])
+        visits, hosts = _ranges(*(self._homes.searchsorted(anchors[likely], side) for side in ("left", "right")))
+        visitor, resident = visitors[callers[likely[visits]]], self._residents[hosts]
+        close = (visitor < resident) & (np.bitwise_count(visitor ^ resident) <= self._threshold)
+        return [visitor[close].view(np.int64), resident[close].view(np.int64)] if close.any() else []
+
+
+def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
+    """Sorted `(cell, visiting, fingerprints)`, with neighbouring rows of one kind joined up to a bounded size."""
+    for batch in slices(batches, "fingerprints", _VISITORS_AT_ONCE):
+        done = 0
+        for (cell, visiting), rows in groupby(zip(batch["cell"].to_pylist(), batch["visiting"].to_pylist())):
+            count = len(list(rows))
+            yield cell, visiting, batch["fingerprints"].slice(done, count).flatten().to_numpy().view(np.uint64)
+            done += count
+
+
+def _compare(threshold: int, cell_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for number, arrivals in groupby(_arrivals(batches), itemgetter(0)):
+        residents, cell = [], None
+        for _, visiting, words in arrivals:
+            if not visiting:
+                residents.append(words)
+            elif residents:
+                cell = cell or _Cell(number, np.concatenate(residents), threshold, cell_bits)
+                yield cell.meet(words)
+
+
+def close_pairs(fingerprints: DataFrame, threshold: int = 2, *, cell_bits: int = 11) -> DataFrame:
     """`(a, b)`, once for every two fingerprints that differ in at most `threshold` bits.
 
-    The input is one column of distinct, non-null 64-bit integers. Cells are sized from their count, which never
-    changes the result. The threshold may be 0 to 3; beyond that a fingerprint would visit over 100,000 anchors.
+    The input is one column of distinct, non-null 64-bit integers. The threshold may be 0 to 3; beyond that a
+    fingerprint would visit over 100,000 anchors. `cell_bits` never changes the result. With the default of 2,048
+    cells a fingerprint travels to about 200, and ten billion fingerprints make five million residents per cell.
     """
     if not 0 <= threshold <= 3:
         raise ValueError("threshold must be between 0 and 3")
-    visits = sum(math.comb(BITS, size) for size in range(COVERING_RADIUS + threshold + 1)) // BITS
-    cell_bits = max(4, (fingerprints.count() * visits // visits_per_cell).bit_length())
-    sent = map_batches(fingerprints, partial(_send, threshold, cell_bits), "cell bigint, fingerprint bigint")
-    return map_groups(sent, "cell", partial(_compare, threshold, cell_bits), "a bigint, b bigint")
+    schema = "cell bigint, visiting boolean, fingerprints array<bigint>"
+    sent = map_batches(fingerprints, partial(_send, threshold, cell_bits), schema)
+    arrived = sent.repartition("cell").sortWithinPartitions("cell", "visiting")
+    return map_batches(arrived, partial(_compare, threshold, cell_bits), "a bigint, b bigint")
