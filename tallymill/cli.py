@@ -64,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     store.set_defaults(action=_inspect_store)
     store.add_argument("path")
     store.add_argument("name", nargs="?", metavar="table")
-    store.add_argument("--obsolete", action="store_true", help="list the data files that are no longer in use")
+    store.add_argument("--obsolete", action="store_true", help="list the data folders that are no longer in use")
     _add_result_options(store)
     return parser
 
@@ -164,9 +164,9 @@ def _inspect_store(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.name:
         _deliver(store.read(arguments.name), arguments)
     elif arguments.obsolete:
-        print("\n".join(store.obsolete_files()))
+        print("\n".join(store.obsolete_folders()))
     else:
-        sizes = {table: sum(file.size for file in store.files(table)) for table in store.tables}
+        sizes = {table: sum(segment.size for segment in store.segments(table)) for table in store.tables}
         print(json.dumps({"version": store.version, "table_bytes": sizes, "marks": store.marks}, indent=2))
 
 

@@ -2,7 +2,8 @@
 
 One commit adds the new files' records to their tables, their other data lines to `quarantine`, and
 their names to `loaded_files`. It is published only if the counts add up. So a load that is stopped
-leaves no trace, and a load that is repeated skips the files it already has.
+leaves no trace, and a load that is repeated takes only the lines that it does not have yet. A loaded
+file that has changed in a way that cannot be followed stops the load.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tallymill.functions import parsing
 from tallymill.operators.aggregates import stack
 from tallymill.operators.filters import present
 from tallymill.sources import layouts
-from tallymill.sources.lines import read_lines, read_new_lines
+from tallymill.sources.lines import read_new_lines
 from tallymill.sources.records import Parser, is_data_line, records, rejects, unreadable
 from tallymill.storage.store import Change, Store
 
@@ -90,14 +91,12 @@ VIEWING_LOADS = (
 
 
 def load_files(store: Store, source: str, loads: Sequence[TableLoad]) -> None:
-    """Load those files of the source that the store does not have yet."""
+    """Load those lines of the source that the store does not have yet."""
     feed = loads[0].layout.feed
-    if LOADED_FILES in store:
-        lines = read_new_lines(store.spark, source, feed.table, store.read(LOADED_FILES))
-        if lines.isEmpty():
-            return
-    else:
-        lines = read_lines(store.spark, source, feed.table, numbered=True)
+    seen = store.read(LOADED_FILES) if LOADED_FILES in store else None
+    lines, checksums = read_new_lines(store.spark, source, feed.table, seen)
+    if seen is not None and lines.isEmpty():
+        return
 
     files = lines.groupBy("file_name").agg(
         F.count_if(is_data_line(feed)).alias("data_lines"), F.max("record_no").alias("last_record_no")
@@ -105,7 +104,7 @@ def load_files(store: Store, source: str, loads: Sequence[TableLoad]) -> None:
     store.commit(
         *(Change(load.layout.name, load.accepted(lines)) for load in loads),
         Change(QUARANTINE, rejects(lines, feed, *(load.reason_to_reject() for load in loads))),
-        Change(LOADED_FILES, files),
+        Change(LOADED_FILES, files.join(checksums, "file_name", "left")),
         check=_check_every_line_is_accounted_for,
     )
 

@@ -1,8 +1,12 @@
-"""A stored summary of viewings per start date and title that is refreshed instead of rebuilt."""
+"""A stored summary of viewings per start date and title that is refreshed instead of rebuilt.
+
+Beside the summary, the store keeps the versions that are in it. A refresh applies whatever that ledger lacks, so a
+row counts however early its `loaded_at`, and files that have been applied may leave the input.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +14,17 @@ from pyspark.sql import functions as F
 from tallymill.functions.measures import hours
 from tallymill.operators.aggregates import add_up, sum_by
 from tallymill.operators.filters import any_of, positive, present
-from tallymill.operators.joins import lookup, measured
+from tallymill.operators.joins import sifted
 from tallymill.plans.viewing import star
+from tallymill.plans.warehouse.deliveries import Arrivals, delivery_month, find_arrivals
 from tallymill.storage.scratch import materialize
 from tallymill.storage.store import Change, Store
 
 SUMMARY = "daily_title_hours"
-# The mark that says up to when, exclusively, delivered rows are in the summary.
-LOADED_BEFORE = "loaded_before"
+APPLIED = "applied_versions"
 
+_IDENTITY = ("viewing_id", "loaded_at")
+_FACTS = ("title_id", "start_date_id", "watch_seconds", "is_complete")
 _KEYS = ("start_date", "title_id")
 _MEASURES = ("viewings", "completed", "seconds", "absurd_seconds")
 # Seconds are stored as decimals, so that taking a version back leaves no floating-point residue. Values
@@ -33,7 +39,7 @@ def _loaded_before(moment: datetime) -> Column:
 
 def _contribution(viewings: DataFrame, sign: int = 1) -> DataFrame:
     """What the latest versions among these rows add to the summary, or with -1, take from it."""
-    latest = star.latest_versions(viewings, "title_id", "start_date_id", "watch_seconds", "is_complete")
+    latest = star.latest_versions(viewings, *_FACTS)
     seconds = star.watch_seconds() * sign
     is_absurd = F.abs(seconds) >= _ABSURD_SECONDS
     return sum_by(
@@ -46,38 +52,37 @@ def _contribution(viewings: DataFrame, sign: int = 1) -> DataFrame:
     )
 
 
-def _commit_dates(store: Store, totals: DataFrame, dates: set[str] | None, loaded_before: datetime) -> None:
-    """Put the totals in place of the stored rows of these dates, or of all dates."""
-    by_date = totals.repartitionByRange(store.spark.sparkContext.defaultParallelism, *_KEYS)
-    change = Change(SUMMARY, by_date, store.files(SUMMARY, dates), F.col("start_date").cast("string"))
-    store.commit(change, marks={LOADED_BEFORE: loaded_before.isoformat()})
+def _arrivals(store: Store, viewings: DataFrame) -> Arrivals | None:
+    return find_arrivals(store, APPLIED, viewings.select(*_IDENTITY, *_FACTS), _IDENTITY)
+
+
+def _commit_dates(store: Store, totals: DataFrame, dates: set[str] | None, applied: Arrivals) -> None:
+    """Put the totals in place of the stored rows of these dates, or of all dates, and note what they include."""
+    summary = Change(SUMMARY, totals, store.segments(SUMMARY, dates), F.col("start_date").cast("string"))
+    store.commit(summary, store.append(APPLIED, applied.rows, delivery_month()), marks=applied.marks)
 
 
 def build(store: Store, viewings: DataFrame, cutoff: datetime) -> None:
-    """Write the summary of the rows loaded before the cut-off."""
-    _commit_dates(store, _contribution(viewings.where(_loaded_before(cutoff))), None, cutoff)
+    """Write the summary of the rows loaded before the cut-off to a store that has none."""
+    first = _arrivals(store, viewings.where(_loaded_before(cutoff)))
+    _commit_dates(store, _contribution(first.rows), None, first)
 
 
 def refresh(store: Store, viewings: DataFrame) -> set[str]:
-    """Bring the summary up to date with the rows loaded since, and return the start dates rewritten.
+    """Bring the summary up to date with the versions that it lacks, and return the start dates rewritten.
 
-    `viewings` holds all delivered rows. The earlier ones are consulted only for the ids of later ones,
-    to take back what a corrected viewing had added.
+    Each viewing concerned is counted again from all its versions, and what it had added before is taken back.
     """
-    is_applied = _loaded_before(datetime.fromisoformat(store.marks[LOADED_BEFORE]))
-    later = viewings.where(~is_applied)
-    last_load, low_id, high_id = later.agg(F.max("loaded_at"), F.min("viewing_id"), F.max("viewing_id")).first()
-    if last_load is None:
+    if not (arrivals := _arrivals(store, viewings)):
         return set()
-
-    earlier = viewings.where(is_applied & F.col("viewing_id").between(low_id, high_id))
-    corrected = lookup(earlier, measured(later.select("viewing_id").distinct()), "viewing_id", "left_semi")
-    net = add_up(_contribution(later).unionByName(_contribution(corrected, -1)), _KEYS)
+    new = materialize(arrivals.rows)
+    earlier = materialize(sifted(store.read(APPLIED), new.select("viewing_id")))
+    net = add_up(_contribution(new.unionByName(earlier)).unionByName(_contribution(earlier, -1)), _KEYS)
     delta = materialize(net.where(any_of([F.col(measure) != 0 for measure in _MEASURES])))
 
     dates = {row[0] for row in delta.select(F.col("start_date").cast("string")).distinct().collect()}
     totals = positive(add_up(store.read(SUMMARY, dates).unionByName(delta), _KEYS), "viewings")
-    _commit_dates(store, totals, dates, last_load + timedelta(microseconds=1))
+    _commit_dates(store, totals, dates, arrivals._replace(rows=new))
     return dates
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.formatting import month_label
 from tallymill.operators.aggregates import last_per_key
 from tallymill.operators.filters import present
-from tallymill.operators.joins import without_keys
+from tallymill.operators.joins import sifted, without_keys
 from tallymill.plans.viewing import star
 from tallymill.sources.tables import read_table
-from tallymill.storage.store import Change, DataFile, Store
+from tallymill.storage.store import Change, Segment, Store
 
 
 def delivery_month() -> Column:
@@ -34,16 +35,41 @@ def not_yet_received(
 ) -> DataFrame:
     """One copy of each row whose identity is not in a ledger that is partitioned by `delivery_month`.
 
-    Copies share their `loaded_at`, so only the ledger's months that the rows fall in are read.
+    Copies share their `loaded_at`, so only the ledger's months that the rows fall in are read. Those are sifted
+    by the rows' identities, so that a few rows do not have a whole month shuffled.
     """
     if ledger not in store:
         return rows.distinct()
     if months is None:
         months = {row[0] for row in rows.select(delivery_month()).distinct().collect()}
-    files = store.files(ledger, months)
-    if not files:
+    segments = store.segments(ledger, months)
+    if not segments:
         return rows.distinct()
-    return without_keys(rows.distinct(), store.read_files(ledger, files).select(*identity))
+    received = sifted(store.read_segments(ledger, segments).select(*identity), rows.select(*identity))
+    return without_keys(rows.distinct(), received)
+
+
+class Arrivals(NamedTuple):
+    """Rows that a ledger lacks, and the marks to commit along with them."""
+
+    rows: DataFrame
+    marks: dict[str, Any]
+
+
+def find_arrivals(store: Store, ledger: str, rows: DataFrame, identity: Sequence[str]) -> Arrivals | None:
+    """What is new among the rows, whatever its `loaded_at`; None if the ledger is known to be up to date.
+
+    A month whose rows have the same checksum as last time is skipped, so that running over the whole
+    history again costs one narrow scan.
+    """
+    checksum = F.sum(F.xxhash64(*identity).cast("decimal(20,0)")).cast("string")
+    checksums = dict(rows.groupBy(delivery_month()).agg(checksum).collect())
+    received = store.marks.get(ledger, {})
+    months = [month for month in checksums if checksums[month] != received.get(month)]
+    if not months and ledger in store:
+        return None
+    new = not_yet_received(store, ledger, rows.where(delivery_month().isin(months)), identity, months)
+    return Arrivals(new, {ledger: received | checksums})
 
 
 @dataclass(frozen=True)
@@ -70,35 +96,24 @@ class VersionedTable:
         return store.read(self.name)
 
     def receive(self, store: Store, rows: DataFrame) -> None:
-        """Add the versions that the ledger lacks, and set aside those without a key.
-
-        A month whose rows have the same checksum as last time is skipped, so that running over the whole
-        history again costs one narrow scan.
-        """
-        identity = [self.key, self.order]
-        checksum = F.sum(F.xxhash64(*identity).cast("decimal(20,0)")).cast("string")
-        checksums = dict(rows.groupBy(delivery_month()).agg(checksum).collect())
-        received = store.marks.get(self.ledger, {})
-        months = [month for month in checksums if checksums[month] != received.get(month)]
-        if not months and self.ledger in store:
-            return
-        new = not_yet_received(store, self.ledger, rows.where(delivery_month().isin(months)), identity, months)
-        changes = [Change(self.ledger, new, partition=delivery_month())]
-        if self.may_lack_key:
-            changes.append(Change(self.set_aside, new.where(F.isnull(self.key))))
-        store.commit(*changes, marks={self.ledger: received | checksums})
+        """Add the versions that the ledger lacks, and set aside those without a key."""
+        if new := find_arrivals(store, self.ledger, rows, [self.key, self.order]):
+            changes = [Change(self.ledger, new.rows, partition=delivery_month())]
+            if self.may_lack_key:
+                changes.append(Change(self.set_aside, new.rows.where(F.isnull(self.key))))
+            store.commit(*changes, marks=new.marks)
 
     def merge_received(self, store: Store) -> None:
-        """Insert the new keys and update the known ones. A mark counts each month's ledger files merged."""
-        for month in sorted({file.partition for file in store.files(self.ledger)}):
-            files, merged = store.files(self.ledger, [month]), store.marks.get(self.name, {})
-            if waiting := files[merged.get(month, 0) :]:
-                store.commit(self._merge(store, waiting), marks={self.name: merged | {month: len(files)}})
+        """Insert the new keys and update the known ones. A mark counts each month's ledger segments merged."""
+        for month in sorted({segment.partition for segment in store.segments(self.ledger)}):
+            segments, merged = store.segments(self.ledger, [month]), store.marks.get(self.name, {})
+            if waiting := segments[merged.get(month, 0) :]:
+                store.commit(self._merge(store, waiting), marks={self.name: merged | {month: len(segments)}})
         if self.name not in store:
             store.commit(self._merge(store, []))
 
-    def _merge(self, store: Store, ledger_files: Sequence[DataFile]) -> Change:
-        versions = present(store.read_files(self.ledger, ledger_files), self.key).withColumn("versions", F.lit(1))
+    def _merge(self, store: Store, received: Sequence[Segment]) -> Change:
+        versions = present(store.read_segments(self.ledger, received), self.key).withColumn("versions", F.lit(1))
         newest = partial(last_per_key, keys=[self.key], order=self.order, summed=["versions"])
         return store.merge(self.name, versions, [self.key], newest)
 

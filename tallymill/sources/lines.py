@@ -5,14 +5,18 @@ whose path ends in `.parquet`, or a data folder that holds such a table under it
 
 The start of a file's name gives its kind, as in `titles-03.csv`. For text files that are named otherwise,
 the setting `spark.tallymill.fileKinds` takes pairs such as `titles=catalogue,viewings=plays_`. The file
-`catalogue.csv` then goes by the name `titles/catalogue.csv`.
+`catalogue.csv` then goes by the name `titles/catalogue.csv`. So does a file of that name in the subfolder
+`routed_to=titles`, which lets every job read a folder that was sorted by field count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.errors import ReconciliationError
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import with_running_total
 from tallymill.sources.schemas import LINE, ddl
@@ -21,6 +25,9 @@ from tallymill.storage.files import Files, join, literal
 from tallymill.storage.scratch import materialize
 
 FILE_KINDS_SETTING = "spark.tallymill.fileKinds"
+ROUTE = "routed_to"
+
+_CHECKSUM = "decimal(38,0)"
 
 
 def find_line_table(spark: SparkSession, source: str, table: str) -> str | None:
@@ -41,15 +48,35 @@ def read_lines(spark: SparkSession, source: str, table: str, *, kind: str = "",
     """The lines of a source, or only of its files of one kind.
 
     Numbering the lines of text files takes an extra pass, so their `record_no` is null unless
-    `numbered` is set. A table of lines always brings its own numbers.
+    `numbered` is set. A table of lines always brings its own numbers. It is an error if a folder has
+    text files but none of the kind, since a job would then succeed with an empty result.
     """
     if path := find_line_table(spark, source, table):
         lines = spark.read.schema(ddl(LINE)).parquet(path)
         return lines.where(F.col("file_name").startswith(kind)) if kind else lines
-    prefixes = [kind, *(prefix for prefix, its_kind in _file_kinds(spark).items() if its_kind == kind)]
-    names = "{" + ",".join(f"{literal(prefix)}*" for prefix in prefixes) + "}"
-    lines = as_lines(spark.read.text(literal(str(source)), pathGlobFilter=names))
-    return _numbered(lines, first_number=1) if numbered else lines
+    lines = as_lines(_read_text(spark, source, kind))
+    return with_record_numbers(lines) if numbered else lines.drop("split")
+
+
+def is_routed(spark: SparkSession, source: str) -> bool:
+    """Whether the source is a folder of lines that were sorted by their number of fields."""
+    return bool(Files(spark).last_match(source, f"{ROUTE}=*"))
+
+
+def _read_text(spark: SparkSession, source: str, kind: str) -> DataFrame:
+    files, folder = Files(spark), literal(str(source))
+    if is_routed(spark, source):
+        names, text = f"{ROUTE}={kind}*", spark.read.text(folder).where(F.col(ROUTE).startswith(kind))
+    else:
+        prefixes = [kind, *(prefix for prefix, its_kind in _file_kinds(spark).items() if its_kind == kind)]
+        names = "{" + ",".join(f"{literal(prefix)}*" for prefix in prefixes) + "}"
+        text = spark.read.text(folder, pathGlobFilter=names)
+    if kind and not files.last_match(source, names) and files.last_match(source, "[^_.]*"):
+        raise FileNotFoundError(
+            f"{source} has no {kind} files. Name them {kind}*, give their prefix in {FILE_KINDS_SETTING}"
+            " (--file-kinds), or tell the tables apart by field count with run_mixed_folder_jobs"
+        )
+    return text
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -58,31 +85,76 @@ def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_lines(spark, folder if Files(spark).exists(folder) else data_dir, table, numbered=True)
 
 
-def read_new_lines(spark: SparkSession, source: str, table: str, seen: DataFrame) -> DataFrame:
-    """The numbered lines of the files that are not in `seen` (`file_name`, `last_record_no`).
+class NewLines(NamedTuple):
+    """Numbered lines, and for each `file_name` among them a `checksum` by which a later change would show."""
 
-    Text files that were seen are not opened again, and new ones are numbered on from the last line seen.
+    lines: DataFrame
+    checksums: DataFrame
+
+
+def read_new_lines(spark: SparkSession, source: str, table: str, seen: DataFrame | None) -> NewLines:
+    """The lines that earlier calls have not returned, given their `(file_name, last_record_no, checksum)`.
+
+    In a table of lines a file may arrive in parts, in order. Any other change to a file that has been read would
+    lose or repeat lines, and is an error. A file that has been read may be removed.
     """
+    if seen is None:
+        seen = spark.read.schema(f"file_name string, last_record_no bigint, checksum {_CHECKSUM}").parquet()
+    seen = seen.groupBy("file_name").agg(F.max("last_record_no").alias("last_seen"), F.sum("checksum").alias("expected"))
     if find_line_table(spark, source, table):
-        return lookup(read_lines(spark, source, table), seen.select("file_name"), "file_name", "left_anti")
-    last_numbers = dict(seen.select(F.substring_index("file_name", "/", -1), "last_record_no").collect())
-    entries = Files(spark).list(source)
-    paths = [literal(entry.path) for entry in entries if not entry.is_folder and entry.name not in last_numbers]
-    return _numbered(as_lines(spark.read.text(paths)), first_number=max(last_numbers.values(), default=0) + 1)
+        return _new_table_lines(read_lines(spark, source, table), seen)
+    return _new_text_lines(spark, source, seen)
 
 
-def as_lines(text: DataFrame) -> DataFrame:
-    """The rows of Spark's text reader, batch or streaming, as unnumbered lines."""
+def _new_table_lines(lines: DataFrame, seen: DataFrame) -> NewLines:
+    """The checksum covers the record numbers, so that the text of old lines need not be read."""
+    checksum = F.sum(F.xxhash64("record_no").cast(_CHECKSUM)).alias("checksum")
+    if not seen.isEmpty():
+        marked, is_old = lookup(lines, seen, "file_name", "left"), F.col("record_no") <= F.col("last_seen")
+        _refuse_changes(marked.where(is_old).groupBy("file_name", "expected").agg(checksum))
+        lines = marked.where(~is_old | F.isnull("last_seen")).select(*LINE)
+    return NewLines(lines, lines.groupBy("file_name").agg(checksum))
+
+
+def _new_text_lines(spark: SparkSession, source: str, seen: DataFrame) -> NewLines:
+    """The checksum is the size. Files older than all new ones are not opened, and numbers go on from the last seen."""
+    listing = spark.read.format("binaryFile").load(literal(str(source)))
+    files = listing.select(_file_name(listing), F.col("length").cast(_CHECKSUM).alias("checksum"), "modificationTime")
+    compared = materialize(files.join(seen, "file_name", "left"))
+    _refuse_changes(compared)
+
+    new = compared.where(F.isnull("expected"))
+    oldest = F.timestamp_micros(F.lit(new.agg(F.unix_micros(F.min("modificationTime"))).first()[0]))
+    recent = _read_text(spark, source, "").where(F.col("_metadata.file_modification_time") >= oldest)
+    first_number = (seen.agg(F.max("last_seen")).first()[0] or 0) + 1
+    return NewLines(with_record_numbers(as_lines(recent), first_number, new), new.select("file_name", "checksum"))
+
+
+def _refuse_changes(files: DataFrame) -> None:
+    if changed := files.where(F.col("checksum") != F.col("expected")).first():
+        raise ReconciliationError(f"{changed.file_name} has changed since it was loaded; deliver new lines in a new file")
+
+
+def _file_name(files: DataFrame) -> Column:
+    """The name of the file that a row was read from, after its kind if the name does not give that."""
     # The reader gives names in URI form, where a plus sign is itself and not a space.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    if ROUTE in files.columns:
+        return F.concat_ws("/", ROUTE, name).alias("file_name")
     under_kinds = [
         F.when(name.startswith(prefix), F.concat(F.lit(f"{kind}/"), name))
-        for prefix, kind in _file_kinds(text.sparkSession).items()
+        for prefix, kind in _file_kinds(files.sparkSession).items()
     ]
+    return F.coalesce(*under_kinds, name).alias("file_name")
+
+
+def as_lines(text: DataFrame) -> DataFrame:
+    """The rows of Spark's text reader, batch or streaming, as unnumbered lines with the `split` they come from."""
     return text.select(
         F.lit(None).cast("bigint").alias("record_no"),
-        F.coalesce(*under_kinds, name).alias("file_name"),
+        _file_name(text),
         F.col("value").alias("line"),
+        F.struct(_file_name(text), F.col("_metadata.file_block_start").alias("start")).alias("split"),
     )
 
 
@@ -94,17 +166,16 @@ def _file_kinds(spark: SparkSession) -> dict[str, str]:
     return {prefix: kind for kind, _, prefix in pairs}
 
 
-def _numbered(lines: DataFrame, first_number: int) -> DataFrame:
-    """Number lines by file name and place in the file, without sorting them.
+def with_record_numbers(lines: DataFrame, first_number: int = 1, only: DataFrame | None = None) -> DataFrame:
+    """Number the unshuffled result of `as_lines` by file name and place in the file, without sorting them.
 
     A task reads each split of a file in order, so consecutive ids number the lines within the split.
-    Only the splits are sorted, to find how many lines come before each.
+    Only the splits are sorted, to find how many lines come before each. `only` lists the `file_name`s to keep.
     """
-    split = F.struct("file_name", F.col("_metadata.file_block_start").alias("start"))
-    placed = materialize(
-        lines.select("file_name", "line", split.alias("split"), F.monotonically_increasing_id().alias("id"))
-    )
+    placed = materialize(lines.select("file_name", "line", "split", F.monotonically_increasing_id().alias("id")))
     splits = placed.groupBy("split").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    if only is not None:
+        splits = splits.join(only.select("file_name"), F.col("split.file_name") == F.col("file_name"), "left_semi")
     shifts = with_running_total(splits, ["split"], "lines").select(
         "split", (F.col("running_total") - F.col("last_id") + (first_number - 1)).alias("shift")
     )

@@ -63,10 +63,17 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The name of the folder's last child that matches a wildcard pattern, if there is one."""
+    def _glob(self, folder: str, pattern: str):
         system, location = self._locate(join(literal(str(folder)), pattern))
-        in_name_order = system.globStatus(location)
+        return system.globStatus(location) or ()
+
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The names of the folder's children that match a wildcard pattern, in order."""
+        return [status.getPath().getName() for status in self._glob(folder, pattern)]
+
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The last of `matches`, if there is one, without fetching the others."""
+        in_name_order = self._glob(folder, pattern)
         return in_name_order[-1].getPath().getName() if in_name_order else None
 
     def list(self, folder: str) -> list[Entry]:

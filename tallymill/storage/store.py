@@ -1,8 +1,9 @@
 """A folder of Parquet tables that change together, one commit at a time.
 
-Data files are never altered or removed. A commit writes new files and then publishes one numbered
-JSON manifest that lists the current files of every table. Readers follow the last manifest, so they
-never see half of a commit, and a stopped writer leaves only files that no manifest names.
+Data files are never altered or removed. A commit writes new folders, called *segments*, and then publishes
+one numbered JSON manifest that names the current segments of every table; their files are left for Spark
+to list. Readers follow the last manifest, so they never see half of a commit, and a stopped writer leaves
+only folders that no manifest names.
 
 A manifest also carries *marks*, small facts such as "batch 17 is in". They are published with the data
 they describe, which is what lets a restarted job skip exactly the work that is done. A store has one
@@ -14,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
@@ -25,20 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.concurrency import run_concurrently
-from tallymill.operators.joins import with_keys, without_keys
-from tallymill.settings import SMALL_TABLE_BYTES
+from tallymill.operators.joins import sifted, with_keys, without_keys
+from tallymill.settings import SHUFFLE_PARTITIONS, SMALL_TABLE_BYTES
 from tallymill.storage.files import Files, join, literal
 from tallymill.storage.scratch import materialize, scratch_path
 
-MAX_SMALL_FILES = 128
+MAX_SMALL_SEGMENTS = 32
 
 _COMMITS = "_commits"
 _TABLES = "tables"
 _PARTITION = "part"
+_KEY_RANGES = 32
 
 
-class DataFile(NamedTuple):
-    """One Parquet file of a table. Its path is relative to the store."""
+class Segment(NamedTuple):
+    """One folder of a table's Parquet files. Its path is relative to the store."""
 
     path: str
     size: int
@@ -47,30 +49,32 @@ class DataFile(NamedTuple):
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, in place of the files in `replaces`.
+    """Rows to add to a table, in place of the segments in `replaces`.
 
-    `partition` is a non-null text expression. Rows that differ in it go to different files, so that
-    they can be read or replaced separately.
+    Rows go to different segments, which can be read or replaced separately, if they differ in `partition`, a
+    non-null text expression. Without one, `cluster_by` divides them into a few ranges of those columns.
     """
 
     table: str
     rows: DataFrame
-    replaces: Sequence[DataFile] = ()
+    replaces: Sequence[Segment] = ()
     partition: Column | None = None
+    cluster_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Found:
-    """Some `rows` of a table, the files that hold them, and the `others` in those files."""
+    """The `rows` of a table that have certain `keys`, the segments that hold them, and the `others` in those."""
 
     table: str
+    keys: Sequence[str]
     rows: DataFrame
     others: DataFrame
-    files: Sequence[DataFile]
+    segments: Sequence[Segment]
 
     def replace_with(self, rows: DataFrame) -> Change:
         """The change that takes the found rows out of the table and puts these in."""
-        return Change(self.table, rows.unionByName(self.others), self.files)
+        return Change(self.table, rows.unionByName(self.others), self.segments, cluster_by=self.keys)
 
 
 class Store:
@@ -101,82 +105,76 @@ class Store:
     def tables(self) -> list[str]:
         return list(self._manifest["tables"])
 
-    def files(self, table: str, partitions: Collection[str] | None = None) -> list[DataFile]:
-        """The current files of a table, or of some of its partitions."""
+    def segments(self, table: str, partitions: Collection[str] | None = None) -> list[Segment]:
+        """The current segments of a table, or of some of its partitions, oldest first."""
         if table not in self:
             return []
-        files = map(DataFile._make, self._manifest["tables"][table]["files"])
-        return [file for file in files if partitions is None or file.partition in partitions]
+        segments = map(Segment._make, self._manifest["tables"][table]["segments"])
+        return [segment for segment in segments if partitions is None or segment.partition in partitions]
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions without touching the others."""
-        return self.read_files(table, self.files(table, partitions))
+        return self.read_segments(table, self.segments(table, partitions))
 
-    def read_files(self, table: str, files: Sequence[DataFile]) -> DataFrame:
+    def read_segments(self, table: str, segments: Sequence[Segment]) -> DataFrame:
         if table not in self:
             raise KeyError(f"no table {table!r} in {self.root}")
-        return self._scan(StructType.fromJson(self._manifest["tables"][table]["schema"]), files)
+        return self._scan(StructType.fromJson(self._manifest["tables"][table]["schema"]), segments)
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> Change:
-        """The change that adds these rows. Once a partition has many small files, it folds them in too."""
+        """The change that adds these rows. Once a partition has many small segments, it folds them in too."""
         max_size = SMALL_TABLE_BYTES.of(self.spark)
-        small = [file for file in self.files(table) if file.size <= max_size]
-        counts = Counter(file.partition for file in small)
-        folded = [file for file in small if counts[file.partition] >= MAX_SMALL_FILES]
+        small = [segment for segment in self.segments(table) if segment.size <= max_size]
+        counts = Counter(segment.partition for segment in small)
+        folded = [segment for segment in small if counts[segment.partition] >= MAX_SMALL_SEGMENTS]
         if folded:
-            rows = rows.unionByName(self.read_files(table, folded).hint("rebalance"))
+            rows = rows.unionByName(self.read_segments(table, folded).hint("rebalance"))
         return Change(table, rows, folded, partition)
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> Change:
         """The change that makes these rows the whole table."""
-        return Change(table, rows, self.files(table), partition)
+        return Change(table, rows, self.segments(table), partition)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> Change:
         """The change that puts these rows in place of all stored rows with the same keys."""
-        if not self.files(table):
+        if not self.segments(table):
             return Change(table, rows)
         rows = materialize(rows)
         return self.find(table, rows.select(*keys)).replace_with(rows)
 
     def merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        scope: Column | None = None,
+        self, table: str, rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> Change:
         """The change that folds new rows into a table.
 
         `combine` gets the new rows stacked on stored ones, and returns what to store in their place. It
-        must leave stored rows as they are unless a new row has their key and they are within `scope`.
+        must leave stored rows as they are unless a new row has their key.
         """
-        files = self.files(table)
-        if not files:
+        segments = self.segments(table)
+        if not segments:
             return Change(table, combine(rows))
-        if sum(file.size for file in files) <= SMALL_TABLE_BYTES.of(self.spark):
+        if sum(segment.size for segment in segments) <= SMALL_TABLE_BYTES.of(self.spark):
             # Rewriting a small table is cheaper than searching it, and keeps it in few files.
             return self.replace(table, combine(self.read(table).unionByName(rows)))
-        found = self.find(table, rows.select(*keys), scope)
+        found = self.find(table, rows.select(*keys))
         return found.replace_with(combine(found.rows.unionByName(rows)))
 
-    def find(self, table: str, keys: DataFrame, scope: Column | None = None) -> Found:
-        """Locate the stored rows that have one of these keys and meet the never-null condition `scope`.
+    def find(self, table: str, keys: DataFrame) -> Found:
+        """Locate the stored rows that have one of these keys.
 
-        The search reads only the columns it needs, and only row groups within the range of the first key.
-        Its hits are usually few, so the files that hold them can then be rewritten without a shuffle.
+        The search reads only the key columns, and only row groups within the range of the first key, and sifts
+        them before any shuffle. Segments without a hit are left alone.
         """
-        in_scope, leading = F.lit(True) if scope is None else scope, F.col(keys.columns[0])
+        leading = F.col(keys.columns[0])
         in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
-        file_name = F.col("_metadata.file_name").alias("_file")
-        located = self.read(table).where(in_scope & in_range).select(*keys.columns, file_name)
-        hits = materialize(with_keys(located, keys.distinct()).distinct())
+        located = self.read(table).where(in_range).select(*keys.columns, F.col("_metadata.file_path").alias("_path"))
+        matches = with_keys(sifted(located, keys), keys.distinct())
+        hits = materialize(matches.withColumn("_path", F.regexp_replace("_path", "/[^/]*$", "")).distinct())
 
-        names = {row[0] for row in hits.select("_file").distinct().collect()}
-        files = [file for file in self.files(table) if file.path.rpartition("/")[2] in names]
-        stored, hit_keys = self.read_files(table, files), hits.drop("_file")
-        others = without_keys(stored.where(in_scope), hit_keys).unionByName(stored.where(~in_scope))
-        return Found(table, with_keys(stored.where(in_scope), hit_keys), others, files)
+        folders = [unquote(row[0]) for row in hits.select("_path").distinct().collect()]
+        segments = [each for each in self.segments(table) if any(folder.endswith(each.path) for folder in folders)]
+        stored, hit_keys = self.read_segments(table, segments), hits.drop("_path")
+        return Found(table, keys.columns, with_keys(stored, hit_keys), without_keys(stored, hit_keys), segments)
 
     def commit(
         self,
@@ -186,47 +184,53 @@ class Store:
     ) -> None:
         """Apply changes to different tables, and set marks, all or nothing.
 
-        `check` sees the new files of each table before any reader can, and raises to refuse them.
+        `check` sees the new rows of each table before any reader can, and raises to refuse them.
         """
         if len({change.table for change in changes}) < len(changes):
             raise ValueError("a commit takes one change per table")
         writes = [partial(self._write, change) for change in changes]
         written = list(zip(changes, run_concurrently(self.spark, writes)))
         if check:
-            check({change.table: self._scan(change.rows.schema, files) for change, files in written})
+            check({change.table: self._scan(change.rows.schema, added) for change, added in written})
 
         tables = dict(self._manifest["tables"])
-        for change, files in written:
+        for change, added in written:
             replaced = set(change.replaces)
-            kept = [file for file in self.files(change.table) if file not in replaced]
-            tables[change.table] = {"schema": change.rows.schema.jsonValue(), "files": kept + files}
+            kept = [segment for segment in self.segments(change.table) if segment not in replaced]
+            tables[change.table] = {"schema": change.rows.schema.jsonValue(), "segments": kept + added}
         version = self.version + 1
         manifest = {"version": version, "marks": {**self.marks, **(marks or {})}, "tables": tables}
         self._files.publish_text(join(self.root, _COMMITS, f"{version:012d}.json"), json.dumps(manifest))
         self._manifest = manifest
 
-    def obsolete_files(self) -> list[str]:
-        """Data files that the last commit does not use, for an owner to clear once readers are done."""
-        current = {file.path for table in self.tables for file in self.files(table)}
-        present = self._walk(_TABLES) if self._files.exists(join(self.root, _TABLES)) else ()
-        return [join(self.root, file.path) for file in present if file.path not in current]
-
-    def _scan(self, schema: StructType, files: Sequence[DataFile]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(literal(join(self.root, file.path)) for file in files))
-
-    def _write(self, change: Change) -> list[DataFile]:
-        folder = join(_TABLES, change.table, uuid.uuid4().hex)
-        if change.partition is None:
-            writer = change.rows.write
-        else:
-            writer = change.rows.withColumn(_PARTITION, change.partition).write.partitionBy(_PARTITION)
+    def obsolete_folders(self) -> list[str]:
+        """The segments that the last commit does not use, for an owner to clear once readers are done."""
+        current = {segment.path for table in self.tables for segment in self.segments(table)}
+        tables = self._subfolders(_TABLES) if self._files.exists(join(self.root, _TABLES)) else ()
+        written = (each for table in tables for folder in self._subfolders(table) for each in self._segments_in(folder))
+        return [join(self.root, segment.path) for segment in written if segment.path not in current]
+
+    def _scan(self, schema: StructType, segments: Sequence[Segment]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(literal(join(self.root, each.path)) for each in segments))
+
+    def _write(self, change: Change) -> list[Segment]:
+        """Rows of one segment are brought together first, or every task would add a file to every segment."""
+        rows, folder = change.rows, join(_TABLES, change.table, uuid.uuid4().hex)
+        if change.partition is not None:
+            rows = rows.withColumn(_PARTITION, change.partition).hint("rebalance", _PARTITION)
+        elif change.cluster_by:
+            tasks_per_range = -(-SHUFFLE_PARTITIONS.of(self.spark) // _KEY_RANGES)
+            ordered = rows.repartitionByRange(*change.cluster_by).sortWithinPartitions(*change.cluster_by)
+            rows = ordered.withColumn(_PARTITION, F.floor(F.spark_partition_id() / tasks_per_range))
+        writer = rows.write if rows is change.rows else rows.write.partitionBy(_PARTITION)
         writer.parquet(join(self.root, folder))
-        return list(self._walk(folder))
-
-    def _walk(self, folder: str) -> Iterator[DataFile]:
-        _, is_partition, value = folder.rpartition(f"/{_PARTITION}=")
-        for entry in self._files.list(join(self.root, folder)):
-            if entry.is_folder:
-                yield from self._walk(join(folder, entry.name))
-            else:
-                yield DataFile(join(folder, entry.name), entry.size, unquote(value) if is_partition else None)
+        return [each for each in self._segments_in(folder) if rows is change.rows or each.partition is not None]
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return [join(folder, entry.name) for entry in self._files.list(join(self.root, folder))]
+
+    def _segments_in(self, folder: str) -> list[Segment]:
+        """The partitions of a written folder, or else the folder itself."""
+        names = self._files.matches(join(self.root, folder), f"{_PARTITION}=*")
+        partitions = {join(folder, name): unquote(name.partition("=")[2]) for name in names} or {folder: None}
+        return [Segment(path, self._files.size(join(self.root, path)), value) for path, value in partitions.items()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import add_up, first_per_key, sum_by, with_rate
 from tallymill.operators.filters import positive, present
-from tallymill.operators.joins import Dimension, join_star, measured
+from tallymill.operators.joins import Dimension, join_star, sifted
 from tallymill.plans.viewing import star
 from tallymill.storage.scratch import materialize
 from tallymill.storage.store import Change, Store
@@ -28,20 +28,20 @@ def _counts(pairs: DataFrame, sign: int = 1) -> DataFrame:
 def _changes(store: Store, arrived: DataFrame) -> list[Change]:
     """Store those of a batch's first viewings that are new or earlier, and move the rates by the difference.
 
-    A later viewing of a known pair changes nothing, so stored files are rarely rewritten.
+    Stored viewings are never rewritten: a pair's holder is simply the first of those stored for it. They are
+    sifted by the batch's pairs before any shuffle.
     """
     if RATES not in store:
         return [Change(FIRST_VIEWINGS, arrived), Change(RATES, with_rate(_counts(arrived)))]
-    order = F.struct(*_ORDER)
-    holders = store.read(FIRST_VIEWINGS).select(*_PAIR, order.alias("holder"))
-    wins = F.isnull("holder") | (order < F.col("holder"))
+    known = first_per_key(sifted(store.read(FIRST_VIEWINGS), arrived.select(*_PAIR)), _PAIR, _ORDER)
+    holders = known.select(*_PAIR, F.struct(*_ORDER).alias("held_by"), F.struct(*_GROUP, "done").alias("held"))
+    wins = F.isnull("held_by") | (F.struct(*_ORDER) < F.col("held_by"))
     winners = materialize(arrived.join(holders, _PAIR, "left").where(wins))
-    beaten = store.find(FIRST_VIEWINGS, present(winners, "holder").select(*_PAIR))
 
-    difference = _counts(winners).unionByName(_counts(beaten.rows, -1))
+    difference = _counts(winners).unionByName(_counts(present(winners, "held").select("held.*"), -1))
     counts = store.read(RATES).drop("completion_pct").unionByName(difference)
     rates = with_rate(positive(add_up(counts, _GROUP), "total"))
-    return [beaten.replace_with(winners.drop("holder")), store.replace(RATES, rates)]
+    return [store.append(FIRST_VIEWINGS, winners.select(*arrived.columns)), store.replace(RATES, rates)]
 
 
 def stream_completion_rate(
@@ -51,12 +51,14 @@ def stream_completion_rate(
     job = StreamJob(spark, store_path, pace)
     countries = present(star.current_members(spark, data_dir, *star.clean("country")), "country")
     dimensions = [
-        Dimension(measured(star.title_genres(spark, data_dir)), "title_id"),
-        Dimension(measured(countries), "member_id"),
+        Dimension(materialize(star.title_genres(spark, data_dir)), "title_id"),
+        Dimension(materialize(countries), "member_id"),
     ]
 
     def changes(viewings: DataFrame) -> list[Change]:
-        return _changes(job.store, materialize(first_per_key(join_star(viewings, dimensions), _PAIR, _ORDER)))
+        firsts = materialize(first_per_key(present(viewings, *_PAIR), _PAIR, _ORDER))
+        concerned = [each._replace(rows=sifted(each.rows, firsts.select(each.key))) for each in dimensions]
+        return _changes(job.store, materialize(join_star(firsts, concerned)))
 
     viewings = job.read_table(data_dir, "viewings")
     job.run(viewings.select(*_PAIR, "viewing_id", "loaded_at", star.completed().alias("done")), changes)

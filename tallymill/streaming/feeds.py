@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import integer, number, short_date, trim
 from tallymill.operators.aggregates import add_up, as_doubles, sum_by
 from tallymill.operators.filters import present
-from tallymill.operators.skew import find_hot_keys
+from tallymill.operators.joins import join_many, sifted
 from tallymill.operators.words import words
-from tallymill.plans.orders.customer_orders import KEY, keyed, read_orders
+from tallymill.plans.orders.customer_orders import KEY, keyed
 from tallymill.plans.text.counts import CORPUS, MIN_WORD_COUNT
 from tallymill.sources.layouts import CUSTOMERS, ORDER_FEED, ORDERS, RETAIL_FEED, SALES
 from tallymill.sources.records import records, rejects, unreadable
+from tallymill.storage.scratch import materialize
 from tallymill.storage.store import Change, Store
 from tallymill.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -23,8 +24,8 @@ WORD_COUNTS = "word_counts"
 DAILY_SALES = "daily_sales"
 QUARANTINE = "quarantine"
 ORDER_COMMENTS = "order_comments"
-# The mark that says how the order join slices its keys.
-SLICING = "slicing"
+CUSTOMER_NAMES = "customers"
+ORDER_TEXTS = "orders"
 
 
 def stream_word_count(
@@ -49,6 +50,7 @@ def stream_sales_by_date_category(
     keys = ["order_date", "category"]
 
     def changes(lines: DataFrame) -> list[Change]:
+        lines = job.numbered(lines)
         sales = present(records(lines, SALES, order_date=short_date, category=trim, sales=number), "sales")
         added = sum_by(sales, keys, records=F.lit(1), total_sales="sales")
         return [
@@ -60,46 +62,38 @@ def stream_sales_by_date_category(
     return as_doubles(job.store.read(DAILY_SALES))
 
 
-def _slices_per_customer(store: Store, source: str, min_slices: int) -> Column:
-    """Into how many slices each customer's orders go: more for those that are hot in the files already there.
+def _pair_up(store: Store, lines: DataFrame) -> list[Change]:
+    """Store a batch's customers and orders, and the pairs of which at least one side is new."""
+    customers = keyed(records(lines, CUSTOMERS, c_custkey=integer, c_name=trim), "c_custkey").select(
+        KEY, "file_name", F.col("record_no").alias("customer_record_no"), F.col("c_name").alias("customer_name")
+    )
+    orders = keyed(records(lines, ORDERS, o_custkey=integer, o_comment=trim), "o_custkey").select(
+        KEY, "file_name", F.col("record_no").alias("order_record_no"), F.col("o_comment").alias("order_comment")
+    )
+    customers, orders = materialize(customers), materialize(orders)
 
-    The join's state depends on this, so it is settled once, when the store is created.
-    """
-    if SLICING not in store.marks:
-        hot = find_hot_keys(read_orders(store.spark, source), KEY)
-        store.commit(marks={SLICING: {"usual": min_slices, "hot": max(min_slices, hot.slices), "keys": hot.values}})
-    slicing = store.marks[SLICING]
-    return F.when(F.col(KEY).isin(list(slicing["keys"])), slicing["hot"]).otherwise(slicing["usual"])
+    def paired(orders: DataFrame, customers: DataFrame) -> DataFrame:
+        pairs = join_many(orders.drop("file_name"), customers.drop("file_name"), KEY)
+        return pairs.select("customer_record_no", "order_record_no", "customer_name", "order_comment")
+
+    if ORDER_COMMENTS in store:
+        known_customers = sifted(store.read(CUSTOMER_NAMES), orders.select(KEY))
+        waiting_orders = sifted(store.read(ORDER_TEXTS), customers.select(KEY))
+        pairs = paired(orders, customers.union(known_customers)).union(paired(waiting_orders, customers))
+    else:
+        pairs = paired(orders, customers)
+    added = {CUSTOMER_NAMES: customers, ORDER_TEXTS: orders, ORDER_COMMENTS: pairs}
+    return [store.append(table, rows) for table, rows in added.items()]
 
 
 def stream_customer_order_comments(
-    spark: SparkSession, source: str, store_path: str | None = None, *, min_slices: int = 4, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, store_path: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pair orders with their customers while both arrive, whichever comes first and however long before.
 
-    Both sides wait in the state of a stream-stream join. Adaptive execution cannot rebalance that, so
-    each customer's orders are spread over several slices and the customer is copied to all of them.
+    Both sides wait in stored tables, which also say from which file each record came. Every batch salts the
+    customers that are hot in it; the state of a stream-stream join would be divided once and for all.
     """
-    if min_slices < 1:
-        raise ValueError(f"a customer needs at least 1 slice, not {min_slices}")
     job = StreamJob(spark, store_path, pace)
-    slices = _slices_per_customer(job.store, source, min_slices)
-
-    lines = job.read_lines(source, ORDER_FEED.table)
-    customers = keyed(records(lines, CUSTOMERS, c_custkey=integer, c_name=trim), "c_custkey").select(
-        KEY,
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        F.col("record_no").alias("customer_record_no"),
-        F.col("c_name").alias("customer_name"),
-    )
-    orders = keyed(records(lines, ORDERS, o_custkey=integer, o_comment=trim), "o_custkey").select(
-        KEY,
-        F.pmod(F.hash("record_no", "line"), slices).alias("slice"),
-        F.col("record_no").alias("order_record_no"),
-        F.col("o_comment").alias("order_comment"),
-    )
-    pairs = orders.join(customers, [KEY, "slice"]).select(
-        "customer_record_no", "order_record_no", "customer_name", "order_comment"
-    )
-    job.run(pairs, lambda new_pairs: [job.store.append(ORDER_COMMENTS, new_pairs)])
+    job.run(job.read_lines(source, ORDER_FEED.table), lambda lines: _pair_up(job.store, job.numbered(lines)))
     return job.store.read(ORDER_COMMENTS)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.session import is_local
 from tallymill.settings import SHUFFLE_PARTITIONS
-from tallymill.sources.lines import as_lines, find_line_table
+from tallymill.sources.lines import as_lines, find_line_table, with_record_numbers
 from tallymill.sources.schemas import TABLES, ddl
 from tallymill.sources.tables import table_path
 from tallymill.storage.files import Files, join, literal
@@ -20,6 +20,8 @@ from tallymill.storage.store import Change, Store
 
 # The mark that holds the number of the last batch applied.
 LAST_BATCH = "last_batch"
+# The mark that counts the lines of text files that have been given a record number.
+LINES_NUMBERED = "lines_numbered"
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 # By default Spark passes over a file whose timestamp is a week older than the newest it has seen.
@@ -49,16 +51,26 @@ class StreamJob:
     def __init__(self, spark: SparkSession, store_path: str | None, pace: Pace) -> None:
         self.spark, self.pace = spark, pace
         self.store = Store(spark, store_path)
+        self._batch_marks: dict[str, int] = {}
 
     def read_table(self, data_dir: str, name: str) -> DataFrame:
         """A table of a data folder, as a stream of its Parquet files."""
         return self._read_parquet(table_path(data_dir, name), name)
 
     def read_lines(self, source: str, table: str) -> DataFrame:
-        """A source of lines as a stream. Lines from text files have a null `record_no`."""
+        """A source of lines as a stream. Lines from text files have a null `record_no` until `numbered`."""
         path = find_line_table(self.spark, source, table)
         return self._read_parquet(path, table) if path else as_lines(self._reader().text(self._watched(source)))
 
+    def numbered(self, lines: DataFrame) -> DataFrame:
+        """A batch of `read_lines` with record numbers. Lines of text files go on from those of earlier batches."""
+        if "split" not in lines.columns:
+            return lines
+        before = self.store.marks.get(LINES_NUMBERED, 0)
+        lines = with_record_numbers(lines, before + 1)
+        self._batch_marks[LINES_NUMBERED] = before + lines.count()
+        return lines
+
     def run(self, stream: DataFrame, changes: Callable[[DataFrame], Sequence[Change]], mode: str = "append") -> None:
         """Commit the changes that each batch calls for, together with the batch's number.
 
@@ -72,7 +84,7 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
             else:
                 with scratch_scope():
-                    self.store.commit(*changes(batch), marks={LAST_BATCH: number})
+                    self.store.commit(*changes(batch), marks={**self._batch_marks, LAST_BATCH: number})
 
         checkpoint = join(self.store.root, "_checkpoint")
         if LAST_BATCH in self.store.marks and not Files(self.spark).exists(checkpoint):

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.measures import hours
 from tallymill.operators.aggregates import add_up, as_doubles, sum_by
 from tallymill.operators.filters import evaluate_once, present
+from tallymill.operators.joins import sifted
 from tallymill.operators.timeline import merge_spans
 from tallymill.plans.exports.rankings import RANKING_SIZE, rank_by_hours
 from tallymill.plans.viewing import star
 from tallymill.plans.warehouse.deliveries import delivery_month, not_yet_received
-from tallymill.storage.store import Change
+from tallymill.storage.scratch import materialize
+from tallymill.storage.store import Change, Store
 from tallymill.streaming.runner import CATCH_UP, Pace, StreamJob
 
 VIEWING_LOG = "viewing_log"
@@ -56,7 +58,7 @@ def stream_top_titles(
     The stream's state holds the total of every title, so one that leaves the ranking can come back.
     """
     job = StreamJob(spark, store_path, pace)
-    titles = star.current_titles(spark, data_dir, "title_name")
+    titles = materialize(star.current_titles(spark, data_dir, "title_name"))
 
     def changes(totals: DataFrame) -> list[Change]:
         return [job.store.replace(TOP_TITLES, rank_by_hours(totals.join(titles, "title_id"), n))]
@@ -97,6 +99,31 @@ def stream_hourly_viewing_cost(
     return as_doubles(job.store.read(HOURLY_COST))
 
 
+def _merge_sittings(store: Store, hourly: DataFrame) -> Change:
+    """Fold a batch's hours into the sittings, which are stored by the day on which they begin.
+
+    Only the stored sittings of the batch's members are shuffled, and only the days that a changed sitting touches
+    are rewritten: any sitting that it has absorbed began on one of those.
+    """
+    merge = partial(merge_spans, key="member_id", first="first_start", last="last_start", max_gap=MAX_PAUSE)
+    first_day, last_day = F.col("first_start").cast("date"), F.col("last_start").cast("date")
+    if SESSIONS not in store:
+        return Change(SESSIONS, merge(hourly), partition=first_day.cast("string"))
+
+    hourly = materialize(hourly)
+    members = hourly.select("member_id")
+    within_reach = F.col("last_start") >= hourly.agg(F.min("first_start") - F.lit(MAX_PAUSE)).scalar()
+    nearby = sifted(store.read(SESSIONS).where(within_reach), members)
+    merged = materialize(merge(nearby.withColumn("new", F.lit(0)).unionByName(hourly.withColumn("new", F.lit(1)))))
+    touched = merged.where(F.col("new") > 0).select(F.explode(F.sequence(first_day, last_day).cast("array<string>")))
+    days = {row[0] for row in touched.distinct().collect()}
+
+    stored = store.read(SESSIONS, days)
+    others = sifted(stored.where(within_reach), members, "left_anti").unionByName(stored.where(~within_reach))
+    rows = merged.drop("new").where(first_day.cast("string").isin(days)).unionByName(others)
+    return Change(SESSIONS, rows, store.segments(SESSIONS, days), first_day.cast("string"))
+
+
 def stream_member_sessions(
     spark: SparkSession, data_dir: str, store_path: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -106,14 +133,10 @@ def stream_member_sessions(
     Spark's session windows need a watermark and could not take back a sitting that they have emitted.
     """
     job = StreamJob(spark, store_path, pace)
-    merge_sittings = partial(merge_spans, key="member_id", first="first_start", last="last_start", max_gap=MAX_PAUSE)
 
     def changes(viewings: DataFrame) -> list[Change]:
         hour = ["member_id", F.col("start").alias("first_start"), F.col("start").alias("last_start")]
-        hourly = sum_by(viewings, hour, viewings=F.lit(1), seconds=star.watch_seconds())
-        # Sittings that ended well before the batch's earliest start cannot change, so their files stay.
-        within_reach = F.col("last_start") + F.lit(MAX_PAUSE) >= viewings.agg(F.min("start")).scalar()
-        return [job.store.merge(SESSIONS, hourly, ["member_id"], merge_sittings, within_reach)]
+        return [_merge_sittings(job.store, sum_by(viewings, hour, viewings=F.lit(1), seconds=star.watch_seconds()))]
 
     viewings = star.timed(present(job.read_table(data_dir, "viewings"), "member_id"))
     job.run(viewings.select("member_id", "start", "watch_seconds"), changes)

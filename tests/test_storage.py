@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import add_up
-from tallymill.storage.scratch import materialize, scratch_scope, shared_folder
+from tallymill.storage.scratch import Carried, materialize, materialize_step, scratch_scope, shared_folder
 from tallymill.storage.store import Change, Store
 from tests.tables import frame, rows_of
 
@@ -28,7 +29,7 @@ def test_a_reader_keeps_the_version_it_opened(spark, tmp_path):
 
     assert (rows_of(reader.read("t")), reader.marks) == ([("a", 1)], {"step": 1})
     assert rows_of(Store(spark, tmp_path).read("t")) == [("b", 2)]
-    assert writer.obsolete_files() == [f"{tmp_path}/{file.path}" for file in reader.files("t")]
+    assert writer.obsolete_folders() == [f"{tmp_path}/{segment.path}" for segment in reader.segments("t")]
 
 
 def test_a_failed_write_publishes_none_of_the_commit(spark, tmp_path):
@@ -59,18 +60,18 @@ def test_a_merge_into_a_large_table_leaves_other_files_alone(large_spark, tmp_pa
     store = Store(large_spark, tmp_path)
     store.commit(Change("t", counts(large_spark, ("a", 1), ("b", 1))))
     store.commit(Change("t", counts(large_spark, ("c", 1))))
-    touched, untouched = store.files("t")
+    touched, untouched = store.segments("t")
     store.commit(store.merge("t", counts(large_spark, ("a", 1)), ["key"], partial(add_up, keys=["key"])))
-    assert untouched in store.files("t") and touched not in store.files("t")
+    assert untouched in store.segments("t") and touched not in store.segments("t")
     assert rows_of(store.read("t")) == [("a", 2), ("b", 1), ("c", 1)]
 
 
 def test_appends_fold_small_files_together_within_a_partition(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallymill.storage.store.MAX_SMALL_FILES", 4)
+    monkeypatch.setattr("tallymill.storage.store.MAX_SMALL_SEGMENTS", 4)
     store, rows = Store(spark, tmp_path), [("a", 0), *(("b", n) for n in range(9))]
     for row in rows:
         store.commit(store.append("t", counts(spark, row), F.col("key")))
-        assert len(store.files("t", ["a"])) == 1 and len(store.files("t", ["b"])) <= 4
+        assert len(store.segments("t", ["a"])) == 1 and len(store.segments("t", ["b"])) <= 4
     assert rows_of(store.read("t")) == rows
 
 
@@ -81,6 +82,44 @@ def test_partitions_and_roots_may_have_awkward_names(spark, tmp_path):
     assert store.read("t", ["other"]).isEmpty()
 
 
+def test_a_manifest_names_folders_however_many_files_they_hold(spark, tmp_path):
+    sizes = []
+    for files in (2, 60):
+        store = Store(spark, tmp_path / f"{files:02d}")
+        store.commit(Change("t", spark.range(600, numPartitions=files)))
+        assert len(store.read("t").inputFiles()) == files
+        sizes += [path.stat().st_size for path in Path(store.root, "_commits").glob("*.json")]
+    assert sizes[1] - sizes[0] <= 2, "only the digits of the size differ"
+
+
+def test_a_partition_is_not_written_by_every_task(spark):
+    store = Store(spark)
+    store.commit(Change("t", spark.range(600, numPartitions=20), partition=(F.col("id") % 3).cast("string")))
+    assert len(store.read("t").inputFiles()) == 3
+
+
+def test_merged_rows_are_clustered_so_that_a_correction_rewrites_one_range(large_spark):
+    store, fold = Store(large_spark), partial(add_up, keys=["id"])
+    layouts = []
+    for ids in ((0, 1), (0, 1000), (500, 501)):
+        store.commit(store.merge("t", large_spark.range(*ids).withColumn("n", F.lit(1)), ["id"], fold))
+        layouts.append(set(store.segments("t")))
+    assert len(layouts[1]) == 4 and len(layouts[1] - layouts[2]) == 1
+    assert store.read("t").count() == 1000 and rows_of(store.read("t").where("n = 2"), "id") == [(0,), (500,)]
+
+
+def test_steps_and_loops_release_the_tables_that_they_are_done_with(spark):
+    state, made = Carried(), []
+
+    def step():
+        made.append(materialize(spark.range(3)))
+        return made[0]
+
+    made.append(state.replace(materialize_step(spark, step)))
+    assert state.replace(made[1]).count() == 3
+    assert not any(Path(file.removeprefix("file:")).exists() for table in made for file in table.inputFiles())
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     files = materialize(spark.range(3)).inputFiles()
@@ -111,3 +150,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+def test_a_local_session_without_a_shared_folder_is_not_changed():
+    local = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=str))
+    assert shared_folder(local) == tempfile.gettempdir() and not local.conf

@@ -11,11 +11,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallymill.storage.store import Store
 from tallymill.streaming import completion, feeds, viewings
 from tallymill.streaming.runner import LAST_BATCH, Pace
 from tests.comparison import assert_meets_specification
+from tests.executions import shuffled_rows
 from tests.tables import (
     LARGE_PLANS,
     add_file,
@@ -118,21 +120,53 @@ def test_unusable_retail_lines_are_quarantined_once(spark, tmp_path, monkeypatch
         crash_at_batch(patch, 0, after_commit=True)
         feeds.stream_sales_by_date_category(spark, source, tmp_path / "store")
     assert rows_of(feeds.stream_sales_by_date_category(spark, source, tmp_path / "store"), "records") == [(1,)]
-    assert rows_of(Store(spark, tmp_path / "store").read(feeds.QUARANTINE), "file_name", "reason") == [
-        ("a.csv", "unusable sales"),
-        ("a.csv", "wrong number of fields"),
+    assert rows_of(Store(spark, tmp_path / "store").read(feeds.QUARANTINE), "file_name", "record_no", "reason") == [
+        ("a.csv", 3, "unusable sales"),
+        ("a.csv", 4, "wrong number of fields"),
     ]
 
 
-def test_a_hot_customers_waiting_orders_keep_their_slices_across_a_restart(spark, large_spark, tmp_path):
-    orders = [order_line(o_custkey=7, o_comment=no) for no in range(40)]
-    source, store = text_folder(tmp_path / "in", {"orders.tbl": orders}), tmp_path / "store"
-    assert feeds.stream_customer_order_comments(large_spark, source, store, min_slices=2).isEmpty()
-    assert Store(spark, store).marks[feeds.SLICING] == {"usual": 2, "hot": 8, "keys": [7]}
+def test_a_customer_that_turns_hot_after_an_empty_start_is_spread_over_the_tasks(large_spark, tmp_path):
+    large_spark.conf.set("spark.sql.shuffle.partitions", "16")
+    source, store = text_folder(tmp_path / "in", {}), tmp_path / "store"
+    assert feeds.stream_customer_order_comments(large_spark, source, store).isEmpty()
+    text_folder(tmp_path / "in", {"orders.tbl": [order_line(o_custkey=7, o_comment=no) for no in range(1, 2001)]})
+    assert feeds.stream_customer_order_comments(large_spark, source, store).isEmpty()
+
+    text_folder(tmp_path / "in", {"customers.tbl": [customer_line(c_custkey=7, c_name="Seven")]})
+    pairs = feeds.stream_customer_order_comments(large_spark, source, store)
+    assert rows_of(pairs) == [(2001, no, "Seven", str(no)) for no in range(1, 2001)]
+    assert max(rows for _, rows in pairs.groupBy(F.col("_metadata.file_name")).count().collect()) < 2000 / 4
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "related_rows"),
+    [
+        (viewings.stream_dedup_viewings, viewings.VIEWING_LOG, 0),
+        # The one day in ten on which a sitting changes is written anew.
+        (viewings.stream_member_sessions, viewings.SESSIONS, 300),
+        # The current members are worked out once, when the stream starts.
+        (completion.stream_completion_rate, completion.FIRST_VIEWINGS, 3000),
+    ],
+    ids=["copies", "sittings", "completion"],
+)
+def test_a_late_row_leaves_unrelated_history_alone(large_spark, tmp_path, stream, table, related_rows):
+    def viewing(viewing_id, member_id, day, hour):
+        row = {"viewing_id": viewing_id, "member_id": member_id, "title_id": 1, "start_date_id": f"202401{day:02d}"}
+        return row | {"start_hour_id": hour, "is_complete": str(hour), "loaded_at": datetime(2024, 1, 31)}
+
+    add_file(tmp_path, "titles", [{"record_no": 1, "title_id": 1, "main_genre": "Drama"}])
+    add_file(tmp_path, "members", [{"record_no": no, "member_id": no, "country": "Ys"} for no in range(3000)])
+    add_file(tmp_path, "viewings", [viewing(no, no, 1 + no % 10, 0) for no in range(3000)])
+    stream(large_spark, tmp_path, tmp_path / "store")
+    before = set(Store(large_spark, tmp_path / "store").segments(table))
 
-    text_folder(tmp_path / "in", {"customers.tbl": [customer_line(c_custkey=7)]})
-    pairs = feeds.stream_customer_order_comments(spark, source, store, min_slices=1)
-    assert rows_of(pairs, "order_comment") == sorted((str(no),) for no in range(40))
+    with shuffled_rows(large_spark) as shuffles:
+        result = stream(large_spark, add_file(tmp_path, "viewings", [viewing(-1, 20, 1, 1)]), tmp_path / "store")
+    assert_meets_specification(result, stream.__name__, tmp_path)
+    assert sum(map(sum, shuffles)) < 30 + related_rows
+    rewritten = before - set(Store(large_spark, tmp_path / "store").segments(table))
+    assert {segment.partition for segment in rewritten} <= {"2024-01-01"}
 
 
 def test_a_row_is_late_only_past_48_hours(spark, tmp_path):
@@ -165,7 +199,7 @@ def test_a_much_later_viewing_leaves_stored_files_alone(large_spark, tmp_path, s
     for day in (1, 9):
         row = {"viewing_id": day, "member_id": 1, "title_id": 1, "start_date_id": f"2024010{day}", "start_hour_id": 0}
         stream(large_spark, add_file(tmp_path, "viewings", [row]), tmp_path / "store")
-        files.append(set(Store(large_spark, tmp_path / "store").files(table)))
+        files.append(set(Store(large_spark, tmp_path / "store").segments(table)))
     assert files[0] < files[1]
 
 

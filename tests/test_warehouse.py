@@ -85,10 +85,10 @@ def test_a_refresh_takes_corrections_back_and_rewrites_only_their_dates(spark, t
     data = add_file(tmp_path, "viewings", [viewing(1, 1, 3600, 1), viewing(5, 3, 0.36, 1), *moved, *deflated])
     viewings, store = read_table(spark, data, "viewings"), Store(spark)
     daily_hours.build(store, viewings, datetime(2024, 2, 1))
-    first_day = store.files(daily_hours.SUMMARY, ["2024-01-01"])
+    first_day = store.segments(daily_hours.SUMMARY, ["2024-01-01"])
 
     assert daily_hours.refresh(store, viewings) == {"2024-01-02", "2024-01-03", "2024-01-04"}
-    assert store.files(daily_hours.SUMMARY, ["2024-01-01"]) == first_day != []
+    assert store.segments(daily_hours.SUMMARY, ["2024-01-01"]) == first_day != []
     assert rows_of(daily_hours.refresh_daily_title_hours(spark, data, store.root), "start_date", "watch_hours") == [
         (date(2024, 1, 1), 1.0),
         (date(2024, 1, 3), 0.36 / 3600),
@@ -96,6 +96,23 @@ def test_a_refresh_takes_corrections_back_and_rewrites_only_their_dates(spark, t
     ]
 
 
+def test_a_later_file_counts_whatever_its_stamp(either_spark, tmp_path):
+    deliveries = [
+        ((1, 3600, 5), (1, 1.0)),
+        ((2, 3600, 5), (2, 2.0)),  # The same delivery, in a second file.
+        ((3, 3600, 1), (3, 3.0)),  # Stamped before everything applied so far.
+        ((1, 9999, 2), (3, 3.0)),  # An older version changes nothing.
+        ((3, 7200, 2), (3, 4.0)),
+        ((3, 7200, 2), (3, 4.0)),  # A copy.
+    ]
+    for (viewing_id, seconds, day), expected in deliveries:
+        row = {"viewing_id": viewing_id, "title_id": 7, "start_date_id": "20241201", "watch_seconds": seconds}
+        data = add_file(tmp_path, "viewings", [row | {"loaded_at": datetime(2024, 12, day)}])
+        refreshed = daily_hours.refresh_daily_title_hours(either_spark, data, tmp_path / "store", cutoff="2024-12-03")
+        assert rows_of(refreshed, "viewings", "watch_hours") == [expected]
+    assert_meets_specification(refreshed, "refresh_daily_title_hours", data)
+
+
 def test_the_wide_table_is_replaced_and_can_be_read_by_month(spark, odd_data, tmp_path):
     wide.wide_viewings(spark, odd_data, tmp_path)
     table = wide.wide_viewings(spark, odd_data, tmp_path)
