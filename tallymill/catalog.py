@@ -8,7 +8,7 @@ from tallymill.models import cancellation, forecast, margins, recommendations, s
 from tallymill.models import completion as completion_model
 from tallymill.plans.exports import completion, rankings, reports, serving
 from tallymill.plans.exports import views as export_views
-from tallymill.plans.ingest import audit, drift, loads, repair, routing
+from tallymill.plans.ingest import audit, drift, loads, mixed, repair, routing
 from tallymill.plans.orders import customer_orders
 from tallymill.plans.orders import views as order_views
 from tallymill.plans.retail import baskets, batch, customers, sales, sorting, totals
@@ -50,6 +50,7 @@ FILE_JOBS = _by_name(
     reports.write_report_cost_per_hour,
     reports.write_report_completion,
     routing.write_route_by_field_count,
+    mixed.run_mixed_folder_jobs,
     repair.write_repair_title_lines,
 )
 

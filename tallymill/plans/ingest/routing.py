@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.filters import evaluate_once
 from tallymill.plans.ingest.audit import per_feed
 from tallymill.sources.layouts import FEEDS, ORDER_FEED, VIEWING_FEED, Feed
+from tallymill.sources.lines import ROUTE
 from tallymill.sources.records import is_data_line
 
 IGNORED = "ignored"
@@ -47,5 +48,9 @@ def route_by_field_count(spark: SparkSession, data_dir: str, *, routes: Routes =
 
 
 def write_route_by_field_count(spark: SparkSession, data_dir: str, target: str, *, routes: Routes = ROUTES) -> None:
-    """Write each line, unchanged, to the folder `routed_to=<table>` that its number of fields gives."""
-    _routed(spark, data_dir, routes).select("routed_to", "line").write.partitionBy("routed_to").text(str(target))
+    """Write each line, unchanged, to the folder `routed_to=<table>` that its number of fields gives.
+
+    Lines keep their order, which decides among versions of a record. The jobs take the result as their input.
+    """
+    in_order = _routed(spark, data_dir, routes).orderBy(ROUTE, "source", "record_no")
+    in_order.select(ROUTE, "line").write.partitionBy(ROUTE).text(str(target))

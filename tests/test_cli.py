@@ -13,7 +13,7 @@ from tallymill.cli import build_parser, main
 from tallymill.session import size_shuffles
 from tallymill.sources.lines import FILE_KINDS_SETTING
 from tallymill.storage.store import Store
-from tests.tables import sale_line, text_folder, viewing_line, written_lines
+from tests.tables import customer_line, order_line, sale_line, text_folder, title_line, viewing_line, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -72,6 +72,31 @@ def test_files_with_other_names_are_loaded_once_under_their_kind(spark, tmp_path
     assert Store(spark, tmp_path / "store").read("viewings").count() == 1
 
 
+def test_files_with_any_names_are_reported_and_can_be_routed_to_the_jobs(tmp_path, capsys, caplog):
+    def run(job, source):
+        status = main(["run", job, "--input", source, "--output", str(tmp_path / "out")])
+        return status, capsys.readouterr().out.strip()
+
+    files = {
+        "catalogue.csv": [title_line(title_name=f"Version {no}") for no in range(300)],
+        "plays.csv": [viewing_line(watch_seconds=1800)],
+        "shop.tbl": [order_line(o_comment="quickly"), customer_line(c_name="Ada")],
+    }
+    source = text_folder(tmp_path / "in", files)
+    assert run("top_titles_by_hours", source)[0] == 1 and "has no viewings files" in caplog.text
+
+    routed = run("route_by_field_count", source)[1]
+    mixed_runs = [run("run_mixed_folder_jobs", folder)[1] for folder in (source, routed)]
+    for job, line in {"top_titles_by_hours": "1\t1\tVersion 299\t0.5", "customer_order_comments": "Ada\tquickly"}.items():
+        for result in (run(job, routed)[1], *(f"{folder}/{job}" for folder in mixed_runs)):
+            assert written_lines(result) == [line]
+
+
+def test_rejected_text_lines_can_be_traced(paths, capsys):
+    assert main(["run", "order_stats", *paths]) == 0
+    assert written_lines(f"{capsys.readouterr().out.strip()}/_rejected") == ["a.txt\t1\twrong number of fields\tb a b"]
+
+
 def test_a_query_is_shown_or_saved(paths, capsys):
     options = ["--min-length", "1", "--min-count", "2"]
     assert main(["query", "word_count", *paths[:2], *options]) == 0

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import csv
+import os
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from tallymill.errors import ReconciliationError
-from tallymill.plans.ingest import audit, loads, repair, routing
+from tallymill.plans.ingest import audit, loads, mixed, repair, routing
+from tallymill.specs import specification
 from tallymill.storage.store import Store
 from tests import tables
+from tests.comparison import duck, run_sql
 from tests.tables import rows_of, sale_line, text_folder, title_line, viewing_line, written_lines
 
 
@@ -32,6 +35,25 @@ def test_a_rerun_loads_only_new_files_of_a_table_of_lines(either_spark, tmp_path
         assert loads.load_retail_files(either_spark, source, tmp_path / "store").count() == total
 
 
+def test_a_file_that_arrives_in_parts_is_loaded_in_full_or_refused(either_spark, tmp_path):
+    lines, store = tables.numbered_lines({"a.csv": [sale_line()] * 12}), tmp_path / "store"
+    for part, total in ((lines[2:7], 5), (lines[7:], 10), ([], 10)):
+        source = tables.add_file(tmp_path / "in", "retail_csv_lines", part)
+        assert loads.load_retail_files(either_spark, source, store).count() == total
+    with pytest.raises(ReconciliationError, match="a.csv has changed"):
+        loads.load_retail_files(either_spark, tables.add_file(tmp_path / "in", "retail_csv_lines", lines[:2]), store)
+
+
+def test_a_text_file_may_be_older_than_loaded_ones_but_must_not_grow(either_spark, tmp_path):
+    source, store = text_folder(tmp_path / "in", {"a.csv": [sale_line(row_id=1)]}), tmp_path / "store"
+    loads.load_retail_files(either_spark, source, store)
+    text_folder(tmp_path / "in", {"restored.csv": [sale_line(row_id=2)], "empty.csv": []})
+    os.utime(f"{source}/restored.csv", (10**9, 10**9))
+    assert rows_of(loads.load_retail_files(either_spark, source, store), "record_no", "row_id") == [(1, 1), (2, 2)]
+    with pytest.raises(ReconciliationError, match="a.csv has changed"):
+        loads.load_retail_files(either_spark, text_folder(tmp_path / "in", {"a.csv": [sale_line()] * 2}), store)
+
+
 def test_a_load_that_loses_lines_is_not_published_and_can_be_redone(spark, tmp_path, monkeypatch):
     source, store = text_folder(tmp_path / "in", {"a.csv": [sale_line(), "cut"]}), tmp_path / "store"
     rejects = loads.rejects
@@ -91,6 +113,42 @@ def test_text_folders_are_routed_and_audited(spark, tmp_path):
     assert rows_of(audit.input_file_audit(spark, tmp_path))[0] == ("order_tbl_lines", "orders.tbl", 6, 1, 1, 3, 1, 1)
 
 
+def test_mixed_folders_are_read_by_field_count(spark, tmp_path, caplog):
+    export = [title_line(title_name="Old"), viewing_line(watch_seconds=7200), title_line(title_name="New"), "x,y"]
+    text_folder(tmp_path / "viewing_csv_lines", {"dump.txt": export, "people.txt": [tables.member_line(age=9)]})
+    text_folder(tmp_path / "order_tbl_lines", {"a": [tables.order_line(), tables.order_line(o_comment="")]})
+
+    assert rows_of(mixed.run_mixed_folder_jobs(spark, tmp_path, tmp_path / "out")) == [
+        ("cost_per_viewing_hour", 2, 2, 1, 2.0),
+        ("customer_order_comments", 1, 0, 0, None),
+        ("top_titles_by_hours", 2, 2, 1, 2.0),
+    ]
+    assert written_lines(tmp_path / "out/top_titles_by_hours") == ["1\t1\tNew\t2.0"]
+    assert written_lines(tmp_path / "out/_rejected/viewing_csv_lines") == ["ignored/dump.txt\t4\tunknown kind of file\tx,y"]
+    assert written_lines(tmp_path / "out/_rejected/order_tbl_lines")[0].startswith("customers/a\t2\twrong number")
+    assert "has no customers records" in caplog.text
+
+
+def test_mixed_jobs_equal_the_plain_jobs_on_lines_renamed_by_sql(large_spark, odd_data, tmp_path):
+    routes = specification("route_by_field_count")
+    for table in ("order_tbl_lines", "viewing_csv_lines"):
+        renamed = f"SELECT record_no, routed_to AS file_name, line FROM {table} JOIN ({routes}) USING (record_no)"
+        duck(odd_data).sql(f"{renamed} WHERE source = '{table}'").write_parquet(str(tmp_path / f"{table}.parquet"))
+
+    for job in mixed.run_mixed_folder_jobs(large_spark, odd_data).collect():
+        is_join, expected = job.job == "customer_order_comments", run_sql(tmp_path, specification(job.job))
+        lines = run_sql(tmp_path, specification("order_lines" if is_join else "export_lines")).to_pylist()
+        records = [line["kind"] for line in lines if line["class"] == "record"]
+        kinds = ("orders", "customers") if is_join else ("viewings", "titles")
+        assert job[1:4] == (*map(records.count, kinds), expected.num_rows) and expected.num_rows
+        assert job.watch_hours == (None if is_join else pytest.approx(sum(expected["watch_hours"].to_pylist())))
+
+
+def test_mixed_jobs_without_input_still_report(spark, empty_data):
+    manifest = rows_of(mixed.run_mixed_folder_jobs(spark, empty_data))
+    assert [job[1:] for job in manifest] == [(0, 0, 0, 0.0), (0, 0, 0, None), (0, 0, 0, 0.0)]
+
+
 def test_repaired_titles_are_valid_csv_and_the_rest_is_set_aside(spark, tmp_path):
     lines = [
         title_line(title_name='Go, "Ann", Go', secondary_genres="Crime, Drama"),
