@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.concurrency import run_concurrently
 from tallymill.functions.measures import total
 from tallymill.functions.parsing import cleaned, integer, trim
 from tallymill.operators.aggregates import current_rows, first_per_key, rate_by
 from tallymill.operators.filters import present
-from tallymill.operators.joins import Dimension, join_star, measured
+from tallymill.operators.joins import Dimension, fits_broadcast, join_star, measured
 from tallymill.operators.ordering import with_position
 from tallymill.plans.exports.rankings import read_titles
 from tallymill.sinks.text import write_tsv
 from tallymill.sources.layouts import MEMBERS, VIEWINGS
 from tallymill.sources.records import read_records
+from tallymill.storage.scratch import materialize
 
 GROUP = ("main_genre", "country")
 
@@ -33,6 +36,19 @@ def first_attempts(attempts: DataFrame) -> DataFrame:
     return first_per_key(attempts, ["title_id", "member_id"], [F.isnull("viewing_id"), "viewing_id", "is_complete"])
 
 
+def first_outcomes(attempts: DataFrame) -> DataFrame:
+    """Per title and member, `is_complete` is 1 if that of `first_attempts` is, and null otherwise.
+
+    Only numbers are aggregated, so the viewings are hashed instead of sorted. A flag matters only in how it
+    compares with 1, and the first viewing is complete if its id has that flag and no lower one.
+    """
+    flag, viewing_id = F.col("is_complete"), F.col("viewing_id")
+    side = F.when(flag < "1", -1).when(flag == "1", 0).otherwise(1)
+    first, first_lower, first_complete = (F.min(F.when(which, viewing_id)) for which in (F.lit(True), side < 0, side == 0))
+    done = F.when(first.isNull(), F.min(side) == 0).otherwise((first == first_complete) & ~first.eqNullSafe(first_lower))
+    return attempts.groupBy("title_id", "member_id").agg(F.when(done, "1").alias("is_complete"))
+
+
 @dataclass(frozen=True)
 class Star:
     """Viewings, with each title's latest usable genre and each member's latest usable country."""
@@ -42,15 +58,16 @@ class Star:
     countries: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str, *, per_pair: bool = True) -> Star:
+    def read(cls, spark: SparkSession, source: str, *, per_pair: bool = True, counted: bool = False) -> Star:
+        """Say that the dimensions will be `counted` as well as joined, and they are still parsed only once."""
         attempts = read_attempts(spark, source)
         titles = read_titles(spark, source, main_genre=cleaned)
         members = read_records(spark, source, MEMBERS, numbered=True, member_id=integer, country=cleaned)
-        return cls(
-            first_attempts(attempts) if per_pair else attempts,
-            measured(current_rows(present(titles, "main_genre"), "title_id", "main_genre")),
-            measured(current_rows(present(members, "country"), "member_id", "country")),
-        )
+        genres = current_rows(present(titles, "main_genre"), "title_id", "main_genre")
+        countries = current_rows(present(members, "country"), "member_id", "country")
+        prepare = materialize if counted else measured
+        dimensions = run_concurrently(spark, [partial(prepare, genres), partial(prepare, countries)])
+        return cls(first_outcomes(attempts) if per_pair else attempts, *dimensions)
 
     def joined(self, how: str = "inner") -> DataFrame:
         dimensions = [Dimension(self.genres, "title_id", how), Dimension(self.countries, "member_id", how)]
@@ -76,8 +93,14 @@ class Star:
 
 
 def best_rates_first(rates: DataFrame) -> DataFrame:
-    """Number all groups by falling unrounded rate, ties by genre and then country."""
-    numbered = with_position(rates, [F.desc("completion_pct"), *GROUP])
+    """Number all groups by falling unrounded rate, ties by genre and then country.
+
+    There are usually a few hundred groups. Only if they are too many to broadcast is their sort distributed.
+    """
+    rates, order = measured(rates), [F.desc("completion_pct"), *GROUP]
+    if fits_broadcast(rates):
+        return rates.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    numbered = with_position(rates, order)
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 
@@ -91,7 +114,7 @@ def completion_rate_by_genre_country(spark: SparkSession, source: str, *, per_pa
 
 def join_coverage(spark: SparkSession, source: str) -> DataFrame:
     """Show in five counters how much of the viewings finds both a genre and a home country."""
-    star = Star.read(spark, source)
+    star = Star.read(spark, source, counted=True)
     return star.coverage(star.rates("left"))
 
 

@@ -6,12 +6,15 @@ import re
 
 import pytest
 
-from tallymill.plans.exports import rankings
+from tallymill.plans.exports import completion, rankings, reports
 from tallymill.plans.ingest import loads
 from tallymill.plans.retail import sales, totals
 from tallymill.plans.text import counts
 from tallymill.plans.viewing import catalogue, costs, integrity
 from tallymill.sources.lines import read_lines
+from tallymill.storage.scratch import materialize
+from tallymill.storage.store import Change, Store
+from tests.executions import executed_plans, scale_faults
 from tests.tables import plan_of
 
 
@@ -41,7 +44,35 @@ def test_a_group_ranking_is_cut_before_its_shuffle(spark, sample_data):
     "query", [counts.words_by_frequency, costs.film_cost_ratings, catalogue.catalogue_concentration]
 )
 def test_unlimited_orders_never_gather_in_one_task(spark, sample_data, query):
-    assert "SinglePartition" not in plan_of(query(spark, sample_data))
+    with executed_plans(spark) as plans:
+        query(spark, sample_data).collect()
+    assert len(plans) > 1 and not any("SinglePartition" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(
+    "gather",
+    [
+        lambda rows: rows.repartition(1),
+        lambda rows: rows.coalesce(1),
+        lambda rows: rows.selectExpr("row_number() OVER (ORDER BY id) AS id"),
+    ],
+    ids=["repartition", "coalesce", "window"],
+)
+def test_the_plan_checks_see_behind_scratch_tables_and_stores(spark, gather):
+    rows = spark.range(100, numPartitions=4)
+    for write in (materialize, lambda result: Store(spark).commit(Change("a", rows), Change("b", result))):
+        with executed_plans(spark) as plans:
+            write(gather(rows))
+        assert set().union(*map(scale_faults, plans)) == {"one task"}
+
+
+@pytest.mark.parametrize("query", [completion.completion_rate_by_genre_country, reports.report_completion])
+def test_completion_rates_parse_each_file_once_and_never_sort_the_viewings(spark, sample_data, query):
+    with executed_plans(spark) as plans:
+        query(spark, sample_data).collect()
+    for kind in ("viewings", "titles", "members"):
+        assert sum(plan.count(f"StringStartsWith(file_name,{kind})") for plan in plans) == 1
+    assert not any(re.search(r"SortAggregate\nInput.*member_id.*viewing_id", plan) for plan in plans)
 
 
 def test_viewings_are_totalled_before_they_meet_the_titles(large_spark, sample_data):
