@@ -1,7 +1,7 @@
 """Encode texts with a byte-level BPE tokenizer file of the `tokenizers` library, and decode them again.
 
 The library only normalizes and splits text, as the file prescribes; merging is done by `TrieEncoder`. Texts are never
-shuffled. Each task cuts its texts at spaces, and encodes only the pieces that it has not seen lately.
+shuffled. A task cuts a large slice of its texts at spaces, and encodes each distinct word of the slice once.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from tallymill.llm.columns import ID, text_bytes
 from tallymill.storage.files import Files
 
 _MAX_FILE_BYTES = 64 << 20
-_MAX_REMEMBERED_PIECES = 400_000
+# The more text is taken at once, the more words and prefixes repeat within it.
+_SLICE_BYTES = 32 << 20
+_PIECES_PER_TRIE = 2048
 # A space between two visible ASCII characters starts a word, also where white space is encoded.
 _BEFORE_WORD = re.compile(rb"(?<=[!-~])(?= [!-~])")
 # The bytes that stand for themselves in a byte-level vocabulary. The others are written from U+0100 on.
@@ -61,7 +63,6 @@ class _Encoder:
 
     def __init__(self, tokenizer: Broadcast[str]) -> None:
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
         self._trie: TrieEncoder | None = None
 
     def _load(self) -> None:
@@ -82,21 +83,22 @@ class _Encoder:
     def __call__(self, texts: pa.Array) -> Columns:
         if self._trie is None:
             self._load()
-        if len(self._known) > _MAX_REMEMBERED_PIECES:
-            self._known.clear()
-        pieces = [self._cut(text) for text in texts.to_pylist()]
-        self._learn(set(chain.from_iterable(pieces)).difference(self._known))
-        encoded = [b"".join(map(self._known.__getitem__, text)) for text in pieces]
+        known = dict.fromkeys(chain.from_iterable(self._cut(text.as_py()) for text in texts), b"")
+        # One trie for each alphabetical range stays small, and shares nearly all that a single trie would.
+        pieces = sorted(known, key=bytes.lower)
+        for first in range(0, len(pieces), _PIECES_PER_TRIE):
+            known.update(self._encode_pieces(pieces[first : first + _PIECES_PER_TRIE]))
+        encoded = [b"".join(map(known.__getitem__, self._cut(text.as_py()))) for text in texts]
         offsets = np.cumsum([0, *map(len, encoded)]) // 4
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))]
 
-    def _learn(self, pieces: set[bytes]) -> None:
-        """Remember the ids of new pieces, packed as 32-bit integers."""
+    def _encode_pieces(self, pieces: Sequence[bytes]) -> dict[bytes, bytes]:
+        """The ids of each piece, packed as 32-bit integers."""
         units = {piece: self._units(piece.decode(errors="replace")) for piece in pieces}
         packed = {token: array("i", [token]).tobytes() for token in self._special.values()}
         words = set(chain.from_iterable(units.values())).difference(packed)
         packed.update((word, array("i", ids).tobytes()) for word, ids in self._trie.encode(words))
-        self._known.update((piece, b"".join(map(packed.__getitem__, own))) for piece, own in units.items())
+        return {piece: b"".join(map(packed.__getitem__, own)) for piece, own in units.items()}
 
     def _units(self, piece: str) -> list[str | int]:
         """A piece's words, in the vocabulary's alphabet, and the ids of the special tokens between them."""
@@ -146,7 +148,7 @@ def encode(documents: DataFrame, tokenizer: Broadcast[str], *, keep: Sequence[st
     blank one if the tokenizer drops white space. Null ids and repeated rows are encoded like any others. Other
     columns are ignored unless kept, and an empty table gives no rows.
     """
-    return map_rows(documents, keep, _Encoder(tokenizer), "ids array<int>", text_bytes())
+    return map_rows(documents, keep, _Encoder(tokenizer), "ids array<int>", text_bytes(), slice_items=_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: Broadcast[str], *, keep: Sequence[str] = ID) -> DataFrame:
