@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from tallymill.models import cancellation, forecast, margins, recommendations, segments
+from tallymill.models import cancellation, forecast, margins, recommendations, scoring, segments
 from tallymill.models import completion as completion_model
 from tallymill.plans.exports import completion, rankings, reports, serving
 from tallymill.plans.exports import views as export_views
@@ -13,11 +13,11 @@ from tallymill.plans.orders import customer_orders
 from tallymill.plans.orders import views as order_views
 from tallymill.plans.retail import baskets, batch, customers, sales, sorting, totals
 from tallymill.plans.retail import views as retail_views
-from tallymill.plans.text import counts
+from tallymill.plans.text import counts, index
 from tallymill.plans.text import sketches as text_sketches
 from tallymill.plans.text import views as text_views
-from tallymill.plans.viewing import audience, catalogue, costs, integrity, networks, sketches
-from tallymill.plans.warehouse import daily_hours, deliveries, history, wide
+from tallymill.plans.viewing import audience, capacity, catalogue, costs, integrity, networks, sketches
+from tallymill.plans.warehouse import daily_hours, deliveries, history, retail_star, wide
 from tallymill.streaming import completion as completion_stream
 from tallymill.streaming import feeds as feed_streams
 from tallymill.streaming import viewings as viewing_streams
@@ -64,6 +64,8 @@ STORE_JOBS = _by_name(
     history.member_history,
     daily_hours.refresh_daily_title_hours,
     wide.wide_viewings,
+    retail_star.build_retail_star,
+    index.build_word_index,
     sketches.approx_monthly_reach,
     feed_streams.stream_word_count,
     feed_streams.stream_sales_by_date_category,
@@ -75,6 +77,7 @@ STORE_JOBS = _by_name(
     completion_stream.stream_completion_rate,
     recommendations.recommend_titles,
     completion_model.predict_completion,
+    scoring.score_completion,
     cancellation.predict_cancellation,
     segments.member_taste_segments,
     forecast.forecast_category_sales,
@@ -88,6 +91,7 @@ QUERIES = _by_name(
     counts.top_k_words,
     counts.words_by_frequency,
     counts.top_words_per_file,
+    index.look_up_word,
     text_sketches.approx_frequent_words,
     totals.profit_by_customer,
     totals.sales_by_date_state,
@@ -129,6 +133,7 @@ QUERIES = _by_name(
     costs.original_vs_licensed_cost,
     costs.viewing_cost_by_local_hour,
     costs.hours_by_plan_at_time,
+    capacity.peak_concurrent_viewings,
     audience.rolling_active_members,
     audience.cohort_retention,
     audience.first_viewing_per_pair,
@@ -146,7 +151,6 @@ QUERIES = _by_name(
     sketches.approx_watch_time_quantiles,
     sketches.approx_genre_audience_overlap,
     recommendations.score_titles,
-    completion_model.score_completion,
     cancellation.score_cancellation,
 )
 

@@ -73,9 +73,9 @@ def _with_features(viewings: DataFrame, dimensions: list[Dimension], *, training
     return join_star(viewings, dimensions).withColumns(bands)
 
 
-def _predictions(model: Classifier, viewings: DataFrame, dimensions: list[Dimension]) -> DataFrame:
+def _predictions(model: Classifier, viewings: DataFrame, dimensions: list[Dimension], *kept: str) -> DataFrame:
     scored = model.predict(_with_features(viewings, dimensions, training=False), "probability")
-    return scored.select("viewing_id", "completed", "probability")
+    return scored.select("viewing_id", *kept, "probability")
 
 
 def predict_completion(
@@ -91,7 +91,7 @@ def predict_completion(
     model = Classifier.fit(_with_features(training, dimensions, training=True), _FEATURES, "completed")
     store.commit(
         *(store.replace(table, records[key]) for key, table in _RECORDS.items()),
-        store.replace(PREDICTIONS, _predictions(model, outcomes.where(~is_training), dimensions)),
+        store.replace(PREDICTIONS, _predictions(model, outcomes.where(~is_training), dimensions, "completed")),
         marks=model.save(store),
     )
     predictions = store.read(PREDICTIONS)
@@ -99,9 +99,7 @@ def predict_completion(
     return predictions
 
 
-def score_completion(spark: SparkSession, data_dir: str, *, model: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Predict completion for the viewings from the cut-off on, with the model stored at `model`."""
-    store = Store(spark, model)
-    dimensions = _dimensions(spark, data_dir, {key: store.read(table) for key, table in _RECORDS.items()})
-    later = _outcomes(spark, data_dir).where(F.col("start_date") >= date.fromisoformat(cutoff))
-    return _predictions(Classifier.load(store), later, dimensions)
+def apply_trained_model(store: Store, data_dir: str, viewings: DataFrame) -> DataFrame:
+    """`(viewing_id, probability)` under the model in a store, with the titles and members of a data folder."""
+    dimensions = _dimensions(store.spark, data_dir, {key: store.read(table) for key, table in _RECORDS.items()})
+    return _predictions(Classifier.load(store), viewings, dimensions)

@@ -92,4 +92,5 @@ def count_tile(tile: pa.Table) -> pa.Table:
     a, b, counted = wanted(*map(np.concatenate, zip(*found)))
 
     items = entries.field("item")
-    return pa.table({"item_a": items.take(np.minimum(a, b)), "item_b": items.take(np.maximum(a, b)), "counted": counted})
+    lower, higher = items.take(np.minimum(a, b)), items.take(np.maximum(a, b))
+    return pa.table({"item_a": lower, "item_b": higher, "counted": counted})

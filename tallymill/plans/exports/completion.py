@@ -44,8 +44,10 @@ def first_outcomes(attempts: DataFrame) -> DataFrame:
     """
     flag, viewing_id = F.col("is_complete"), F.col("viewing_id")
     side = F.when(flag < "1", -1).when(flag == "1", 0).otherwise(1)
-    first, first_lower, first_complete = (F.min(F.when(which, viewing_id)) for which in (F.lit(True), side < 0, side == 0))
-    done = F.when(first.isNull(), F.min(side) == 0).otherwise((first == first_complete) & ~first.eqNullSafe(first_lower))
+    first = F.min(viewing_id)
+    first_lower, first_complete = F.min(F.when(side < 0, viewing_id)), F.min(F.when(side == 0, viewing_id))
+    by_id = (first == first_complete) & ~first.eqNullSafe(first_lower)
+    done = F.when(first.isNull(), F.min(side) == 0).otherwise(by_id)
     return attempts.groupBy("title_id", "member_id").agg(F.when(done, "1").alias("is_complete"))
 
 

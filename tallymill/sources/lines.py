@@ -100,7 +100,8 @@ def read_new_lines(spark: SparkSession, source: str, table: str, seen: DataFrame
     """
     if seen is None:
         seen = spark.read.schema(f"file_name string, last_record_no bigint, checksum {_CHECKSUM}").parquet()
-    seen = seen.groupBy("file_name").agg(F.max("last_record_no").alias("last_seen"), F.sum("checksum").alias("expected"))
+    summaries = F.max("last_record_no").alias("last_seen"), F.sum("checksum").alias("expected")
+    seen = seen.groupBy("file_name").agg(*summaries)
     if find_line_table(spark, source, table):
         return _new_table_lines(read_lines(spark, source, table), seen)
     return _new_text_lines(spark, source, seen)
@@ -132,7 +133,7 @@ def _new_text_lines(spark: SparkSession, source: str, seen: DataFrame) -> NewLin
 
 def _refuse_changes(files: DataFrame) -> None:
     if changed := files.where(F.col("checksum") != F.col("expected")).first():
-        raise ReconciliationError(f"{changed.file_name} has changed since it was loaded; deliver new lines in a new file")
+        raise ReconciliationError(f"{changed.file_name} has changed since it was loaded; new lines need a new file")
 
 
 def _file_name(files: DataFrame) -> Column:

@@ -111,6 +111,8 @@ LOCATION = {
     "internet_penetration": "decimal(5,4)",
 }
 
+WEIGHT = {"feature": "string", "title_id": "bigint", "member_id": "bigint", "level": "string", "weight": "double"}
+
 _NUMBERED = {"record_no": "bigint"}
 _DELIVERED = {"loaded_at": "timestamp_ntz"}
 
@@ -124,6 +126,7 @@ TABLES: Mapping[str, Columns] = {
     "members": _NUMBERED | MEMBER | _DELIVERED,
     "locations": LOCATION,
     "store_order_rows": SALE,
+    "completion_model": _NUMBERED | WEIGHT,
 }
 
 

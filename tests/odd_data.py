@@ -230,6 +230,23 @@ def _order_rows(dice: Dice) -> list[dict]:
     return dice.repeated([dice.nullable(row, "row_id") for row in rows])
 
 
+def _completion_model(dice: Dice, titles: list[dict], members: list[dict]) -> list[dict]:
+    levels = {"main_genre": titles, "country": members, "main_device": members}
+    features = [*levels, "title_id", "member_id", "intercept", "runtime_minutes", "age", "Age", "unknown"]
+    rows = [
+        {
+            "record_no": record_no,
+            "feature": (feature := dice.choice(features)),
+            "title_id": dice.choice(titles)["title_id"],
+            "member_id": dice.choice(members)["member_id"],
+            "level": dice.choice(levels.get(feature, [{}])).get(feature),
+            "weight": dice.choice([dice.gauss(0, 0.02)] * 8 + [float("nan"), float("inf")]),
+        }
+        for record_no in range(400)
+    ]
+    return [dice.nullable(row, "record_no") for row in rows]
+
+
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
     dice = Dice(seed)
     return tables.write_tables(
@@ -239,8 +256,9 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         order_tbl_lines=_order_lines(dice),
         viewing_csv_lines=_export_lines(dice),
         viewings=_viewings(dice),
-        titles=_titles(dice),
-        members=_members(dice),
+        titles=(titles := _titles(dice)),
+        members=(members := _members(dice)),
         locations=_locations(),
         store_order_rows=_order_rows(dice),
+        completion_model=_completion_model(dice, titles, members),
     )

@@ -87,7 +87,8 @@ def test_files_with_any_names_are_reported_and_can_be_routed_to_the_jobs(tmp_pat
 
     routed = run("route_by_field_count", source)[1]
     mixed_runs = [run("run_mixed_folder_jobs", folder)[1] for folder in (source, routed)]
-    for job, line in {"top_titles_by_hours": "1\t1\tVersion 299\t0.5", "customer_order_comments": "Ada\tquickly"}.items():
+    expected = {"top_titles_by_hours": "1\t1\tVersion 299\t0.5", "customer_order_comments": "Ada\tquickly"}
+    for job, line in expected.items():
         for result in (run(job, routed)[1], *(f"{folder}/{job}" for folder in mixed_runs)):
             assert written_lines(result) == [line]
 

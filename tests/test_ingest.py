@@ -124,7 +124,8 @@ def test_mixed_folders_are_read_by_field_count(spark, tmp_path, caplog):
         ("top_titles_by_hours", 2, 2, 1, 2.0),
     ]
     assert written_lines(tmp_path / "out/top_titles_by_hours") == ["1\t1\tNew\t2.0"]
-    assert written_lines(tmp_path / "out/_rejected/viewing_csv_lines") == ["ignored/dump.txt\t4\tunknown kind of file\tx,y"]
+    ignored = written_lines(tmp_path / "out/_rejected/viewing_csv_lines")
+    assert ignored == ["ignored/dump.txt\t4\tunknown kind of file\tx,y"]
     assert written_lines(tmp_path / "out/_rejected/order_tbl_lines")[0].startswith("customers/a\t2\twrong number")
     assert "has no customers records" in caplog.text
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tallymill.models import METRICS, cancellation, completion, forecast, recommendations, segments
+from tallymill.models import METRICS, cancellation, completion, forecast, recommendations, scoring, segments
 from tallymill.specs import specification
 from tallymill.storage.store import Store
 from tests.comparison import assert_same_table, run_sql
@@ -80,7 +80,33 @@ def test_completion_is_predicted_well_and_without_bias(spark, sample_data, tmp_p
     area = area_under_roc(rows.probability, rows.completed)
     assert area >= 0.66 and abs(rows.probability.mean() - rows.completed.mean()) <= 0.05
     assert Store(spark, tmp_path).marks[METRICS]["area_under_roc"] == pytest.approx(area, abs=0.005)
-    assert_same_table(completion.score_completion(spark, sample_data, model=tmp_path).toArrow(), found)
+    scores = scoring.score_completion(spark, sample_data, model=tmp_path).toArrow()
+    assert scores.num_rows == len({row["viewing_id"] for row in read_rows(sample_data, "viewings")})
+    assert_same_table(scores.join(found, "viewing_id", join_type="left semi"), found.drop_columns("completed"))
+
+
+def test_a_table_of_weights_is_applied_term_by_term(spark, tmp_path):
+    terms = [
+        {"feature": "intercept", "weight": 9.0},
+        {"feature": "intercept", "weight": -1.0},
+        {"feature": "runtime_minutes", "weight": 0.01},
+        {"feature": "main_genre", "level": "NULL ", "weight": 2.0},
+        {"feature": "member_id", "member_id": 404, "weight": 1.0},
+        {"feature": "title_id", "title_id": 1, "weight": 5.0},
+        {"feature": "title_id", "title_id": 1, "weight": float("nan")},
+    ]
+    data = write_tables(
+        tmp_path,
+        completion_model=[term | {"record_no": no} for no, term in enumerate(terms)],
+        titles=[{"record_no": 1, "title_id": 1, "main_genre": " NULL", "runtime_minutes": 100}],
+        viewings=[
+            {"viewing_id": 1, "title_id": 1, "loaded_at": datetime(2024, 1, 1)},
+            {"viewing_id": 2, "member_id": 404, "loaded_at": datetime(2024, 1, 1)},
+        ],
+    )
+    assert rows_of(scoring.score_completion(spark, data)) == [(1, pytest.approx(1 / (1 + np.exp(-2)))), (2, 0.5)]
+    with pytest.raises(FileNotFoundError):
+        scoring.score_completion(spark, data, model=tmp_path / "missing")
 
 
 def test_cancellation_is_predicted_well(spark, sample_data, tmp_path):
@@ -118,7 +144,8 @@ def daily_sales(folder, amount):
 
 @pytest.mark.parametrize("growth", [2.0, 0.4])
 def test_the_forecast_follows_steep_growth_and_decline(spark, tmp_path, growth):
-    forecast.forecast_category_sales(spark, daily_sales(tmp_path, lambda years: 1e5 * growth**years), tmp_path / "store")
+    data = daily_sales(tmp_path, lambda years: 1e5 * growth**years)
+    forecast.forecast_category_sales(spark, data, tmp_path / "store")
     errors = Store(spark, tmp_path / "store").marks[METRICS]
     assert errors["forecast_squared_error"] <= 0.01 * errors["baseline_squared_error"]
 

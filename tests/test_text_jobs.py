@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallymill.plans.text import counts, views
+from tallymill.plans.text import counts, index, views
 from tests.tables import largest_share, numbered_lines, rows_of, text_folder, write_tables, written_lines
 
 
@@ -83,3 +83,11 @@ def test_a_word_that_ranks_in_every_file_is_spread_over_the_tasks(large_spark, t
     large_spark.conf.set("spark.sql.shuffle.partitions", "16")
     data = write_tables(tmp_path, corpus_lines=numbered_lines({f"{no}.txt": ["planet"] for no in range(3000)}))
     assert largest_share(counts.top_words_per_file(large_spark, data)) < 0.25
+
+
+def test_a_word_is_looked_up_without_reading_the_whole_index(spark, tmp_path):
+    files = {"a.txt": ["", "Planet, planet!", *["comet"] * 8, "PLANET"], "b.txt": ["planet"]}
+    index.build_word_index(spark, text_folder(tmp_path / "in", files), tmp_path / "store")
+    found = index.look_up_word(spark, tmp_path / "store", word="Planet")
+    assert rows_of(found) == [("planet", "a.txt", 3, "2,11"), ("planet", "b.txt", 1, "1")]
+    assert all("=p/" in path for path in found.inputFiles())

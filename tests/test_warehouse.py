@@ -8,12 +8,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.plans.warehouse import daily_hours, deliveries, history, wide
+from tallymill.plans.warehouse import daily_hours, deliveries, history, retail_star, wide
 from tallymill.sources.tables import read_table
 from tallymill.storage.files import Files
 from tallymill.storage.store import Store
 from tests.comparison import assert_meets_specification
-from tests.tables import add_file, rows_of
+from tests.tables import add_file, read_rows, rows_of
 
 
 @pytest.mark.parametrize("table", [deliveries.TITLES, deliveries.VIEWINGS], ids=lambda table: table.name)
@@ -120,3 +120,17 @@ def test_the_wide_table_is_replaced_and_can_be_read_by_month(spark, odd_data, tm
     march = wide.read_month(spark, tmp_path, "2024-03")
     assert march.count() == table.where("month(start_date) = 3").count() > 0
     assert all("2024-03" in path for path in march.inputFiles())
+
+
+def test_the_retail_star_keeps_its_keys_while_the_input_changes(either_spark, odd_data, tmp_path):
+    rows, store = read_rows(odd_data, "store_order_rows"), tmp_path / "store"
+    gone = {"row_id": 0, "customer_id": "gone", "product_id": "gone", "city": "gone"}
+    earlier_data = add_file(tmp_path, "store_order_rows", [*rows[:9], gone])
+    first = retail_star.build_retail_star(either_spark, earlier_data, store)
+    second = retail_star.build_retail_star(either_spark, odd_data, store)
+
+    keys = [dimension.key for dimension in retail_star.DIMENSIONS]
+    assert_meets_specification(second.drop(*keys), "retail_star_rows", odd_data)
+    for dimension in retail_star.DIMENSIONS:
+        given = set(rows_of(first.union(second), dimension.key, *dimension.identity))
+        assert len(given) == len({row[0] for row in given} - {None}) == len({row[1:] for row in given})

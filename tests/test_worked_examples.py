@@ -43,7 +43,8 @@ def test_customer_order_summary(check):
         order_line(o_custkey=9),
     ]
     expected = [(1, "New", 2, 2.5, date(2023, 1, 2)), (2, "", 0, 0.0, None)]
-    check("customer_order_summary", expected, order_tbl_lines=numbered_lines({"customers": customers, "orders": orders}))
+    lines = numbered_lines({"customers": customers, "orders": orders})
+    check("customer_order_summary", expected, order_tbl_lines=lines)
 
 
 def test_comment_words_by_segment(check):
@@ -99,18 +100,20 @@ def test_products_bought_together(check):
 def test_frequent_sub_category_sets(check):
     baskets = ["bac"] * 4 + ["abb"] + ["a"] * 5
     rows = table("order_id sub_category", *((str(no), item) for no, basket in enumerate(baskets) for item in basket))
-    check("frequent_sub_category_sets", [("a", 1, 10, 1.0), ("a|b", 2, 5, 0.5), ("b", 1, 5, 0.5)], store_order_rows=rows)
+    expected = [("a", 1, 10, 1.0), ("a|b", 2, 5, 0.5), ("b", 1, 5, 0.5)]
+    check("frequent_sub_category_sets", expected, store_order_rows=rows)
 
 
 def test_plain_split_profit_drift(check):
     """The comma in the product's name makes a plain split read the discount as the profit."""
-    lines = [sale_line(customer_name="Al", product_name='"a,b"', discount="0.2", profit=7), sale_line(customer_name="Bo")]
+    lines = [sale_line(customer_name="Al", product_name='"a,b"', discount="0.2", profit=7), sale_line()]
     check("plain_split_profit_drift", [("Al", 1, 1, 7.0, 0.2)], retail_csv_lines=numbered_lines({"a": lines}))
 
 
 def test_discount_margin_model(check):
     half = Decimal("0.5")
-    sales = [("a", 0, 10, 4), ("a", half, 10, -6), ("a", half, 0, 99), ("b", 0, 1, 0), ("b", half, 1, 1), ("c", 0, 1, 1)]
+    falling = [("a", 0, 10, 4), ("a", half, 10, -6), ("a", half, 0, 99)]
+    sales = [*falling, ("b", 0, 1, 0), ("b", half, 1, 1), ("c", 0, 1, 1)]
     rows = table("sub_category discount sales profit", *sales)
     check("discount_margin_model", [("a", 2, 0.4, -2.0, 0.2), ("b", 2, 0.0, 2.0, None)], store_order_rows=rows)
 
@@ -200,7 +203,7 @@ def test_viewing_cost_by_local_hour(check):
         "viewing_cost_by_local_hour",
         [(None, 22, 1, 0.0, 0.0), ("East", 4, 1, 1.0, 2.0)],
         viewings=table("location_id start_hour_id watch_seconds viewing_cost", *watched),
-        locations=table("location_id region utc_offset", (1, "East", "+05:30"), (2, None, " -03:30"), (3, "East", "+5")),
+        locations=table("location_id region utc_offset", (1, "East", "+05:30"), (2, None, " -03:30"), (3, None, "+5")),
     )
 
 
@@ -215,6 +218,14 @@ def test_hours_by_plan_at_time(check):
     )
 
 
+def test_peak_concurrent_viewings(check):
+    plays = [("20240101", 22, HOUR), ("20240101", 23, HOUR + 1), ("20240101", 23, 1e300), ("20240102", 9, 1.0)]
+    rows = [(no, datetime(2024, 1, 3), *play) for no, play in enumerate(plays)]
+    viewings = table("viewing_id loaded_at start_date_id start_hour_id watch_seconds", *rows)
+    expected = [(None, JANUARY, 3, 2, 23), (None, date(2024, 1, 2), 1, 2, 0)]
+    check("peak_concurrent_viewings", expected, viewings=viewings)
+
+
 def test_cohort_retention(check):
     check(
         "cohort_retention",
@@ -236,7 +247,9 @@ def test_completion_cube(check):
     check(
         "completion_cube",
         [(genre, country, *rest) for genre in (None, "Drama") for country in (None, "Ys") for rest in by_plan],
-        viewings=table("title_id member_id is_complete", (1, 1, "1"), (1, 1, "0"), (1, 2, None), (1, 2, "01"), (1, 3, "1")),
+        viewings=table(
+            "title_id member_id is_complete", (1, 1, "1"), (1, 1, "0"), (1, 2, None), (1, 2, "01"), (1, 3, "1")
+        ),
         titles=table("title_id main_genre", (1, "Drama")),
         members=table("member_id country plan", (1, "Ys", "Basic"), (2, " Ys", "Gold"), (3, "Ys", "NULL")),
     )
@@ -247,7 +260,9 @@ def test_member_viewing_profile(check):
     check(
         "member_viewing_profile",
         [(1, 4, 3, 4.0, 25.0, date(2024, 3, 2), 2, "Crime"), (2, 0, 0, 0.0, None, None, 0, None)],
-        viewings=table("member_id watch_seconds title_id start_date_id is_complete", *((1, HOUR, *row) for row in watched)),
+        viewings=table(
+            "member_id watch_seconds title_id start_date_id is_complete", *((1, HOUR, *row) for row in watched)
+        ),
         titles=table("title_id main_genre", (1, "Drama"), (2, "Crime")),
         members=table("member_id", (1,), (1,), (2,)),
     )
@@ -276,7 +291,9 @@ def test_unmatched_viewing_keys(check):
         "unmatched_viewing_keys",
         [("members", None, 1, 2.0, later), ("titles", 9, 2, 3.0, first)],
         viewings=table(
-            "title_id member_id location_id watch_seconds loaded_at", (9, None, 1, 2 * HOUR, later), (9, 1, 1, HOUR, first)
+            "title_id member_id location_id watch_seconds loaded_at",
+            (9, None, 1, 2 * HOUR, later),
+            (9, 1, 1, HOUR, first),
         ),
         members=table("member_id", (1,), (None,)),
         locations=table("location_id", (1,)),
@@ -286,7 +303,8 @@ def test_unmatched_viewing_keys(check):
 def test_delivery_quality(check):
     on_time = 1, datetime(2024, 1, 3), 0, HOUR
     versions = [on_time, on_time, (2, datetime(2024, 1, 9), 24, HOUR), (1, datetime(2024, 2, 1), 0, 3 * HOUR)]
-    viewings = table("viewing_id loaded_at start_hour_id watch_seconds start_date_id", *((*v, "20240101") for v in versions))
+    dated = [(*version, "20240101") for version in versions]
+    viewings = table("viewing_id loaded_at start_hour_id watch_seconds start_date_id", *dated)
     check("delivery_quality", [(JANUARY, 3, 1, 0, 0.0, 0, 1), (FEBRUARY, 1, 0, 1, 2.0, 1, 0)], viewings=viewings)
 
 
@@ -299,5 +317,8 @@ def test_member_data_issues(check):
         (2, "null", "Gold", 25, "18-24", 1, FEBRUARY, loaded),
         (3, "Ys", " ", 999, None, -3, None, loaded),
     )
-    issues = {2: ["age outside its band", "no country", "signup after delivery"], 3: ["impossible age", "impossible tenure", "no plan"]}
+    issues = {
+        2: ["age outside its band", "no country", "signup after delivery"],
+        3: ["impossible age", "impossible tenure", "no plan"],
+    }
     check("member_data_issues", [(member, issue) for member in issues for issue in issues[member]], members=members)
