@@ -102,3 +102,20 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's rule measures and verdict, with its source as its host."""
     return apply_host_rules(read_corpus(spark, data_dir))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        page_texts,
+        rule_verdicts,
+        quality_scores,
+        toxicity_scores,
+        exact_copies,
+        near_copies,
+        repeated_passages,
+        token_digests,
+        packed_sequences,
+        chat_examples,
+    )
+}
