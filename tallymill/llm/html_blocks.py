@@ -42,6 +42,7 @@ class Element:
     tag: str = ""
     attributes: dict[str, str] = field(default_factory=dict)
     first_child_tag: str = ""
+    blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     titles: int = 0
@@ -153,6 +154,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     reader.end_block()
 
     for text, link_chars, element in reader.blocks:
+        element.blocks += 1
         element.chars += len(text)
         element.link_chars += link_chars
     for element in reversed(reader.elements):
@@ -160,6 +162,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
             element.titles += element.tag == "h1"
             element.articles += element.tag == "article"
             parent.first_child_tag = element.tag
+            parent.blocks += element.blocks
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.titles += element.titles

@@ -40,7 +40,8 @@ def tags_and_texts(page: str) -> Iterator[Tag | str]:
         if not found["name"]:
             continue
         name, rest = found["name"].lower(), found["rest"]
-        yield Tag(name, bool(found["end"]), {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(rest)})
+        attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(rest)}
+        yield Tag(name, bool(found["end"]), attributes)
         if rest == "/" or rest.endswith((" /", '"/', "'/")):
             yield Tag(name, True, {})
         elif name in _RAW_ENDS and not found["end"]:

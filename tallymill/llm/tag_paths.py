@@ -14,9 +14,10 @@ SURROUNDING_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 SURROUNDING_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo recommended related replies reply share sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 # Words of class names that belong to an article, so that a header among them is not the site's.
 ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -27,6 +28,7 @@ _BESIDE_TITLE_WEIGHT = 2.5
 
 # A class such as `has-sidebar` or `tag-social` describes an element's state or topic, not what it is.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_RUNNING_TEXT = re.compile("h[1-6]|p|li")
 _CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -45,17 +47,34 @@ class TagPath:
     owns_headers: bool = False
 
 
-def _class_words(element: Element) -> frozenset[str]:
-    """The words of an element's classes and id. Within running text an id is a link target, and says nothing."""
-    names = element.attributes.get("class", "").split()
-    if not re.fullmatch("h[1-6]|p|li", element.tag):
-        names += element.attributes.get("id", "").split()
-    words = ([word.lower() for word in _CLASS_WORD.findall(name)] for name in names)
+def _names(element: Element) -> tuple[str, ...]:
+    """An element's classes and id. Within running text an id is a link target, and says nothing."""
+    labels = ["class"] if _RUNNING_TEXT.fullmatch(element.tag) else ["class", "id"]
+    return tuple(name for label in labels for name in element.attributes.get(label, "").split())
+
+
+def _words(element: Element) -> frozenset[str]:
+    words = ([word.lower() for word in _CLASS_WORD.findall(name)] for name in _names(element))
     return frozenset().union(*filter(_DESCRIBING_WORDS.isdisjoint, words))
 
 
-def _extend(parent: TagPath, element: Element, words: frozenset[str], page: Element) -> TagPath:
-    tag, role = element.tag, element.attributes.get("role")
+def _step(element: Element) -> tuple:
+    """What elements must have in common, besides the path of their parents, to share a path.
+
+    That is their tag, names and role; the sections of a text may differ in their ids. Bare `div`s would all look
+    alike, so containers are also told apart by how they begin and by whether they are mostly links.
+    """
+    names = _names(element) if element.attributes else ()
+    if element.tag == "section":
+        names = element.attributes.get("class"), _words(element).isdisjoint(SURROUNDING_WORDS)
+    is_links = element.link_chars > MAX_LINK_SHARE * element.chars
+    is_bare_wrapper = not names and element.blocks == 1
+    shape = (element.first_child_tag, is_links, is_bare_wrapper) if element.first_child_tag else None
+    return element.tag, names, element.attributes.get("role"), shape
+
+
+def _extend(parent: TagPath, element: Element, page: Element) -> TagPath:
+    tag, role, words = element.tag, element.attributes.get("role"), _words(element)
     is_main, is_article = "main" in (tag, role), "article" in (tag, role)
     owns_headers = parent.owns_headers or is_main or is_article or not words.isdisjoint(ARTICLE_WORDS)
 
@@ -81,19 +100,13 @@ def _extend(parent: TagPath, element: Element, words: frozenset[str], page: Elem
 
 
 def tag_paths(elements: Sequence[Element]) -> dict[Element, TagPath]:
-    """The path of each of a page's elements, in their order.
-
-    A step of a path is a tag with its class words and role. Bare `div`s would all look alike, so containers are
-    also told apart by how they begin and by whether they are mostly links.
-    """
+    """The path of each of a page's elements, in their order."""
     page, *others = elements
     paths, known = {page: TagPath()}, {}
     for element in others:
         parent = paths[element.parent]
-        words = _class_words(element) if element.attributes else frozenset()
-        shape = element.first_child_tag and (element.first_child_tag, element.link_chars > MAX_LINK_SHARE * element.chars)
-        step = parent, element.tag, words, element.attributes.get("role"), shape
+        step = parent, _step(element)
         if step not in known:
-            known[step] = _extend(parent, element, words, page)
+            known[step] = _extend(parent, element, page)
         paths[element] = known[step]
     return paths
