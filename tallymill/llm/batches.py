@@ -75,22 +75,3 @@ def map_rows(
             yield [carried, *compute(*values)]
 
     return uncarry(map_batches(narrow, run, StructType([narrow.schema[CARRIED], *StructType.fromDDL(schema)])), keep)
-
-
-def map_groups(rows: DataFrame, key: str, compute: Callable[[int, pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
-    """Call `compute(value, rows)` for each value of an integer key. The caller bounds the size of the groups."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        current, held = None, []
-        for batch in filter(len, batches):
-            keys = batch[key].to_numpy()
-            for start, stop in pairwise([0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]):
-                if held and keys[start] != current:
-                    yield from compute(current, pa.Table.from_batches(held))
-                    held = []
-                current = int(keys[start])
-                held.append(batch.slice(start, stop - start))
-        if held:
-            yield from compute(current, pa.Table.from_batches(held))
-
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)

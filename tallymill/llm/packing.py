@@ -11,14 +11,14 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.batches import Columns, map_groups, transposed
+from tallymill.llm.batches import transposed
 from tallymill.llm.columns import WHITE_SPACE, text_or_empty, without_white_space
+from tallymill.session import share_package
 from tallymill.storage.scratch import materialize
 
 PLACEMENTS = (
@@ -71,12 +71,14 @@ def best_fit(
         yield number, capacity - residual
 
 
-def _pack_shard(capacity: int, max_per_source: int, shard: int, pieces: pa.Table) -> Iterator[Columns]:
+def _pack_shard(pieces: pa.Table, capacity: int, max_per_source: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "token_start", "source", "cluster")]
-    piece = pieces.sort_by([("n_tokens", "descending"), *ties]).to_pydict()
-    bins, offsets = transposed(best_fit(piece["n_tokens"], piece["source"], piece["cluster"], capacity, max_per_source))
-    sequences = [shard * _SEQUENCES_PER_SHARD + number for number in bins]
-    yield sequences, offsets, *(piece[name] for name in ("doc_id", "token_start", "n_tokens", "source", "cluster"))
+    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+    described = pieces.select(["n_tokens", "source", "cluster"]).to_pydict().values()
+    bins, offsets = transposed(best_fit(*described, capacity, max_per_source))
+    first_id = pieces["shard"][0].as_py() * _SEQUENCES_PER_SHARD
+    placed = pieces.drop_columns(["shard", "copy"]).append_column("sequence_offset", [offsets])
+    return placed.append_column("sequence_id", [[first_id + number for number in bins]])
 
 
 def pack(items: DataFrame, *, capacity: int = 2048, max_per_source: int = 4, shard_pieces: int = 2048) -> DataFrame:
@@ -97,7 +99,8 @@ def pack(items: DataFrame, *, capacity: int = 2048, max_per_source: int = 4, sha
     filled, empty = pieces.where(F.col("n_tokens") > 0), pieces.where(F.col("n_tokens") == 0)
     shards = filled.count() // shard_pieces + 1
     dealt = filled.withColumn("shard", F.pmod(F.xxhash64(*filled.columns), F.lit(shards)))
-    placed = map_groups(dealt, "shard", partial(_pack_shard, capacity, max_per_source), PLACEMENTS)
+    share_package(items.sparkSession)
+    placed = dealt.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity, max_per_source), PLACEMENTS)
     return placed.unionByName(empty.drop("copy"), allowMissingColumns=True)
 
 
@@ -116,6 +119,22 @@ def _pieces(items: DataFrame, capacity: int) -> DataFrame:
     return cut.select("doc_id", "token_start", size, "source", "cluster", "copy")
 
 
+def assemble(placements: DataFrame, encoded: DataFrame) -> DataFrame:
+    """The sequences themselves, from the result of `pack` and one row of token `ids` for each `doc_id`.
+
+    Returns `sequence_id`, its unpadded `ids`, and the `doc_ids` and `starts` of its pieces, from which a trainer can
+    keep attention within documents. Documents without an id or without tokens are left out.
+    """
+    tokens = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int")).alias("ids")
+    pieces = placements.where(F.col("n_tokens") > 0).join(encoded.select("doc_id", "ids"), "doc_id")
+    in_order = F.sort_array(F.collect_list(F.struct("sequence_offset", "doc_id", tokens)))
+    return pieces.groupBy("sequence_id").agg(
+        F.flatten(in_order["ids"]).alias("ids"),
+        in_order["doc_id"].alias("doc_ids"),
+        in_order["sequence_offset"].alias("starts"),
+    )
+
+
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+"))
 

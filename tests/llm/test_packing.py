@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymill.llm import queries
-from tallymill.llm.packing import best_fit, pack, pack_documents
+from tallymill.llm.packing import assemble, best_fit, pack, pack_documents
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, with_clashing_columns
 from tests.tables import frame, read_rows, rows_of
@@ -27,7 +27,7 @@ def assert_valid(placements, lengths, capacity, max_per_source) -> float:
     """Check the pieces against `(doc_id, tokens)` pairs and the constraints; return how full the sequences are."""
     pieces, sequences = placements.orderBy("sequence_offset").collect(), defaultdict(list)
     assert Counter((piece.doc_id, piece.token_start, piece.n_tokens) for piece in pieces) == Counter(
-        (doc_id, start, min(capacity, size - start)) for doc_id, size in lengths for start in range(0, size or 1, capacity)
+        (no, start, min(capacity, size - start)) for no, size in lengths for start in range(0, size or 1, capacity)
     )
     for piece in pieces:
         assert (piece.sequence_id is None) == (piece.n_tokens == 0)
@@ -66,6 +66,15 @@ def test_a_hot_source_cluster_and_row_spread_over_the_shards(spark, large_spark,
     assert rows_of(found) == rows_of(pack(items(large_spark, rows[::-1]).repartition(5), **options))
 
 
+def test_sequences_are_assembled_from_the_placed_tokens(spark):
+    encoded = spark.sql("VALUES (1, sequence(10, 16)), (2, array(20, 21)), (3, array()) AS t(doc_id, ids)")
+    placements = pack(encoded.selectExpr("*", "size(ids) AS n_tokens", "NULL AS source", "NULL AS cluster"), capacity=5)
+    assert rows_of(assemble(placements, encoded)) == [
+        (0, [10, 11, 12, 13, 14], [1], [0]),
+        (1, [15, 16, 20, 21], [1, 2], [0, 2]),
+    ]
+
+
 def test_odd_rows(spark):
     rows = [(doc_id, text, doc_id and "web") for doc_id, text in ODD_ROWS]
     corpus = with_clashing_columns(frame(spark, rows, doc_id="bigint", text="string", source="string"))
@@ -80,5 +89,6 @@ def test_items_without_tokens_and_empty_tables(spark):
 
 
 def test_the_query_on_sample_data(spark, sample_data):
-    lengths = [(row["doc_id"], len(brute_force.WORD.findall(row["text"]))) for row in read_rows(sample_data, "documents")]
+    rows = read_rows(sample_data, "documents")
+    lengths = [(row["doc_id"], len(brute_force.WORD.findall(row["text"]))) for row in rows]
     assert assert_valid(queries.packed_sequences(spark, sample_data), lengths, 2048, 4) > 0.95
