@@ -79,7 +79,8 @@ def expand_examples(turns: DataFrame, *, keep_unanswered: bool = False) -> DataF
     written = examples.withColumn("text", F.array_join(F.slice("rendered", 1, F.col("n_turns")), ""))
 
     stop = F.length("text") - len(TURN_END)
-    reply_start = F.length("text") - F.length(F.element_at("rendered", F.col("n_turns"))) + len(f"{TURN_START}{ASSISTANT}\n")
+    last_turn = F.element_at("rendered", F.col("n_turns"))
+    reply_start = F.length("text") - F.length(last_turn) + len(f"{TURN_START}{ASSISTANT}\n")
     start = F.when(F.col("trainable"), reply_start).otherwise(stop)
     return written.select("conv_id", "n_turns", "text", "trainable", start.alias("loss_start"), stop.alias("loss_stop"))
 

@@ -23,10 +23,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallymill.llm.arrays import expand_ranges
 from tallymill.llm.batches import Columns, map_batches, slices
 
 BITS = 64
 COVERING_RADIUS = 1
+_SENT_AT_ONCE = 1 << 14
 _VISITORS_AT_ONCE = 1 << 16
 
 
@@ -72,13 +74,6 @@ def _routes(threshold: int, cell_bits: int) -> _Routes:
     return _Routes(flips[np.argsort(keys)], np.cumsum(np.bincount(keys + 1, minlength=(BITS << cell_bits) + 1)))
 
 
-def _ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every number in each of several ranges: which range it is in, and the number."""
-    sizes = stops - starts
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    return owners, (stops - sizes.cumsum())[owners] + np.arange(len(owners))
-
-
 def _by_cell(cells: np.ndarray, words: np.ndarray, visiting: bool) -> Columns:
     distinct, counts = np.unique(cells, return_counts=True)
     lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), words[np.argsort(cells)].view(np.int64))
@@ -88,8 +83,8 @@ def _by_cell(cells: np.ndarray, words: np.ndarray, visiting: bool) -> Columns:
 def _send(threshold: int, cell_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """`(cell, visiting, fingerprints)`: each fingerprint as a resident of one cell and as a visitor of many."""
     steps = [np.flatnonzero(flips) for flips in np.diff(_routes(threshold, cell_bits).starts).reshape(BITS, -1)]
-    for batch in batches:
-        words = batch.column(0).to_numpy().view(np.uint64)
+    arrays = (batch.column(0).to_numpy().view(np.uint64) for batch in batches)
+    for words in (whole[at : at + _SENT_AT_ONCE] for whole in arrays for at in range(0, len(whole), _SENT_AT_ONCE)):
         yield _by_cell(_cells(home_anchors(words), cell_bits), words, visiting=False)
         own_steps = [steps[syndrome] for syndrome in syndromes(words)]
         copies = list(map(len, own_steps))
@@ -113,12 +108,13 @@ class _Cell:
     def meet(self, visitors: np.ndarray) -> Columns:
         """Replicate visitors to their anchors here. A close pair is reported at the home of its larger fingerprint."""
         flips, starts = _routes(self._threshold, self._cell_bits)
-        keys = syndromes(visitors).astype(np.int64) << self._cell_bits | _cells(visitors, self._cell_bits) ^ self._number
-        callers, routes = _ranges(starts[keys], starts[keys + 1])
+        steps = _cells(visitors, self._cell_bits) ^ self._number
+        keys = syndromes(visitors).astype(np.int64) << self._cell_bits | steps
+        callers, routes = expand_ranges(starts[keys], starts[keys + 1])
         anchors = visitors[callers] ^ flips[routes]
 
         likely = np.flatnonzero(self._maybe_inhabited[self._sieve_slots(anchors)])
-        visits, hosts = _ranges(*(self._homes.searchsorted(anchors[likely], side) for side in ("left", "right")))
+        visits, hosts = expand_ranges(*(self._homes.searchsorted(anchors[likely], side) for side in ("left", "right")))
         visitor, resident = visitors[callers[likely[visits]]], self._residents[hosts]
         close = (visitor < resident) & (np.bitwise_count(visitor ^ resident) <= self._threshold)
         return [visitor[close].view(np.int64), resident[close].view(np.int64)] if close.any() else []

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import Columns, map_batches, slices
 from tallymill.llm.tokens import Tokens
+from tallymill.operators.aggregates import add_up
 from tallymill.storage.scratch import materialize
 
 _STEM_BYTES = (4, 5, 6, 8)
@@ -74,14 +75,15 @@ def _log_odds(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """The posterior log-odds of the suspect terms, and minus infinity for the others."""
     odds = np.log(toxic / share + _PRIOR_DOCUMENTS) - np.log(clean / (1 - share) + _PRIOR_DOCUMENTS)
     uses = np.maximum(clean + toxic, 1)
-    support = sum(count * np.log(np.maximum(count, 1) / (uses * part)) for count, part in ((toxic, share), (clean, 1 - share)))
+    by_chance = (toxic, uses * share), (clean, uses * (1 - share))
+    support = sum(count * np.log(np.maximum(count, 1) / expected) for count, expected in by_chance)
     return np.where((support >= _MIN_SUPPORT) & (odds >= MIN_LOG_ODDS), odds, -np.inf)
 
 
 def learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     """From `(label, text)`, the terms that lean most clearly towards label 1, at most `max_terms` of them."""
-    partial_counts = map_batches(sample.select("label", "text"), _count_terms, "term bigint, clean bigint, toxic bigint")
-    counts = materialize(partial_counts.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+    by_slice = map_batches(sample.select("label", "text"), _count_terms, "term bigint, clean bigint, toxic bigint")
+    counts = materialize(add_up(by_slice, ["term"]))
     all_clean, all_toxic = (total or 0 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
     if not (all_clean and all_toxic):
         return Lexicon(np.zeros(0, np.int64), np.zeros((3, 0)), -1.0)
@@ -95,5 +97,6 @@ def learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     variants = [(np.maximum(clean - 1, 0), toxic), (clean, toxic - 1), (clean, toxic)]
     weights = np.array([_log_odds(*variant, share) for variant in variants])
     suspect, ever_suspect = weights[-1] > 0, (weights > 0).any(axis=0)
-    background = math.log1p(-toxic[suspect].sum() / (all_toxic + 1)) - math.log1p(-clean[suspect].sum() / (all_clean + 1))
+    toxic_share, clean_share = toxic[suspect].sum() / (all_toxic + 1), clean[suspect].sum() / (all_clean + 1)
+    background = math.log1p(-toxic_share) - math.log1p(-clean_share)
     return Lexicon(terms[ever_suspect], weights[:, ever_suspect], background)

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from tallymill.llm.arrays import expand_ranges, scramble
+
 _SPACE, _SIGN, _LETTER = range(3)
 _KINDS = bytes(
     _LETTER if byte > 0x7F or bytes([byte]).isalnum() else _SPACE if bytes([byte]).isspace() else _SIGN
@@ -18,13 +20,6 @@ _KINDS = bytes(
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly, with the SplitMix64 finalizer."""
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)
-
-
 class Tokens:
     """The tokens of several texts, in order. Those of text `i` run from `bounds[i]` up to `bounds[i + 1]`."""
 
@@ -42,14 +37,16 @@ class Tokens:
         self.is_word = kinds[self._starts] == _LETTER
         self.bounds = np.searchsorted(self._starts, self._text_starts)
         self.owners = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
-
-        self.hashes = scramble(self._words[self._starts] & _BYTE_MASKS[np.minimum(self.sizes, 8)])
-        longer, done = np.flatnonzero(self.sizes > 8), 8
-        while len(longer):
-            left = self.sizes[longer] - done
-            following = self._words[self._starts[longer] + done] & _BYTE_MASKS[np.minimum(left, 8)]
-            self.hashes[longer] = scramble(self.hashes[longer] ^ following)
-            longer, done = longer[left > 8], done + 8
+        self.hashes = self._hash_tokens()
+
+    def _hash_tokens(self) -> np.ndarray:
+        """The sum of each token's scrambled 8-byte words, each weighted by its place."""
+        hashes = scramble(self._words[self._starts] & _BYTE_MASKS[np.minimum(self.sizes, 8)])
+        tokens, places = expand_ranges(np.ones_like(self.sizes), (self.sizes + 7) // 8)
+        masks = _BYTE_MASKS[np.minimum(self.sizes[tokens] - 8 * places, 8)]
+        further = scramble(self._words[self._starts[tokens] + 8 * places] & masks)
+        np.add.at(hashes, tokens, further * (2 * places + 1).view(np.uint64))
+        return hashes
 
     def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The tokens with at least `size` bytes, which may be up to 8, and a hash of those first bytes."""

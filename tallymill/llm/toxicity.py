@@ -19,11 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.arrays import scramble
 from tallymill.llm.batches import Columns, map_rows, transposed
 from tallymill.llm.columns import ID, text_bytes
 from tallymill.llm.lexicon import MIN_LOG_ODDS, Lexicon, learn_lexicon
 from tallymill.llm.segments import ExtremeValueLaw, Segment, maximal_segments
-from tallymill.llm.tokens import Tokens, scramble
+from tallymill.llm.tokens import Tokens
 from tallymill.llm.training import fit_logistic, labelled_sample, sigmoid
 from tallymill.storage.scratch import materialize, scratch_scope
 
@@ -73,7 +74,12 @@ def _evidence(surprises: Sequence[float]) -> tuple[float, float]:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, *, label: str = "toxic", max_labelled: int = 100_000, max_terms: int = 100_000
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    label: str = "toxic",
+    max_labelled: int = 100_000,
+    max_terms: int = 100_000,
 ) -> ToxicityModel:
     """Learn a lexicon of at most `max_terms` entries from at most `max_labelled` of the documents `(doc_id, text)`.
 

@@ -27,8 +27,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     if not 0 < size <= MAX_SAMPLE:
         raise ValueError(f"the sample size must be between 1 and {MAX_SAMPLE}")
     usable = labels.where(F.col("doc_id").isNotNull() & named(label).isin(0, 1))
+    # Only ids with low enough hashes can be among the lowest, so the final choice sorts about twice the sample.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    usable = usable.where(draw < (2 * size + 100) / max(usable.select("doc_id").distinct().count(), 1))
     agreed = usable.groupBy("doc_id").agg(F.avg(named(label)).alias("label")).where(F.col("label").isin(0, 1))
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    chosen = agreed.orderBy(draw, "doc_id").limit(size)
     matched = documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
     return materialize(matched.groupBy("doc_id", F.col("label").cast("int")).agg(F.min("text").alias("text")))
 

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.arrays import scramble
 from tallymill.llm.batches import Columns, map_batches, slices
 from tallymill.llm.columns import text_bytes
-from tallymill.llm.tokens import Tokens, scramble
+from tallymill.llm.tokens import Tokens
 
 ROWS = 1 << 15
 DIMENSIONS = 64

@@ -45,7 +45,8 @@ def components(fingerprints: dict[int, int], distance: int) -> dict[int, int]:
         while frontier:
             if (node := frontier.pop()) not in labels:
                 labels[node] = start
-                frontier += [key for key, bits in fingerprints.items() if (bits ^ fingerprints[node]).bit_count() <= distance]
+                own = fingerprints[node]
+                frontier += [key for key, bits in fingerprints.items() if (bits ^ own).bit_count() <= distance]
     return labels
 
 

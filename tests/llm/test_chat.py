@@ -55,7 +55,7 @@ def test_no_text_or_role_can_forge_a_marker(spark):
 
 
 def test_nulls_ties_repeated_rows_and_long_texts(spark):
-    said = [(0, None, None), (1, "assistant", "x"), (1, "assistant", "x"), (1, "user", LONG_TEXT), (None, "assistant", None)]
+    said = [(0, None, None), *[(1, "assistant", "x")] * 2, (1, "user", LONG_TEXT), (None, "assistant", None)]
     examples = chat.expand_examples(turns(spark, [(None, *turn) for turn in reversed(said)]))
     expected = [(role or "", text or "") for _, role, text in said]
     assert read_back(examples) == [(None, 2, expected[:2], "x"), (None, 3, expected[:3], "x"), (None, 5, expected, "")]

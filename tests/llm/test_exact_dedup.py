@@ -47,12 +47,14 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark):
 
 
 def test_odd_rows_and_long_texts_that_differ_at_the_very_end(either_spark, tmp_path):
-    rows = [*ODD_ROWS, (20, LONG_TEXT.replace(" ", "\n\n")), (21, LONG_TEXT + "x"), *((no, "hot") for no in range(30, 90))]
+    hot = [(no, "hot") for no in range(30, 90)]
+    rows = [*ODD_ROWS, (20, LONG_TEXT.replace(" ", "\n\n")), (21, LONG_TEXT + "x"), *hot]
     assert_equals_sql(either_spark, tmp_path, rows)
 
 
 def test_colliding_chunks_and_reordered_chunks_are_told_apart(either_spark, tmp_path):
-    texts = [joint.join(order) for order in permutations(["aaaaa", "bbbbb", "ccccc", "ddddd"], 3) for joint in ("", " ")]
+    orders = permutations(["aaaaa", "bbbbb", "ccccc", "ddddd"], 3)
+    texts = [joint.join(order) for order in orders for joint in ("", " ")]
     assert_equals_sql(either_spark, tmp_path, enumerate(texts), min_bytes=5, max_bytes=5, hash_bits=1)
 
 

@@ -29,7 +29,8 @@ def test_measures_of_odd_and_random_texts(spark):
     parts = ["a ", "a ", "b ", "é", "#<", "\n", "\n", "\r\n", "\x0b", "\u00a0", "\x1c", "\x85"]
     rows = [*ODD_ROWS, *((no, "".join(dice.choices(parts, k=no % 40))) for no in range(20, 400))]
     found = apply_host_rules(corpus(spark, [(*row, None) for row in rows]))
-    assert rows_of(found, "doc_id", *MEASURES[:5]) == in_order((no, *brute_force.rule_measures(text)) for no, text in rows)
+    expected = [(no, *brute_force.rule_measures(text)) for no, text in rows]
+    assert rows_of(found, "doc_id", *MEASURES[:5]) == in_order(expected)
     assert found.where("kept = base_failed OR host_blocked OR host_failure_rate IS NOT NULL").isEmpty()
 
 
@@ -45,7 +46,8 @@ def test_the_base_rules_at_their_limits(spark):
 def test_a_bad_host_loses_its_good_documents_but_a_small_one_gets_the_benefit_of_the_doubt(either_spark):
     # Spam is made up for the test by putting symbols between the words of prose.
     good, spam = prose(1), prose(2).replace(" ", "$$ ")
-    pages = {"spam.test": (10, 30), "small.test": (1, 2), "hot.test": (290, 10)} | {f"h{no}.test": (18, 2) for no in range(30)}
+    pages = {"spam.test": (10, 30), "small.test": (1, 2), "hot.test": (290, 10)}
+    pages |= {f"h{no}.test": (18, 2) for no in range(30)}
     rows = [(1, text, host) for host, (goods, spams) in pages.items() for text in [good] * goods + [spam] * spams]
     found = apply_host_rules(corpus(either_spark, rows))
     assert rows_of(found.where("NOT kept").groupBy("host", "host_blocked").count()) == [("spam.test", True, 40)]
@@ -62,7 +64,13 @@ def test_the_prior_recovers_the_distribution_that_rates_were_drawn_from(spark):
 
 @pytest.mark.parametrize(
     ("rows", "expected"),
-    [([], (0, 2)), ([(10, 3)], (0.3, 10)), ([(5, 0), (7, 0)], (0, 12)), ([(1, 0), (1, 1)] * 2, (0.5, 4)), ([(9, 0), (9, 9)], (0.5, 2))],
+    [
+        ([], (0, 2)),
+        ([(10, 3)], (0.3, 10)),
+        ([(5, 0), (7, 0)], (0, 12)),
+        ([(1, 0), (1, 1)] * 2, (0.5, 4)),
+        ([(9, 0), (9, 9)], (0.5, 2)),
+    ],
     ids=["no hosts", "one host", "no failures", "single documents", "opposite hosts"],
 )
 def test_the_prior_where_moments_say_little(spark, rows, expected):
@@ -70,7 +78,7 @@ def test_the_prior_where_moments_say_little(spark, rows, expected):
 
 
 def test_hosts_are_read_from_urls(spark):
-    expected = {"HTTPS://me@WWW.A.test:80/x?y": "a.test", " b.test/p@q ": "b.test", "src1": "src1", "": None, None: None}
+    expected = {"HTTPS://me@WWW.A.test:80/x?y": "a.test", " b.test/p@q ": "b.test", "web": "web", "": None, None: None}
     assert dict(frame(spark, zip(expected), url="string").select("url", domain(F.col("url"))).collect()) == expected
 
 

@@ -6,7 +6,6 @@ import pytest
 
 import corpus_pipeline
 from tallymill.storage.scratch import materialize
-from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, prose, with_clashing_columns
 from tests.tables import frame, rows_of
 
@@ -14,7 +13,8 @@ COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "st
 
 
 def write_corpus(spark, folder, rows, labels):
-    docs = frame(spark, [(no, text, text and "en", None if no is None else f"s{no % 3}", text and len(text) or None) for no, text in rows], **COLUMNS)
+    described = [(no, text, *(("en", "web", len(text)) if text else [None] * 3)) for no, text in rows]
+    docs = frame(spark, described, **COLUMNS)
     docs.write.parquet(str(folder / "documents.parquet"))
     frame(spark, labels, doc_id="bigint", quality="int").write.parquet(str(folder / "labels.parquet"))
     return docs
@@ -39,12 +39,18 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path)
     assert rows_of(docs, "doc_id", "text", "n_chars") == [(no, text, len(text)) for no, text in left.items()]
 
     packed = corpus_pipeline.run(spark, tmp_path)
-    assert rows_of(packed, "doc_id", "n_tokens") == [(no, len(brute_force.WORD.findall(text))) for no, text in left.items()]
+    assert rows_of(packed, "doc_id", "n_tokens") == [(no, len(text.split())) for no, text in left.items()]
 
 
 @pytest.mark.parametrize(
     ("stage", "rows_left"),
-    [("quality_classifier", 9), ("exact_dedup", 9), ("simhash_near_dedup", 9), ("suffix_array_dedup", 11), ("best_fit_packing", 61)],
+    [
+        ("quality_classifier", 9),
+        ("exact_dedup", 9),
+        ("simhash_near_dedup", 9),
+        ("suffix_array_dedup", 11),
+        ("best_fit_packing", 61),
+    ],
 )
 def test_a_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, stage, rows_left):
     docs = with_clashing_columns(write_corpus(spark, tmp_path, ODD_ROWS, [(None, 1), (4, None)]))

@@ -82,7 +82,8 @@ def test_repetitive_texts_in_many_small_shards(large_spark, length, crowd):
 
 def test_odd_rows_and_passages_of_just_enough_bytes(spark):
     data = LONG_TEXT.replace("é", "e")
-    passages = [(20, f"[{data[:399]}]"), (21, f"({data[:399]})"), (22, f"[{data[500:900]}]"), (23, f"({data[500:900]})")]
+    short, enough = data[:399], data[500:900]
+    passages = [(20, f"[{short}]"), (21, f"({short})"), (22, f"[{enough}]"), (23, f"({enough})")]
     across_blocks = 24, LONG_TEXT.encode()[65_000:66_500].decode(errors="ignore")
     assert_equals_brute_force(spark, [*ODD_ROWS, *passages, across_blocks, (25, "z" * 200_000), (26, "y" * 401)], 400)
 
