@@ -53,6 +53,7 @@ class Change:
 
     Rows go to different segments, which can be read or replaced separately, if they differ in `partition`, a
     non-null text expression. Without one, `cluster_by` divides them into a few ranges of those columns.
+    `carried` rows come from the replaced partitions, and are written again without a shuffle.
     """
 
     table: str
@@ -60,6 +61,7 @@ class Change:
     replaces: Sequence[Segment] = ()
     partition: Column | None = None
     cluster_by: Sequence[str] = ()
+    carried: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -218,6 +220,8 @@ class Store:
         rows, folder = change.rows, join(_TABLES, change.table, uuid.uuid4().hex)
         if change.partition is not None:
             rows = rows.withColumn(_PARTITION, change.partition).hint("rebalance", _PARTITION)
+            if change.carried is not None:
+                rows = rows.unionByName(change.carried.withColumn(_PARTITION, change.partition))
         elif change.cluster_by:
             tasks_per_range = -(-SHUFFLE_PARTITIONS.of(self.spark) // _KEY_RANGES)
             ordered = rows.repartitionByRange(*change.cluster_by).sortWithinPartitions(*change.cluster_by)

@@ -120,8 +120,8 @@ def _merge_sittings(store: Store, hourly: DataFrame) -> Change:
 
     stored = store.read(SESSIONS, days)
     others = sifted(stored.where(within_reach), members, "left_anti").unionByName(stored.where(~within_reach))
-    rows = merged.drop("new").where(first_day.cast("string").isin(days)).unionByName(others)
-    return Change(SESSIONS, rows, store.segments(SESSIONS, days), first_day.cast("string"))
+    rows = merged.drop("new").where(first_day.cast("string").isin(days))
+    return Change(SESSIONS, rows, store.segments(SESSIONS, days), first_day.cast("string"), carried=others)
 
 
 def stream_member_sessions(

@@ -143,8 +143,7 @@ def test_a_customer_that_turns_hot_after_an_empty_start_is_spread_over_the_tasks
     ("stream", "table", "related_rows"),
     [
         (viewings.stream_dedup_viewings, viewings.VIEWING_LOG, 0),
-        # The one day in ten on which a sitting changes is written anew.
-        (viewings.stream_member_sessions, viewings.SESSIONS, 300),
+        (viewings.stream_member_sessions, viewings.SESSIONS, 0),
         # The current members are worked out once, when the stream starts.
         (completion.stream_completion_rate, completion.FIRST_VIEWINGS, 3000),
     ],
