@@ -44,7 +44,7 @@ def remove_repeats(
     length: int = 400,
     keep: Sequence[str] = ID,
     shard_bytes: int = 2 << 20,
-    crowd: int = 1024,
+    crowd: int = 256,
 ) -> DataFrame:
     """Remove from `(doc_id, text)` every byte in a string of `length` bytes that also starts somewhere else.
 
@@ -68,7 +68,9 @@ def remove_repeats(
     return uncarry(map_rows(marked, [CARRIED], _cut_out_all, schema, F.col("data"), F.col("spans")), keep)
 
 
-def _repeated_spans(strings: DataFrame, length: int, anchor_lengths: list[int], shard_bytes: int, crowd: int) -> DataFrame:
+def _repeated_spans(
+    strings: DataFrame, length: int, anchor_lengths: list[int], shard_bytes: int, crowd: int
+) -> DataFrame:
     """`(owner, spans)` for those of the strings `(owner, data, copies)` that hold a repeat. Spans may overlap."""
     spark = strings.sparkSession
     anchor_length, *longer = anchor_lengths
@@ -78,7 +80,7 @@ def _repeated_spans(strings: DataFrame, length: int, anchor_lengths: list[int],
         segments = materialize(_distinct_segments(strings, candidates))
         crowded = materialize(segments.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
         if longer and not crowded.isEmpty():
-            again = lookup(segments, crowded, "anchor", "left_semi").select(F.col("digest").alias("owner"), "data", "copies")
+            again = lookup(segments, crowded, "anchor", "left_semi").selectExpr("digest AS owner", "data", "copies")
             found = _search_shards(lookup(segments, crowded, "anchor", "left_anti"), length, shard_bytes)
             found = found.union(_repeated_spans(again, length, longer, shard_bytes, crowd))
         else:
