@@ -27,14 +27,19 @@ def _items(sequence) -> Iterator:
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """A list that gets the physical plan of every action of the block. Other threads may use Spark meanwhile."""
     executions, label, plans = spark._jsparkSession.sharedState().statusStore(), uuid.uuid4().hex, []
-    before = executions.executionsCount()
+
+    def next_id() -> int:
+        last = executions.executionsList().lastOption()
+        return last.get().executionId() + 1 if last.isDefined() else 0
+
+    first = next_id()
     spark.sparkContext.setJobDescription(label)
     try:
         yield plans
     finally:
         spark.sparkContext.setJobDescription(None)
     _caught_up(spark)
-    since = _items(executions.executionsList(before, 1 << 20))
+    since = [found.get() for found in map(executions.execution, range(first, next_id())) if found.isDefined()]
     plans += [execution.physicalPlanDescription() for execution in since if execution.description() == label]
 
 
