@@ -11,7 +11,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.concurrency import run_concurrently
@@ -27,7 +27,7 @@ from tallymill.sources.lines import ROUTE, is_routed, read_feed
 from tallymill.sources.records import malformation, rejects, with_fields
 from tallymill.sources.tables import read_table, table_path
 from tallymill.storage.files import join
-from tallymill.storage.scratch import scratch_path
+from tallymill.storage.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -64,14 +64,12 @@ def _sort_out(spark: SparkSession, data_dir: str, staging: str, target: str, fee
 
 def _write_result(spark: SparkSession, staging: str, target: str, job: _Job) -> tuple[int, float | None]:
     """Write a job's result, and return its number of rows and, for a ranking, their hours."""
-    result, written = job.query(spark, staging), Observation()
-    if "rank" in result.columns:
-        result, hours = result.orderBy("rank"), total("watch_hours")
-    else:
-        hours = F.lit(None).cast("double")
-    observed = result.observe(written, F.count("*").alias("rows"), hours.alias("hours"))
-    write_tsv(observed, join(target, job.query.__name__))
-    return written.get["rows"], written.get["hours"]
+    result, folder = materialize(job.query(spark, staging)), join(target, job.query.__name__)
+    if "rank" not in result.columns:
+        write_tsv(result, folder)
+        return result.count(), None
+    write_tsv(result.orderBy("rank"), folder)
+    return tuple(result.agg(F.count("*"), total("watch_hours")).first())
 
 
 def run_mixed_folder_jobs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
