@@ -11,6 +11,7 @@ the setting `spark.tallymill.fileKinds` takes pairs such as `titles=catalogue,vi
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tallymill.sources.tables import PARQUET_SUFFIX, table_path
 from tallymill.storage.files import Files, join, literal
 from tallymill.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FILE_KINDS_SETTING = "spark.tallymill.fileKinds"
 ROUTE = "routed_to"
 
@@ -48,8 +51,8 @@ def read_lines(spark: SparkSession, source: str, table: str, *, kind: str = "",
     """The lines of a source, or only of its files of one kind.
 
     Numbering the lines of text files takes an extra pass, so their `record_no` is null unless
-    `numbered` is set. A table of lines always brings its own numbers. It is an error if a folder has
-    text files but none of the kind, since a job would then succeed with an empty result.
+    `numbered` is set. A table of lines always brings its own numbers. A folder that has text files but
+    none of the kind gets a warning, since the job's empty result would otherwise pass for a finding.
     """
     if path := find_line_table(spark, source, table):
         lines = spark.read.schema(ddl(LINE)).parquet(path)
@@ -72,9 +75,12 @@ def _read_text(spark: SparkSession, source: str, kind: str) -> DataFrame:
         names = "{" + ",".join(f"{literal(prefix)}*" for prefix in prefixes) + "}"
         text = spark.read.text(folder, pathGlobFilter=names)
     if kind and not files.last_match(source, names) and files.last_match(source, "[^_.]*"):
-        raise FileNotFoundError(
-            f"{source} has no {kind} files. Name them {kind}*, give their prefix in {FILE_KINDS_SETTING}"
-            " (--file-kinds), or tell the tables apart by field count with run_mixed_folder_jobs"
+        log.warning(
+            "%s has no %s files. If they have other names, give their prefix in %s (--file-kinds),"
+            " or tell the tables apart by field count with run_mixed_folder_jobs",
+            source,
+            kind,
+            FILE_KINDS_SETTING,
         )
     return text
 

@@ -83,7 +83,7 @@ def test_files_with_any_names_are_reported_and_can_be_routed_to_the_jobs(tmp_pat
         "shop.tbl": [order_line(o_comment="quickly"), customer_line(c_name="Ada")],
     }
     source = text_folder(tmp_path / "in", files)
-    assert run("top_titles_by_hours", source)[0] == 1 and "has no viewings files" in caplog.text
+    assert written_lines(run("top_titles_by_hours", source)[1]) == [] and "has no viewings files" in caplog.text
 
     routed = run("route_by_field_count", source)[1]
     mixed_runs = [run("run_mixed_folder_jobs", folder)[1] for folder in (source, routed)]
