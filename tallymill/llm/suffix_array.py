@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 _PENDING = -1
+_SHORT_STRETCH = 48
 _STRETCH_BITS = 14
 _PLACES = np.arange(1 << _STRETCH_BITS)
 
@@ -87,8 +88,12 @@ def _scan(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> No
         lowest = stretch.argmin()
         if stretch[lowest] == _PENDING:
             stretch = stretch[:lowest]
-        done += len(stretch)
         reach = min(2 * len(stretch) + 512, len(_PLACES))
+        if len(stretch) < _SHORT_STRETCH:
+            _scan_singly(order.data, heads.data, bucket_before.data, done)
+            done += _SHORT_STRETCH
+            continue
+        done += len(stretch)
 
         buckets = bucket_before.take(stretch)
         places = (buckets >= 0).nonzero()[0]
@@ -102,6 +107,14 @@ def _scan(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> No
         heads[buckets] = slots + 1
 
 
+def _scan_singly(order: memoryview, heads: memoryview, bucket_before: memoryview, first: int) -> None:
+    """The same scan for a few entries, one at a time. That is cheaper where runs of a symbol keep stretches short."""
+    for suffix in order[first : first + _SHORT_STRETCH]:
+        if (bucket := bucket_before[suffix]) >= 0:
+            order[heads[bucket]] = suffix - 1
+            heads[bucket] += 1
+
+
 def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Rank the substrings from each leftmost-smaller position to the next, given in `order`. Equal ones tie."""
     starts = leftmost[order].astype(np.int64)

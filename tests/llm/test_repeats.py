@@ -37,6 +37,13 @@ def test_a_fibonacci_word_is_sorted_through_many_levels_of_recursion():
     assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
 
 
+@pytest.mark.parametrize("symbols", [b"a", b"ab", b"abcdefgh", bytes(range(256))], ids=len)
+def test_long_stretches_and_runs_are_sorted(symbols):
+    dice = random.Random(0)
+    text = b"".join(bytes([dice.choice(symbols)]) * dice.choice([1] * 30 + [40]) for _ in range(3000))
+    assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+
+
 def whole_characters(text, spans):
     """The characters of which no byte is removed."""
     data = bytearray((text or "").encode())
