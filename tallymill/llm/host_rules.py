@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import lower_ascii
 from tallymill.llm.batches import Columns, map_rows, transposed
 from tallymill.llm.columns import CARRIED, ID, carry, text_bytes, text_or_empty, uncarry
 from tallymill.operators.joins import lookup
@@ -25,6 +26,7 @@ from tallymill.storage.scratch import materialize
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 _WINDOW_WORDS = 3
+_HOST = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def _measure_all(texts: pa.Array) -> Columns:
 
 def domain(origin: Column) -> Column:
     """The host of a URL or a bare name, in lower case, without user, port and `www.`; null if there is none."""
-    host = F.regexp_extract(F.lower(F.trim(origin)), r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)", 1)
+    host = F.regexp_extract(lower_ascii(F.trim(origin)), _HOST, 1)
     return F.nullif(host, F.lit(""))
 
 
