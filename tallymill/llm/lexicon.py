@@ -1,7 +1,8 @@
 """Token log-odds between toxic and clean documents, with a Dirichlet prior (after Monroe et al., 2008).
 
 A *term* is a whole token or the stem of one, so that the forms of a word support each other and an unseen form is
-still recognized. Terms count once per document.
+still recognized. A document counts a term once for each of its different tokens that have it. So repeating a word
+adds nothing, while a few documents that use many forms of a word are enough to learn its stem.
 """
 
 from __future__ import annotations
@@ -17,40 +18,45 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.batches import Columns, map_batches, slices
 from tallymill.llm.tokens import Tokens
-from tallymill.operators.aggregates import add_up
 from tallymill.storage.scratch import materialize
 
 _STEM_BYTES = (4, 5, 6, 8)
-# Each term's weight in the prior, in documents, shared between the classes in proportion to their sizes.
-_PRIOR_DOCUMENTS = 2.0
+# Each term's count in the prior, shared between the classes in proportion to their sizes.
+_PRIOR_COUNT = 2.0
 # A term is suspect if its lean towards toxic documents is both clear, as a log-likelihood ratio, and large.
-_MIN_SUPPORT, MIN_LOG_ODDS = 6.0, 1.5
+_MIN_SUPPORT, MIN_LOG_ODDS = 7.0, 2.2
 _SIEVE_MASK = (1 << 20) - 1
 
 
 class Lexicon(NamedTuple):
-    """Sorted term hashes, their log-odds, and the negative log-odds of every other token.
-
-    `weights` has three rows: without one clean document that holds the term, without a toxic one, and with all.
-    """
+    """Sorted term hashes and their counts, the toxic `share` of all counts, and the log-odds of every other token."""
 
     terms: np.ndarray
-    weights: np.ndarray
+    clean: np.ndarray
+    toxic: np.ndarray
+    share: float
     background: float
 
     def log_odds(self, tokens: Tokens, leave_out: np.ndarray | None = None) -> np.ndarray:
         """Each token's highest log-odds. Given the labels of texts that were learnt from, discount each text."""
         scores = np.full(len(tokens.hashes), self.background)
+        for places, entries in self._listed(tokens):
+            clean, toxic = self.clean[entries], self.toxic[entries]
+            if leave_out is not None:
+                own, is_toxic = _own_counts(tokens, places, entries), leave_out[tokens.owners[places]]
+                clean, toxic = clean - own * (1 - is_toxic), toxic - own * is_toxic
+            scores[places] = np.maximum(scores[places], _log_odds(clean, toxic, self.share))
+        return scores
+
+    def _listed(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each kind of term, the tokens whose term is in the lexicon, and its entry."""
         maybe_listed = np.zeros(_SIEVE_MASK + 1, bool)
         maybe_listed[self.terms & _SIEVE_MASK] = True
         for places, terms in _terms(tokens):
             likely = np.flatnonzero(maybe_listed.take(terms & _SIEVE_MASK))
             entries = np.searchsorted(self.terms[:-1], terms[likely])
             listed = self.terms[entries] == terms[likely]
-            places = places[likely[listed]]
-            variant = -1 if leave_out is None else leave_out[tokens.owners[places]]
-            scores[places] = np.maximum(scores[places], self.weights[variant, entries[listed]])
-        return scores
+            yield places[likely[listed]], entries[listed]
 
 
 def _terms(tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -60,20 +66,38 @@ def _terms(tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield places, stems.view(np.int64)
 
 
+def _is_counted(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """True for one of all equal tokens of a text."""
+    counted = np.zeros(len(hashes), bool)
+    counted[np.unique(hashes + owners.astype(np.uint64), return_index=True)[1]] = True
+    return counted
+
+
+def _own_counts(tokens: Tokens, places: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """What the text of each of these tokens has added to the count of the token's entry."""
+    owners = tokens.owners[places]
+    _, uses = np.unique(entries * len(tokens.bounds) + owners, return_inverse=True)
+    return np.bincount(uses, _is_counted(tokens.hashes[places], owners))[uses]
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per slice and term: its clean and toxic counts, and the most that one clean text has added."""
     for batch in slices(batches, "text"):
         tokens = Tokens(batch["text"].to_pylist())
         places, terms = map(np.concatenate, zip(*_terms(tokens)))
-        distinct, entries = np.unique(terms, return_inverse=True)
-        uses = np.sort(entries * len(batch) + tokens.owners[places])
-        entries, owners = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(batch))
-        counts = np.bincount(2 * entries + batch["label"].to_numpy()[owners], minlength=2 * len(distinct))
-        yield distinct, counts[::2], counts[1::2]
+        counted = _is_counted(tokens.hashes, tokens.owners)[places]
+        distinct, entries = np.unique(terms[counted], return_inverse=True)
+        uses, forms = np.unique(entries * len(batch) + tokens.owners[places[counted]], return_counts=True)
+        entries, owners = np.divmod(uses, len(batch))
+        toxic = forms * batch["label"].to_numpy()[owners]
+        clean, firsts = forms - toxic, np.flatnonzero(np.diff(entries, prepend=-1))
+        totals = np.add.reduceat(clean, firsts), np.add.reduceat(toxic, firsts)
+        yield distinct, *totals, np.maximum.reduceat(clean, firsts)
 
 
 def _log_odds(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
     """The posterior log-odds of the suspect terms, and minus infinity for the others."""
-    odds = np.log(toxic / share + _PRIOR_DOCUMENTS) - np.log(clean / (1 - share) + _PRIOR_DOCUMENTS)
+    odds = np.log(toxic / share + _PRIOR_COUNT) - np.log(clean / (1 - share) + _PRIOR_COUNT)
     uses = np.maximum(clean + toxic, 1)
     by_chance = (toxic, uses * share), (clean, uses * (1 - share))
     support = sum(count * np.log(np.maximum(count, 1) / expected) for count, expected in by_chance)
@@ -82,21 +106,23 @@ def _log_odds(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
 
 def learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     """From `(label, text)`, the terms that lean most clearly towards label 1, at most `max_terms` of them."""
-    by_slice = map_batches(sample.select("label", "text"), _count_terms, "term bigint, clean bigint, toxic bigint")
-    counts = materialize(add_up(by_slice, ["term"]))
-    all_clean, all_toxic = (total or 0 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
+    schema = "term bigint, clean bigint, toxic bigint, most bigint"
+    by_slice = map_batches(sample.select("label", "text"), _count_terms, schema)
+    totals = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
+    counts = materialize(by_slice.groupBy("term").agg(*totals, F.max("most").alias("most")))
+    all_clean, all_toxic = counts.agg(*totals).first()
     if not (all_clean and all_toxic):
-        return Lexicon(np.zeros(0, np.int64), np.zeros((3, 0)), -1.0)
+        return Lexicon(*np.zeros((3, 0), np.int64), share=0.5, background=-1.0)
 
     share = all_toxic / (all_clean + all_toxic)
     expected = (F.col("clean") + F.col("toxic")) * share
     lean = (F.col("toxic") - expected) / F.sqrt(expected)
     leaning = counts.where((F.col("toxic") > 1) & (lean > 0)).orderBy(lean.desc(), "term").limit(max_terms)
-    terms, clean, toxic = (column.to_numpy() for column in leaning.toArrow().sort_by("term").columns)
+    terms, clean, toxic, most = (column.to_numpy() for column in leaning.toArrow().sort_by("term").columns)
 
-    variants = [(np.maximum(clean - 1, 0), toxic), (clean, toxic - 1), (clean, toxic)]
-    weights = np.array([_log_odds(*variant, share) for variant in variants])
-    suspect, ever_suspect = weights[-1] > 0, (weights > 0).any(axis=0)
+    suspect = _log_odds(clean, toxic, share) > 0
     toxic_share, clean_share = toxic[suspect].sum() / (all_toxic + 1), clean[suspect].sum() / (all_clean + 1)
     background = math.log1p(-toxic_share) - math.log1p(-clean_share)
-    return Lexicon(terms[ever_suspect], weights[:, ever_suspect], background)
+    # Calibration also needs the terms that turn suspect when one clean text is left out.
+    needed = _log_odds(clean - most, toxic, share) > 0
+    return Lexicon(terms[needed], clean[needed], toxic[needed], share, background)
