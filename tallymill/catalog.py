@@ -17,7 +17,7 @@ from tallymill.plans.text import counts, index
 from tallymill.plans.text import sketches as text_sketches
 from tallymill.plans.text import views as text_views
 from tallymill.plans.viewing import audience, capacity, catalogue, costs, integrity, networks, sketches
-from tallymill.plans.warehouse import daily_hours, deliveries, history, retail_star, wide
+from tallymill.plans.warehouse import daily_hours, deliveries, erasure, history, retail_star, wide
 from tallymill.streaming import completion as completion_stream
 from tallymill.streaming import feeds as feed_streams
 from tallymill.streaming import viewings as viewing_streams
@@ -64,6 +64,7 @@ STORE_JOBS = _by_name(
     history.member_history,
     daily_hours.refresh_daily_title_hours,
     wide.wide_viewings,
+    erasure.erase_cancelled_members,
     retail_star.build_retail_star,
     index.build_word_index,
     sketches.approx_monthly_reach,

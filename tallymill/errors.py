@@ -3,3 +3,11 @@
 
 class ReconciliationError(RuntimeError):
     """Control totals do not add up, so the result was not published."""
+
+
+class IncompleteErasureError(RuntimeError):
+    """The current tables are erased, but the `folders` of earlier versions still name erased members."""
+
+    def __init__(self, folders: list[str]) -> None:
+        super().__init__(f"to finish the erasure, delete these obsolete folders: {', '.join(folders)}")
+        self.folders = folders
