@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +57,22 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     return spark.sparkContext.broadcast(definition)
 
 
+def _cut_at_white_space(texts: pa.Array) -> pa.ListArray:
+    return pc.ascii_split_whitespace(texts.view(pa.string())).view(pa.list_(pa.binary()))
+
+
+def _cut_before_words(texts: pa.Array) -> pa.ListArray:
+    return pa.concat_arrays([pa.array([_BEFORE_WORD.split(text.as_py())]) for text in texts])
+
+
+def _distinct_pieces(cut: pa.ListArray) -> tuple[pa.Array, np.ndarray, list[int]]:
+    """The distinct pieces in alphabetical order, which of them the texts use in turn, and where each text starts."""
+    numbered = cut.flatten().dictionary_encode()
+    order = pc.sort_indices(pc.ascii_lower(numbered.dictionary.view(pa.string()))).to_numpy()
+    uses = np.argsort(order).astype(np.int32)[numbered.indices.to_numpy()]
+    return numbered.dictionary.take(order), uses, cut.offsets.to_pylist()
+
+
 class _Encoder:
     """One task's encoder. It is sent empty and builds its tables on first use."""
 
@@ -78,27 +93,23 @@ class _Encoder:
         steps = Tokenizer.from_str(json.dumps(without_model))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer is not None else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
-        self._cut = _BEFORE_WORD.split if self._split(" ") else bytes.split
+        self._cut = _cut_before_words if self._split(" ") else _cut_at_white_space
 
     def __call__(self, texts: pa.Array) -> Columns:
         if self._trie is None:
             self._load()
-        known = dict.fromkeys(chain.from_iterable(self._cut(text.as_py()) for text in texts), b"")
+        pieces, uses, bounds = _distinct_pieces(self._cut(texts))
         # One trie for each alphabetical range stays small, and shares nearly all that a single trie would.
-        pieces = sorted(known, key=bytes.lower)
-        for first in range(0, len(pieces), _PIECES_PER_TRIE):
-            known.update(self._encode_pieces(pieces[first : first + _PIECES_PER_TRIE]))
-        encoded = [b"".join(map(known.__getitem__, self._cut(text.as_py()))) for text in texts]
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return [pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), np.int32))]
-
-    def _encode_pieces(self, pieces: Sequence[bytes]) -> dict[bytes, bytes]:
-        """The ids of each piece, packed as 32-bit integers."""
-        units = {piece: self._units(piece.decode(errors="replace")) for piece in pieces}
-        packed = {token: array("i", [token]).tobytes() for token in self._special.values()}
-        words = set(chain.from_iterable(units.values())).difference(packed)
-        packed.update((word, array("i", ids).tobytes()) for word, ids in self._trie.encode(words))
-        return {piece: b"".join(map(packed.__getitem__, own)) for piece, own in units.items()}
+        ranges = (pieces.slice(first, _PIECES_PER_TRIE) for first in range(0, len(pieces) + 1, _PIECES_PER_TRIE))
+        known = pa.concat_arrays([self._encode_pieces(each.to_pylist()) for each in ranges])
+        return [[known.take(uses[start:stop]).flatten().to_numpy() for start, stop in pairwise(bounds)]]
+
+    def _encode_pieces(self, pieces: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each piece."""
+        units = [self._units(piece.decode(errors="replace")) for piece in pieces]
+        ids = {token: [token] for token in self._special.values()}
+        ids.update(self._trie.encode(set(chain.from_iterable(units)).difference(ids)))
+        return pa.array([[token for unit in own for token in ids[unit]] for own in units], pa.list_(pa.int32()))
 
     def _units(self, piece: str) -> list[str | int]:
         """A piece's words, in the vocabulary's alphabet, and the ids of the special tokens between them."""

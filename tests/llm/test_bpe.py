@@ -69,6 +69,11 @@ def test_odd_texts_are_encoded_and_decoded_as_the_library_does(spark, name):
         assert sorted(row[2] for row in found) == sorted(text or "" for _, text in rows)
 
 
+def test_a_slice_without_any_word(spark):
+    blank = documents(spark, ODD_ROWS[:3]).coalesce(1)
+    assert rows_of(bpe.encode(blank, bpe.load_tokenizer(spark, tokenizer_path()))) == [(1, []), (2, []), (3, [])]
+
+
 def test_null_and_unknown_ids_are_skipped(spark):
     encoded = spark.sql("VALUES (1, NULL), (2, array(-1, 320, NULL, 99999, 49407)), (3, array(0)) AS t(doc_id, ids)")
     decoded = bpe.decode(encoded.coalesce(1), bpe.load_tokenizer(spark, tokenizer_path()))
