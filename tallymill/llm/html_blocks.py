@@ -30,10 +30,19 @@ ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Opening(NamedTuple):
+    """The first block within an element, and the tag that it stands directly in."""
+
+    tag: str
+    text: str
+    is_link: bool
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """A block element. The counts cover everything within it, itself included."""
@@ -41,7 +50,9 @@ class Element:
     parent: Element | None = None
     tag: str = ""
     attributes: dict[str, str] = field(default_factory=dict)
+    opening: Opening | None = None
     first_child_tag: str = ""
+    last_child_tag: str = ""
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -98,8 +109,9 @@ class _Reader:
             element, depth = Element(element, tag, attributes), len(self._open)
             self.elements.append(element)
         unread = unread or tag in UNREAD or _is_hidden(attributes)
+        linked = linked or tag == "a" and _leads_away(attributes, element)
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, element, depth, unread, linked or tag == "a" and "href" in attributes))
+        self._open.append(_Open(tag, element, depth, unread, linked))
 
     def _line_break(self) -> None:
         """One line break is white space. Two in a row make an empty line, which parts blocks."""
@@ -138,6 +150,12 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
+def _leads_away(attributes: dict[str, str], around: Element) -> bool:
+    """Whether an anchor is a link. A heading that points to its own place in the page is none."""
+    target = attributes.get("href")
+    return target is not None and not (around.tag in SUBHEADINGS and target.startswith("#") and target != "#")
+
+
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """A page's blocks, with references decoded and white space collapsed, and its elements that have text.
 
@@ -157,11 +175,16 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
         element.blocks += 1
         element.chars += len(text)
         element.link_chars += link_chars
+        opening = Opening(element.tag, text, 2 * link_chars > len(text))
+        while element and not element.opening:
+            element.opening = opening
+            element = element.parent
     for element in reversed(reader.elements):
         if element.chars and (parent := element.parent):
             element.titles += element.tag == "h1"
             element.articles += element.tag == "article"
             parent.first_child_tag = element.tag
+            parent.last_child_tag = parent.last_child_tag or element.tag
             parent.blocks += element.blocks
             parent.chars += element.chars
             parent.link_chars += element.link_chars

@@ -3,16 +3,16 @@
 Blocks that share a path of tags play the same part in a page, and the article's path carries the most text and
 punctuation. So paths are judged, not blocks, and a one-word paragraph stays with its neighbours.
 
-1. *Aggregate* each path's text outside links, and its punctuation, per element that contains such blocks. An
-   article's paragraphs share one container, whereas teasers and comments each have their own.
+1. *Aggregate* each path's text outside links, and its punctuation, per *passage*: blocks that share a container
+   or follow each other directly. An article's paragraphs form one, whereas each teaser or comment is its own.
 2. *Smooth* both ratios over the tree of paths, so that headings, lists and quotes share in the prose beside them.
 3. *Fuse* them into one score, weighted by what the markup says of the path.
-4. *Threshold* against the best path of the page.
+4. *Threshold* against the best path of the page, as it scores without smoothing.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from tallymill.llm.batches import Columns, map_rows
 from tallymill.llm.columns import text_bytes
 from tallymill.llm.html_blocks import Block, Element, read_blocks
-from tallymill.llm.tag_paths import MAX_LINK_SHARE, TagPath, tag_paths
+from tallymill.llm.tag_paths import MAX_LINK_SHARE, MIN_PROSE_CHARS, TagPath, tag_paths
 
 # Marks that end or divide sentences, in Latin, Arabic, Indic and East Asian scripts.
 PUNCTUATION = ".,;:!?،؟।。、，；：！？"
@@ -33,7 +33,7 @@ TEXT_STRUCTURE = frozenset(
 _LAYOUT_DAMPING = 0.2
 _PUNCTUATION_WEIGHT = 0.3
 _THRESHOLD = 0.4
-# A title may stand this many blocks before its article, with a byline or date between them.
+# A title may stand this many blocks before its article, with a byline, date or lead between them.
 _TITLE_REACH = 3
 
 
@@ -46,50 +46,67 @@ def _smooth(paths: Sequence[TagPath], ratios: Mapping[TagPath, float]) -> dict[T
 
     smoothed = {path: ratios.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        # A table may be within the prose, but the cells around prose are layout.
-        handed_up = 0.0 if path.tag == "td" else max(passes(path) * smoothed[path], ratios.get(path, 0.0))
+        # A table may be within the prose, but the cells around prose are layout. Nor do comments raise what is near.
+        is_closed = path.tag == "td" or path.in_listing and not path.parent.in_listing
+        handed_up = 0.0 if is_closed else max(passes(path) * smoothed[path], ratios.get(path, 0.0))
         smoothed[path.parent] = max(smoothed[path.parent], handed_up)
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], passes(path) * smoothed[path.parent])
     return smoothed
 
 
+def _fuse(path: TagPath, length: float, punctuation: float) -> float:
+    return path.weight * length ** (1 - _PUNCTUATION_WEIGHT) * punctuation**_PUNCTUATION_WEIGHT
+
+
 def path_scores(blocks: Sequence[Block], paths: Mapping[Element, TagPath]) -> dict[TagPath, float]:
-    """The fused score of every path that could be content: the markup allows it, and it is not mostly links."""
-    chars, link_chars, marks = Counter(), Counter(), Counter()
-    containers = defaultdict(set)
+    """The score of every path that could be content: the markup allows it, and it is not mostly links.
+
+    The path that is best by its own text scores 1.
+    """
+    chars, link_chars, marks, passages = Counter(), Counter(), Counter(), Counter()
+    containers, previous = {}, None
     for text, linked, element in blocks:
         if (path := paths[element]).weight:
             chars[path] += len(text)
             link_chars[path] += 0 if path.tag == "h1" and path.owns_headers else linked
             marks[path] += sum(map(text.count, PUNCTUATION))
-            containers[path].add(element.parent)
+            passages[path] += path is not previous and containers.get(path, element) is not element.parent
+            containers[path], previous = element.parent, path
 
     tree = list(dict.fromkeys(paths.values()))
     prose = [path for path in chars if link_chars[path] <= MAX_LINK_SHARE * chars[path]]
-    length = _smooth(tree, {path: (chars[path] - link_chars[path]) / len(containers[path]) for path in prose})
-    punctuation = _smooth(tree, {path: 1 + marks[path] / len(containers[path]) for path in prose})
-    return {
-        path: path.weight * length[path] ** (1 - _PUNCTUATION_WEIGHT) * punctuation[path] ** _PUNCTUATION_WEIGHT
-        for path in prose
-    }
+    length = {path: (chars[path] - link_chars[path]) / passages[path] for path in prose}
+    punctuation = {path: 1 + marks[path] / passages[path] for path in prose}
+    best = max((_fuse(path, length[path], punctuation[path]) for path in prose), default=1.0)
+    length, punctuation = _smooth(tree, length), _smooth(tree, punctuation)
+    return {path: _fuse(path, length[path], punctuation[path]) / best for path in prose}
+
+
+def _title_and_lead(blocks: Sequence[Block], chosen: Sequence[int]) -> list[int]:
+    """The places of the title just above the chosen text, and of any prose between the two."""
+    body = next((place for place in chosen if blocks[place].element.tag != "h1"), chosen[0])
+    above = range(max(body - _TITLE_REACH, 0), body)
+    headings = [place for place in above if blocks[place].element.tag in ("h1", "h2")]
+    if not headings or blocks[body].element.tag in ("h1", "h2"):
+        return []
+    # A lesser heading is the title only if it stands right beside the text's container.
+    title, container = blocks[headings[-1]].element, blocks[body].element.parent
+    if title.tag == "h2" and not (container and title.parent is container.parent):
+        return []
+    lead = (place for place in range(headings[-1] + 1, body) if len(blocks[place].text) > MIN_PROSE_CHARS)
+    return [headings[-1], *lead]
 
 
 def main_text(html: str, threshold: float = _THRESHOLD) -> str:
-    """The blocks on the paths that score at least `threshold` times the best, under their title if it stands apart."""
+    """The blocks on the paths that score at least `threshold` times the best, under their title and lead."""
     blocks, elements = read_blocks(html)
     paths = tag_paths(elements) if blocks else {}
     if not (scores := path_scores(blocks, paths)):
         return ""
     eligible = [block for block in blocks if paths[block.element] in scores]
-    least = threshold * max(scores.values())
-    chosen = [place for place, block in enumerate(eligible) if scores[paths[block.element]] >= least]
-
-    opening = range(max(chosen[0] - _TITLE_REACH, 0), chosen[0] + 1)
-    headings = [place for place in opening if eligible[place].element.tag in ("h1", "h2")]
-    if headings and headings[-1] < chosen[0] and eligible[headings[-1]].element.tag == "h1":
-        chosen.insert(0, headings[-1])
-    return "\n\n".join(eligible[place].text for place in chosen)
+    chosen = [place for place, block in enumerate(eligible) if scores[paths[block.element]] >= threshold]
+    return "\n\n".join(eligible[place].text for place in sorted({*chosen, *_title_and_lead(eligible, chosen)}))
 
 
 def extract_main_text(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from tallymill.llm.html_blocks import Element
+from tallymill.llm.listings import find_listings
 
 # Elements, ARIA roles and words of class names by which a page marks what surrounds its article.
 SURROUNDING_TAGS = frozenset("aside dialog fieldset footer menu nav".split())
@@ -15,16 +16,19 @@ SURROUNDING_ROLES = frozenset(
 )
 SURROUNDING_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply share sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "cookie cookies copyright disqus feedback foot footer gdpr login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply respond responses share sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 # Words of class names that belong to an article, so that a header among them is not the site's.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
 MAX_LINK_SHARE = 0.6
+# Less text than this may be a byline, a date or a caption.
+MIN_PROSE_CHARS = 80
 _LANDMARK_WEIGHT = 8.0
 _BESIDE_TITLE_WEIGHT = 2.5
+_LISTING_WEIGHT = 0.1
 
 # A class such as `has-sidebar` or `tag-social` describes an element's state or topic, not what it is.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
@@ -45,6 +49,7 @@ class TagPath:
     has_children: bool = True
     in_article: bool = False
     owns_headers: bool = False
+    in_listing: bool = False
 
 
 def _names(element: Element) -> tuple[str, ...]:
@@ -61,11 +66,12 @@ def _words(element: Element) -> frozenset[str]:
 def _step(element: Element) -> tuple:
     """What elements must have in common, besides the path of their parents, to share a path.
 
-    That is their tag, names and role; the sections of a text may differ in their ids. Bare `div`s would all look
-    alike, so containers are also told apart by how they begin and by whether they are mostly links.
+    That is their tag, names and role; the sections of a text and numbered blocks may differ in their ids. Bare
+    `div`s would all look alike, so containers are also told apart by how they begin and by whether they are mostly
+    links.
     """
     names = _names(element) if element.attributes else ()
-    if element.tag == "section":
+    if element.tag == "section" or element.blocks == 1 and element.attributes.get("id", "")[-1:].isdigit():
         names = element.attributes.get("class"), _words(element).isdisjoint(SURROUNDING_WORDS)
     is_links = element.link_chars > MAX_LINK_SHARE * element.chars
     is_bare_wrapper = not names and element.blocks == 1
@@ -73,7 +79,18 @@ def _step(element: Element) -> tuple:
     return element.tag, names, element.attributes.get("role"), shape
 
 
-def _extend(parent: TagPath, element: Element, page: Element) -> TagPath:
+def _beside_title(elements: Sequence[Element]) -> set[Element]:
+    """For each title, the smallest element that opens with it and holds more than a title and a byline."""
+    holders = {}
+    for element in elements:
+        tag, title, _ = element.opening
+        is_more = element.first_child_tag == "h1" and element.blocks > 1 and element.tag not in ("header", "hgroup")
+        if tag == "h1" and element.titles == 1 and (is_more or element.chars - len(title) > MIN_PROSE_CHARS):
+            holders[title] = element
+    return set(holders.values())
+
+
+def _extend(parent: TagPath, element: Element, page: Element, is_titled: bool, is_listing: bool) -> TagPath:
     tag, role, words = element.tag, element.attributes.get("role"), _words(element)
     is_main, is_article = "main" in (tag, role), "article" in (tag, role)
     owns_headers = parent.owns_headers or is_main or is_article or not words.isdisjoint(ARTICLE_WORDS)
@@ -90,23 +107,28 @@ def _extend(parent: TagPath, element: Element, page: Element) -> TagPath:
         weight = _LANDMARK_WEIGHT
     elif is_named and not encloses_page:
         weight = 0.0
+    elif is_listing and not parent.in_listing:
+        weight = parent.weight * _LISTING_WEIGHT
     elif is_article and not parent.in_article and (element.titles or page.articles <= 1):
         weight = parent.weight * _LANDMARK_WEIGHT
-    elif element.first_child_tag == "h1" and element.titles == 1:
+    elif is_titled:
         weight = parent.weight * _BESIDE_TITLE_WEIGHT
     else:
         weight = parent.weight
-    return TagPath(parent, tag, weight, bool(element.first_child_tag), parent.in_article or is_article, owns_headers)
+    in_article, in_listing = parent.in_article or is_article, parent.in_listing or is_listing
+    return TagPath(parent, tag, weight, bool(element.first_child_tag), in_article, owns_headers, in_listing)
 
 
 def tag_paths(elements: Sequence[Element]) -> dict[Element, TagPath]:
     """The path of each of a page's elements, in their order."""
     page, *others = elements
     paths, known = {page: TagPath()}, {}
+    titled, listings = _beside_title(others), find_listings(elements)
     for element in others:
         parent = paths[element.parent]
-        step = parent, _step(element)
+        marks = element in titled, element in listings
+        step = parent, _step(element), marks
         if step not in known:
-            known[step] = _extend(parent, element, page)
+            known[step] = _extend(parent, element, page, *marks)
         paths[element] = known[step]
     return paths
