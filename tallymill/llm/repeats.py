@@ -26,8 +26,9 @@ from xxhash import xxh3_128_digest
 
 from tallymill.llm.batches import Columns, map_batches, map_rows, slices, transposed
 from tallymill.llm.columns import CARRIED, ID, carry, row_key, text_bytes, uncarry
+from tallymill.llm.findings import attach
 from tallymill.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, sifted
 from tallymill.storage.scratch import materialize, materialize_step
 
 _SPANS = "array<struct<start: int, stop: int>>"
@@ -64,7 +65,7 @@ def remove_repeats(
     spans = _repeated_spans(strings, length, anchor_lengths, shard_bytes, crowd)
 
     schema = f"n_bytes bigint, n_removed bigint, spans {_SPANS}, kept_bytes binary, text string"
-    marked = texts.join(spans, "owner", "left")
+    marked = attach(texts, spans, "owner")
     return uncarry(map_rows(marked, [CARRIED], _cut_out_all, schema, F.col("data"), F.col("spans")), keep)
 
 
@@ -159,7 +160,8 @@ def _distinct_segments(strings: DataFrame, candidates: DataFrame) -> DataFrame:
         F.sum("copies").alias("copies"), F.min(F.struct("owner", "offset", "size")).alias("first")
     )
     wish = F.struct("anchor", "digest", "copies", "first.offset", "first.size")
-    wanted = distinct.groupBy(F.col("first.owner").alias("owner")).agg(F.collect_list(wish).alias("wanted"))
+    by_owner = distinct.groupBy(F.col("first.owner").alias("owner"))
+    wanted = materialize(by_owner.agg(F.collect_list(wish).alias("wanted")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "data"):
@@ -169,7 +171,8 @@ def _distinct_segments(strings: DataFrame, candidates: DataFrame) -> DataFrame:
             places = zip(holders.tolist(), offsets.to_pylist(), sizes.to_pylist())
             yield anchors, digests, copies, [texts[holder][offset : offset + size] for holder, offset, size in places]
 
-    holders = strings.select("owner", "data").dropDuplicates(["owner"]).join(wanted, "owner")
+    needed = sifted(strings.select("owner", "data"), wanted.select("owner"))
+    holders = needed.dropDuplicates(["owner"]).join(wanted, "owner")
     return map_batches(holders, fetch, "anchor bigint, digest binary, copies bigint, data binary")
 
 
