@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.exact_dedup import exact_duplicates
+from tallymill.llm.findings import without_copies
 from tallymill.llm.packing import pack_documents
 from tallymill.llm.quality import KEEP_FROM, fit_quality, score_quality
 from tallymill.llm.queries import training_labels
@@ -32,12 +33,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ in white space at most, keep the longest, then the one with the smallest id."""
-    return exact_duplicates(docs, keep=COLUMNS).where("kept").select(*COLUMNS)
+    return without_copies(docs.select(*COLUMNS), exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
-    return near_duplicates(docs, shingle_words=3, max_distance=2, keep=COLUMNS).where("kept").select(*COLUMNS)
+    return without_copies(docs.select(*COLUMNS), partial(near_duplicates, shingle_words=3, max_distance=2))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,6 +37,12 @@ def row_key() -> Column:
     return F.concat(content, text_bytes("doc_id"))
 
 
+def content_key(columns: Sequence[str]) -> Column:
+    """A SHA-256 digest that two rows share only if they agree in all these columns. Null differs from empty."""
+    digests = F.array(*(F.sha2(named(name).cast("string"), 256) for name in columns))
+    return F.unhex(F.sha2(F.array_join(digests, ",", "null"), 256))
+
+
 def carry(keep: Sequence[str]) -> Column:
     """The caller's columns in one struct, where their names cannot clash with an operator's own."""
     return F.struct(*(named(name).alias(f"c{place}") for place, name in enumerate(keep))).alias(CARRIED)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from tallymill.storage.scratch import materialize
+from tests.executions import shuffled_rows
 from tests.llm.corpus import ODD_ROWS, prose, with_clashing_columns
 from tests.tables import frame, rows_of
 
@@ -59,6 +62,22 @@ def test_a_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, stage, rows_l
     assert stage == "best_fit_packing" or result.dtypes == list(COLUMNS.items())
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_texts_without_a_copy_are_neither_shuffled_nor_left_in_scratch_tables(large_spark, tmp_path, stage):
+    rows = [(no, prose(no, 300)) for no in range(300)]
+    write_corpus(large_spark, tmp_path, [*rows, rows[0], (300, rows[1][1])], [])
+    docs = large_spark.read.parquet(str(tmp_path / "documents.parquet"))
+    kept = stage(large_spark, docs, tmp_path)
+    with shuffled_rows(large_spark) as shuffles:
+        assert rows_of(kept, "doc_id", "text") == rows
+    assert sum(map(sum, shuffles)) < 30
+
+    def size(files):
+        return sum(Path(file.removeprefix("file:")).stat().st_size for file in files)
+
+    assert size(set(kept.inputFiles()) - set(docs.inputFiles())) < size(docs.inputFiles()) / 20
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, tmp_path).isEmpty()
