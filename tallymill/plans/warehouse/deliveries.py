@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.formatting import month_label
 from tallymill.operators.aggregates import last_per_key
 from tallymill.operators.filters import present
-from tallymill.operators.joins import sifted, without_keys
+from tallymill.operators.joins import combine_repeated, sifted, without_keys
 from tallymill.plans.viewing import star
 from tallymill.sources.tables import read_table
 from tallymill.storage.store import Change, Segment, Store
@@ -38,15 +38,16 @@ def not_yet_received(
     Copies share their `loaded_at`, so only the ledger's months that the rows fall in are read. Those are sifted
     by the rows' identities, so that a few rows do not have a whole month shuffled.
     """
+    distinct = combine_repeated(rows, identity, lambda copies: copies.distinct())
     if ledger not in store:
-        return rows.distinct()
+        return distinct
     if months is None:
         months = {row[0] for row in rows.select(delivery_month()).distinct().collect()}
     segments = store.segments(ledger, months)
     if not segments:
-        return rows.distinct()
+        return distinct
     received = sifted(store.read_segments(ledger, segments).select(*identity), rows.select(*identity))
-    return without_keys(rows.distinct(), received)
+    return without_keys(distinct, received)
 
 
 class Arrivals(NamedTuple):
@@ -115,7 +116,7 @@ class VersionedTable:
     def _merge(self, store: Store, received: Sequence[Segment]) -> Change:
         versions = present(store.read_segments(self.ledger, received), self.key).withColumn("versions", F.lit(1))
         newest = partial(last_per_key, keys=[self.key], order=self.order, summed=["versions"])
-        return store.merge(self.name, versions, [self.key], newest)
+        return store.merge(self.name, versions, [self.key], partial(combine_repeated, keys=[self.key], combine=newest))
 
 
 TITLES = VersionedTable("titles", key="title_id", order="record_no", may_lack_key=True)

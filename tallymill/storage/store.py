@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -37,6 +38,7 @@ _COMMITS = "_commits"
 _TABLES = "tables"
 _PARTITION = "part"
 _KEY_RANGES = 32
+_MAX_CARRIED_RANGES = 512
 
 
 class Segment(NamedTuple):
@@ -53,7 +55,8 @@ class Change:
 
     Rows go to different segments, which can be read or replaced separately, if they differ in `partition`, a
     non-null text expression. Without one, `cluster_by` divides them into a few ranges of those columns.
-    `carried` rows come from the replaced partitions, and are written again without a shuffle.
+    `carried` rows come from the replaced segments, and are written again without a shuffle. With `cluster_by`,
+    they name their range in the column `part`.
     """
 
     table: str
@@ -66,17 +69,22 @@ class Change:
 
 @dataclass(frozen=True)
 class Found:
-    """The `rows` of a table that have certain `keys`, the segments that hold them, and the `others` in those."""
+    """The `rows` of a table that have certain `keys`, and the segments that hold them.
+
+    The remaining rows of those segments are `carried` if they stay in their key range, and otherwise `others`.
+    """
 
     table: str
     keys: Sequence[str]
     rows: DataFrame
     others: DataFrame
+    carried: DataFrame | None
     segments: Sequence[Segment]
 
     def replace_with(self, rows: DataFrame) -> Change:
         """The change that takes the found rows out of the table and puts these in."""
-        return Change(self.table, rows.unionByName(self.others), self.segments, cluster_by=self.keys)
+        moved = rows.unionByName(self.others)
+        return Change(self.table, moved, self.segments, cluster_by=self.keys, carried=self.carried)
 
 
 class Store:
@@ -165,7 +173,7 @@ class Store:
         """Locate the stored rows that have one of these keys.
 
         The search reads only the key columns, and only row groups within the range of the first key, and sifts
-        them before any shuffle. Segments without a hit are left alone.
+        them before any shuffle. Segments without a hit are left alone, and key ranges with one are not sorted again.
         """
         leading = F.col(keys.columns[0])
         in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
@@ -175,8 +183,16 @@ class Store:
 
         folders = [unquote(row[0]) for row in hits.select("_path").distinct().collect()]
         segments = [each for each in self.segments(table) if any(folder.endswith(each.path) for folder in folders)]
-        stored, hit_keys = self.read_segments(table, segments), hits.drop("_path")
-        return Found(table, keys.columns, with_keys(stored, hit_keys), without_keys(stored, hit_keys), segments)
+        hit_keys, ranges = hits.drop("_path"), self._lasting_ranges(segments)
+        near = materialize(sifted(self.read_segments(table, segments), hit_keys))
+        others, carried = without_keys(near, hit_keys), None
+        if loose := [each for each in segments if each not in ranges]:
+            others = others.unionByName(sifted(self.read_segments(table, loose), hit_keys, "left_anti"))
+        if ranges:
+            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+            labelled = self.read_segments(table, ranges).withColumn(_PARTITION, F.xxhash64(folder))
+            carried = sifted(labelled, hit_keys, "left_anti")
+        return Found(table, keys.columns, with_keys(near, hit_keys), others, carried, segments)
 
     def commit(
         self,
@@ -212,6 +228,12 @@ class Store:
         written = (each for table in tables for folder in self._subfolders(table) for each in self._segments_in(folder))
         return [join(self.root, segment.path) for segment in written if segment.path not in current]
 
+    def _lasting_ranges(self, segments: Sequence[Segment]) -> list[Segment]:
+        """The segments that are key ranges already, without the smallest, which would pile up unless folded in."""
+        ranges = sorted((each for each in segments if each.partition is not None), key=lambda each: each.size)
+        totals, max_folded = accumulate(each.size for each in ranges), SMALL_TABLE_BYTES.of(self.spark)
+        return [each for each, total in zip(ranges, totals) if total > max_folded][-_MAX_CARRIED_RANGES:]
+
     def _scan(self, schema: StructType, segments: Sequence[Segment]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(literal(join(self.root, each.path)) for each in segments))
 
@@ -226,6 +248,8 @@ class Store:
             tasks_per_range = -(-SHUFFLE_PARTITIONS.of(self.spark) // _KEY_RANGES)
             ordered = rows.repartitionByRange(*change.cluster_by).sortWithinPartitions(*change.cluster_by)
             rows = ordered.withColumn(_PARTITION, F.floor(F.spark_partition_id() / tasks_per_range))
+            if change.carried is not None:
+                rows = rows.unionByName(change.carried)
         writer = rows.write if rows is change.rows else rows.write.partitionBy(_PARTITION)
         writer.parquet(join(self.root, folder))
         return [each for each in self._segments_in(folder) if rows is change.rows or each.partition is not None]

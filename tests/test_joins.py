@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_many, lookup, sifted, with_keys, without_keys
+from tallymill.operators.joins import combine_repeated, join_many, lookup, sifted, with_keys, without_keys
 from tallymill.operators.skew import find_hot_keys
 from tests.tables import frame, largest_share, plan_of, rows_of
 
@@ -71,3 +71,15 @@ def test_sifting_keeps_every_match_and_shuffles_only_the_keys(large_spark):
     assert rows_of(sifted(rows, keys)) == rows_of(with_keys(rows, keys))
     assert rows_of(sifted(rows, keys, "left_anti")) == rows_of(without_keys(rows, keys))
     assert plan_of(sifted(rows, keys)).count("Exchange hashpartitioning") == 1
+
+
+def test_rows_whose_key_occurs_once_are_not_combined(large_spark):
+    single, combined = [(key, 1) for key in range(1, 500)], []
+
+    def add(rows):
+        combined.append(rows.count())
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    rows = frame(large_spark, [*single, (0, 2), (0, 3), (None, 4), (None, 4)], key="bigint", n="bigint")
+    assert rows_of(combine_repeated(rows, ["key"], add)) == [(None, 8), (0, 5), *single]
+    assert combined == [4]

@@ -13,6 +13,7 @@ from tallymill.sources.tables import read_table
 from tallymill.storage.files import Files
 from tallymill.storage.store import Store
 from tests.comparison import assert_meets_specification
+from tests.executions import shuffled_rows
 from tests.tables import add_file, read_rows, rows_of
 
 
@@ -60,6 +61,21 @@ def test_a_month_that_has_grown_is_applied_again(spark, tmp_path):
         assert rows_of(merged, "watch_seconds", "versions") == [expected]
 
 
+def test_scattered_corrections_do_not_shuffle_the_stored_viewings(large_spark, tmp_path):
+    def deliver(ids, month):
+        rows = [{"viewing_id": no, "watch_seconds": month, "loaded_at": datetime(2024, month, 1)} for no in ids]
+        data = add_file(tmp_path, "viewings", rows)
+        return deliveries.merge_viewing_deliveries(large_spark, data, tmp_path / "store")
+
+    deliver([-1], 1)
+    deliver([*range(4000), 7], 2)
+    with shuffled_rows(large_spark) as shuffles:
+        merged = deliver(range(0, 4000, 400), 3)
+    assert sum(map(sum, shuffles)) < 400
+    expected = [(-1, 1, 1), *((no, 2, 1) if no % 400 else (no, 3, 2) for no in range(4000))]
+    assert rows_of(merged, "viewing_id", "watch_seconds", "versions") == expected
+
+
 def test_later_member_rows_close_open_versions(either_spark, odd_data):
     members, store = read_table(either_spark, odd_data, "members"), Store(either_spark)
     for delivery in ("record_no < 300", "record_no >= 300", "record_no BETWEEN 200 AND 400"):
