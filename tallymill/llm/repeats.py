@@ -9,6 +9,9 @@ by content: a window's *anchor* is its substring with the lowest hash, and equal
 3. Segments are dealt to shards by anchor. A shard's suffix array and common prefixes show which windows repeat.
 4. An anchor with too many different segments for a shard is split by cutting these again with longer anchors.
    In the end the anchor is the whole window, and cannot be crowded.
+
+A segment is shorter than two windows, so all its windows overlap and those that repeat cover a single span. However
+finely it was cut, each of its occurrences therefore gets one finding.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -62,7 +65,8 @@ def remove_repeats(
     texts = documents.select(carry(keep), row_key().alias("owner"), text_bytes().alias("data"))
     strings = texts.where(F.length("data") >= length).select("owner", "data", F.lit(1).cast("bigint").alias("copies"))
     anchor_lengths = sorted({max(1, round(share * length)) for share in _ANCHOR_SHARES})
-    spans = _repeated_spans(strings, length, anchor_lengths, shard_bytes, crowd)
+    listed = [F.collect_set(F.struct("start", "stop")).alias("spans")]
+    spans = _repeated_spans(strings, length, anchor_lengths, shard_bytes, crowd, listed)
 
     schema = f"n_bytes bigint, n_removed bigint, spans {_SPANS}, kept_bytes binary, text string"
     marked = attach(texts, spans, "owner")
@@ -70,9 +74,12 @@ def remove_repeats(
 
 
 def _repeated_spans(
-    strings: DataFrame, length: int, anchor_lengths: list[int], shard_bytes: int, crowd: int
+    strings: DataFrame, length: int, anchor_lengths: list[int], shard_bytes: int, crowd: int, summary: Sequence[Column]
 ) -> DataFrame:
-    """`(owner, spans)` for those of the strings `(owner, data, copies)` that hold a repeat. Spans may overlap."""
+    """Those of the strings `(owner, data, copies)` that hold a repeat, as `owner` and the `summary` columns.
+
+    These aggregate the `start` and `stop` of the string's repeated spans, which may overlap.
+    """
     spark = strings.sparkSession
     anchor_length, *longer = anchor_lengths
 
@@ -83,13 +90,13 @@ def _repeated_spans(
         if longer and not crowded.isEmpty():
             again = lookup(segments, crowded, "anchor", "left_semi").selectExpr("digest AS owner", "data", "copies")
             found = _search_shards(lookup(segments, crowded, "anchor", "left_anti"), length, shard_bytes)
-            found = found.union(_repeated_spans(again, length, longer, shard_bytes, crowd))
+            merged = [F.min("start").alias("start"), F.max("stop").alias("stop")]
+            found = found.union(_repeated_spans(again, length, longer, shard_bytes, crowd, merged))
         else:
             found = _search_shards(segments, length, shard_bytes)
 
-        hits = lookup(candidates, found, "digest").select("owner", "offset", F.inline("spans"))
-        span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "stop")))
-        return hits.groupBy("owner").agg(F.collect_set(span).alias("spans"))
+        edges = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "stop"))
+        return lookup(candidates, found, "digest").select("owner", *edges).groupBy("owner").agg(*summary)
 
     return materialize_step(spark, search)
 
@@ -177,7 +184,7 @@ def _distinct_segments(strings: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _search_shards(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """`(digest, spans)` for the segments that hold a repeat. A shard ends only where the anchor changes."""
+    """`(digest, start, stop)` for the segments that hold a repeat. A shard ends only where the anchor changes."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -193,7 +200,7 @@ def _search_shards(segments: DataFrame, length: int, shard_bytes: int) -> DataFr
             yield _search_shard(*transposed(shard), length)
 
     dealt = segments.select("anchor", "digest", "copies", "data").repartition("anchor").sortWithinPartitions("anchor")
-    return materialize(map_batches(dealt, search, f"digest binary, spans {_SPANS}"))
+    return materialize(map_batches(dealt, search, "digest binary, start int, stop int"))
 
 
 def _search_shard(digests: Sequence[bytes], copies: Sequence[int], segments: Sequence[bytes], length: int) -> Columns:
@@ -211,21 +218,13 @@ def _search_shard(digests: Sequence[bytes], copies: Sequence[int], segments: Seq
     repeated[order] = np.repeat(occurrences > 1, np.diff(run_starts, append=len(data)))
     repeated &= weights > 0
 
-    found = []
-    for digest, flags in zip(digests, np.split(repeated, np.cumsum(sizes)[:-1])):
-        if spans := [(first, stop + length - 1) for first, stop in _runs(flags.tobytes())]:
-            found.append((digest, spans))
+    found, flags = [], repeated.tobytes()
+    for digest, (begin, end) in zip(digests, pairwise([0, *np.cumsum(sizes).tolist()])):
+        if (first := flags.find(1, begin, end)) >= 0:
+            found.append((digest, first - begin, flags.rfind(1, begin, end) - begin + length))
     return transposed(found)
 
 
-def _runs(flags: bytes) -> Iterator[tuple[int, int]]:
-    """The start and end of each run of set flags."""
-    flags, stop = flags + b"\0", 0
-    while (start := flags.find(1, stop)) >= 0:
-        stop = flags.find(0, start)
-        yield start, stop
-
-
 def _cut_out(data: bytes, spans: list[dict[str, int]] | None) -> tuple:
     merged: list[tuple[int, int]] = []
     for start, stop in sorted((span["start"], span["stop"]) for span in spans or ()):

@@ -108,6 +108,21 @@ def test_a_passage_in_every_document_crowds_no_shard(spark, monkeypatch):
     assert len(largest) > 1 and max(largest) <= 10
 
 
+def test_a_finely_cut_segment_gives_each_of_its_copies_one_span(spark, monkeypatch):
+    attach, gathered = repeats.attach, []
+
+    def measuring(texts, spans, key):
+        gathered.extend(len(row.spans) for row in spans.collect())
+        return attach(texts, spans, key)
+
+    monkeypatch.setattr(repeats, "attach", measuring)
+    # Made up for the test: near copies of a text, each with another word replaced.
+    words = prose(9003, 150).split()
+    rows = [(no, " ".join([*words[:no], f"<{no}>", *words[no + 1 :]])) for no in range(len(words))]
+    assert_equals_brute_force(spark, rows, 400, crowd=2)
+    assert 0 < sum(gathered) <= sum(len(list(repeats._segments(text.encode(), 400, 128))) for _, text in rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_equals_brute_force(spark, [], 400)
 
