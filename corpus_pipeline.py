@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.llm.columns import WHITE_SPACE
 from tallymill.llm.exact_dedup import exact_duplicates
 from tallymill.llm.findings import without_copies
 from tallymill.llm.packing import pack_documents
@@ -42,9 +43,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated string of 400 bytes and count `n_chars` anew. A document that loses all its text goes."""
-    cut = remove_repeats(docs, keep=("doc_id", "lang", "source"))
-    left = cut.where((F.col("n_removed") == 0) | (F.col("text") != ""))
+    """Cut out every repeated string of 400 bytes and every repeated passage of over 50 words.
+
+    `n_chars` is counted anew. A document that is cut down to nothing but white space goes.
+    """
+    cut = remove_repeats(docs, words=51, keep=("doc_id", "lang", "source"))
+    left = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(f"[^{WHITE_SPACE}]"))
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 

@@ -1,7 +1,8 @@
 """Remove passages that occur more than once in a corpus, with suffix arrays over shards.
 
-A *window* is a string of `length` bytes. Suffix arrays find equal windows only within a shard, so shards are formed
-by content: a window's *anchor* is its substring with the lowest hash, and equal windows have equal anchors.
+A *window* is a fixed number of *units*: bytes, or words. Suffix arrays find equal windows only within a shard, so
+shards are formed by content: a window's *anchor* is its substring with the lowest hash, and equal windows have equal
+anchors.
 
 1. Each text is cut into overlapping *segments*: runs of windows with the same anchor.
 2. An anchor that occurs once cannot belong to a repeat. Of the other segments, identical ones are counted and
@@ -18,63 +19,107 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tallymill.llm.batches import Columns, map_batches, map_rows, slices, transposed
-from tallymill.llm.columns import CARRIED, ID, carry, row_key, text_bytes, uncarry
+from tallymill.llm.columns import CARRIED, ID, WHITE_SPACE, carry, row_key, text_bytes, uncarry
 from tallymill.llm.findings import attach
 from tallymill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallymill.operators.joins import lookup, sifted
 from tallymill.storage.scratch import materialize, materialize_step
 
+Units = bytes | list[bytes]
+
 _SPANS = "array<struct<start: int, stop: int>>"
 # The anchor's share of the window, for the first cut and for each further cut of crowded segments.
 _ANCHOR_SHARES = (0.32, 0.92, 1.0)
 _WINDOWS_AT_ONCE = 1 << 16
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _PLACE_MASK = np.uint64(0xFFFFFFFF)
+_IN_WORD = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
+
+
+class _Window(NamedTuple):
+    """What has to repeat. All offsets and sizes of a search count its units."""
+
+    length: int
+    of_words: bool = False
+
+    def split(self, data: bytes) -> Units:
+        return data.split() if self.of_words else data
+
+    def join(self, units: Units) -> bytes:
+        return b" ".join(units) if self.of_words else units
+
+    def symbols(self, segments: Sequence[Units]) -> np.ndarray:
+        """The units of all segments as small numbers, which are equal only for equal units."""
+        if self.of_words:
+            return pa.array(chain.from_iterable(segments), pa.large_binary()).dictionary_encode().indices.to_numpy()
+        return np.frombuffer(b"".join(segments), np.uint8)
 
 
 def remove_repeats(
     documents: DataFrame,
     *,
     length: int = 400,
+    words: int | None = None,
     keep: Sequence[str] = ID,
     shard_bytes: int = 2 << 20,
     crowd: int = 256,
 ) -> DataFrame:
     """Remove from `(doc_id, text)` every byte in a string of `length` bytes that also starts somewhere else.
 
+    With `words`, every run of so many words that also starts somewhere else goes as well, from its first word to its
+    last, however few bytes it has and whatever white space parts its words. Both rules are judged on the input.
+
     All occurrences go, in the same document too. They may overlap but never cross documents. Returns, per input
     row, the `keep` columns and `n_bytes`, `n_removed`, `spans` (the maximal removed runs, as byte offsets from 0
     with the end excluded), `kept_bytes`, and `text`: the same without the remains of characters that were cut in
     two. `shard_bytes` and `crowd`, the most segments of one anchor in a shard, never change the result.
 
-    A null text is empty, and a text shorter than `length` stays whole. Repeated rows are copies of each other; ids
+    A null text is empty, and a text too short for a repeat stays whole. Repeated rows are copies of each other; ids
     play no part. Other columns are ignored unless kept, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("length must be positive")
+    if words is not None and words < 1:
+        raise ValueError("words must be positive")
     texts = documents.select(carry(keep), row_key().alias("owner"), text_bytes().alias("data"))
-    strings = texts.where(F.length("data") >= length).select("owner", "data", F.lit(1).cast("bigint").alias("copies"))
-    anchor_lengths = sorted({max(1, round(share * length)) for share in _ANCHOR_SHARES})
-    listed = [F.collect_set(F.struct("start", "stop")).alias("spans")]
-    spans = _repeated_spans(strings, length, anchor_lengths, shard_bytes, crowd, listed)
+    spans = _find_repeats(texts, _Window(length), shard_bytes, crowd)
+    if words is not None:
+        passages = _find_repeats(texts, _Window(words, of_words=True), shard_bytes, crowd).toDF("owner", "passages")
+        spans = materialize(spans.join(passages, "owner", "full"))
 
     schema = f"n_bytes bigint, n_removed bigint, spans {_SPANS}, kept_bytes binary, text string"
     marked = attach(texts, spans, "owner")
-    return uncarry(map_rows(marked, [CARRIED], _cut_out_all, schema, F.col("data"), F.col("spans")), keep)
+    inputs = map(F.col, ["data", *spans.drop("owner").columns])
+    return uncarry(map_rows(marked, [CARRIED], _cut_out_all, schema, *inputs), keep)
+
+
+def _find_repeats(texts: DataFrame, window: _Window, shard_bytes: int, crowd: int) -> DataFrame:
+    """`(owner, spans)` for those of the texts `(owner, data)` that hold a repeat. The spans may overlap."""
+    long_enough = texts.where(F.length("data") >= window.length)
+    strings = long_enough.select("owner", "data", F.lit(1).cast("bigint").alias("copies"))
+    anchor_lengths = sorted({max(1, round(share * window.length)) for share in _ANCHOR_SHARES})
+    listed = [F.collect_set(F.struct("start", "stop")).alias("spans")]
+    return _repeated_spans(strings, window, anchor_lengths, shard_bytes, crowd, listed)
 
 
 def _repeated_spans(
-    strings: DataFrame, length: int, anchor_lengths: list[int], shard_bytes: int, crowd: int, summary: Sequence[Column]
+    strings: DataFrame,
+    window: _Window,
+    anchor_lengths: list[int],
+    shard_bytes: int,
+    crowd: int,
+    summary: Sequence[Column],
 ) -> DataFrame:
     """Those of the strings `(owner, data, copies)` that hold a repeat, as `owner` and the `summary` columns.
 
@@ -84,16 +129,16 @@ def _repeated_spans(
     anchor_length, *longer = anchor_lengths
 
     def search() -> DataFrame:
-        candidates = materialize_step(spark, partial(_candidates, strings, length, anchor_length))
-        segments = materialize(_distinct_segments(strings, candidates))
+        candidates = materialize_step(spark, partial(_candidates, strings, window, anchor_length))
+        segments = materialize(_distinct_segments(strings, candidates, window))
         crowded = materialize(segments.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor"))
         if longer and not crowded.isEmpty():
             again = lookup(segments, crowded, "anchor", "left_semi").selectExpr("digest AS owner", "data", "copies")
-            found = _search_shards(lookup(segments, crowded, "anchor", "left_anti"), length, shard_bytes)
+            found = _search_shards(lookup(segments, crowded, "anchor", "left_anti"), window, shard_bytes)
             merged = [F.min("start").alias("start"), F.max("stop").alias("stop")]
-            found = found.union(_repeated_spans(again, length, longer, shard_bytes, crowd, merged))
+            found = found.union(_repeated_spans(again, window, longer, shard_bytes, crowd, merged))
         else:
-            found = _search_shards(segments, length, shard_bytes)
+            found = _search_shards(segments, window, shard_bytes)
 
         edges = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "stop"))
         return lookup(candidates, found, "digest").select("owner", *edges).groupBy("owner").agg(*summary)
@@ -101,15 +146,16 @@ def _repeated_spans(
     return materialize_step(spark, search)
 
 
-def _candidates(strings: DataFrame, length: int, anchor_length: int) -> DataFrame:
+def _candidates(strings: DataFrame, window: _Window, anchor_length: int) -> DataFrame:
     """Where the segments lie whose anchor occurs more than once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "data"):
+            owners, texts, counts = batch.to_pydict().values()
             yield transposed(
-                (owner, offset, size, anchor, xxh3_128_digest(data[offset : offset + size]), copies, recurs)
-                for owner, data, copies in zip(*batch.to_pydict().values())
-                for offset, size, anchor, recurs in _segments(data, length, anchor_length)
+                (owner, at, size, anchor, xxh3_128_digest(window.join(units[at : at + size])), copies, recurs)
+                for owner, units, copies in zip(owners, map(window.split, texts), counts)
+                for at, size, anchor, recurs in _segments(units, window.length, anchor_length)
             )
 
     schema = "owner binary, offset int, size int, anchor bigint, digest binary, copies bigint, recurs boolean"
@@ -125,12 +171,15 @@ def _doubling_steps(covered: int, width: int) -> Iterator[int]:
         covered *= 2
 
 
-def _substring_hashes(block: bytes, width: int) -> np.ndarray:
-    """A hash of every substring of `width` bytes."""
-    word = 8 if width >= 8 else 1
-    hashes = np.ndarray(len(block) - word + 1, f"<u{word}", block, strides=(1,)) * np.uint64(_ODD_MULTIPLIER)
-    hashes ^= hashes >> np.uint64(32)
-    for step in _doubling_steps(word, width):
+def _substring_hashes(block: Units, width: int) -> np.ndarray:
+    """A hash of every substring of `width` units."""
+    if isinstance(block, bytes):
+        covered = 8 if width >= 8 else 1
+        hashes = np.ndarray(len(block) - covered + 1, f"<u{covered}", block, strides=(1,)) * np.uint64(_ODD_MULTIPLIER)
+        hashes ^= hashes >> np.uint64(32)
+    else:
+        covered, hashes = 1, np.fromiter(map(xxh3_64_intdigest, block), np.uint64, len(block))
+    for step in _doubling_steps(covered, width):
         hashes = hashes[:-step] * np.uint64(_ODD_MULTIPLIER + 2 * step) + hashes[step:]
     return hashes
 
@@ -143,7 +192,7 @@ def _lowest_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return (ranked & _PLACE_MASK).view(np.int64)
 
 
-def _segments(data: bytes, length: int, anchor_length: int) -> Iterator[tuple[int, int, int, bool]]:
+def _segments(data: Units, length: int, anchor_length: int) -> Iterator[tuple[int, int, int, bool]]:
     """`(offset, size, anchor, recurs)` of segments that hold every window of the data exactly once.
 
     `recurs` says that the anchor was chosen at several places of the segment, as in periodic text. Such text would
@@ -161,7 +210,7 @@ def _segments(data: bytes, length: int, anchor_length: int) -> Iterator[tuple[in
                 yield base + first, last - first + length, anchors.item(first), chosen.item(first) != chosen.item(last)
 
 
-def _distinct_segments(strings: DataFrame, candidates: DataFrame) -> DataFrame:
+def _distinct_segments(strings: DataFrame, candidates: DataFrame, window: _Window) -> DataFrame:
     """`(anchor, digest, copies, data)` for each distinct candidate, cut from one of the strings that hold it."""
     distinct = candidates.groupBy("anchor", "digest").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("owner", "offset", "size")).alias("first")
@@ -173,17 +222,17 @@ def _distinct_segments(strings: DataFrame, candidates: DataFrame) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "data"):
             anchors, digests, copies, offsets, sizes = batch["wanted"].flatten().flatten()
-            texts = batch["data"].to_pylist()
+            texts = list(map(window.split, batch["data"].to_pylist()))
             holders = np.repeat(np.arange(len(texts)), batch["wanted"].value_lengths())
             places = zip(holders.tolist(), offsets.to_pylist(), sizes.to_pylist())
-            yield anchors, digests, copies, [texts[holder][offset : offset + size] for holder, offset, size in places]
+            yield anchors, digests, copies, [window.join(texts[holder][at : at + size]) for holder, at, size in places]
 
     needed = sifted(strings.select("owner", "data"), wanted.select("owner"))
     holders = needed.dropDuplicates(["owner"]).join(wanted, "owner")
     return map_batches(holders, fetch, "anchor bigint, digest binary, copies bigint, data binary")
 
 
-def _search_shards(segments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _search_shards(segments: DataFrame, window: _Window, shard_bytes: int) -> DataFrame:
     """`(digest, start, stop)` for the segments that hold a repeat. A shard ends only where the anchor changes."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -194,23 +243,26 @@ def _search_shards(segments: DataFrame, length: int, shard_bytes: int) -> DataFr
                 shard.append((digest, copies, data))
                 size += len(data)
             if size >= shard_bytes:
-                yield _search_shard(*transposed(shard), length)
+                yield _search_shard(*transposed(shard), window)
                 shard, size = [], 0
         if shard:
-            yield _search_shard(*transposed(shard), length)
+            yield _search_shard(*transposed(shard), window)
 
     dealt = segments.select("anchor", "digest", "copies", "data").repartition("anchor").sortWithinPartitions("anchor")
     return materialize(map_batches(dealt, search, "digest binary, start int, stop int"))
 
 
-def _search_shard(digests: Sequence[bytes], copies: Sequence[int], segments: Sequence[bytes], length: int) -> Columns:
+def _search_shard(
+    digests: Sequence[bytes], copies: Sequence[int], segments: Sequence[bytes], window: _Window
+) -> Columns:
     """Suffixes that start with the same window are neighbours in the suffix array; count each such run's copies."""
-    data = np.frombuffer(b"".join(segments), np.uint8)
+    length, units = window.length, list(map(window.split, segments))
+    data = window.symbols(units)
     order = suffix_array(data)
     run_starts = np.flatnonzero((permuted_common_prefixes(data, order) < length)[order])
 
     # A string that runs over the end of its segment is no window, and weighs nothing. Two copies are enough to tell.
-    sizes = np.fromiter(map(len, segments), np.int64)
+    sizes = np.fromiter(map(len, units), np.int64)
     stretches = np.column_stack([sizes - length + 1, np.full_like(sizes, length - 1)]).ravel()
     weights = np.repeat(np.outer(np.minimum(copies, 2), [1, 0]).astype(np.int8).ravel(), stretches)
     occurrences = np.add.reduceat(weights[order], run_starts, dtype=np.int32)
@@ -225,9 +277,19 @@ def _search_shard(digests: Sequence[bytes], copies: Sequence[int], segments: Seq
     return transposed(found)
 
 
-def _cut_out(data: bytes, spans: list[dict[str, int]] | None) -> tuple:
+def _byte_ranges(data: bytes, passages: list[dict[str, int]]) -> list[tuple[int, int]]:
+    """Where spans that count words start and end in the data."""
+    in_word = np.frombuffer((b" " + data + b" ").translate(_IN_WORD), bool)
+    starts, stops = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    return [(starts.item(passage["start"]), stops.item(passage["stop"] - 1)) for passage in passages]
+
+
+def _cut_out(data: bytes, spans: list[dict[str, int]] | None, passages: list[dict[str, int]] | None = None) -> tuple:
+    ranges = [(span["start"], span["stop"]) for span in spans or ()]
+    if passages:
+        ranges += _byte_ranges(data, passages)
     merged: list[tuple[int, int]] = []
-    for start, stop in sorted((span["start"], span["stop"]) for span in spans or ()):
+    for start, stop in sorted(ranges):
         if merged and start <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(stop, merged[-1][1])
         else:
@@ -237,5 +299,5 @@ def _cut_out(data: bytes, spans: list[dict[str, int]] | None) -> tuple:
     return len(data), len(data) - len(kept), merged, kept, "".join(piece.decode(errors="ignore") for piece in pieces)
 
 
-def _cut_out_all(texts: pa.Array, spans: pa.Array) -> Columns:
-    return transposed(map(_cut_out, texts.to_pylist(), spans.to_pylist()))
+def _cut_out_all(*columns: pa.Array) -> Columns:
+    return transposed(map(_cut_out, *(column.to_pylist() for column in columns)))

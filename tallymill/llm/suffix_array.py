@@ -134,26 +134,26 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarra
 
 
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each position of a byte array, how many bytes its suffix shares with the one before it in `order`.
+    """For each position of an array of symbols, how many its suffix shares with the one before it in `order`.
 
-    Where both suffixes follow the same byte, the match ends where that of the previous position did. Only the
+    Where both suffixes follow the same symbol, the match ends where that of the previous position did. Only the
     other positions are compared, eight bytes at a time.
     """
-    length = len(data)
+    length, at_once = len(data), 8 // data.itemsize
     if not length:
         return np.zeros(0, np.int32)
-    before = np.insert(data[:-1].astype(np.int16), 0, -1).take(order)
+    before = np.insert(data[:-1].astype(np.promote_types(data.dtype, np.int8)), 0, -1).take(order)
     ranks = np.flatnonzero(before[1:] != before[:-1])
     positions, other = order[ranks + 1].astype(np.int64), order[ranks].astype(np.int64)
-    words = np.ndarray(length + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    words = np.ndarray(length + 1, "<u8", np.append(data, np.zeros(at_once, data.dtype)), strides=(data.itemsize,))
 
     match_ends = np.arange(length, dtype=np.int32)
     own = positions
     while len(own):
         difference = words[own] ^ words[other]
-        equal_bytes = np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
-        advance = np.minimum(equal_bytes, length - np.maximum(own, other))
+        equal_symbols = np.bitwise_count(~difference & (difference - np.uint64(1))) // (8 * data.itemsize)
+        advance = np.minimum(equal_symbols, length - np.maximum(own, other))
         match_ends[positions] = own + advance
-        going = np.flatnonzero(advance == 8)
-        positions, own, other = positions[going], own[going] + 8, other[going] + 8
+        going = np.flatnonzero(advance == at_once)
+        positions, own, other = positions[going], own[going] + at_once, other[going] + at_once
     return np.maximum.accumulate(match_ends) - np.arange(length, dtype=np.int32)

@@ -15,13 +15,28 @@ def sha256(data: str | bytes) -> str:
     return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
 
 
-def without_repeats(texts: list[str | None], length: int) -> list[tuple[bytes, list[tuple[int, int]]]]:
+def repeated_word_runs(texts: list[str | None], words: int) -> list[list[tuple[int, int]]]:
+    """For each text, the byte range of every run of so many words that also starts elsewhere."""
+    runs = []
+    for text in texts:
+        found = list(re.finditer(WORD.pattern.encode(), (text or "").encode()))
+        windows = (found[at : at + words] for at in range(len(found) - words + 1))
+        runs.append([(b" ".join(word[0] for word in run), run[0].start(), run[-1].end()) for run in windows])
+    counts = Counter(run for own in runs for run, _, _ in own)
+    return [[(start, stop) for run, start, stop in own if counts[run] > 1] for own in runs]
+
+
+def without_repeats(
+    texts: list[str | None], length: int, words: int | None = None
+) -> list[tuple[bytes, list[tuple[int, int]]]]:
     """Each text's remaining bytes and removed runs, from a count of every window."""
     encoded = [(text or "").encode() for text in texts]
     counts = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
     results = []
-    for data in encoded:
+    for data, runs in zip(encoded, repeated_word_runs(texts, words) if words else [[]] * len(texts)):
         removed = bytearray(len(data))
+        for start, stop in runs:
+            removed[start:stop] = b"x" * (stop - start)
         for at in range(len(data) - length + 1):
             if counts[data[at : at + length]] > 1:
                 removed[at : at + length] = b"x" * length

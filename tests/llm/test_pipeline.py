@@ -45,6 +45,17 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, tmp_path)
     assert rows_of(packed, "doc_id", "n_tokens") == [(no, len(text.split())) for no, text in left.items()]
 
 
+def test_passages_of_over_fifty_words_are_cut_however_few_bytes_they_have(spark, tmp_path):
+    # Made up for the test: shared passages of 51 short words, of 50 short words, and of one word of 400 bytes.
+    over, just, long = " ".join(f"a{no}" for no in range(51)), " ".join(f"b{no}" for no in range(50)), "xy" * 200
+    shared = [over, over.replace(" ", "\n"), just, just, long, long]
+    rows = [(no, f"{no} {text} {no}") for no, text in enumerate(shared)]
+    docs = write_corpus(spark, tmp_path, [*rows, (6, f"\t{over}\n")], [])
+    left = ["0  0", "1  1", f"2 {just} 2", f"3 {just} 3", "44", "55"]
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, tmp_path)
+    assert rows_of(cut, "doc_id", "text", "n_chars") == [(no, text, len(text)) for no, text in enumerate(left)]
+
+
 @pytest.mark.parametrize(
     ("stage", "rows_left"),
     [

@@ -44,6 +44,18 @@ def test_long_stretches_and_runs_are_sorted(symbols):
     assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == sorted(range(len(text)), key=lambda at: text[at:])
 
 
+@settings(deadline=None, database=None, max_examples=100)
+@given(st.lists(st.sampled_from([0, 1, 256, 65_535, 65_536]), max_size=50), st.integers(1, 4))
+def test_common_prefixes_count_symbols_that_are_wider_than_a_byte(period, times):
+    text = period * times
+    data = np.array(text, np.int32)
+    order = suffix_array(data)
+    suffixes = [text[start:] for start in order]
+    assert suffixes == sorted(text[start:] for start in range(len(text)))
+    shared = [len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], suffixes)]
+    assert permuted_common_prefixes(data, order)[order].tolist() == shared
+
+
 def whole_characters(text, spans):
     """The characters of which no byte is removed."""
     data = bytearray((text or "").encode())
@@ -54,9 +66,10 @@ def whole_characters(text, spans):
 
 def assert_equals_brute_force(spark, rows, length, **options):
     found = remove_repeats(documents(spark, rows), length=length, **options)
+    results = brute_force.without_repeats([row[1] for row in rows], length, options.get("words"))
     expected = [
         (doc_id, len((text or "").encode()), sum(b - a for a, b in spans), spans, kept, whole_characters(text, spans))
-        for (doc_id, text), (kept, spans) in zip(rows, brute_force.without_repeats([row[1] for row in rows], length))
+        for (doc_id, text), (kept, spans) in zip(rows, results)
     ]
     assert found.columns == ["doc_id", "n_bytes", "n_removed", "spans", "kept_bytes", "text"]
     assert rows_of(found) == in_order(expected)
@@ -95,6 +108,34 @@ def test_odd_rows_and_passages_of_just_enough_bytes(spark):
     assert_equals_brute_force(spark, [*ODD_ROWS, *passages, across_blocks, (25, "z" * 200_000), (26, "y" * 401)], 400)
 
 
+@pytest.mark.parametrize(("words", "crowd"), [(1, 9), (9, 2)])
+def test_runs_of_words_go_together_with_strings_of_bytes(large_spark, words, crowd):
+    dice = random.Random(words)
+    parts = ["a " * 12, "a\tb\n" * 6, "x" * 70, "é\u00a0\x1c", " \r\n", *(prose(seed, 5) for seed in range(9))]
+    rows = [(doc_id, "".join(dice.choices(parts, k=dice.randrange(9)))) for doc_id in range(60)]
+    assert_equals_brute_force(large_spark, rows, 70, words=words, shard_bytes=500, crowd=crowd)
+
+
+def test_odd_rows_and_runs_of_just_enough_words(spark):
+    words = LONG_TEXT.split()
+    short, enough, across_blocks = words[:50], words[100:151], words[65_500:65_620]
+    passages = [(20 + no, "\n".join(run)) for no, run in enumerate([short, enough, across_blocks])]
+    assert_equals_brute_force(spark, [*ODD_ROWS, *passages, (25, "z " * 51), (26, "y " * 52)], 400, words=51)
+
+
+def test_one_passage_with_many_spacings_is_searched_once(spark, monkeypatch):
+    search, searched = repeats._search_shards, []
+
+    def measuring(segments, *arguments):
+        searched.extend(row.copies for row in segments.collect())
+        return search(segments, *arguments)
+
+    monkeypatch.setattr(repeats, "_search_shards", measuring)
+    rows = [(no, " ".join(map(str, range(51))).replace(" ", "\r\n", no)) for no in range(50)]
+    assert_equals_brute_force(spark, rows, 400, words=51)
+    assert searched == [len(rows)]
+
+
 def test_a_passage_in_every_document_crowds_no_shard(spark, monkeypatch):
     search, largest = repeats._search_shards, []
 
