@@ -33,13 +33,20 @@ def _predictions(scored: DataFrame, threshold: float, *details: str) -> DataFram
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what goes and what stays when every repeated string of 400 bytes is removed."""
-    return remove_repeats(read_corpus(spark, data_dir)).select(
+    """Per document, what goes and what stays when every repeated string of 400 bytes is removed.
+
+    A repeated passage of over 50 words is often shorter than that, and then stays. `n_passage_bytes` and `n_passages`
+    count the bytes of the input that such passages cover and their maximal runs, whether they go or stay.
+    """
+    passage_bytes = F.aggregate("passages", F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start)
+    return remove_repeats(read_corpus(spark, data_dir), words=51, cut_words=False).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        passage_bytes.alias("n_passage_bytes"),
+        F.size("passages").cast("bigint").alias("n_passages"),
     )
 
 

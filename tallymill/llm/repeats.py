@@ -17,9 +17,9 @@ finely it was cut, each of its occurrences therefore gets one finding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from tallymill.llm.arrays import expand_ranges, scramble
 from tallymill.llm.batches import Columns, map_batches, map_rows, slices, transposed
 from tallymill.llm.columns import CARRIED, ID, WHITE_SPACE, carry, row_key, text_bytes, uncarry
 from tallymill.llm.findings import attach
@@ -36,7 +37,7 @@ from tallymill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallymill.operators.joins import lookup, sifted
 from tallymill.storage.scratch import materialize, materialize_step
 
-Units = bytes | list[bytes]
+Units = bytes | np.ndarray
 
 _SPANS = "array<struct<start: int, stop: int>>"
 # The anchor's share of the window, for the first cut and for each further cut of crowded segments.
@@ -45,6 +46,7 @@ _WINDOWS_AT_ONCE = 1 << 16
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 _PLACE_MASK = np.uint64(0xFFFFFFFF)
 _IN_WORD = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
+_TO_SPACE = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE))
 
 
 class _Window(NamedTuple):
@@ -53,17 +55,54 @@ class _Window(NamedTuple):
     length: int
     of_words: bool = False
 
-    def split(self, data: bytes) -> Units:
-        return data.split() if self.of_words else data
 
-    def join(self, units: Units) -> bytes:
-        return b" ".join(units) if self.of_words else units
-
-    def symbols(self, segments: Sequence[Units]) -> np.ndarray:
-        """The units of all segments as small numbers, which are equal only for equal units."""
-        if self.of_words:
-            return pa.array(chain.from_iterable(segments), pa.large_binary()).dictionary_encode().indices.to_numpy()
-        return np.frombuffer(b"".join(segments), np.uint8)
+class _Texts:
+    """Texts laid end to end. `bounds` holds the unit at which each starts, and the end of the last."""
+
+    def __init__(self, texts: Sequence[bytes], window: _Window) -> None:
+        self._of_words = window.of_words
+        if self._of_words:
+            texts = list(map(_evenly_spaced, texts))
+        self._data, self.bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        if self._of_words:
+            self._word_bounds = np.flatnonzero(np.frombuffer(b" " + self._data, np.uint8) == ord(" "))
+            self.bounds = np.searchsorted(self._word_bounds, self.bounds)
+
+    def excerpts(self, starts: np.ndarray, sizes: np.ndarray) -> Iterator[bytes]:
+        """The bytes of so many units from each start."""
+        edges = np.stack([starts, starts + sizes])
+        firsts, stops = (self._word_bounds[edges] if self._of_words else edges).tolist()
+        return (self._data[first:stop] for first, stop in zip(firsts, stops))
+
+    def units(self) -> Units:
+        """The bytes, or a hash of each word, which is read in parts of eight bytes."""
+        if not self._of_words:
+            return self._data
+        sizes = np.diff(self._word_bounds)
+        words, parts = expand_ranges(np.zeros_like(sizes), (sizes + 7) // 8)
+        eights = np.ndarray(len(self._data), "<u8", self._data + bytes(8), strides=(1,))
+        bits_beyond_word = 8 * np.maximum(8 * parts + 8 - sizes[words], 0)
+        contents = eights[self._word_bounds[words] + 8 * parts] << bits_beyond_word.view(np.uint64)
+        hashes = scramble(contents + parts.view(np.uint64) * np.uint64(_ODD_MULTIPLIER))
+        return np.add.reduceat(hashes, np.flatnonzero(parts == 0))
+
+    def symbols(self) -> np.ndarray:
+        """The units as small numbers, which are equal only for equal units."""
+        if not self._of_words:
+            return np.frombuffer(self._data, np.uint8)
+        buffers = [None, pa.py_buffer(self._word_bounds), pa.py_buffer(self._data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self._word_bounds) - 1, buffers).dictionary_encode()
+        # Numbered as they first appear, words would rise by one in long runs, which are induced one suffix at a time.
+        numbers = np.random.default_rng(0).permutation(len(words.dictionary)).astype(np.int32)
+        return numbers.take(words.indices.to_numpy())
+
+
+def _evenly_spaced(text: bytes) -> bytes:
+    """The words of the text, each followed by one space."""
+    text = (text.translate(_TO_SPACE) + b" ").lstrip()
+    while len(shorter := text.replace(b"  ", b" ")) < len(text):
+        text = shorter
+    return text
 
 
 def remove_repeats(
@@ -71,6 +110,7 @@ def remove_repeats(
     *,
     length: int = 400,
     words: int | None = None,
+    cut_words: bool = True,
     keep: Sequence[str] = ID,
     shard_bytes: int = 2 << 20,
     crowd: int = 256,
@@ -79,6 +119,8 @@ def remove_repeats(
 
     With `words`, every run of so many words that also starts somewhere else goes as well, from its first word to its
     last, however few bytes it has and whatever white space parts its words. Both rules are judged on the input.
+    With `cut_words=False` such runs are only marked: a last column, `passages`, lists the maximal stretches of the
+    input that they cover, in the form of `spans`, and the other columns are as without `words`.
 
     All occurrences go, in the same document too. They may overlap but never cross documents. Returns, per input
     row, the `keep` columns and `n_bytes`, `n_removed`, `spans` (the maximal removed runs, as byte offsets from 0
@@ -92,6 +134,8 @@ def remove_repeats(
         raise ValueError("length must be positive")
     if words is not None and words < 1:
         raise ValueError("words must be positive")
+    if words is None and not cut_words:
+        raise ValueError("cut_words=False needs words")
     texts = documents.select(carry(keep), row_key().alias("owner"), text_bytes().alias("data"))
     spans = _find_repeats(texts, _Window(length), shard_bytes, crowd)
     if words is not None:
@@ -99,9 +143,10 @@ def remove_repeats(
         spans = materialize(spans.join(passages, "owner", "full"))
 
     schema = f"n_bytes bigint, n_removed bigint, spans {_SPANS}, kept_bytes binary, text string"
+    cut, schema = (_cut_out, schema) if cut_words else (_cut_out_and_mark, f"{schema}, passages {_SPANS}")
     marked = attach(texts, spans, "owner")
     inputs = map(F.col, ["data", *spans.drop("owner").columns])
-    return uncarry(map_rows(marked, [CARRIED], _cut_out_all, schema, *inputs), keep)
+    return uncarry(map_rows(marked, [CARRIED], partial(_cut_out_all, cut), schema, *inputs), keep)
 
 
 def _find_repeats(texts: DataFrame, window: _Window, shard_bytes: int, crowd: int) -> DataFrame:
@@ -151,12 +196,12 @@ def _candidates(strings: DataFrame, window: _Window, anchor_length: int) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "data"):
-            owners, texts, counts = batch.to_pydict().values()
-            yield transposed(
-                (owner, at, size, anchor, xxh3_128_digest(window.join(units[at : at + size])), copies, recurs)
-                for owner, units, copies in zip(owners, map(window.split, texts), counts)
-                for at, size, anchor, recurs in _segments(units, window.length, anchor_length)
-            )
+            texts = _Texts(batch["data"].to_pylist(), window)
+            starts, sizes, anchors, recurs = _segments(texts.units(), window.length, anchor_length, texts.bounds).T
+            holders = np.searchsorted(texts.bounds, starts, "right") - 1
+            digests = list(map(xxh3_128_digest, texts.excerpts(starts, sizes)))
+            owners, copies = batch["owner"].take(holders), batch["copies"].take(holders)
+            yield owners, starts - texts.bounds[holders], sizes, anchors, digests, copies, recurs > 0
 
     schema = "owner binary, offset int, size int, anchor bigint, digest binary, copies bigint, recurs boolean"
     places = materialize(map_batches(strings, cut, schema))
@@ -178,7 +223,7 @@ def _substring_hashes(block: Units, width: int) -> np.ndarray:
         hashes = np.ndarray(len(block) - covered + 1, f"<u{covered}", block, strides=(1,)) * np.uint64(_ODD_MULTIPLIER)
         hashes ^= hashes >> np.uint64(32)
     else:
-        covered, hashes = 1, np.fromiter(map(xxh3_64_intdigest, block), np.uint64, len(block))
+        covered, hashes = 1, block
     for step in _doubling_steps(covered, width):
         hashes = hashes[:-step] * np.uint64(_ODD_MULTIPLIER + 2 * step) + hashes[step:]
     return hashes
@@ -192,22 +237,36 @@ def _lowest_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return (ranked & _PLACE_MASK).view(np.int64)
 
 
-def _segments(data: Units, length: int, anchor_length: int) -> Iterator[tuple[int, int, int, bool]]:
-    """`(offset, size, anchor, recurs)` of segments that hold every window of the data exactly once.
+def _divided(starts: np.ndarray, stops: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the ranges when they are cut at even steps. An empty range gives none."""
+    ranges, parts = expand_ranges(np.zeros_like(starts), np.maximum(stops - starts + step - 1, 0) // step)
+    firsts = starts[ranges] + parts * step
+    return firsts, np.minimum(firsts + step, stops[ranges])
+
 
+def _segments(data: Units, length: int, anchor_length: int, bounds: np.ndarray | None = None) -> np.ndarray:
+    """Rows `(offset, size, anchor, recurs)` of segments that hold every window of the data exactly once.
+
+    If the data are several texts, no window crosses their `bounds`, and each is cut as it would be alone.
     `recurs` says that the anchor was chosen at several places of the segment, as in periodic text. Such text would
     be one endless segment, so it is also cut at even steps.
     """
     choices = length - anchor_length + 1
-    for base in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        hashes = _substring_hashes(data[base : base + _WINDOWS_AT_ONCE + length - 1], anchor_length)
+    bounds = np.array([0, len(data)]) if bounds is None else bounds
+    windows = np.stack(_divided(bounds[:-1], bounds[1:] - length + 1, _WINDOWS_AT_ONCE))
+    found = [np.empty((0, 4), np.int64)]
+    for block in np.hsplit(windows, np.flatnonzero(np.diff(windows[0] // _WINDOWS_AT_ONCE, prepend=-1)))[1:]:
+        base = block[0, 0]
+        starts, stops = block - base
+        hashes = _substring_hashes(data[base : base + stops[-1] + length - 1], anchor_length)
         chosen = _lowest_places(hashes, choices)
-        anchors = hashes.view(np.int64)[chosen]
-        changes = (anchors[1:] != anchors[:-1]).nonzero()[0] + 1
-        for run_start, run_stop in pairwise([0, *changes.tolist(), len(anchors)]):
-            for first in range(run_start, run_stop, choices):
-                last = min(first + choices, run_stop) - 1
-                yield base + first, last - first + length, anchors.item(first), chosen.item(first) != chosen.item(last)
+        anchors = hashes.view(np.int64).take(chosen)
+        cuts = np.sort(np.concatenate([(anchors[1:] != anchors[:-1]).nonzero()[0] + 1, starts, stops]))
+        text_stops = stops[np.searchsorted(starts, cuts[:-1], "right") - 1]
+        first, stop = _divided(cuts[:-1], np.minimum(cuts[1:], text_stops), choices)
+        recurs = chosen[first] != chosen[stop - 1]
+        found.append(np.column_stack([base + first, stop - first + length - 1, anchors[first], recurs]))
+    return np.concatenate(found)
 
 
 def _distinct_segments(strings: DataFrame, candidates: DataFrame, window: _Window) -> DataFrame:
@@ -222,10 +281,9 @@ def _distinct_segments(strings: DataFrame, candidates: DataFrame, window: _Windo
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, "data"):
             anchors, digests, copies, offsets, sizes = batch["wanted"].flatten().flatten()
-            texts = list(map(window.split, batch["data"].to_pylist()))
-            holders = np.repeat(np.arange(len(texts)), batch["wanted"].value_lengths())
-            places = zip(holders.tolist(), offsets.to_pylist(), sizes.to_pylist())
-            yield anchors, digests, copies, [window.join(texts[holder][at : at + size]) for holder, at, size in places]
+            texts = _Texts(batch["data"].to_pylist(), window)
+            starts = np.repeat(texts.bounds[:-1], batch["wanted"].value_lengths()) + offsets.to_numpy()
+            yield anchors, digests, copies, list(texts.excerpts(starts, sizes.to_numpy()))
 
     needed = sifted(strings.select("owner", "data"), wanted.select("owner"))
     holders = needed.dropDuplicates(["owner"]).join(wanted, "owner")
@@ -256,13 +314,13 @@ def _search_shard(
     digests: Sequence[bytes], copies: Sequence[int], segments: Sequence[bytes], window: _Window
 ) -> Columns:
     """Suffixes that start with the same window are neighbours in the suffix array; count each such run's copies."""
-    length, units = window.length, list(map(window.split, segments))
-    data = window.symbols(units)
+    length, texts = window.length, _Texts(segments, window)
+    data = texts.symbols()
     order = suffix_array(data)
     run_starts = np.flatnonzero((permuted_common_prefixes(data, order) < length)[order])
 
     # A string that runs over the end of its segment is no window, and weighs nothing. Two copies are enough to tell.
-    sizes = np.fromiter(map(len, units), np.int64)
+    sizes = np.diff(texts.bounds)
     stretches = np.column_stack([sizes - length + 1, np.full_like(sizes, length - 1)]).ravel()
     weights = np.repeat(np.outer(np.minimum(copies, 2), [1, 0]).astype(np.int8).ravel(), stretches)
     occurrences = np.add.reduceat(weights[order], run_starts, dtype=np.int32)
@@ -271,7 +329,7 @@ def _search_shard(
     repeated &= weights > 0
 
     found, flags = [], repeated.tobytes()
-    for digest, (begin, end) in zip(digests, pairwise([0, *np.cumsum(sizes).tolist()])):
+    for digest, (begin, end) in zip(digests, pairwise(texts.bounds.tolist())):
         if (first := flags.find(1, begin, end)) >= 0:
             found.append((digest, first - begin, flags.rfind(1, begin, end) - begin + length))
     return transposed(found)
@@ -284,20 +342,30 @@ def _byte_ranges(data: bytes, passages: list[dict[str, int]]) -> list[tuple[int,
     return [(starts.item(passage["start"]), stops.item(passage["stop"] - 1)) for passage in passages]
 
 
-def _cut_out(data: bytes, spans: list[dict[str, int]] | None, passages: list[dict[str, int]] | None = None) -> tuple:
-    ranges = [(span["start"], span["stop"]) for span in spans or ()]
-    if passages:
-        ranges += _byte_ranges(data, passages)
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The maximal runs that the ranges cover, in order."""
     merged: list[tuple[int, int]] = []
     for start, stop in sorted(ranges):
         if merged and start <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(stop, merged[-1][1])
         else:
             merged.append((start, stop))
+    return merged
+
+
+def _cut_out(data: bytes, spans: list[dict[str, int]] | None, passages: list[dict[str, int]] | None = None) -> tuple:
+    ranges = [(span["start"], span["stop"]) for span in spans or ()]
+    if passages:
+        ranges += _byte_ranges(data, passages)
+    merged = _merged(ranges)
     pieces = [data[left[1] : right[0]] for left, right in pairwise([(0, 0), *merged, (len(data), len(data))])]
     kept = b"".join(pieces)
     return len(data), len(data) - len(kept), merged, kept, "".join(piece.decode(errors="ignore") for piece in pieces)
 
 
-def _cut_out_all(*columns: pa.Array) -> Columns:
-    return transposed(map(_cut_out, *(column.to_pylist() for column in columns)))
+def _cut_out_and_mark(data: bytes, spans: list[dict[str, int]] | None, passages: list[dict[str, int]] | None) -> tuple:
+    return *_cut_out(data, spans), _merged(_byte_ranges(data, passages)) if passages else []
+
+
+def _cut_out_all(cut: Callable[..., tuple], *columns: pa.Array) -> Columns:
+    return transposed(map(cut, *(column.to_pylist() for column in columns)))

@@ -26,6 +26,17 @@ def repeated_word_runs(texts: list[str | None], words: int) -> list[list[tuple[i
     return [[(start, stop) for run, start, stop in own if counts[run] > 1] for own in runs]
 
 
+def repeated_passages(texts: list[str | None], words: int) -> list[list[tuple[int, int]]]:
+    """For each text, the maximal byte ranges that repeated runs of so many words cover."""
+    results = []
+    for text, runs in zip(texts, repeated_word_runs(texts, words)):
+        covered = bytearray(len((text or "").encode()))
+        for start, stop in runs:
+            covered[start:stop] = b"x" * (stop - start)
+        results.append([run.span() for run in re.finditer(b"x+", covered)])
+    return results
+
+
 def without_repeats(
     texts: list[str | None], length: int, words: int | None = None
 ) -> list[tuple[bytes, list[tuple[int, int]]]]:

@@ -56,6 +56,28 @@ def test_common_prefixes_count_symbols_that_are_wider_than_a_byte(period, times)
     assert permuted_common_prefixes(data, order)[order].tolist() == shared
 
 
+def segments_of(texts, window):
+    """`(text, offset, size, anchor, recurs, bytes)` for each segment, when the texts are cut in one go."""
+    joined = repeats._Texts(texts, window)
+    starts, sizes, anchors, recurs = repeats._segments(joined.units(), window.length, 2, joined.bounds).T
+    holders = np.searchsorted(joined.bounds, starts, "right") - 1
+    return list(zip(holders, starts - joined.bounds[holders], sizes, anchors, recurs, joined.excerpts(starts, sizes)))
+
+
+_PIECES = st.sampled_from([b"a", b"b ", b"a ", b" ", b"\r\n\t\x0b\x0c", b"\x00\x1c\xa0", b"abcdefgh"])
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(_PIECES, max_size=40).map(b"".join), max_size=6), st.integers(2, 6), st.booleans())
+def test_texts_are_cut_together_as_they_are_alone_and_lose_no_window(texts, length, of_words):
+    window, split = repeats._Window(length, of_words), bytes.split if of_words else bytes
+    found = segments_of(texts, window)
+    assert found == [(no, *row[1:]) for no, text in enumerate(texts) for row in segments_of([text], window)]
+    assert all(split(data) == split(texts[no])[at : at + size] for no, at, size, _, _, data in found)
+    held = [(no, at + step) for no, at, size, *_ in found for step in range(size - length + 1)]
+    assert held == [(no, at) for no, text in enumerate(texts) for at in range(len(split(text)) - length + 1)]
+
+
 def whole_characters(text, spans):
     """The characters of which no byte is removed."""
     data = bytearray((text or "").encode())
@@ -123,6 +145,24 @@ def test_odd_rows_and_runs_of_just_enough_words(spark):
     assert_equals_brute_force(spark, [*ODD_ROWS, *passages, (25, "z " * 51), (26, "y " * 52)], 400, words=51)
 
 
+def test_runs_of_words_can_be_marked_without_being_cut(either_spark):
+    dice = random.Random(0)
+    parts = ["a " * 12, "a\tb\n" * 6, "x" * 70, "é\u00a0\x1c", " \r\n", *(prose(seed, 5) for seed in range(9))]
+    rows = [*ODD_ROWS[:-1], *((no, "".join(dice.choices(parts, k=dice.randrange(9)))) for no in range(20, 80))]
+    texts = [text for _, text in rows]
+    results, passages = brute_force.without_repeats(texts, 70), brute_force.repeated_passages(texts, 9)
+    found = remove_repeats(documents(either_spark, rows), length=70, words=9, cut_words=False)
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "spans", "kept_bytes", "text", "passages"]
+    assert rows_of(found, "doc_id", "kept_bytes", "spans", "passages") == in_order(
+        (doc_id, kept, spans, marked) for (doc_id, _), (kept, spans), marked in zip(rows, results, passages)
+    )
+
+
+def test_marking_needs_a_number_of_words(spark):
+    with pytest.raises(ValueError, match="needs words"):
+        remove_repeats(documents(spark, []), cut_words=False)
+
+
 def test_one_passage_with_many_spacings_is_searched_once(spark, monkeypatch):
     search, searched = repeats._search_shards, []
 
@@ -168,10 +208,29 @@ def test_an_empty_table_gives_no_rows(spark):
     assert_equals_brute_force(spark, [], 400)
 
 
+def test_the_query_reports_passages_of_over_fifty_words_that_are_too_short_to_go(spark, tmp_path):
+    # Made up for the test: shared passages of 51 short words, of 50 short words, and of one word of 400 bytes.
+    over, just, long = " ".join(f"é{no}" for no in range(51)), " ".join(f"b{no}" for no in range(50)), "xy" * 200
+    texts = [f"one {over} two {over}", over.replace(" ", "\n"), f"six {just}", f"{just} four", long, f"({long})", None]
+    documents(spark, enumerate(texts)).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    size = len(over.encode())
+    assert rows_of(queries.repeated_passages(spark, str(tmp_path))) == [
+        (0, 2 * size + 9, 0, 0, brute_force.sha256(texts[0]), 2 * size, 2),
+        (1, size, 0, 0, brute_force.sha256(texts[1]), size, 1),
+        (2, len(just) + 4, 0, 0, brute_force.sha256(texts[2]), 0, 0),
+        (3, len(just) + 5, 0, 0, brute_force.sha256(texts[3]), 0, 0),
+        (4, 400, 400, 1, brute_force.sha256(""), 0, 0),
+        (5, 402, 400, 1, brute_force.sha256("()"), 0, 0),
+        (6, 0, 0, 0, brute_force.sha256(""), 0, 0),
+    ]
+
+
 def test_the_query_on_sample_data(spark, sample_data):
     rows = read_rows(sample_data, "documents")
     results = brute_force.without_repeats([row["text"] for row in rows], 400)
+    passages = brute_force.repeated_passages([row["text"] for row in rows], 51)
     assert rows_of(queries.repeated_passages(spark, sample_data)) == sorted(
         (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), brute_force.sha256(kept))
-        for row, (kept, spans) in zip(rows, results)
+        + (sum(stop - start for start, stop in marked), len(marked))
+        for row, (kept, spans), marked in zip(rows, results, passages)
     )
